@@ -1,8 +1,8 @@
-"""One page of the dashboard as a single table, ready for any front end."""
+"""One page of the dashboard as tables, ready for any front end."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from malthouse.dashboard.panels import (
@@ -14,40 +14,39 @@ from malthouse.dashboard.panels import (
     headlines,
     select_country,
 )
-from malthouse.operators.frames import empty_frame, union_all
+from malthouse.operators.frames import union_all
 from malthouse.schema import GOLD_GROUP
 
-PAGE_SCHEMA = "panel string, item_no bigint, label string, amount bigint"
-
 
 @dataclass(frozen=True)
 class Page:
-    """The run that is shown, None if there is no gold yet, and the ``items`` of its panels."""
+    """The run that is shown, None if there is no gold yet, and the rows of each panel."""
 
     run_id: str | None
-    items: DataFrame
+    panels: dict[str, DataFrame]
+
+    def items(self) -> DataFrame:
+        """All panels as one table of ``panel``, ``item_no``, ``label`` and ``amount``."""
+        return union_all(self.panels.values())
 
 
 def open_page(gold: DataFrame, selection: str | None = ALL_COUNTRIES) -> Page:
     """The panels ``kpi``, ``type``, ``state`` and ``detail`` for the latest run in ``gold``."""
     run_id = gold.agg(F.max("run_id")).first()[0]
-    if run_id is None:
-        return Page(None, empty_frame(gold.sparkSession, PAGE_SCHEMA))
     shown = select_country(gold.where(F.col("run_id") == run_id), selection)
 
-    figures = headlines(shown, []).select(F.posexplode(F.array(*HEADLINES)).alias("position", "figure"))
+    figures = headlines(shown, []).where(F.lit(run_id is not None))
+    figures = figures.select(F.posexplode(F.array(*HEADLINES)).alias("position", "figure"))
     figure_name = F.lit([name.removeprefix("total_") for name in HEADLINES])[F.col("position")]
     row_label = F.array_join(F.array(*GOLD_GROUP), "|", null_replacement="")
-    panels = [
-        _panel(figures, "kpi", F.col("position") + 1, figure_name, F.coalesce("figure", F.lit(0))),
-        _panel(bar_chart(shown, "brewery_type"), "type", "rank_no", "brewery_type"),
-        _panel(bar_chart(shown, "state", TOP_STATES), "state", "rank_no", "state"),
-        _panel(detail_table(shown), "detail", "row_no", row_label),
-    ]
-    return Page(run_id, union_all(panels))
-
-
-def _panel(
-    rows: DataFrame, name: str, item_no: Column | str, label: Column | str, amount: Column | str = "brewery_count"
-) -> DataFrame:
-    return rows.select(F.lit(name), item_no, label, amount).toDF("panel", "item_no", "label", "amount")
+    contents = {
+        "kpi": (figures, F.col("position") + 1, figure_name, F.coalesce("figure", F.lit(0))),
+        "type": (bar_chart(shown, "brewery_type"), "rank_no", "brewery_type", "brewery_count"),
+        "state": (bar_chart(shown, "state", TOP_STATES), "rank_no", "state", "brewery_count"),
+        "detail": (detail_table(shown), "row_no", row_label, "brewery_count"),
+    }
+    panels = {
+        name: rows.select(F.lit(name), *columns).toDF("panel", "item_no", "label", "amount")
+        for name, (rows, *columns) in contents.items()
+    }
+    return Page(run_id, panels)

@@ -18,7 +18,7 @@ def _latest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything on the dashboard's opening page: headline figures, both charts and the detail table."""
-    return open_page(read_table(spark, data_dir, "gold_archive")).items
+    return open_page(read_table(spark, data_dir, "gold_archive")).items()
 
 
 def country_options(spark: SparkSession, data_dir: str) -> DataFrame:

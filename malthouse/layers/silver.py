@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from malthouse.functions.text import clean, is_blank, slug
 from malthouse.operators.frames import first_per_key
 from malthouse.schema import LOCATION
+from malthouse.session import default_setting
 from malthouse.storage.run_folders import RunFolders, partition_folder
 
 # The listing fields that silver keeps beside the id, and the slugs that it adds.
@@ -81,7 +82,9 @@ class SilverStore:
     def write(self, silver: DataFrame, run_ids: Collection[str] | None = None) -> None:
         """Store whole runs. Rebalancing gives a small folder one file and splits a large one among tasks."""
         rows = silver.withColumns({name: _folder_value(F.col(name)) for name in FOLDER_COLUMNS})
-        self.folders.write(rows.hint("rebalance", "run_id", *FOLDER_COLUMNS), run_ids)
+        # Opening a folder takes time however few bytes go into it, so small tasks are not merged into one.
+        with default_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1kb"):
+            self.folders.write(rows.hint("rebalance", "run_id", *FOLDER_COLUMNS), run_ids)
 
     def read(self, run_ids: Collection[str] | None = None) -> DataFrame:
         """Load some or all runs."""

@@ -1,13 +1,12 @@
 """What all streaming jobs have in common, and a way to run one over a stored table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from malthouse.session import default_setting
 from malthouse.sources.deliveries import split_by_arrival
 from malthouse.storage import files
 from malthouse.storage.scratch import scratch_folder
@@ -43,23 +42,11 @@ class StreamJob(ABC):
         """Start on a streaming frame. Without a trigger, the job takes what has arrived and then stops."""
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.absorb)
         writer = writer.trigger(**(trigger or {"availableNow": True}))
-        with _state_on_disk(stream.sparkSession):
+        # State that no watermark bounds must not live on the heap.
+        with default_setting(stream.sparkSession, _STATE_STORE, _ROCKSDB):
             return writer.start(checkpointLocation=f"{self.root}/progress")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in this block keep their state off the heap, unless the session has its own choice."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
 def replay(rows: DataFrame, arrival: str, job: StreamJob) -> DataFrame:
     """Stream a stored table through a job in three batches, by ``arrival``, and give the job's result.
 
