@@ -30,18 +30,24 @@ def _container_pattern(depth: int) -> str:
 _CONTAINER = _container_pattern(VERBATIM_DEPTH)
 
 
-def object_count(text: Column) -> Column:
-    """The length of a text that is exactly one JSON array of objects; null for any other text."""
+def parse_array(text: Column, *fields: str) -> Column:
+    """The objects of a text that is exactly one JSON array of objects, with some text fields; else null."""
     # A seal is put behind the text. The parser finds it in second place only if the text is one whole value.
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',[{"_seal":"'), seal, F.lit('"}]]'))
 
-    def count(lists: Column) -> Column:
-        whole = (F.size(lists) == 2) & (F.get(F.get(lists, 1), 0)["_seal"] == seal)
-        elements = F.get(lists, 0)
-        return F.when(whole & F.forall(elements, lambda element: element.isNotNull()), F.size(elements))
+    def unseal(arrays: Column) -> Column:
+        whole = (F.size(arrays) == 2) & (F.get(F.get(arrays, 1), 0)["_seal"] == seal)
+        elements = F.get(arrays, 0)
+        return F.when(whole & F.forall(elements, lambda element: element.isNotNull()), elements)
+
+    members = ", ".join(f"{name}: string" for name in ("_seal", *fields))
+    return using(F.from_json(sealed, f"array<array<struct<{members}>>>", _STRICT), unseal)
 
-    return using(F.from_json(sealed, "array<array<struct<_seal: string>>>", _STRICT), count)
+
+def object_count(text: Column) -> Column:
+    """The length of a text that is exactly one JSON array of objects; null for any other text."""
+    return F.array_size(parse_array(text))
 
 
 def _opens_object(text: Column) -> Column:
@@ -82,13 +88,14 @@ def parse_object(text: Column, schema: StructType | str) -> Column:
 
 
 def ascii_line(text: Column) -> Column:
-    """The same JSON value on one line of ASCII."""
+    """The same JSON object on one line of ASCII."""
 
     def escape(line: Column) -> Column:
         # Writing the line as a JSON string escapes what is not ASCII; the quoting is then taken off again.
-        wrapped = F.to_json(F.array(line), {"writeNonAsciiCharacterAsCodePoint": "true"})
-        unwrapped = F.regexp_replace(wrapped, r'\\(["\\])|^\["|"\]\z', "$1")
-        return F.when(F.octet_length(line) == F.length(line), line).otherwise(unwrapped)
+        escaped = F.to_json(F.array(line), {"writeNonAsciiCharacterAsCodePoint": "true"})
+        for quoted, plain in ((r"\\", _MARK), (r"\"", '"'), (_MARK, "\\")):
+            escaped = F.replace(escaped, F.lit(quoted), F.lit(plain))
+        return F.when(F.octet_length(line) == F.length(line), line).otherwise(F.btrim(escaped, F.lit('["]')))
 
     return using(F.regexp_replace(text, r"[\t\r\n]", " "), escape)
 

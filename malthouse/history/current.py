@@ -7,11 +7,11 @@ from malthouse.history.changes import change_log
 from malthouse.layers.gold import totals
 from malthouse.layers.silver import cleaned
 from malthouse.operators.frames import empty_frame, union_all
-from malthouse.operators.joins import join_on, lookup
+from malthouse.operators.joins import join_on
 from malthouse.operators.runs import run_ids_of
 from malthouse.schema import GOLD_GROUP
 from malthouse.sources.tables import GOLD_SCHEMA
-from malthouse.storage.keyed_table import KeyedTable
+from malthouse.storage.keyed_table import BatchLabel, KeyedTable
 from malthouse.storage.run_folders import RunFolders
 from malthouse.storage.scratch import checkpoint, scratch_folder
 
@@ -26,35 +26,39 @@ _COUNT_SCHEMA = "country string, state string, city string, brewery_type string,
 class CurrentPlaces:
     """One row per id, from its first record in the latest run that lists it.
 
-    Each row remembers where it came from, so batches may come in any order, and more than once.
+    Each row remembers where it came from, so batches may come in any order, and more than once. Records
+    without an id share one hidden row, which keeps a run known that lists nothing else.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _PLACE_SCHEMA, ("id",))
+        self.table = KeyedTable(spark, path, _PLACE_SCHEMA, _one_per_id)
 
     def merge(self, records: DataFrame) -> None:
         """Insert the new ids of a batch of bronze records, and update those of which it has newer rows."""
-        self._table.merge(_as_places(records), _one_per_id)
+        self.table.merge(_as_places(records))
 
     def moves(self, records: DataFrame) -> DataFrame:
-        """The gold groups ``before`` and ``after`` of each place that merging ``records`` would add or update."""
+        """The gold groups ``before`` and ``after`` of each place of ``records``, were they to be merged."""
+        offered = _as_places(records.where(F.col("id").isNotNull()))
+        stored = self.table.read(offered.select("id")).withColumn("is_stored", F.lit(True))
         group = F.struct(*GOLD_GROUP)
-        offers = checkpoint(_one_per_id(_as_places(records)).select("id", _recency().alias("offered"), group.alias("after")))
-        stored = self._table.read().select("id", _recency().alias("stored"), group.alias("before"))
-        affected = lookup(stored, offers.select("id"), ["id"], "inner", spread="id")
-        both = offers.join(affected, "id", "left")
-        return both.where(F.col("stored").isNull() | (F.col("offered") > F.col("stored"))).select("before", "after")
+        return (
+            stored.unionByName(offered, allowMissingColumns=True)
+            .groupBy("id")
+            .agg(F.max(F.when(F.col("is_stored"), group)).alias("before"), F.max_by(group, _recency()).alias("after"))
+        )
 
     def read(self) -> DataFrame:
         """All places ever seen. Those of the latest run are ``listed``."""
-        places = self._table.read()
-        listed = F.col("last_run_id") == places.agg(F.max("last_run_id")).scalar()
+        stored = self.table.read()
+        listed = F.col("last_run_id") == stored.agg(F.max("last_run_id")).scalar()
+        places = stored.where(F.col("id").isNotNull())
         return places.select("id", *PLACE_FIELDS, "first_run_id", "last_run_id", listed.alias("listed"))
 
 
 def _as_places(records: DataFrame) -> DataFrame:
     runs = [F.col("run_id").alias(name) for name in ("last_run_id", "first_run_id")]
-    return cleaned(records.where(F.col("id").isNotNull())).select("id", *PLACE_FIELDS, "ingest_seq", *runs)
+    return cleaned(records).select("id", *PLACE_FIELDS, "ingest_seq", *runs)
 
 
 def _recency() -> Column:
@@ -69,29 +73,34 @@ def _one_per_id(places: DataFrame) -> DataFrame:
 
 def group_traffic(moves: DataFrame, *keys: str) -> DataFrame:
     """Count the places that ``entered`` and ``departed`` each gold group, given their groups before and after."""
-    sides = moves.where(~F.col("before").eqNullSafe(F.col("after"))).unpivot(keys, ["before", "after"], "side", "group")
+    moved = moves.where(~F.col("before").eqNullSafe(F.col("after")))
+    arrives = F.col("side") == "after"
     return (
-        sides.where(F.col("group").isNotNull())
+        moved.unpivot(keys, ["before", "after"], "side", "group")
+        .where(F.col("group").isNotNull())
         .select(*keys, "side", "group.*")
         .groupBy(*keys, *GOLD_GROUP)
-        .agg(F.count_if(F.col("side") == "after").alias("entered"), F.count_if(F.col("side") == "before").alias("departed"))
+        .agg(F.count_if(arrives).alias("entered"), F.count_if(~arrives).alias("departed"))
     )
 
 
+def _occupied_groups(counts: DataFrame) -> DataFrame:
+    return totals(counts, *GOLD_GROUP).where(F.col("brewery_count") != 0)
+
+
 class CurrentGold:
     """The present number of breweries per location and type. It is only ever told of changes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _COUNT_SCHEMA, GOLD_GROUP)
+        self.table = KeyedTable(spark, path, _COUNT_SCHEMA, _occupied_groups)
 
     def read(self) -> DataFrame:
         """The groups that hold a place."""
-        return self._table.read()
+        return self.table.read()
 
-    def apply(self, traffic: DataFrame, batch: int | str) -> None:
+    def apply(self, traffic: DataFrame, batch: BatchLabel) -> None:
         """Add a batch's ``group_traffic``, unless that batch has been applied. Emptied groups are removed."""
-        net = traffic.select(*GOLD_GROUP, (F.col("entered") - F.col("departed")).alias("brewery_count"))
-        self._table.merge(net, lambda rows: totals(rows, *GOLD_GROUP).where(F.col("brewery_count") != 0), batch)
+        self.table.merge(traffic.withColumn("brewery_count", F.col("entered") - F.col("departed")), batch)
 
     def refresh(self, records: DataFrame) -> DataFrame:
         """Apply, oldest first, the runs of ``records`` that are new to the table.
@@ -100,7 +109,7 @@ class CurrentGold:
         runs' traffic, with each group's stored count after the run.
         """
         spark, run_ids = records.sparkSession, run_ids_of(records)
-        applied = self._table.last_batch()
+        applied = self.table.last_batch()
         if applied is not None and applied not in run_ids:
             raise ValueError(f"The records lack run {applied}, against which changes must be found.")
         due = [run_id for run_id in run_ids if applied is None or run_id > applied]

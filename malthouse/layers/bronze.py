@@ -74,5 +74,5 @@ class BronzeStore:
 
 def _file_order() -> Column:
     # The length comes first because part numbers outgrow their zero padding.
-    file = F.input_file_name()
+    file = F.substring_index(F.input_file_name(), "/", -1)
     return F.struct(F.octet_length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())

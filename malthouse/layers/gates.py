@@ -6,7 +6,7 @@ An error stops a run; a warning is only reported. Rules are judged in the order
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from malthouse.errors import QualityError
@@ -45,15 +45,22 @@ class Gate:
             {"error_message": error, "passed": error.isNull(), "warnings": self._findings(WARNING)}
         )
 
+    def verdicts(self, metrics: DataFrame) -> dict[str, Row]:
+        """The judged measurements by run id, for a job that has to decide which runs go on."""
+        return {verdict.run_id: verdict for verdict in self.judge(metrics).collect()}
+
     def rule_table(self, metrics: DataFrame) -> DataFrame:
         """One row per run and rule, fired or not."""
-        outcomes = [
-            F.struct(F.lit(number).alias("rule_no"), F.lit(rule.severity).alias("severity"), rule.finding().alias("message"))
-            for number, rule in enumerate(self.rules, 1)
-        ]
-        judged = metrics.select("run_id", self._first_error().isNull().alias("run_passed"), F.inline(F.array(*outcomes)))
-        violated = F.col("message").isNotNull().alias("violated")
-        return judged.select("run_id", "rule_no", "severity", violated, "message", "run_passed")
+        findings = F.posexplode(F.array(*(rule.finding() for rule in self.rules))).alias("position", "message")
+        judged = metrics.select("run_id", self._first_error().isNull().alias("run_passed"), findings)
+        return judged.select(
+            "run_id",
+            (F.col("position") + 1).alias("rule_no"),
+            F.lit([rule.severity for rule in self.rules])[F.col("position")].alias("severity"),
+            F.col("message").isNotNull().alias("violated"),
+            "message",
+            "run_passed",
+        )
 
     def enforce(self, metrics: DataFrame) -> None:
         """Raise ``QualityError`` with the first error of the oldest run that has one."""

@@ -9,6 +9,7 @@ from malthouse.functions.text import clean, is_blank, slug
 from malthouse.operators.frames import first_per_key
 from malthouse.schema import LOCATION
 from malthouse.session import default_setting
+from malthouse.storage import files
 from malthouse.storage.run_folders import RunFolders, partition_folder
 
 # The listing fields that silver keeps beside the id, and the slugs that it adds.
@@ -30,6 +31,8 @@ FOLDER_COLUMNS = ("country_partition", "state_partition")
 
 # A slug of this many bytes still fits a file system's 255 when every byte of it is percent-encoded.
 _LONGEST_FOLDER_SLUG = 78
+# The start of a folder name that stands in for a slug. Slugs are in lower case, so none starts like this.
+_DIGEST_PREFIX = "SHA256-"
 
 
 def state_or_province() -> Column:
@@ -87,22 +90,25 @@ class SilverStore:
             self.folders.write(rows.hint("rebalance", "run_id", *FOLDER_COLUMNS), run_ids)
 
     def read(self, run_ids: Collection[str] | None = None) -> DataFrame:
-        """Load some or all runs."""
-        return _with_stored_slugs(self.folders.read(SILVER_SCHEMA, run_ids))
-
-    def read_location(self, country: str | None, state: str | None, run_ids: Collection[str] | None = None) -> DataFrame:
-        """Load one state, named by its slug or any spelling of that, opening only its folders."""
+        """Load some or all runs. A filter on the run or on the slugs of country and state skips folders."""
+        # Given the country folders rather than the runs, Spark lists them all in one parallel job.
+        return self._load(run_ids, "country_partition=*")
+
+    def read_location(
+        self, country: str | None, state: str | None, run_ids: Collection[str] | None = None
+    ) -> DataFrame:
+        """Load one state, named by its slug or any spelling of that, listing only its folders."""
         asked = [_folder_value(slug(clean(F.lit(name).cast("string")))) for name in (country, state)]
         values = self.folders.spark.sql("SELECT 1").select(*asked).first()
-        below = "/".join(map(partition_folder, FOLDER_COLUMNS, values))
-        return _with_stored_slugs(self.folders.read(SILVER_SCHEMA, run_ids, below))
+        return self._load(run_ids, files.literal("/".join(map(partition_folder, FOLDER_COLUMNS, values))))
+
+    def _load(self, run_ids: Collection[str] | None, below: str) -> DataFrame:
+        stored = self.folders.read(SILVER_SCHEMA, run_ids, below).select(*SILVER_COLUMNS)
+        country, state = (F.col(name).startswith(_DIGEST_PREFIX) for name in FOLDER_COLUMNS)
+        return stored.where(~(country | state)).union(with_slugs(stored.where(country | state)))
 
 
 def _folder_value(name: Column) -> Column:
     """A slug, or its digest if no file system would take it as a name."""
     unfit = (F.octet_length(name) > _LONGEST_FOLDER_SLUG) | name.contains("\0")
-    return F.when(unfit, F.sha2(name, 256)).otherwise(name)
-
-
-def _with_stored_slugs(stored: DataFrame) -> DataFrame:
-    return with_slugs(stored).select(*SILVER_COLUMNS)
+    return F.when(unfit, F.concat(F.lit(_DIGEST_PREFIX), F.sha2(name, 256))).otherwise(name)

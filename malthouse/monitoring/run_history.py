@@ -35,19 +35,19 @@ class RunHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._ledger = KeyedTable(spark, f"{path}/ledger", "report_id bigint, site_id bigint, run_id string", ("report_id",))
-        self._runs = KeyedTable(spark, f"{path}/runs", f"{TABLE_SCHEMAS['run_reports']}, reports bigint", RUN)
+        entry = "report_id bigint, site_id bigint, run_id string"
+        self._ledger = KeyedTable(spark, f"{path}/ledger", entry, lambda entries: entries.distinct())
+        self._newest = KeyedTable(spark, f"{path}/newest", TABLE_SCHEMAS["run_reports"], newest_reports)
 
     def merge(self, reports: DataFrame) -> None:
         """Take in a batch of reports."""
-        self._ledger.merge(reports.select("report_id", *RUN), lambda entries: entries.distinct())
-        entries = lookup(self._ledger.read(), reports.select(*RUN).distinct(), RUN, "inner", spread="report_id")
-        counts = entries.groupBy(*RUN).agg(F.count("*").alias("reports"))
-        self._runs.merge(reports.unionByName(counts, allowMissingColumns=True), _newest_with_count)
+        self._ledger.merge(reports)
+        self._newest.merge(reports)
 
     def read(self) -> DataFrame:
         """The stored runs with all fields of their newest reports."""
-        return self._runs.read()
+        counts = self._ledger.read().groupBy(*RUN).agg(F.count("*").alias("reports"))
+        return self._newest.read().join(counts, list(RUN))
 
     def summary(self) -> DataFrame:
         """The stored runs as a flat table."""
@@ -66,13 +66,6 @@ class RunHistory:
         )
 
 
-def _newest_with_count(rows: DataFrame) -> DataFrame:
-    # A row that only brings a new count has no report fields, and so is never the newest.
-    report = F.struct(*(name for name in rows.columns if name not in (*RUN, "reports")))
-    newest = F.max_by(report, F.struct(*REPORT_ORDER)).alias("report")
-    return rows.groupBy(*RUN).agg(newest, F.max("reports").alias("reports")).select(*RUN, "report.*", "reports")
-
-
 def good_runs(reports: DataFrame) -> DataFrame:
     """Per site, the latest run that stands as a success, how many runs it is behind, and its age in hours.
 

@@ -5,8 +5,9 @@ from http import HTTPStatus
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from malthouse.functions.json_text import object_count
 from malthouse.operators.ordered import distribution, exact_percentile
-from malthouse.sources.paging import FEED, FIRST_ERROR_STATUS, answered_records
+from malthouse.sources.paging import FEED, FIRST_ERROR_STATUS
 
 
 def feed_health(responses: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def feed_health(responses: DataFrame) -> DataFrame:
         F.count_if(status.isNull()).alias("timeouts"),
         F.count_if(throttled).alias("throttled"),
         F.count_if((status >= FIRST_ERROR_STATUS) & ~throttled).alias("http_errors"),
-        F.count_if((status < FIRST_ERROR_STATUS) & answered_records().isNull()).alias("bad_bodies"),
+        F.count_if((status < FIRST_ERROR_STATUS) & object_count(F.col("body")).isNull()).alias("bad_bodies"),
     )
     latencies = distribution(responses.where(status.isNotNull()), FEED, "elapsed_ms")
     slow = latencies.groupBy(*FEED).agg(exact_percentile("elapsed_ms", 95).alias("p95_ms"))

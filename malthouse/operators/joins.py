@@ -26,6 +26,12 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store a table, and mark it for broadcast if it measures small. For joins in which no key is hot."""
+    stored = checkpoint(table)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread: str) -> DataFrame:
     """Join on the keys and a lane taken from ``spread``, a column that varies among the rows of a key.
 

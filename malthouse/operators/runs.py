@@ -4,6 +4,8 @@ There is one run per scheduled load, however large the listing is. A table with
 therefore the one kind that this library orders in a single task.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def run_ids_of(rows: DataFrame) -> list[str]:
     return sorted(row.run_id for row in rows.select("run_id").distinct().collect())
 
 
+def of_runs(rows: DataFrame, run_ids: Collection[str]) -> DataFrame:
+    """The rows of some runs."""
+    return rows.where(F.col("run_id").isin(sorted(run_ids)))
+
+
 def latest_run(rows: DataFrame) -> DataFrame:
     """The rows of the greatest run id. The filter reaches the scan."""
     return rows.where(F.col("run_id") == rows.agg(F.max("run_id")).scalar())
@@ -28,13 +35,14 @@ def latest_run(rows: DataFrame) -> DataFrame:
 def run_calendar(rows: DataFrame) -> DataFrame:
     """One row per run, with its ``run_no`` from 1 to ``run_count``, its ``previous_run_id`` and ``next_run_id``."""
     order = in_run_order()
+    all_runs = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         rows.select("run_id")
         .distinct()
         .select(
             "run_id",
             F.row_number().over(order).alias("run_no"),
-            F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("run_count"),
+            F.count("*").over(all_runs).alias("run_count"),
             F.lag("run_id").over(order).alias("previous_run_id"),
             F.lead("run_id").over(order).alias("next_run_id"),
         )

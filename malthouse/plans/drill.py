@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from malthouse.operators.runs import run_ids_of
 from malthouse.plans.lake import Lake
-from malthouse.plans.load import build_layers, resume_layers
+from malthouse.plans.load import build_layers, catch_up
 from malthouse.schema import Event
 
 
@@ -33,7 +33,7 @@ def restart_drill(records: DataFrame, lake: Lake) -> DataFrame:
         build_layers(records, lake, run_ids[-1:], kill_after_silver)
     at_stop = lake.published_run_ids()
 
-    resume_layers(records, lake)
+    catch_up(records, lake)
     at_end = lake.published_run_ids()
 
     silver = lake.silver.read(at_end).groupBy("run_id").agg(F.count("*").alias("silver_rows"))

@@ -58,14 +58,19 @@ class Lake:
         schema, pattern = f"{REPORT_SCHEMA}, failed_stage string", "run_id=*.json"
         if not files.find(self.spark, self._monitoring, pattern):
             return empty_frame(self.spark, schema)
-        documents = self.spark.read.json(files.literal(self._monitoring), schema, multiLine=True, pathGlobFilter=pattern)
+        reader = self.spark.read.options(multiLine=True, pathGlobFilter=pattern)
+        documents = reader.json(files.literal(self._monitoring), schema)
         # A report that is just being written reads as nulls.
         return documents.where(F.col("status").isNotNull())
 
     def published_run_ids(self) -> list[str]:
         """The runs that readers may use, oldest first."""
+        return sorted(self.published_record_counts())
+
+    def published_record_counts(self) -> dict[str, int]:
+        """The number of bronze records from which each published run was built."""
         published = self.reports().where(F.col("status") == SUCCESS)
-        return sorted(row.run_id for row in published.select("run_id").collect())
+        return dict(published.select("run_id", "raw_record_count").collect())
 
     def published_silver(self) -> DataFrame:
         """The silver rows of all published runs."""

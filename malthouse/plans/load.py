@@ -4,7 +4,7 @@ Any number of runs go through the same Spark jobs. A gate's verdicts, one row pe
 them go on, so one run's failure never holds up another.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -24,12 +24,12 @@ from malthouse.layers.metrics import (
 )
 from malthouse.layers.silver import to_silver
 from malthouse.operators.frames import literal_frame
-from malthouse.operators.runs import run_ids_of
+from malthouse.operators.runs import of_runs, run_ids_of
 from malthouse.plans.journal import Journal, Listener, RunOutcome, log_as_json
 from malthouse.plans.lake import Lake, RunPaths
 from malthouse.schema import Event
 from malthouse.sources.paging import Listing, PageSource
-from malthouse.storage.scratch import cached
+from malthouse.storage.scratch import cached, checkpoint
 
 Outcomes = dict[str, RunOutcome]
 
@@ -60,8 +60,7 @@ def load_runs(source: PageSource, lake: Lake, run_ids: Collection[str], listener
             for run_id in journal.active:
                 journal.stage_done(Event.BRONZE_WRITTEN, run_id, bronze_path=lake.paths(run_id).bronze)
 
-            fetched = listing.payloads().select("run_id", F.col("record_count").alias("source_record_count"))
-            _refine(lake.bronze.read_landed(journal.active), fetched, lake, journal)
+            _refine(lake.bronze.read_landed(journal.active), accepted, lake, journal)
     return journal.outcomes
 
 
@@ -74,18 +73,19 @@ def land_runs(source: PageSource, lake: Lake, run_ids: Collection[str]) -> dict[
     return refused
 
 
-def build_layers(records: DataFrame, lake: Lake, run_ids: Collection[str], listener: Listener = log_as_json) -> Outcomes:
+def build_layers(
+    records: DataFrame, lake: Lake, run_ids: Collection[str], listener: Listener = log_as_json
+) -> Outcomes:
     """Build silver and gold for some runs from bronze records, in place of what those runs had."""
-    chosen = records.where(F.col("run_id").isin(list(run_ids)))
-    with Journal(lake, run_ids, listener) as journal:
-        if journal.active:
-            _refine(chosen, count_sources(chosen), lake, journal)
-    return journal.outcomes
+    counts = _record_counts(of_runs(records, run_ids))
+    return _build(records, {run_id: counts.get(run_id, 0) for run_id in run_ids}, lake, listener)
 
 
-def resume_layers(records: DataFrame, lake: Lake, listener: Listener = log_as_json) -> Outcomes:
-    """Build the runs of ``records`` that are not published yet, as after a stop."""
-    return build_layers(records, lake, set(run_ids_of(records)) - set(lake.published_run_ids()), listener)
+def catch_up(records: DataFrame, lake: Lake, listener: Listener = log_as_json) -> Outcomes:
+    """Build the runs that are not published, as after a stop, and those that late records have reached since."""
+    published = lake.published_record_counts()
+    due = {run_id: count for run_id, count in _record_counts(records).items() if published.get(run_id) != count}
+    return _build(records, due, lake, listener)
 
 
 def replay_lines(lines: DataFrame, lake: Lake, listener: Listener = log_as_json) -> Outcomes:
@@ -96,7 +96,7 @@ def replay_lines(lines: DataFrame, lake: Lake, listener: Listener = log_as_json)
 
 def _judge_payloads(listing: Listing, run_ids: Collection[str]) -> tuple[dict[str, int], dict[str, Exception]]:
     """The record counts of the runs that may land, and the errors of the others."""
-    verdicts = {row.run_id: row for row in PAYLOAD_GATE.judge(listing.payloads()).collect()}
+    verdicts = PAYLOAD_GATE.verdicts(listing.payloads())
     accepted, refused = {}, {}
     for run_id in run_ids:
         verdict = verdicts.get(run_id)
@@ -112,42 +112,38 @@ def _judge_payloads(listing: Listing, run_ids: Collection[str]) -> tuple[dict[st
     return accepted, refused
 
 
-def _refine(records: DataFrame, sources: DataFrame, lake: Lake, journal: Journal) -> None:
-    """Take the active runs from bronze to publication. Both gates are passed before anything is written."""
-    with cached(to_silver(records)) as silver, cached(to_gold(silver)) as gold:
-        with journal.stage("silver", "transform_and_quality_seconds"):
-            verdicts = _judge_layers(silver, gold, sources, journal.active)
-        for verdict in verdicts:
-            _apply_verdict(verdict, journal)
-        if not journal.active:
-            return
+def _record_counts(records: DataFrame) -> dict[str, int]:
+    return {run.run_id: run.source_record_count for run in count_sources(records).collect()}
 
-        with journal.stage("silver", "silver_write_seconds"):
-            lake.silver.write(silver, journal.active)
-        for run_id in journal.active:
-            journal.stage_done(Event.SILVER_WRITTEN, run_id, silver_path=lake.paths(run_id).silver)
 
-        with journal.stage("gold", "gold_write_seconds"):
-            lake.gold.write(gold, journal.active)
-        for run_id in journal.active:
-            journal.stage_done(Event.GOLD_WRITTEN, run_id, gold_path=lake.paths(run_id).gold)
-            journal.publish(run_id)
+def _build(records: DataFrame, record_counts: Mapping[str, int], lake: Lake, listener: Listener) -> Outcomes:
+    with Journal(lake, record_counts, listener) as journal:
+        if journal.active:
+            _refine(of_runs(records, journal.active), record_counts, lake, journal)
+    return journal.outcomes
 
 
-def _judge_layers(silver: DataFrame, gold: DataFrame, sources: DataFrame, run_ids: list[str]) -> list[Row]:
-    """One row per run, also for a run without records, with the verdicts ``silver`` and ``gold``."""
-    runs = literal_frame(silver.sparkSession, [{"run_id": run_id} for run_id in run_ids], "run_id string")
-    silver_metrics = measure_silver(silver, runs.join(sources, "run_id", "left"))
-    silver_verdicts = SILVER_GATE.judge(silver_metrics).select("run_id", F.struct("*").alias("silver"))
-    gold_verdicts = GOLD_GATE.judge(reconcile(gold, silver)).select("run_id", F.struct("*").alias("gold"))
-    return silver_verdicts.join(gold_verdicts, "run_id", "left").collect()
+def _refine(records: DataFrame, record_counts: Mapping[str, int], lake: Lake, journal: Journal) -> None:
+    """Take the active runs from bronze to publication. Both gates are passed before anything is written."""
+    counts = [{"run_id": run_id, "source_record_count": count} for run_id, count in record_counts.items()]
+    sources = literal_frame(lake.spark, counts, "run_id string, source_record_count bigint")
 
+    with cached(to_silver(records)) as silver:
+        with journal.stage("silver", "transform_and_quality_seconds"):
+            silver_verdicts = SILVER_GATE.verdicts(measure_silver(silver, sources))
+            gold = checkpoint(to_gold(silver))
+            gold_verdicts = GOLD_GATE.verdicts(reconcile(gold, silver))
+        for run_id in journal.active:
+            _apply_verdicts(journal, run_id, silver_verdicts[run_id], gold_verdicts.get(run_id))
+        if journal.active:
+            _publish(silver, gold, lake, journal)
 
-def _apply_verdict(verdict: Row, journal: Journal) -> None:
-    run_id, silver, gold = verdict.run_id, verdict.silver, verdict.gold
-    for layer in ("silver", "gold"):
-        if not verdict[layer].passed:
-            journal.fail(run_id, layer, QualityError(verdict[layer].error_message))
+
+def _apply_verdicts(journal: Journal, run_id: str, silver: Row, gold: Row | None) -> None:
+    """Fail a run, or note its measurements. Only a run that fails the silver gate can lack a gold verdict."""
+    for layer, verdict in (("silver", silver), ("gold", gold)):
+        if not verdict.passed:
+            journal.fail(run_id, layer, QualityError(verdict.error_message))
             return
     quality = {
         "silver": {name: silver[name] for name in SILVER_METRICS},
@@ -162,3 +158,16 @@ def _apply_verdict(verdict: Row, journal: Journal) -> None:
         records_without_location_count=silver.records_without_location_count,
         aggregated_brewery_count=gold.aggregated_brewery_count,
     )
+
+
+def _publish(silver: DataFrame, gold: DataFrame, lake: Lake, journal: Journal) -> None:
+    with journal.stage("silver", "silver_write_seconds"):
+        lake.silver.write(silver, journal.active)
+    for run_id in journal.active:
+        journal.stage_done(Event.SILVER_WRITTEN, run_id, silver_path=lake.paths(run_id).silver)
+
+    with journal.stage("gold", "gold_write_seconds"):
+        lake.gold.write(gold, journal.active)
+    for run_id in journal.active:
+        journal.stage_done(Event.GOLD_WRITTEN, run_id, gold_path=lake.paths(run_id).gold)
+        journal.publish(run_id)

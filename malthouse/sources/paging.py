@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from malthouse.functions.expressions import sum_where
-from malthouse.functions.json_text import object_count, split_objects
-from malthouse.functions.text import strip
-from malthouse.operators.joins import lookup
+from malthouse.functions.json_text import parse_array, split_objects
+from malthouse.functions.text import is_void, strip
+from malthouse.operators.joins import broadcast_if_small, lookup
 from malthouse.operators.ordered import running_total
+from malthouse.operators.runs import of_runs
 from malthouse.storage.scratch import checkpoint
 
 FEED = ("run_id", "feed_id")
@@ -55,27 +56,21 @@ class RecordedSource:
     options: FetchOptions = FetchOptions()
 
     def responses(self, run_ids: Collection[str]) -> DataFrame:
-        return self.recording.where(F.col("run_id").isin(list(run_ids)))
-
-
-def answered_records() -> Column:
-    """The number of records in a response; null if the try failed by timeout, status or body."""
-    return F.when(F.col("http_status") < FIRST_ERROR_STATUS, object_count(F.col("body")))
+        return of_runs(self.recording, run_ids)
 
 
 def _records_without_id() -> Column:
-    # As a variant, an absent id is SQL null and a JSON null is not. The latter is left to the silver gate.
-    ids = F.from_json("body", "array<struct<id: variant>>")["id"]
-    return F.array_size(F.filter(ids, lambda value: value.isNull() | (strip(value.cast("string")) == "")))
+    """Of the ``ids`` of a ``body``, those that are absent or void. A JSON null is left to the silver gate."""
+    # Only a variant tells an absent id from a JSON null, which is worth a second parse for the few suspects.
+    variants = F.from_json("body", "array<struct<id: variant>>")["id"]
+    missing = F.filter(variants, lambda value: value.isNull() | (strip(value.cast("string")) == ""))
+    return F.when(F.exists("ids", is_void), F.array_size(missing)).otherwise(0)
 
 
 def _page_answers(responses: DataFrame, options: FetchOptions) -> DataFrame:
-    tries = responses.select(
-        *PAGE,
-        "attempt",
-        F.when(F.col("attempt").between(1, options.max_tries), answered_records()).alias("record_count"),
-        _records_without_id().alias("missing_id_count"),
-    )
+    usable = F.col("attempt").between(1, options.max_tries) & (F.col("http_status") < FIRST_ERROR_STATUS)
+    parsed = responses.withColumn("ids", F.when(usable, parse_array(F.col("body"), "id")["id"]))
+    tries = parsed.withColumns({"record_count": F.array_size("ids"), "missing_id_count": _records_without_id()})
     good_attempt = F.when(F.col("record_count").isNotNull(), F.col("attempt"))
     answer = [F.min_by(name, good_attempt).alias(name) for name in ("attempt", "record_count", "missing_id_count")]
     return tries.groupBy(*PAGE).agg(*answer)
@@ -146,7 +141,7 @@ class Listing:
 
     def bodies(self, run_ids: Collection[str]) -> DataFrame:
         """The pages that hold the records of some runs, each with its ``body``."""
-        return self._with_bodies(self._read_pages().where(F.col("run_id").isin(list(run_ids))))
+        return _with_bodies(of_runs(self._read_pages(), run_ids), of_runs(self.responses, run_ids))
 
     def numbered_records(self) -> DataFrame:
         """The records of all runs that were read to their end, with a gapless ``record_no`` per run."""
@@ -154,15 +149,16 @@ class Listing:
         pages = lookup(self._read_pages(), complete, ["run_id"], "inner", spread="page")
         counted = running_total(pages, ["run_id"], ["feed_id", "page"], F.col("record_count"))
         record_no = F.col("running_total") - F.col("record_count") + F.col("item_no")
-        records = page_records(self._with_bodies(counted))
+        records = page_records(_with_bodies(counted, self.responses))
         return records.select("run_id", record_no.alias("record_no"), "feed_id", "page", "item_no", "record")
 
     def _read_pages(self) -> DataFrame:
         return self.pages.where(_is_read()).select(*PAGE, "attempt", "record_count")
 
-    def _with_bodies(self, pages: DataFrame) -> DataFrame:
-        request = [*PAGE, "attempt"]
-        return lookup(self.responses.select(*request, "body"), pages, request, "inner", spread="page")
+
+def _with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    request = [*PAGE, "attempt"]
+    return responses.select(*request, "body").join(broadcast_if_small(pages), request)
 
 
 def _is_read() -> Column:

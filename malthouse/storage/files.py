@@ -1,25 +1,16 @@
-"""Small control files and folder listings, on any file system that Spark can reach."""
+"""Small control files and folder listings, on any file system that Spark can reach.
+
+PySpark has no API for these, so this module, and no other, calls Hadoop's file system through the JVM.
+"""
 
 import re
-from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder."""
-
-    path: str
-    size: int
-    is_folder: bool
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -29,11 +20,23 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
-    """The entries below ``folder`` that match a glob pattern, by path; none if the folder is missing."""
+def find(spark: SparkSession, folder: str, pattern: str, only_folders: bool = False) -> list[str]:
+    """The sorted paths below ``folder`` that match a glob pattern; none if the folder is missing."""
     system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     found = system.globStatus(location) or []
-    return sorted(Entry(status.getPath().toString(), status.getLen(), status.isDirectory()) for status in found)
+    return sorted(status.getPath().toString() for status in found if not only_folders or status.isDirectory())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

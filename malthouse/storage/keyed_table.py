@@ -1,102 +1,118 @@
 """A Parquet table with one row per key, into which batches are merged."""
 
 import json
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
-from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from malthouse.operators.frames import empty_frame
-from malthouse.operators.joins import join_on
+from malthouse.operators.joins import broadcast_if_small, join_on
 from malthouse.storage import files
-from malthouse.storage.scratch import checkpoint
 
-# Every merge also rewrites the table's smallest files, up to this many bytes, so that they don't pile up.
-COMPACTION_BYTES = 64 << 20
+# A folder up to this size is not worth keeping apart: the next merge takes it in.
+SMALL_FOLDER_BYTES = 256 << 20
+
+BatchLabel = int | str
 
 
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
-    batch: int | str | None = None
-    file_sizes: dict[str, int] = field(default_factory=dict)
+    batch: BatchLabel | None = None
+    # The folders in use, oldest first, with their sizes in bytes.
+    folders: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table that an interrupted merge leaves as it was.
+    """A stored table that an interrupted merge leaves as it was. One job at a time may write to it.
+
+    ``combine`` reduces rows of ``schema`` to at most one per key. Like a sum or a minimum, it must give the
+    same result when some of the rows have been combined before.
 
-    A merge rewrites only the files that hold a changed key, into a new folder, and then adds a commit
-    file that lists the files now in use. Readers follow the newest commit. Replaced files stay where
-    they are, so a frame that was read earlier stays valid. One job at a time may write to a table.
+    A merge writes a new folder and then a commit file that names the folders in use. Keys are scattered
+    over all files, so updating in place would rewrite a large table for every small batch. A folder is
+    therefore left alone until the newer ones have grown to its size, and readers combine the few that
+    there are. Replaced folders stay where they are, so a frame that was read earlier stays valid.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    key: tuple[str, ...]
-
-    @property
-    def columns(self) -> list[str]:
-        """The names of the table's columns."""
-        return StructType.fromDDL(self.schema).names
+    combine: Callable[[DataFrame], DataFrame]
 
-    def read(self) -> DataFrame:
-        """The rows as of the newest commit."""
-        return self._load(list(self._newest_commit().file_sizes))
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as of the newest commit: all of them, or those whose key is among ``keys``."""
+        folders = self._newest_commit().folders
+        rows = self._load(folders)
+        if keys is not None and folders:
+            rows = join_on(rows, broadcast_if_small(keys.distinct()), keys.columns, "semi")
+        return self._combined(rows) if len(folders) > 1 else rows
 
-    def last_batch(self) -> int | str | None:
+    def last_batch(self) -> BatchLabel | None:
         """The label of the newest labelled batch that has been merged."""
         return self._newest_commit().batch
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | str | None = None
-    ) -> None:
-        """Merge rows of the table's schema into it.
+    def merge(self, changes: DataFrame, batch: BatchLabel | None = None) -> None:
+        """Combine rows that have the table's columns with the stored ones.
 
-        ``combine`` receives stored rows and changes together, and returns one row per key, or none to
-        remove the key. Changes that must not count twice are given a ``batch`` label, which rises from
-        merge to merge; a batch that has been applied is skipped.
+        Changes that must not count twice are given a ``batch`` label, which rises from merge to merge.
+        A batch that has been merged is skipped.
         """
         last = self._newest_commit()
-        if None not in (batch, last.batch) and batch <= last.batch:
-            return
-        rewritten = _smallest_files(last.file_sizes)
-        if others := [name for name in last.file_sizes if name not in rewritten]:
-            changes = checkpoint(changes)
-            rewritten |= self._files_holding(changes, others)
-
-        stored = self._load(sorted(rewritten))
-        folder = f"data-{last.number + 1}-{uuid4().hex}"
-        combine(stored.unionByName(changes)).to(stored.schema).write.parquet(f"{self.path}/{folder}")
-
-        file_sizes = {name: size for name, size in last.file_sizes.items() if name not in rewritten}
-        for entry in files.find(self.spark, f"{self.path}/{folder}", "*.parquet"):
-            file_sizes[f"{folder}/{entry.name}"] = entry.size
-        commit = _Commit(last.number + 1, last.batch if batch is None else batch, file_sizes)
-        files.commit_text(self.spark, f"{self.path}/_commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
+        if batch is None:
+            self._rewrite(last, _outgrown(last.folders), changes, last.batch)
+        elif last.batch is None or batch > last.batch:
+            self._rewrite(last, _outgrown(last.folders), changes, batch)
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which readers then scan without a shuffle."""
+        last = self._newest_commit()
+        if len(last.folders) > 1:
+            self._rewrite(last, list(last.folders), empty_frame(self.spark, self.schema), last.batch)
+
+    def _rewrite(self, last: _Commit, replaced: list[str], changes: DataFrame, batch: BatchLabel | None) -> None:
+        stored, folder = self._load(replaced), f"data-{last.number + 1}-{uuid4().hex}"
+        self._combined(stored.union(changes.select(stored.columns))).write.parquet(f"{self.path}/{folder}")
+
+        kept = {name: size for name, size in last.folders.items() if name not in replaced}
+        commit = _Commit(last.number + 1, batch, kept | {folder: files.size_of(self.spark, f"{self.path}/{folder}")})
+        files.commit_text(self.spark, self._commit_file(commit.number), json.dumps(asdict(commit)))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows).select(rows.columns)
+
+    def _load(self, folders: Iterable[str]) -> DataFrame:
+        paths = [files.literal(f"{self.path}/{name}") for name in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
 
     def _newest_commit(self) -> _Commit:
-        commits = files.find(self.spark, f"{self.path}/_commits", "*.json")
-        return _Commit(**json.loads(files.read_text(self.spark, commits[-1].path))) if commits else _Commit()
+        """Commits are numbered from 1 without gaps, so a few probes find the last of however many."""
+
+        def is_last(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(number + 1))
 
-    def _load(self, names: list[str]) -> DataFrame:
-        if not names:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[files.literal(f"{self.path}/{name}") for name in names])
+        limit = 1
+        while not is_last(limit):
+            limit *= 2
+        number = bisect_left(range(limit), True, key=is_last)
+        return _Commit(**json.loads(files.read_text(self.spark, self._commit_file(number)))) if number else _Commit()
 
-    def _files_holding(self, changes: DataFrame, names: list[str]) -> set[str]:
-        name = F.substring_index(F.col("_metadata.file_path"), "/", -2)
-        keys = self._load(names).select(*self.key, name.alias("file"))
-        hits = join_on(keys, changes.select(*self.key).distinct(), self.key, "semi")
-        return {row.file for row in hits.select("file").distinct().collect()}
 
+def _outgrown(folders: dict[str, int]) -> list[str]:
+    """The folders from the oldest one that no longer outweighs all later ones together.
 
-def _smallest_files(file_sizes: dict[str, int]) -> set[str]:
-    names = sorted(file_sizes, key=file_sizes.get)
-    totals = accumulate(file_sizes[name] for name in names)
-    return {name for name, total in zip(names, totals) if total <= COMPACTION_BYTES}
+    Sizes thus fall by half or more from folder to folder. Both the number of folders and the number of
+    times that a row is rewritten grow only with the logarithm of the table's size.
+    """
+    names, sizes = list(folders), list(folders.values())
+    for position, size in enumerate(sizes):
+        if size <= SMALL_FOLDER_BYTES + sum(sizes[position + 1 :]):
+            return names[position:]
+    return []

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from malthouse.functions.clock import DATE_LENGTH
 from malthouse.operators.frames import empty_frame
-from malthouse.operators.runs import run_ids_of
+from malthouse.operators.runs import of_runs, run_ids_of
 from malthouse.storage import files
 
 # The characters that Spark percent-encodes in the name of a partition folder.
@@ -40,8 +39,9 @@ class RunFolders:
 
     def run_ids(self) -> list[str]:
         """The runs that have a folder, oldest first. Other files and folders are ignored."""
-        entries = files.find(self.spark, self.root, "ingestion_date=*/run_id=*" if self.dated else "run_id=*")
-        return sorted(unquote(entry.name.removeprefix("run_id=")) for entry in entries if entry.is_folder)
+        pattern = "/".join(f"{column}=*" for column in self._run_columns)
+        folders = files.find(self.spark, self.root, pattern, only_folders=True)
+        return sorted(unquote(folder.rpartition("/run_id=")[2]) for folder in folders)
 
     def write(self, rows: DataFrame, run_ids: Collection[str] | None = None) -> None:
         """Store the runs ``run_ids`` of ``rows``, by default all, keeping the rows' partitions and order.
@@ -56,10 +56,10 @@ class RunFolders:
         wanted = set(run_ids_of(rows) if run_ids is None else run_ids)
         new = wanted - stored
         if new:
-            self._write_together(rows.where(F.col("run_id").isin(sorted(new))))
+            self._write_together(of_runs(rows, new))
         for run_id in sorted(wanted & stored):
-            run = rows.where(F.col("run_id") == run_id).drop(*self._run_columns)
-            run.write.save(self.path(run_id), self.file_format, "overwrite", self.inner, partitionOverwriteMode="static")
+            run = of_runs(rows, [run_id]).drop(*self._run_columns)
+            self._save(run, self.path(run_id), self.inner, overwrite="static")
 
     def read(
         self,
@@ -69,13 +69,13 @@ class RunFolders:
         file_format: str | None = None,
         **options: str,
     ) -> DataFrame:
-        """Load some or all runs, or only their subfolder ``below``. No other folder is even listed.
+        """Load some or all runs, or only their subfolders that match ``below``. No other is even listed.
 
         The schema names the partition columns too, which keeps folder names such as ``07`` text.
         """
         folders = [self.path(run_id) for run_id in self.run_ids() if run_ids is None or run_id in run_ids]
         if below:
-            folders = [entry.path for run in folders for entry in files.find(self.spark, run, files.literal(below))]
+            folders = [folder for run in folders for folder in files.find(self.spark, run, below)]
         if not folders:
             return empty_frame(self.spark, schema)
         patterns = [files.literal(folder) for folder in folders]
@@ -87,5 +87,7 @@ class RunFolders:
 
     def _write_together(self, rows: DataFrame) -> None:
         # Unlike an append, this stages in a folder of its own, so leftovers of a killed job are never committed.
-        columns = (*self._run_columns, *self.inner)
-        rows.write.save(self.root, self.file_format, "overwrite", columns, partitionOverwriteMode="dynamic")
+        self._save(rows, self.root, (*self._run_columns, *self.inner), overwrite="dynamic")
+
+    def _save(self, rows: DataFrame, path: str, folders: tuple[str, ...], overwrite: str) -> None:
+        rows.write.save(path, self.file_format, "overwrite", folders, partitionOverwriteMode=overwrite)

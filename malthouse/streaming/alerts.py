@@ -14,6 +14,9 @@ from malthouse.schema import Event
 from malthouse.storage.keyed_table import KeyedTable
 from malthouse.streaming.job import StreamJob
 
+_SLOT = (*RUN, "slot")
+_ALERT = ("event_id", *RUN, "started_at")
+
 
 class FailureWindows(StreamJob):
     """Started, finished and failed tries in windows of six hours that begin every hour.
@@ -27,7 +30,7 @@ class FailureWindows(StreamJob):
     def __init__(self, spark: SparkSession, root: str, max_lateness: str | None = None) -> None:
         super().__init__(spark, root)
         self._max_lateness = max_lateness
-        self._windows = KeyedTable(spark, f"{root}/windows", self.SCHEMA, ("window_start",))
+        self._windows = KeyedTable(spark, f"{root}/windows", self.SCHEMA, _newest_windows)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         event = F.col("event")
@@ -47,32 +50,34 @@ class FailureWindows(StreamJob):
         return windows.select(F.col("window.start").alias("window_start"), "started", "finished", "failed", rate)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so the fullest row of a window is its newest.
-        events = F.col("started") + F.col("finished") + F.col("failed")
-        self._windows.merge(batch, lambda windows: first_per_key(windows, ["window_start"], [events.desc()]))
+        self._windows.merge(batch)
 
     def read(self) -> DataFrame:
         return self._windows.read()
 
 
+def _newest_windows(windows: DataFrame) -> DataFrame:
+    # Counts only grow, so the fullest row of a window is its newest.
+    events = F.col("started") + F.col("finished") + F.col("failed")
+    return first_per_key(windows, ["window_start"], [events.desc()])
+
+
 class StalledRuns(StreamJob):
     """The starts that no end of the same run follows within ``patience_minutes``.
 
     A stream-to-stream join would need a watermark and so drop late events. Instead the ends are stored by
-    slots of time as long as the patience. Only the first and last end of a slot can matter, and only to
-    starts in that slot and the one before, so starts and ends are never paired one by one.
+    slots of time as long as the patience. All that matters to a start is the last end within its own slot
+    and the first end in the slot after, so starts and ends are never paired one by one.
     """
 
-    SLOT = (*RUN, "slot")
-    ALERT = ("event_id", *RUN, "started_at")
-
     def __init__(self, spark: SparkSession, root: str, patience_minutes: int = 10) -> None:
         super().__init__(spark, root)
         self._patience = patience_minutes * 60 * MICROS_PER_SECOND
         slot = "site_id bigint, run_id string, slot bigint"
-        self._ends = KeyedTable(spark, f"{root}/ends", f"{slot}, last_within bigint, first_after bigint", self.SLOT)
-        alert = f"event_id bigint, {slot}, started_at timestamp, ended boolean"
-        self._alerts = KeyedTable(spark, f"{root}/alerts", alert, ("event_id",))
+        ends = f"{slot}, last_within bigint, first_after bigint"
+        alerts = f"event_id bigint, {slot}, started_at timestamp, ended boolean"
+        self._ends = KeyedTable(spark, f"{root}/ends", ends, _outermost_ends)
+        self._alerts = KeyedTable(spark, f"{root}/alerts", alerts, _with_withdrawals)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         micros = F.unix_micros("logged_at")
@@ -82,37 +87,42 @@ class StalledRuns(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         is_start = F.col("event") == Event.STARTED
-        self._ends.merge(self._by_slot(batch.where(~is_start)), self._outermost_ends)
+        self._ends.merge(self._by_slot(batch.where(~is_start)))
 
-        new = batch.where(is_start).withColumnRenamed("logged_at", "started_at").withColumn("is_new", F.lit(True))
-        starts = self._alerts.read().unionByName(new, allowMissingColumns=True).select(*self.ALERT, "slot", "is_new")
-        ends = lookup(self._ends.read(), starts.select(*self.SLOT).distinct(), self.SLOT, "inner", spread="slot")
-        judged = lookup(starts, ends, self.SLOT, spread="event_id").withColumn("ended", self._has_ended())
-        changes = judged.where(F.col("ended") != F.col("is_new").isNotNull()).select(*self._alerts.columns)
-        self._alerts.merge(changes, _still_open)
+        new = batch.where(is_start).withColumns({"started_at": F.col("logged_at"), "is_new": F.lit(True)})
+        standing = self._standing().withColumn("is_new", F.lit(False))
+        starts = standing.unionByName(new, allowMissingColumns=True).select(*_ALERT, "slot", "is_new")
+        ends = self._ends.read(starts.select(*_SLOT))
+        judged = lookup(starts, ends, _SLOT, spread="event_id").withColumn("ended", self._has_ended())
+        # A new start without an end raises an alert, and a standing alert with an end is withdrawn.
+        self._alerts.merge(judged.where(F.col("is_new") != F.col("ended")))
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """The standing alerts. Given the present time, starts that may still end in time are left out."""
-        alerts = self._alerts.read().select(*self.ALERT)
+        alerts = self._standing().select(*_ALERT)
         if now is None:
             return alerts
         return alerts.where(F.unix_micros("started_at") + self._patience < F.unix_micros(F.lit(now)))
 
+    def _standing(self) -> DataFrame:
+        return self._alerts.read().where(~F.col("ended"))
+
     def _by_slot(self, ends: DataFrame) -> DataFrame:
         at = F.unix_micros("logged_at")
-        own = ends.select(*self.SLOT, at.alias("last_within"))
+        own = ends.select(*_SLOT, at.alias("last_within"))
         previous = ends.select(*RUN, (F.col("slot") - self._patience).alias("slot"), at.alias("first_after"))
         return own.unionByName(previous, allowMissingColumns=True)
 
-    def _outermost_ends(self, ends: DataFrame) -> DataFrame:
-        slots = ends.groupBy(*self.SLOT)
-        return slots.agg(F.max("last_within").alias("last_within"), F.min("first_after").alias("first_after"))
-
     def _has_ended(self) -> Column:
         start = F.unix_micros("started_at")
         in_time = (F.col("last_within") >= start) | (F.col("first_after") <= start + self._patience)
         return F.coalesce(in_time, F.lit(False))
 
 
-def _still_open(alerts: DataFrame) -> DataFrame:
-    return first_per_key(alerts, ["event_id"], [F.desc("ended")]).where(~F.col("ended"))
+def _outermost_ends(ends: DataFrame) -> DataFrame:
+    slots = ends.groupBy(*_SLOT)
+    return slots.agg(F.max("last_within").alias("last_within"), F.min("first_after").alias("first_after"))
+
+
+def _with_withdrawals(alerts: DataFrame) -> DataFrame:
+    return first_per_key(alerts, ["event_id"], [F.desc("ended")])

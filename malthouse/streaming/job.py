@@ -26,9 +26,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root
 
+    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Its new and changed rows go to ``absorb``."""
-        return stream
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from malthouse.functions.text import is_blank
-from malthouse.history.current import CurrentGold, CurrentPlaces, group_traffic
+from malthouse.history.current import PLACE_FIELDS, CurrentGold, CurrentPlaces, group_traffic
 from malthouse.layers.quarantine import line_ids
 from malthouse.layers.silver import cleaned, first_copies, with_slugs
 from malthouse.operators.frames import first_per_key
@@ -22,13 +23,13 @@ class LiveSilver(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._silver = KeyedTable(spark, f"{root}/silver", self.SCHEMA, ("run_id", "id"))
+        self._silver = KeyedTable(spark, f"{root}/silver", self.SCHEMA, first_copies)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_slugs(cleaned(stream)).select(*self._silver.columns)
+        return with_slugs(cleaned(stream)).to(StructType.fromDDL(self.SCHEMA))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._silver.merge(batch, first_copies)
+        self._silver.merge(batch)
 
     def read(self) -> DataFrame:
         return self._silver.read()
@@ -42,6 +43,9 @@ class LiveGold(StreamJob):
         self.places = CurrentPlaces(spark, f"{root}/places")
         self._counts = CurrentGold(spark, f"{root}/counts")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("run_id", "ingest_seq", "id", "state_province", *PLACE_FIELDS)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # Counts go first. They are worked out against the places of before the batch, and take a batch only
         # once, so a stop between the two merges is made good when the batch is repeated.
@@ -62,7 +66,7 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._totals = KeyedTable(spark, f"{root}/totals", self.SCHEMA, ("run_id",))
+        self._totals = KeyedTable(spark, f"{root}/totals", self.SCHEMA, _newest_totals)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lines = stream.select("run_id", is_blank("line").alias("blank"), line_ids(F.col("line")).alias("ids"))
@@ -78,7 +82,11 @@ class QualityMonitor(StreamJob):
         return totals.withColumn("will_fail", (F.col("record_count") == 0) | (faults > 0))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.merge(batch, lambda totals: first_per_key(totals, ["run_id"], [F.desc("line_count")]))
+        self._totals.merge(batch)
 
     def read(self) -> DataFrame:
         return self._totals.read()
+
+
+def _newest_totals(totals: DataFrame) -> DataFrame:
+    return first_per_key(totals, ["run_id"], [F.desc("line_count")])
