@@ -24,13 +24,32 @@ def repeated_ids(records: DataFrame) -> DataFrame:
     )
 
 
+def repeat_origins(fetched: DataFrame) -> DataFrame:
+    """Per run, how many fetched records repeat an ``id`` of the same page, of another page, or of another feed.
+
+    Repeats across pages mean that the listing shifted while it was read, which also loses other records.
+    """
+    records = F.sum("records").alias("records")
+    per_page = fetched.groupBy("run_id", "id", "feed_id", "page").agg(F.count("*").alias("records"))
+    per_id = per_page.groupBy("run_id", "id").agg(
+        records, F.count("*").alias("pages"), F.count_distinct("feed_id").alias("feeds")
+    )
+    return per_id.groupBy("run_id").agg(
+        records,
+        F.count("*").alias("distinct_ids"),
+        F.sum(F.col("records") - F.col("pages")).alias("repeats_within_page"),
+        F.sum(F.col("pages") - F.col("feeds")).alias("repeats_across_pages"),
+        F.sum(F.col("feeds") - 1).alias("repeats_across_feeds"),
+    )
+
+
 def late_records(records: DataFrame) -> DataFrame:
     """Per run, what landed at or after its ``cutoff``, the moment at which a later run began to land."""
     later_runs = in_run_order(newest_first=True).rowsBetween(Window.unboundedPreceding, -1)
     starts = records.groupBy("run_id").agg(F.min("landed_at").alias("start"))
     cutoffs = starts.select("run_id", F.min("start").over(later_runs).alias("cutoff"))
 
-    arrivals = lookup(records.select("run_id", "id", "landed_at", "ingest_seq"), cutoffs, ["run_id"], spread="ingest_seq")
+    arrivals = lookup(records, cutoffs, ["run_id"], spread="ingest_seq")
     per_id = arrivals.groupBy("run_id", "cutoff", "id").agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("landed_at") >= F.col("cutoff")).alias("late"),

@@ -1,11 +1,14 @@
 """The audits, run over the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from malthouse.audits.arrivals import late_records, repeated_ids
+from malthouse.audits.arrivals import late_records, repeat_origins, repeated_ids
 from malthouse.audits.locations import folder_layouts, spellings_by_slug, state_origins, unlocated_records
 from malthouse.audits.profile import profile_fields, schema_drift
+from malthouse.functions.json_text import parse_object
 from malthouse.layers.silver import to_silver
+from malthouse.sources.paging import Listing
 from malthouse.sources.tables import read_table
 
 
@@ -24,6 +27,12 @@ def duplicate_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_ids(read_table(spark, data_dir, "bronze_records"))
 
 
+def repeat_origin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the repeated ids of each fetch come from one page, from shifting pages or from overlapping feeds."""
+    fetched = Listing.index(read_table(spark, data_dir, "api_responses")).records()
+    return repeat_origins(fetched.withColumn("id", parse_object(F.col("record"), "id string")["id"]))
+
+
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each run landed after a later run began, so that its layers need rebuilding."""
     return late_records(read_table(spark, data_dir, "bronze_records"))

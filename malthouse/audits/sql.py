@@ -3,6 +3,7 @@
 from malthouse.functions.sql import blank, clean, or_unknown, slug, stripped
 from malthouse.layers.sql import CLEANED_COLUMNS, LINE_STEPS, NO_LOCATION, SILVER_STEPS
 from malthouse.schema import LISTING_FIELDS, TEXT_FIELDS
+from malthouse.sources.sql import FETCH_STEPS
 
 BRONZE_SCHEMA_DRIFT = f"""
 WITH {LINE_STEPS},
@@ -39,6 +40,19 @@ SELECT run_id, id, count(*) AS copies, min(ingest_seq) AS kept_seq, count(DISTIN
 FROM (SELECT {CLEANED_COLUMNS}, row({", ".join(LISTING_FIELDS)}) AS variant FROM bronze_records)
 GROUP BY run_id, id HAVING count(*) > 1"""
 
+REPEAT_ORIGIN_AUDIT = f"""
+WITH {FETCH_STEPS},
+copies AS (
+    SELECT run_id, row_number() OVER (PARTITION BY run_id, id, feed_id, page ORDER BY record_no) AS on_page,
+           row_number() OVER (PARTITION BY run_id, id, feed_id ORDER BY record_no) AS in_feed,
+           row_number() OVER (PARTITION BY run_id, id ORDER BY record_no) AS in_run
+    FROM (SELECT *, record ->> 'id' AS id FROM fetched))
+SELECT run_id, count(*) AS records, count(*) FILTER (in_run = 1) AS distinct_ids,
+       count(*) FILTER (on_page > 1) AS repeats_within_page,
+       count(*) FILTER (on_page = 1 AND in_feed > 1) AS repeats_across_pages,
+       count(*) FILTER (in_feed = 1 AND in_run > 1) AS repeats_across_feeds
+FROM copies GROUP BY run_id"""
+
 LATE_RECORD_AUDIT = """
 WITH cutoffs AS (
     SELECT run_id, (SELECT min(landed_at) FROM bronze_records later WHERE later.run_id > runs.run_id) AS cutoff

@@ -1,4 +1,4 @@
-"""The command line: load a lake, rebuild it, show its dashboard, or run any query over a data folder."""
+"""The command line: load a lake, rebuild it, show its dashboard, start a stream or run a query."""
 
 import logging
 import sys
@@ -19,6 +19,16 @@ from malthouse.plans.scheduled import run_scheduled
 from malthouse.session import build_session
 from malthouse.sources.http import HttpSource
 from malthouse.sources.paging import FetchOptions, PageSource, RecordedSource
+from malthouse.streaming.alerts import FailureWindows, StalledRuns
+from malthouse.streaming.layers import LiveGold, LiveSilver, QualityMonitor
+
+STREAMS = {
+    "silver": LiveSilver,
+    "gold": LiveGold,
+    "quality": QualityMonitor,
+    "failures": FailureWindows,
+    "stalls": StalledRuns,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -60,6 +70,13 @@ def _parser() -> ArgumentParser:
     command("scheduled", _scheduled, lake, fetch)
     command("replay", _replay, lake).add_argument("--run-id", action="append", help="by default all runs")
     command("dashboard", _dashboard, lake, display).add_argument("--country", default=ALL_COUNTRIES)
+
+    stream = command("stream", _stream, display)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="the folder in which Parquet files land")
+    stream.add_argument("--state", required=True, help="the folder for the stream's tables and progress")
+    stream.add_argument("--every", help="an interval such as '1 minute'; by default it stops when it has caught up")
+
     command("queries", _queries)
     query = command("query", _query, display)
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -113,6 +130,15 @@ def _dashboard(args: Namespace) -> int:
     return 0
 
 
+def _stream(args: Namespace) -> int:
+    """Keep a stored table up to date from the files that land in a folder."""
+    job = STREAMS[args.name](build_session(), args.state)
+    trigger = {"processingTime": args.every} if args.every else {}
+    job.watch(args.inbox, **trigger).awaitTermination()
+    job.read().show(args.rows, truncate=False)
+    return 0
+
+
 def _queries(args: Namespace) -> int:
     """List the queries."""
     for name, query in all_queries().items():

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from malthouse.dashboard import breakdowns, panels
 from malthouse.dashboard.page import open_page
-from malthouse.dashboard.replay import replay_requests, shown_after_each_run
+from malthouse.dashboard.replay import dead_ends, replay_requests, shown_after_each_run
 from malthouse.layers.silver import to_silver
 from malthouse.operators.ordered import number_rows
 from malthouse.operators.runs import latest_run
@@ -16,6 +16,11 @@ def _latest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_run(read_table(spark, data_dir, "gold_archive"))
 
 
+def _views(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "dashboard_requests")
+    return replay_requests(requests, read_table(spark, data_dir, "gold_archive"))
+
+
 def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything on the dashboard's opening page: headline figures, both charts and the detail table."""
     return open_page(read_table(spark, data_dir, "gold_archive")).items()
@@ -52,7 +57,12 @@ def gold_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures that each page view showed, from the run that was the latest at its time."""
-    return replay_requests(read_table(spark, data_dir, "dashboard_requests"), read_table(spark, data_dir, "gold_archive"))
+    return _views(spark, data_dir).drop("selection")
+
+
+def dashboard_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries that visitors asked for and got an empty page, as from stale links or a changed spelling."""
+    return dead_ends(_views(spark, data_dir))
 
 
 def dashboard_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:

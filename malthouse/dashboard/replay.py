@@ -39,7 +39,19 @@ def replay_requests(requests: DataFrame, gold: DataFrame) -> DataFrame:
     figures = headlines(under_selections(gold, selectable=F.lit(True)), ["run_id", "selection"])
     shown = lookup(views.distinct(), figures, ["run_id", "selection"], spread="request_id")
     nothing = F.when(F.col("run_id").isNotNull(), 0)
-    return shown.select("request_id", "run_id", *(F.coalesce(name, nothing).alias(name) for name in HEADLINES))
+    filled = [F.coalesce(name, nothing).alias(name) for name in HEADLINES]
+    return shown.select("request_id", "selection", "run_id", *filled)
+
+
+def dead_ends(views: DataFrame) -> DataFrame:
+    """The selections under which replayed views found a run but no rows, and how often."""
+    is_empty = F.col("total_locations") == 0
+    selections = views.groupBy("selection").agg(
+        F.count("*").alias("views"),
+        F.count_if(is_empty).alias("empty_views"),
+        F.max(F.when(is_empty, F.col("run_id"))).alias("last_empty_run_id"),
+    )
+    return selections.where(F.col("empty_views") > 0)
 
 
 def shown_after_each_run(silver: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ SELECT panel, item_no, label, amount FROM (
     FROM ({COUNTRY_KPIS}) WHERE total_types > 0
     UNION ALL SELECT selection, 'type', rank_no, brewery_type, brewery_count FROM ({COUNTS_BY_TYPE})
     UNION ALL SELECT selection, 'state', rank_no, state, brewery_count FROM ({TOP_STATES})
-    UNION ALL SELECT selection, 'detail', row_no, concat(country, '|', state, '|', city, '|', brewery_type), brewery_count
+    UNION ALL
+    SELECT selection, 'detail', row_no, concat(country, '|', state, '|', city, '|', brewery_type), brewery_count
     FROM ({GOLD_DETAIL}))
 WHERE selection = 'Todos'"""
 
@@ -78,6 +79,12 @@ figures AS (
 SELECT request_id, run_id, total_breweries, total_types, total_locations
 FROM views LEFT JOIN figures USING (run_id, selection)"""
 
+DASHBOARD_DEAD_ENDS = f"""
+SELECT coalesce(country, 'Todos') AS selection, count(*) AS views, count(*) FILTER (total_types = 0) AS empty_views,
+       max(run_id) FILTER (total_types = 0) AS last_empty_run_id
+FROM ({DASHBOARD_REQUEST_REPLAY}) JOIN (SELECT DISTINCT request_id, country FROM dashboard_requests) USING (request_id)
+GROUP BY ALL HAVING empty_views > 0"""
+
 DASHBOARD_AFTER_EACH_RUN = f"""
 WITH {SILVER_STEPS},
 passing AS (
@@ -110,7 +117,8 @@ mix AS (SELECT run_id, country, state, brewery_type, sum(brewery_count)::BIGINT
 shares AS (
     SELECT run_id, country, state, brewery_type, n AS brewery_count,
            {ratio("n", "sum(n) OVER (PARTITION BY run_id, country, state)")} AS state_share,
-           {ratio("sum(n) OVER (PARTITION BY run_id, brewery_type)", "sum(n) OVER (PARTITION BY run_id)")} AS overall_share
+           {ratio("sum(n) OVER (PARTITION BY run_id, brewery_type)", "sum(n) OVER (PARTITION BY run_id)")}
+               AS overall_share
     FROM mix)
 SELECT *, {ratio("state_share", "overall_share")} AS lift FROM shares"""
 

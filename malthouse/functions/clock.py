@@ -44,3 +44,8 @@ def ingestion_date(run_id: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The time from ``start`` to ``end`` in seconds, with fraction."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """The time from ``start`` to ``end`` in hours, with fraction."""
+    return seconds_between(start, end) / 3600

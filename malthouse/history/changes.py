@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from malthouse.functions.text import is_blank, or_unknown
-from malthouse.layers.silver import KEPT_FIELDS, sightings
+from malthouse.layers.silver import KEPT_FIELDS, sightings, with_slugs
 from malthouse.operators.runs import with_calendar
 
 VERSIONED_FIELDS = ("name", "brewery_type", "city", "state", "country", "is_closed")
@@ -130,3 +130,13 @@ def fills_from_earlier_runs(records: DataFrame) -> DataFrame:
     places = sightings(records).withColumns({f"known_{name}": known(name) for name in FILLED_FIELDS})
     repairs = places.select("run_id", "id", F.inline(F.array_compact(F.array(*map(repair, FILLED_FIELDS)))))
     return repairs.select("run_id", "id", "field_name", "known.*")
+
+
+def repaired(records: DataFrame) -> DataFrame:
+    """The silver rows with an id, with those fills applied. A blank that no earlier run can fill stays."""
+
+    def repair(name: str) -> Column:
+        given = F.when(~is_blank(name), F.col(name))
+        return F.coalesce(given, _last_known(given), F.col(name))
+
+    return with_slugs(sightings(records).withColumns({name: repair(name) for name in FILLED_FIELDS}))

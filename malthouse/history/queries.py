@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from malthouse.history import changes
 from malthouse.history.current import CurrentGold, CurrentPlaces
+from malthouse.layers.gold import to_gold
 from malthouse.sources.deliveries import split_by_arrival
 from malthouse.sources.tables import read_table
 from malthouse.storage.scratch import scratch_folder
@@ -52,3 +53,8 @@ def listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_known_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repairs for the values that silver warns of, from what earlier runs knew of the same place."""
     return changes.fills_from_earlier_runs(read_table(spark, data_dir, "bronze_records"))
+
+
+def repaired_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's gold counts, with a missing type or location taken from the place's earlier runs."""
+    return to_gold(changes.repaired(read_table(spark, data_dir, "bronze_records")))

@@ -2,6 +2,7 @@
 
 from malthouse.functions.sql import blank, or_unknown
 from malthouse.layers.sql import CLEANED_COLUMNS, SILVER_STEPS
+from malthouse.schema import GOLD_GROUP
 
 PLACE_STEPS = f"""
 places AS (
@@ -77,7 +78,8 @@ FROM moves WHERE from_type IS NOT NULL GROUP BY from_type, to_type"""
 
 LISTING_GAPS = f"""
 WITH {_SIGHTING_STEPS}
-SELECT a.id, a.run_id AS last_seen_run_id, min(b.run_id) AS back_run_id, min(b.run_no - a.run_no - 1)::INT AS missed_runs
+SELECT a.id, a.run_id AS last_seen_run_id, min(b.run_id) AS back_run_id,
+       min(b.run_no - a.run_no - 1)::INT AS missed_runs
 FROM seen a JOIN seen b ON a.id = b.id AND a.run_no < b.run_no GROUP BY ALL HAVING missed_runs > 0"""
 
 LAST_KNOWN_FILL = f"""
@@ -91,3 +93,13 @@ SELECT gap.run_id, gap.id, gap.field_name, arg_max(known.text, known.run_id) AS
 FROM cells gap LEFT JOIN (SELECT * FROM cells WHERE NOT {blank("text")}) known
     ON known.id = gap.id AND known.field_name = gap.field_name AND known.run_id < gap.run_id
 WHERE {blank("gap.text")} GROUP BY ALL"""
+
+_REPAIRED = ", ".join(
+    f"coalesce(max(filled_value) FILTER (field_name = '{name}'), max({name})) AS {name}" for name in GOLD_GROUP
+)
+
+REPAIRED_GOLD = f"""
+WITH {_SIGHTING_STEPS}
+SELECT *, count(*) AS brewery_count
+FROM (SELECT run_id, {_REPAIRED} FROM seen LEFT JOIN ({LAST_KNOWN_FILL}) USING (run_id, id) GROUP BY run_id, id)
+GROUP BY ALL"""

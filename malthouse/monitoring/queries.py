@@ -43,6 +43,11 @@ def volume_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.volume_drops(read_table(spark, data_dir, "run_reports"))
 
 
+def overdue_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each site has gone without a run, and whether that is too long for its usual rhythm."""
+    return trends.silences(read_table(spark, data_dir, "run_reports"))
+
+
 def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed tries by how far they got and what went wrong, and how often a retry cured them."""
     return failures.causes(read_table(spark, data_dir, "run_reports"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from malthouse.functions.clock import ingestion_date, run_id_at, seconds_between
+from malthouse.functions.clock import hours_between, ingestion_date, run_id_at
 from malthouse.operators.frames import first_per_key
 from malthouse.operators.joins import lookup
 from malthouse.schema import SUCCESS
@@ -80,7 +80,7 @@ def good_runs(reports: DataFrame) -> DataFrame:
         .groupBy("site_id", "good_run_id", "good_at")
         .agg(F.max("run_id").alias("latest_run_id"), F.count_if(behind).alias("behind_runs"))
     )
-    age_hours = seconds_between("good_at", runs.agg(F.max("finished_at")).scalar()) / 3600
+    age_hours = hours_between("good_at", runs.agg(F.max("finished_at")).scalar())
     return sites.select("site_id", "latest_run_id", "good_run_id", "behind_runs", age_hours.alias("age_hours"))
 
 

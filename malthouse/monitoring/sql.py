@@ -58,6 +58,15 @@ FROM reports WHERE status = 'SUCCESS' AND raw_record_count IS NOT NULL
 WINDOW seven AS (PARTITION BY site_id ORDER BY finished_at, report_id ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER seven = 7 AND raw_record_count::HUGEINT * 5 < usual_count::HUGEINT * 4"""
 
+OVERDUE_SITES = """
+WITH runs AS (SELECT site_id, min(started_at) AS began FROM run_reports GROUP BY site_id, run_id),
+gaps AS (SELECT *, epoch_us(began) - lag(epoch_us(began)) OVER (PARTITION BY site_id ORDER BY began) AS gap FROM runs)
+SELECT site_id, count(*) AS runs, max(began) AS last_started_at, avg(gap) / 3.6e9 AS usual_gap_hours,
+       ((SELECT epoch_us(max(started_at)) FROM run_reports) - epoch_us(max(began))) / 3.6e9 AS silent_hours,
+       coalesce((SELECT epoch_us(max(started_at)) FROM run_reports) - epoch_us(max(began)) > 2 * avg(gap), false)
+           AS overdue
+FROM gaps GROUP BY site_id"""
+
 FAILURE_CAUSES = f"""
 WITH {REPORT_STEPS},
 failed AS (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from malthouse.functions.clock import utc_date
+from malthouse.functions.clock import hours_between, utc_date
 from malthouse.functions.expressions import is_finite
 from malthouse.monitoring.run_history import REPORT_ORDER, RUN, distinct_reports, newest_reports
 from malthouse.operators.ordered import distribution, exact_percentile, trailing_values
@@ -35,9 +35,10 @@ def daily_warnings(reports: DataFrame) -> DataFrame:
     leading_count = "^([0-9]{1,15}) "
     warnings = newest_reports(reports).select("site_id", "started_at", F.explode("quality.warnings").alias("warning"))
     record_count = F.coalesce(F.regexp_extract("warning", leading_count, 1).try_cast("long"), F.lit(0))
+    text = F.regexp_replace("warning", leading_count, "")
     return (
         warnings.where(F.col("warning").isNotNull())
-        .groupBy(utc_date("started_at").alias("run_day"), F.regexp_replace("warning", leading_count, "").alias("warning_text"))
+        .groupBy(utc_date("started_at").alias("run_day"), text.alias("warning_text"))
         .agg(
             F.count("*").alias("warnings"),
             F.count_distinct("site_id").alias("sites"),
@@ -55,3 +56,21 @@ def volume_drops(reports: DataFrame, below_percent: int = 80) -> DataFrame:
     judged = recent.select("report_id", *RUN, "raw_record_count", usual.alias("usual_count"))
     fetched, expected = (F.col(name).cast("decimal(20)") for name in ("raw_record_count", "usual_count"))
     return judged.where(fetched * 100 < expected * below_percent)
+
+
+def silences(reports: DataFrame, missed_runs: int = 2) -> DataFrame:
+    """Per site, the hours since its last run began, and whether ``missed_runs`` were due in that time.
+
+    A site that stops running sends no failure, so only its silence gives it away. Its usual gap is the mean
+    time between its runs. The present is the last start of any try, so the result depends on the data alone.
+    """
+    runs = reports.groupBy(*RUN).agg(F.min("started_at").alias("started_at"))
+    active_hours = hours_between(F.min("started_at"), F.max("started_at"))
+    sites = runs.groupBy("site_id").agg(
+        F.count("*").alias("runs"),
+        F.max("started_at").alias("last_started_at"),
+        F.try_divide(active_hours, F.count("*") - 1).alias("usual_gap_hours"),
+    )
+    now = reports.agg(F.max("started_at")).scalar()
+    overdue = F.coalesce(F.col("silent_hours") > missed_runs * F.col("usual_gap_hours"), F.lit(False))
+    return sites.withColumn("silent_hours", hours_between("last_started_at", now)).withColumn("overdue", overdue)

@@ -55,3 +55,11 @@ def contact_clusters(places: DataFrame) -> DataFrame:
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     clustered = contacts.join(members, "id", "left").select("id", F.coalesce("cluster_id", "id").alias("cluster_id"))
     return lookup(clustered, sizes, ["cluster_id"], spread="id").fillna(1, "cluster_size")
+
+
+def business_counts(places: DataFrame) -> DataFrame:
+    """Per location and type, its ``listings``, and its ``businesses``: each cluster counted at its lowest id."""
+    listings = checkpoint(cleaned(places).select("id", "phone", "website_url", *GOLD_GROUP))
+    groups = listings.join(contact_clusters(listings), "id").groupBy(*GOLD_GROUP)
+    is_first = F.col("id") == F.col("cluster_id")
+    return groups.agg(F.count("*").alias("listings"), F.count_if(is_first).alias("businesses"))

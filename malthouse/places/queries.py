@@ -49,6 +49,11 @@ def duplicate_place_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.contact_clusters(_places(spark, data_dir))
 
 
+def gold_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present counts per location and type, of listings and of the distinct businesses behind them."""
+    return duplicates.business_counts(_places(spark, data_dir))
+
+
 def location_spelling_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One spelling for each country, state and city, for every location under which a record was listed."""
     return merge_spellings(read_table(spark, data_dir, "bronze_records"))

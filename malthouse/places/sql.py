@@ -25,7 +25,8 @@ FROM judged"""
 NEAREST_BREWERY = f"""
 WITH {_COORDINATE_STEPS},
 points AS (
-    SELECT id, latitude::DOUBLE AS lat, CASE WHEN abs(y) = 90 THEN 0 WHEN x = -180 THEN 180 ELSE longitude::DOUBLE END AS lon
+    SELECT id, latitude::DOUBLE AS lat,
+           CASE WHEN abs(y) = 90 THEN 0 WHEN x = -180 THEN 180 ELSE longitude::DOUBLE END AS lon
     FROM located),
 near AS (
     SELECT a.id, b.id AS nearest_id,
@@ -76,3 +77,8 @@ reach(id, other) AS (
     UNION
     SELECT reach.id, b.id FROM reach JOIN contacts a ON a.id = other JOIN contacts b ON a.contact = b.contact)
 SELECT id, min(other) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY id"""
+
+GOLD_BY_BUSINESS = f"""
+WITH {PLACE_STEPS}
+SELECT country, state, city, brewery_type, count(*) AS listings, count(*) FILTER (id = cluster_id) AS businesses
+FROM places JOIN ({DUPLICATE_PLACE_CLUSTERS}) USING (id) GROUP BY ALL"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from malthouse.layers.bronze import BronzeStore
 from malthouse.layers.gold import GoldStore
+from malthouse.layers.quarantine import Quarantine
 from malthouse.layers.silver import SilverStore
 from malthouse.operators.frames import empty_frame
 from malthouse.schema import SUCCESS
@@ -39,6 +40,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze = BronzeStore(spark, f"{self.root}/bronze")
+        self.quarantine = Quarantine(spark, f"{self.root}/quarantine")
         self.silver = SilverStore(spark, f"{self.root}/silver")
         self.gold = GoldStore(spark, f"{self.root}/gold")
         self._monitoring = f"{self.root}/monitoring"

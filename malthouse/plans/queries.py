@@ -78,3 +78,11 @@ def bronze_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _new_lake(spark)
     replay_lines(read_table(spark, data_dir, "bronze_lines"), lake)
     return lake.published_gold()
+
+
+def screened_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set faulty raw lines aside, rebuild the old runs from the rest, and return the published gold."""
+    lake = _new_lake(spark)
+    lake.quarantine.screen(read_table(spark, data_dir, "bronze_lines"), lake.bronze)
+    replay_lines(lake.bronze.read_lines(), lake)
+    return lake.published_gold()

@@ -1,7 +1,14 @@
 """What the whole jobs must return, in DuckDB's SQL, where no time or path is part of the result."""
 
 from malthouse.functions.sql import blank
-from malthouse.layers.sql import CLEANED_COLUMNS, LINE_STEPS, PAYLOAD_STEPS, RECORD_COLUMNS, SILVER_STEPS
+from malthouse.layers.sql import (
+    BRONZE_QUARANTINE,
+    CLEANED_COLUMNS,
+    LINE_STEPS,
+    PAYLOAD_STEPS,
+    RECORD_COLUMNS,
+    SILVER_STEPS,
+)
 
 
 def _published_gold(records: str, order: str) -> str:
@@ -17,6 +24,11 @@ MEDALLION_RUN = f"WITH {PAYLOAD_STEPS} {_published_gold('landed', 'record_no')}"
 
 BRONZE_REPLAY = f"WITH {LINE_STEPS} {_published_gold('line_records', 'line_seq, item_no')}"
 
+SCREENED_REPLAY = f"""
+WITH {LINE_STEPS},
+accepted AS (SELECT * FROM line_records ANTI JOIN ({BRONZE_QUARANTINE}) USING (line_seq))
+{_published_gold("accepted", "line_seq, item_no")}"""
+
 MEDALLION_RESTART = f"""
 WITH {SILVER_STEPS},
 runs AS (

@@ -17,7 +17,7 @@ from malthouse.functions.json_text import parse_array, split_objects
 from malthouse.functions.text import is_void, strip
 from malthouse.operators.joins import broadcast_if_small, lookup
 from malthouse.operators.ordered import running_total
-from malthouse.operators.runs import of_runs
+from malthouse.operators.runs import of_runs, run_ids_of
 from malthouse.storage.scratch import checkpoint
 
 FEED = ("run_id", "feed_id")
@@ -143,18 +143,24 @@ class Listing:
         """The pages that hold the records of some runs, each with its ``body``."""
         return _with_bodies(of_runs(self._read_pages(), run_ids), of_runs(self.responses, run_ids))
 
+    def records(self) -> DataFrame:
+        """The records of all runs that were read to their end, each with its page and ``item_no``."""
+        return page_records(_with_bodies(self._pages_of_complete_runs(), self.responses))
+
     def numbered_records(self) -> DataFrame:
-        """The records of all runs that were read to their end, with a gapless ``record_no`` per run."""
-        complete = self.payloads().where(F.col("unanswered").isNull()).select("run_id")
-        pages = lookup(self._read_pages(), complete, ["run_id"], "inner", spread="page")
-        counted = running_total(pages, ["run_id"], ["feed_id", "page"], F.col("record_count"))
+        """The same records with a ``record_no``, which counts them without gaps within each run."""
+        pages = running_total(self._pages_of_complete_runs(), ["run_id"], ["feed_id", "page"], F.col("record_count"))
         record_no = F.col("running_total") - F.col("record_count") + F.col("item_no")
-        records = page_records(_with_bodies(counted, self.responses))
+        records = page_records(_with_bodies(pages, self.responses))
         return records.select("run_id", record_no.alias("record_no"), "feed_id", "page", "item_no", "record")
 
     def _read_pages(self) -> DataFrame:
         return self.pages.where(_is_read()).select(*PAGE, "attempt", "record_count")
 
+    def _pages_of_complete_runs(self) -> DataFrame:
+        complete = self.payloads().where(F.col("unanswered").isNull())
+        return of_runs(self._read_pages(), run_ids_of(complete))
+
 
 def _with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
     request = [*PAGE, "attempt"]

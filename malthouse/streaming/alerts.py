@@ -25,6 +25,7 @@ class FailureWindows(StreamJob):
     every start and end. ``max_lateness``, such as ``"3 days"``, forgets older ids and ignores older events.
     """
 
+    TABLE = "log_events"
     SCHEMA = "window_start timestamp, started bigint, finished bigint, failed bigint, failure_rate double"
 
     def __init__(self, spark: SparkSession, root: str, max_lateness: str | None = None) -> None:
@@ -70,6 +71,8 @@ class StalledRuns(StreamJob):
     and the first end in the slot after, so starts and ends are never paired one by one.
     """
 
+    TABLE = "log_events"
+
     def __init__(self, spark: SparkSession, root: str, patience_minutes: int = 10) -> None:
         super().__init__(spark, root)
         self._patience = patience_minutes * 60 * MICROS_PER_SECOND

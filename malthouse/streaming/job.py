@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from math import ceil
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from malthouse.session import default_setting
 from malthouse.sources.deliveries import split_by_arrival
+from malthouse.sources.tables import TABLE_SCHEMAS
 from malthouse.storage import files
 from malthouse.storage.scratch import scratch_folder
 
@@ -22,6 +24,9 @@ class StreamJob(ABC):
     under way, so ``absorb`` must give the same tables when it sees a batch twice.
     """
 
+    # The input table whose rows the job takes.
+    TABLE: ClassVar[str]
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
@@ -46,6 +51,11 @@ class StreamJob(ABC):
         with default_setting(stream.sparkSession, _STATE_STORE, _ROCKSDB):
             return writer.start(checkpointLocation=f"{self.root}/progress")
 
+    def watch(self, inbox: str, files_per_batch: int = 1000, **trigger: str | bool) -> StreamingQuery:
+        """Start on the Parquet files that land in a folder."""
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.TABLE]).option("maxFilesPerTrigger", files_per_batch)
+        return self.start(reader.parquet(inbox), **trigger)
+
 
 def replay(rows: DataFrame, arrival: str, job: StreamJob) -> DataFrame:
     """Stream a stored table through a job in three batches, by ``arrival``, and give the job's result.
@@ -58,7 +68,6 @@ def replay(rows: DataFrame, arrival: str, job: StreamJob) -> DataFrame:
     for delivery in (early, [late]):
         for part in delivery:
             part.write.mode("append").parquet(inbox)
-        files_per_batch = ceil(len(files.find(spark, inbox, "*.parquet")) / len(delivery))
-        stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
-        job.start(stream).awaitTermination()
+        landed = files.find(spark, inbox, "*.parquet")
+        job.watch(inbox, files_per_batch=ceil(len(landed) / len(delivery))).awaitTermination()
     return job.read()

@@ -16,6 +16,7 @@ from malthouse.streaming.job import StreamJob
 class LiveSilver(StreamJob):
     """Bronze records in, silver out. A copy that landed earlier but arrives later replaces the stored one."""
 
+    TABLE = "bronze_records"
     SCHEMA = (
         "run_id string, id string, ingest_seq bigint, name string, brewery_type string, city string, "
         "state string, country string, is_closed boolean, country_partition string, state_partition string"
@@ -38,6 +39,8 @@ class LiveSilver(StreamJob):
 class LiveGold(StreamJob):
     """Bronze records in, the present counts per location and type out. A changed place leaves its old group."""
 
+    TABLE = "bronze_records"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.places = CurrentPlaces(spark, f"{root}/places")
@@ -59,6 +62,7 @@ class LiveGold(StreamJob):
 class QualityMonitor(StreamJob):
     """Raw lines in, each run's running totals out, and whether its silver gate is going to fail."""
 
+    TABLE = "bronze_lines"
     SCHEMA = (
         "run_id string, line_count bigint, blank_lines bigint, malformed_lines bigint, record_count bigint, "
         "missing_id_count bigint, will_fail boolean"

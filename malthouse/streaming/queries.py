@@ -2,44 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from malthouse.history.current import PLACE_FIELDS
 from malthouse.sources.tables import read_table
 from malthouse.storage.scratch import scratch_folder
 from malthouse.streaming.alerts import FailureWindows, StalledRuns
-from malthouse.streaming.job import replay
+from malthouse.streaming.job import StreamJob, replay
 from malthouse.streaming.layers import LiveGold, LiveSilver, QualityMonitor
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = read_table(spark, data_dir, "bronze_records")
-    return records.select("landed_at", "ingest_seq", "run_id", "id", "state_province", *PLACE_FIELDS)
-
-
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_events").drop("details")
+def _streamed(spark: SparkSession, data_dir: str, job: type[StreamJob], arrival: str) -> DataFrame:
+    return replay(read_table(spark, data_dir, job.TABLE), arrival, job(spark, scratch_folder(spark, "stream")))
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and deduplicate records into silver continuously, as they land."""
-    return replay(_records(spark, data_dir), "landed_at", LiveSilver(spark, scratch_folder(spark, "live-silver")))
+    return _streamed(spark, data_dir, LiveSilver, "landed_at")
 
 
 def stream_current_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts per location and type as records land, moving a place when it changes."""
-    return replay(_records(spark, data_dir), "landed_at", LiveGold(spark, scratch_folder(spark, "live-gold")))
+    return _streamed(spark, data_dir, LiveGold, "landed_at")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch raw lines as they land, to know early that a run will fail its gate."""
-    monitor = QualityMonitor(spark, scratch_folder(spark, "quality-monitor"))
-    return replay(read_table(spark, data_dir, "bronze_lines"), "line_seq", monitor)
+    return _streamed(spark, data_dir, QualityMonitor, "line_seq")
 
 
 def stream_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the failure rate across all sites in sliding windows of time."""
-    return replay(_events(spark, data_dir), "received_at", FailureWindows(spark, scratch_folder(spark, "failure-windows")))
+    return _streamed(spark, data_dir, FailureWindows, "received_at")
 
 
 def stream_stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every try that starts and does not end within ten minutes."""
-    return replay(_events(spark, data_dir), "received_at", StalledRuns(spark, scratch_folder(spark, "stalled-runs")))
+    return _streamed(spark, data_dir, StalledRuns, "received_at")

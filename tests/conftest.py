@@ -1,13 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from malthouse.operators import joins, near_texts, ordered
 from malthouse.plans.lake import Lake
-from malthouse.session import build_session
+from malthouse.session import build_session, default_setting
 from malthouse.storage import keyed_table
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -47,22 +48,41 @@ def empty_data(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_data", "awkward_data"])
+def any_data(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small data down the paths that large data takes: no broadcasts, many slices, tiny blocks."""
+def settings(spark):
+    """Change settings that the session leaves at their defaults, for the length of a test."""
+    with ExitStack() as changes:
+        yield lambda values: [changes.enter_context(default_setting(spark, *item)) for item in values.items()]
+
+
+@pytest.fixture
+def without_broadcasts(settings):
+    """Keep Spark from treating small data as small: it neither broadcasts nor merges partitions by itself."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def as_if_large(without_broadcasts, monkeypatch):
+    """Send small data down the paths that large data takes: salted joins, many slices, tiny blocks."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "LANES", 3)
     monkeypatch.setattr(ordered, "BLOCK_ROWS", 5)
     monkeypatch.setattr(near_texts, "CROWD", 6)
-    monkeypatch.setattr(keyed_table, "COMPACTION_BYTES", 0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    monkeypatch.setattr(keyed_table, "SMALL_FOLDER_BYTES", 0)
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+    return request.param

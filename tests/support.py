@@ -1,5 +1,7 @@
 """Building small inputs and comparing results."""
 
+import json
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -7,10 +9,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from malthouse.history.sql import PLACE_STEPS
+from malthouse.sources.paging import RecordedSource
 from malthouse.sources.tables import TABLE_SCHEMAS
 
 RUN_1, RUN_2, RUN_3 = "20260301T030000Z", "20260308T023000Z", "20260315T030000Z"
@@ -22,13 +27,13 @@ def at(seconds: float) -> datetime:
     return EPOCH + timedelta(seconds=seconds)
 
 
-def arrow_table(rows: list, schema: str) -> pa.Table:
+def arrow_table(rows: Iterable, schema: str) -> pa.Table:
     """Rows given as tuples, or as dicts in which absent columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
 
 
-def frame(rows: list, schema: str) -> DataFrame:
+def frame(rows: Iterable, schema: str) -> DataFrame:
     """A frame with a schema given as DDL or as the name of an input table."""
     return SparkSession.active().createDataFrame(arrow_table(rows, TABLE_SCHEMAS.get(schema, schema)))
 
@@ -39,6 +44,19 @@ def records(*rows: dict) -> DataFrame:
     return frame([default | row for default, row in zip(defaults, rows)], "bronze_records")
 
 
+def recorded(run_id: str, *pages: list[dict]) -> RecordedSource:
+    """A source with one feed, whose pages all answer at the first try."""
+    rows = [(1, run_id, page, 1, at(page), 5, 200, json.dumps(listed)) for page, listed in enumerate(pages, 1)]
+    return RecordedSource(frame(rows, "api_responses"))
+
+
+def applied(expression: Callable[[Column], Column], values: Iterable, data_type: str = "string") -> dict:
+    """What an expression makes of each value."""
+    listed = list(values)
+    results = frame(enumerate(listed), f"at int, value {data_type}").select("at", expression(F.col("value")))
+    return {listed[position]: result for position, result in results.collect()}
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A data folder in which every table that is not given is empty."""
     for name, schema in TABLE_SCHEMAS.items():
@@ -46,6 +64,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def data_files(folder: str) -> list[Path]:
+    """The files that Spark wrote below a folder, in order."""
+    return sorted(Path(folder).rglob("part-*"))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -54,21 +77,53 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of an input table, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def place_rows(data_dir: str) -> list[dict]:
+    """Each id as the latest run lists it, with its type and location cleaned, worked out without Spark."""
+    return run_sql(f"WITH {PLACE_STEPS} SELECT * FROM places", data_dir).to_pylist()
+
+
+def cleaned_text(text: str | None) -> str | None:
+    """Without outer spaces, in lower case."""
+    return text and text.strip(" ").lower()
+
+
+def edit_distance(one: str, other: str) -> int:
+    """The Levenshtein distance, or just 3 if the lengths alone put it above 2."""
+    if abs(len(one) - len(other)) > 2:
+        return 3
+    costs = list(range(len(other) + 1))
+    for letter in one:
+        above, costs = costs, [costs[0] + 1]
+        for position, rival in enumerate(other):
+            costs.append(min(costs[-1] + 1, above[position + 1] + 1, above[position] + (letter != rival)))
+    return costs[-1]
+
+
+def nulls_first(row: tuple) -> list[tuple]:
+    """A sort key for rows that may hold nulls."""
+    return [(value is not None, value) for value in row]
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that depends only on their values, with nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return sorted(rows, key=nulls_first)
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Equal names and rows; only floating-point numbers get a tolerance."""
     assert actual.columns == list(expected.schema.names)
-    close = [
-        tuple(pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in row)
-        for row in rows_of(expected)
-    ]
-    assert rows_of(actual) == close
+    assert rows_of(actual) == [tuple(map(_tolerant, row)) for row in rows_of(expected)]
+
+
+def _tolerant(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-9, nan_ok=True) if isinstance(value, float) else value
 
 
 def plan_of(result: DataFrame) -> str:
