@@ -33,7 +33,8 @@ def spellings_by_slug(records: DataFrame) -> DataFrame:
     """Every raw spelling of a country, state or city, its two slugs, and how many spellings share its folder."""
     raw = records.withColumn("state", state_or_province()).unpivot([], LOCATION, "field_name", "raw_value")
     counted = raw.groupBy("field_name", "raw_value").agg(F.count("*").alias("row_count"))
-    spellings = checkpoint(counted.withColumns({"slug": slug(clean("raw_value")), "strict_slug": strict_slug("raw_value")}))
+    slugs = {"slug": slug(clean("raw_value")), "strict_slug": strict_slug("raw_value")}
+    spellings = checkpoint(counted.withColumns(slugs))
     folders = spellings.groupBy("field_name", "slug").agg(F.count("*").alias("spellings"))
     return lookup(spellings, folders, ["field_name", "slug"], spread="raw_value")
 

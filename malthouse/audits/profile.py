@@ -30,7 +30,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 def profile_fields(records: DataFrame) -> DataFrame:
     """Per run and text field: nulls, blanks, distinct values, the greatest length and the commonest value."""
-    counted = records.unpivot("run_id", TEXT_FIELDS, "field_name", "value").groupBy("run_id", "field_name", "value").count()
+    cells = records.unpivot("run_id", TEXT_FIELDS, "field_name", "value")
+    counted = cells.groupBy("run_id", "field_name", "value").count()
     value = F.col("value")
     return counted.groupBy("run_id", "field_name").agg(
         F.sum("count").alias("row_count"),

@@ -13,46 +13,74 @@ from malthouse.sources.tables import read_table
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that each run really holds, and what the fixed schema makes of them."""
+    """The fields and JSON types that each run really holds, and what the fixed schema makes of them.
+
+    One row per run, field name and type, which says whether the schema knows the name, whether the type fits, and
+    whether this is the first run to show it.
+    """
     return schema_drift(read_table(spark, data_dir, "bronze_lines"))
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every text field in every run, to spot values that go missing or change shape."""
+    """A profile of every text field in every run, to spot values that go missing or change shape.
+
+    One row per run and field, over all landed records as they are. All counts are exact.
+    """
     return profile_fields(read_table(spark, data_dir, "bronze_records"))
 
 
 def duplicate_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that came more than once in a run, and whether the choice of survivor changes gold."""
+    """The ids that came more than once in a run, and whether the choice of survivor changes gold.
+
+    One row per run and repeated id, with its copies, their different contents and their different gold groups.
+    """
     return repeated_ids(read_table(spark, data_dir, "bronze_records"))
 
 
 def repeat_origin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the repeated ids of each fetch come from one page, from shifting pages or from overlapping feeds."""
+    """Whether the repeated ids of each fetch come from one page, from shifting pages or from overlapping feeds.
+
+    One row per fully fetched run. Its distinct ids and the three kinds of repeat add up to its records.
+    """
     fetched = Listing.index(read_table(spark, data_dir, "api_responses")).records()
     return repeat_origins(fetched.withColumn("id", parse_object(F.col("record"), "id string")["id"]))
 
 
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each run landed after a later run began, so that its layers need rebuilding."""
+    """How much of each run landed after a later run began, so that its layers need rebuilding.
+
+    One row per run. ``late_only_ids`` counts the places that a build at the cutoff would have missed altogether.
+    """
     return late_records(read_table(spark, data_dir, "bronze_records"))
 
 
 def records_without_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver records that have neither city, state nor country."""
+    """The silver records that have neither city, state nor country.
+
+    Each comes with the name, postal code and coordinates from which it might be repaired.
+    """
     return unlocated_records(read_table(spark, data_dir, "bronze_records"))
 
 
 def state_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each run's states come about from the state and province fields."""
+    """How each run's states come about from the state and province fields.
+
+    One row per run and outcome. ``fallback_blocked`` counts provinces lost behind a blank but non-null state.
+    """
     return state_origins(read_table(spark, data_dir, "bronze_records"))
 
 
 def location_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder name of every raw location spelling under both slug rules."""
+    """The folder name of every raw location spelling under both slug rules.
+
+    One row per field and spelling, with its records and the number of spellings that share its folder.
+    """
     return spellings_by_slug(read_table(spark, data_dir, "bronze_records"))
 
 
 def partition_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many folders silver would have by country, state or city, and how uneven they would be."""
+    """How many folders silver would have by country, state or city, and how uneven they would be.
+
+    Three rows per run, with the largest and the median folder and the folders that would hold a single row.
+    """
     return folder_layouts(to_silver(read_table(spark, data_dir, "bronze_records")))

@@ -133,8 +133,7 @@ def _dashboard(args: Namespace) -> int:
 def _stream(args: Namespace) -> int:
     """Keep a stored table up to date from the files that land in a folder."""
     job = STREAMS[args.name](build_session(), args.state)
-    trigger = {"processingTime": args.every} if args.every else {}
-    job.watch(args.inbox, **trigger).awaitTermination()
+    job.watch(args.inbox, args.every).awaitTermination()
     job.read().show(args.rows, truncate=False)
     return 0
 
@@ -142,7 +141,7 @@ def _stream(args: Namespace) -> int:
 def _queries(args: Namespace) -> int:
     """List the queries."""
     for name, query in all_queries().items():
-        print(f"{name:28}{query.__doc__}")
+        print(f"{name:28}{query.__doc__.splitlines()[0]}")
     return 0
 
 

@@ -13,7 +13,7 @@ STATE = ("country", "state")
 
 
 def _subtotals(gold: DataFrame, levels: tuple[str, ...]) -> DataFrame:
-    """Totals per run at every depth from none to all of ``levels``, with finer levels null."""
+    """Totals per run at every depth from none to all of ``levels``, with finer levels null and a ``path``."""
     finest = totals(labelled(gold), "run_id", *levels)
     sets = [["run_id", *levels[:depth]] for depth in range(len(levels) + 1)]
     subtotals = finest.groupingSets(sets, "run_id", *levels).agg(F.sum("brewery_count").alias("brewery_count"))
@@ -22,7 +22,7 @@ def _subtotals(gold: DataFrame, levels: tuple[str, ...]) -> DataFrame:
 
 def location_tree(gold: DataFrame) -> DataFrame:
     """Each run's total and its subtotals by country, state and city, each with its share of the level above."""
-    parents = _subtotals(gold, STATE).select("run_id", F.col("path").alias("parent"), F.col("brewery_count").alias("above"))
+    parents = _subtotals(gold, STATE).select("run_id", "path", "brewery_count").toDF("run_id", "parent", "above")
     depth = F.array_size("path")
     nodes = _subtotals(gold, LOCATION).withColumn("parent", F.when(depth > 0, F.slice("path", 1, depth - 1)))
     return lookup(nodes, parents, ["run_id", "parent"], spread="path").select(

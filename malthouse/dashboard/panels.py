@@ -39,13 +39,19 @@ def select_country(gold: DataFrame, selection: str | None) -> DataFrame:
     return gold.where(F.col("country") == selection).withColumn("selection", F.col("country"))
 
 
-def under_selections(gold: DataFrame, selectable: Column | None = None) -> DataFrame:
-    """Each row under all countries, and again under its own if that is ``selectable``, by default offered."""
+def _is_offered(gold: DataFrame) -> Column:
+    """Whether a row's country, as written, is among ``countries``. Stripping can put the empty text there."""
     country = F.col("country")
-    if selectable is None:
-        selectable = (country != "") & (country == strip(country))
-    own = F.when(selectable & (country != ALL_COUNTRIES), country)
-    return gold.withColumn("selection", F.explode(F.array_compact(F.array(F.lit(ALL_COUNTRIES), own))))
+    empty_is_offered = gold.agg(F.bool_or((country != "") & (strip(country) == ""))).scalar()
+    return (country == strip(country)) & ((country != "") | empty_is_offered)
+
+
+def under_selections(gold: DataFrame, offered_only: bool = True) -> DataFrame:
+    """Each row under all countries, and again under its own, by default only if the filter offers that."""
+    country = F.col("country")
+    selectable = (country != ALL_COUNTRIES) & (_is_offered(gold) if offered_only else F.lit(True))
+    choices = F.array_compact(F.array(F.lit(ALL_COUNTRIES), F.when(selectable, country)))
+    return gold.withColumn("selection", choices).withColumn("selection", F.explode("selection"))
 
 
 def headlines(gold: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:

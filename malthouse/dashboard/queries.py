@@ -22,18 +22,27 @@ def _views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything on the dashboard's opening page: headline figures, both charts and the detail table."""
+    """Everything on the dashboard's opening page: headline figures, both charts and the detail table.
+
+    One row per panel and item, for all countries of the latest run.
+    """
     return open_page(read_table(spark, data_dir, "gold_archive")).items()
 
 
 def country_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The countries that the dashboard's filter offers, in order."""
+    """The countries that the dashboard's filter offers, in order.
+
+    These are the non-empty countries of the latest run, without outer white space.
+    """
     options = number_rows(panels.countries(_latest_gold(spark, data_dir)), [], ["country"], "option_no")
     return options.select("country", F.col("option_no").cast("int"))
 
 
 def country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures, plain and formatted, for every choice of the country filter."""
+    """The headline figures, plain and formatted, for every choice of the country filter.
+
+    One row per choice in the latest run, with zeros if it matches nothing.
+    """
     gold = _latest_gold(spark, data_dir)
     figures = panels.headlines(panels.under_selections(gold), ["selection"])
     texts = {f"{name}_text": F.format_number(f"total_{name}", 0) for name in ("breweries", "locations")}
@@ -41,50 +50,80 @@ def country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart of breweries per type, for every choice of the country filter."""
+    """The chart of breweries per type, for every choice of the country filter.
+
+    One row per choice and bar, the highest first. A missing type is shown as ``unknown``.
+    """
     return panels.bar_chart(panels.under_selections(_latest_gold(spark, data_dir)), "brewery_type")
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart of the states with most breweries, for every choice of the country filter."""
+    """The chart of the states with most breweries, for every choice of the country filter.
+
+    Up to 15 rows per choice. States go by name alone, so namesakes in different countries share a bar.
+    """
     return panels.bar_chart(panels.under_selections(_latest_gold(spark, data_dir)), "state", panels.TOP_STATES)
 
 
 def gold_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted detail table, for every choice of the country filter."""
+    """The sorted detail table, for every choice of the country filter.
+
+    Each gold row of the latest run is numbered under all countries and again under its own.
+    """
     return panels.detail_table(panels.under_selections(_latest_gold(spark, data_dir)))
 
 
 def dashboard_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures that each page view showed, from the run that was the latest at its time."""
+    """The headline figures that each page view showed, from the run that was the latest at its time.
+
+    One row per view. The figures are zero if its country matched nothing, and null before the first run.
+    """
     return _views(spark, data_dir).drop("selection")
 
 
 def dashboard_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The countries that visitors asked for and got an empty page, as from stale links or a changed spelling."""
+    """The countries that visitors asked for and got an empty page, as from stale links or a changed spelling.
+
+    One row per selection that has had an empty view.
+    """
     return dead_ends(_views(spark, data_dir))
 
 
 def dashboard_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run and headline figures on screen after each load, given that failed runs publish nothing."""
+    """The run and headline figures on screen after each load, given that failed runs publish nothing.
+
+    One row per run. After a failed load the last good run stays on screen.
+    """
     return shown_after_each_run(to_silver(read_table(spark, data_dir, "bronze_records")))
 
 
 def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subtotals of every run for drilling down from the whole listing to countries, states and cities."""
+    """Subtotals of every run for drilling down from the whole listing to countries, states and cities.
+
+    One row per run and node, at ``depth`` 0 to 3, with its share of the node above.
+    """
     return breakdowns.location_tree(read_table(spark, data_dir, "gold_archive"))
 
 
 def top_cities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three leading cities of every state in the latest run, with their shares."""
+    """The three leading cities of every state in the latest run, with their shares.
+
+    Cities with equal counts go by name.
+    """
     return breakdowns.leading_cities(_latest_gold(spark, data_dir))
 
 
 def state_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which brewery types each state has more or fewer of than the listing as a whole."""
+    """Which brewery types each state has more or fewer of than the listing as a whole.
+
+    One row per run, state and type. A ``lift`` above 1 means that the type is commoner there than overall.
+    """
     return breakdowns.type_mix(read_table(spark, data_dir, "gold_archive"))
 
 
 def state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each state's brewery count changes from one run to the next."""
+    """How each state's brewery count changes from one run to the next.
+
+    One row per run but the first, and state that occurs in it or in the run before.
+    """
     return breakdowns.growth_by_state(read_table(spark, data_dir, "gold_archive"))

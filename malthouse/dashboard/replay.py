@@ -36,7 +36,7 @@ def replay_requests(requests: DataFrame, gold: DataFrame) -> DataFrame:
     selection = F.coalesce("country", F.lit(ALL_COUNTRIES)).alias("selection")
     views = with_run_in_force(requests, "requested_at", gold, "request_id").select("request_id", "run_id", selection)
     # A request may name any text, not only the countries that the filter offers.
-    figures = headlines(under_selections(gold, selectable=F.lit(True)), ["run_id", "selection"])
+    figures = headlines(under_selections(gold, offered_only=False), ["run_id", "selection"])
     shown = lookup(views.distinct(), figures, ["run_id", "selection"], spread="request_id")
     nothing = F.when(F.col("run_id").isNotNull(), 0)
     filled = [F.coalesce(name, nothing).alias(name) for name in HEADLINES]

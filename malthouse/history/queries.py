@@ -11,19 +11,28 @@ from malthouse.storage.scratch import scratch_folder
 
 
 def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places added, removed or changed in silver from each run to the next."""
+    """The places added, removed or changed in silver from each run to the next.
+
+    One row per run and place that differs from the run before, with the names of the changed fields.
+    """
     return changes.run_differences(read_table(spark, data_dir, "bronze_records"))
 
 
 def place_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the version history of every place, from which silver can be seen as of any run, and return it."""
+    """Store the version history of every place, from which silver can be seen as of any run, and return it.
+
+    A version lasts while a place is listed, run after run, with the same name, type, location and closed flag.
+    """
     history, path = changes.versions(read_table(spark, data_dir, "bronze_records")), scratch_folder(spark, "versions")
     history.write.parquet(path)
     return spark.read.schema(history.schema).parquet(path)
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed records, batch by batch, into a stored table of current places, and return it."""
+    """Merge the landed records, batch by batch, into a stored table of current places, and return it.
+
+    One row per id, from the latest run that lists it, so a late record of an older run overwrites nothing.
+    """
     places = CurrentPlaces(spark, scratch_folder(spark, "places"))
     for batch in split_by_arrival(read_table(spark, data_dir, "bronze_records"), "ingest_seq"):
         places.merge(batch)
@@ -31,30 +40,48 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one stored gold table up to date by applying only each run's changes, and return those changes."""
+    """Keep one stored gold table up to date by applying only each run's changes, and return those changes.
+
+    One row per run and group that places entered or left, with the group's stored count after that run.
+    """
     return CurrentGold(spark, scratch_folder(spark, "counts")).refresh(read_table(spark, data_dir, "bronze_records"))
 
 
 def openings_and_closures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newly listed, newly closed and reopened places per run and country."""
+    """Newly listed, newly closed and reopened places per run and country.
+
+    A place's closed flag is compared with the last one that any earlier run gave it.
+    """
     return changes.turnover(read_table(spark, data_dir, "bronze_records"))
 
 
 def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How places move between brewery types from one sighting to the next."""
+    """How places move between brewery types from one sighting to the next.
+
+    One row per pair of types, unchanged ones included, with its share of all moves from the first type.
+    """
     return changes.type_moves(read_table(spark, data_dir, "bronze_records"))
 
 
 def listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places that dropped out of some runs and came back, a sign of pages shifting during a fetch."""
+    """Places that dropped out of some runs and came back, a sign of pages shifting during a fetch.
+
+    One row per gap, with the runs on either side of it and the number of runs missed.
+    """
     return changes.gaps(read_table(spark, data_dir, "bronze_records"))
 
 
 def last_known_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repairs for the values that silver warns of, from what earlier runs knew of the same place."""
+    """Repairs for the values that silver warns of, from what earlier runs knew of the same place.
+
+    One row per run, place and blank field, with the last earlier value and its run; null if there is none.
+    """
     return changes.fills_from_earlier_runs(read_table(spark, data_dir, "bronze_records"))
 
 
 def repaired_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's gold counts, with a missing type or location taken from the place's earlier runs."""
+    """Every run's gold counts, with a missing type or location taken from the place's earlier runs.
+
+    Records without an id cannot be followed from run to run and are left out.
+    """
     return to_gold(changes.repaired(read_table(spark, data_dir, "bronze_records")))

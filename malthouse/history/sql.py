@@ -35,7 +35,8 @@ stretches AS (
     SELECT id, name, brewery_type, city, state, country, is_closed, stretch,
            min(run_id) AS valid_from, max(run_no) + 1 AS run_no
     FROM (SELECT *, run_no - row_number() OVER (
-              PARTITION BY id, name, brewery_type, city, state, country, is_closed ORDER BY run_no) AS stretch FROM seen)
+              PARTITION BY id, name, brewery_type, city, state, country, is_closed ORDER BY run_no) AS stretch
+          FROM seen)
     GROUP BY ALL)
 SELECT id, row_number() OVER (PARTITION BY id ORDER BY valid_from)::INT AS version_no, valid_from, run_id AS valid_to,
        name, brewery_type, city, state, country, is_closed

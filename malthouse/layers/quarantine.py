@@ -21,7 +21,11 @@ def line_ids(line: Column) -> Column:
 
 def fault(line: Column) -> Column:
     """Why a line cannot be loaded, ``malformed`` or ``missing_id``; null if it can."""
-    return using(line_ids(line), lambda ids: F.when(ids.isNull(), "malformed").when(F.exists(ids, is_void), "missing_id"))
+
+    def judge(ids: Column) -> Column:
+        return F.when(ids.isNull(), "malformed").when(F.exists(ids, is_void), "missing_id")
+
+    return using(line_ids(line), judge)
 
 
 class Quarantine:

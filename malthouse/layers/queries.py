@@ -16,21 +16,32 @@ from malthouse.storage.scratch import cached, scratch_folder
 
 
 def payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each fully fetched run may land: it must hold records, and each needs an id."""
+    """Whether each fully fetched run may land: it must hold records, and each needs an id.
+
+    One row per run. An id that is absent or only white space is missing; a JSON null is left to the silver gate.
+    """
     payloads = Listing.index(read_table(spark, data_dir, "api_responses")).payloads()
     verdicts = PAYLOAD_GATE.judge(payloads.where(F.col("unanswered").isNull()))
-    return verdicts.select("run_id", "record_count", "missing_id_count", "passed", F.col("error_message").alias("message"))
+    message = F.col("error_message").alias("message")
+    return verdicts.select("run_id", "record_count", "missing_id_count", "passed", message)
 
 
 def bronze_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store raw lines as bronze files and read them with the listing schema, broken lines included."""
+    """Store raw lines as bronze files and read them with the listing schema, broken lines included.
+
+    One row per record. Unknown fields are ignored, numbers in text fields keep their spelling, and a broken line
+    gives a row of nulls.
+    """
     store = BronzeStore(spark, scratch_folder(spark, "bronze"))
     store.write_lines(read_table(spark, data_dir, "bronze_lines"))
     return parse_lines(store.read_lines()).select("ingestion_date", "run_id", *LISTING_FIELDS)
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate the raw lines that can be loaded from those that would fail a run; return the latter."""
+    """Separate the raw lines that can be loaded from those that would fail a run; return the latter.
+
+    A line is set aside as ``malformed`` or for a ``missing_id``. Blank lines are dropped.
+    """
     root = scratch_folder(spark, "screened")
     quarantine = Quarantine(spark, f"{root}/quarantine")
     quarantine.screen(read_table(spark, data_dir, "bronze_lines"), BronzeStore(spark, f"{root}/bronze"))
@@ -44,12 +55,19 @@ def _stored_silver(silver: DataFrame) -> SilverStore:
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and deduplicate every run, store it by location, and return the stored layer."""
+    """Clean and deduplicate every run, store it by location, and return the stored layer.
+
+    The copy of an id that landed first is kept. Type and location are trimmed and lower-cased, and a null state is
+    taken from the province field. No gate applies.
+    """
     return _stored_silver(to_silver(read_table(spark, data_dir, "bronze_records"))).read()
 
 
 def silver_location_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver and read back its fullest state, across all runs, from that state's folders alone."""
+    """Store silver and read back its fullest state, across all runs, from that state's folders alone.
+
+    One row per run and id. Among equally full states, the first by name is taken.
+    """
     silver = to_silver(read_table(spark, data_dir, "bronze_records"))
     sizes = silver.groupBy(*FOLDER_COLUMNS).count()
     country, state = sizes.orderBy(F.desc("count"), *FOLDER_COLUMNS).select(*FOLDER_COLUMNS).first() or (None, None)
@@ -58,18 +76,27 @@ def silver_location_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's silver rows, removed duplicates and missing values."""
+    """Each run's silver rows, removed duplicates and missing values.
+
+    A value is missing if it is null, empty or only spaces.
+    """
     records = read_table(spark, data_dir, "bronze_records")
     return measure_silver(to_silver(records), count_sources(records))
 
 
 def silver_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every silver quality rule for every run."""
+    """The outcome of every silver quality rule for every run.
+
+    Seven rows per run: three errors, any of which stops the run, and four warnings.
+    """
     return SILVER_GATE.rule_table(silver_metrics(spark, data_dir))
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every run's breweries, check the totals against silver, and return the stored layer."""
+    """Count every run's breweries, check the totals against silver, and return the stored layer.
+
+    One row per run, location and type. Closed places count, and so do places without an id.
+    """
     store = GoldStore(spark, scratch_folder(spark, "gold"))
     silver = to_silver(read_table(spark, data_dir, "bronze_records"))
     with cached(to_gold(silver)) as gold:
@@ -79,7 +106,10 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's gold reconciled with its silver and judged by the gold quality rules."""
+    """Each run's gold reconciled with its silver and judged by the gold quality rules.
+
+    One row per run. It fails if gold is empty or its counts do not add up to silver's rows.
+    """
     silver = to_silver(read_table(spark, data_dir, "bronze_records"))
     return GOLD_GATE.judge(reconcile(to_gold(silver), silver)).select(
         "run_id",
@@ -94,12 +124,18 @@ def gold_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, total, types and locations of every archived gold run."""
+    """The rows, total, types and locations of every archived gold run.
+
+    Locations are counted twice, as the gold gate and as the dashboard count them.
+    """
     return measure_gold(read_table(spark, data_dir, "gold_archive"))
 
 
 def latest_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive by run, find the newest run among the folders and load only that one."""
+    """Store the archive by run, find the newest run among the folders and load only that one.
+
+    The greatest run id wins, whatever its status. Without runs there are no rows.
+    """
     store = GoldStore(spark, scratch_folder(spark, "gold"))
     store.write(read_table(spark, data_dir, "gold_archive"))
     return store.read_latest()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from malthouse.functions.text import clean, is_blank, slug
 from malthouse.operators.frames import first_per_key
 from malthouse.schema import LOCATION
-from malthouse.session import default_setting
+from malthouse.session import default_settings
 from malthouse.storage import files
 from malthouse.storage.run_folders import RunFolders, partition_folder
 
@@ -33,6 +33,8 @@ FOLDER_COLUMNS = ("country_partition", "state_partition")
 _LONGEST_FOLDER_SLUG = 78
 # The start of a folder name that stands in for a slug. Slugs are in lower case, so none starts like this.
 _DIGEST_PREFIX = "SHA256-"
+# Opening a folder takes time however few bytes go into it, so small writing tasks are not merged into one.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
 
 
 def state_or_province() -> Column:
@@ -85,8 +87,7 @@ class SilverStore:
     def write(self, silver: DataFrame, run_ids: Collection[str] | None = None) -> None:
         """Store whole runs. Rebalancing gives a small folder one file and splits a large one among tasks."""
         rows = silver.withColumns({name: _folder_value(F.col(name)) for name in FOLDER_COLUMNS})
-        # Opening a folder takes time however few bytes go into it, so small tasks are not merged into one.
-        with default_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1kb"):
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
             self.folders.write(rows.hint("rebalance", "run_id", *FOLDER_COLUMNS), run_ids)
 
     def read(self, run_ids: Collection[str] | None = None) -> DataFrame:

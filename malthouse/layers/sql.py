@@ -26,7 +26,8 @@ silver AS (
 LINE_STEPS = f"""
 parsed_lines AS (
     SELECT *, {blank("line")} AS is_blank,
-           CASE WHEN json_valid(line) THEN if(json_type(line) = 'OBJECT', [line::JSON], {objects("line")}) END AS records
+           CASE WHEN json_valid(line)
+                THEN if(json_type(line) = 'OBJECT', [line::JSON], {objects("line")}) END AS records
     FROM bronze_lines),
 line_records AS (
     SELECT run_id, line_seq, generate_subscripts(listed, 1) AS item_no, unnest(listed) AS record
@@ -35,7 +36,8 @@ line_records AS (
 PAYLOAD_STEPS = f"""{FETCH_STEPS},
 payloads AS (
     SELECT run_id, count(record) AS record_count,
-           count(record) FILTER (NOT json_exists(record, 'id') OR {stripped("record ->> 'id'")} = '') AS missing_id_count
+           count(record) FILTER (NOT json_exists(record, 'id') OR {stripped("record ->> 'id'")} = '')
+               AS missing_id_count
     FROM complete_runs LEFT JOIN fetched USING (run_id) GROUP BY run_id),
 landed AS (SELECT * FROM fetched WHERE run_id IN (SELECT run_id FROM payloads WHERE missing_id_count = 0))"""
 

@@ -39,25 +39,37 @@ def _metrics() -> dict[str, Column]:
     return {name: F.when(is_finite(value), value) for name, value in scaled.items()}
 
 
+def _site_quartiles(tries: DataFrame, metrics: list[str]) -> DataFrame:
+    """Per site and metric: its ``runs``, its median ``centre``, and its ``own`` spread by the quartiles."""
+
+    def summary(metric: str) -> Column:
+        quartiles = F.percentile_approx(metric, [0.25, 0.5, 0.75])
+        spread = (quartiles[2] - quartiles[0]) / QUARTILE_SPAN
+        return F.struct(F.count(metric).alias("runs"), quartiles[1].alias("centre"), spread.alias("own"))
+
+    sites = tries.groupBy("site_id").agg(*(summary(metric).alias(metric) for metric in metrics))
+    return sites.unpivot("site_id", metrics, "metric", "summary").select("site_id", "metric", "summary.*")
+
+
 def _site_norms(tries: DataFrame, metrics: list[str]) -> DataFrame:
-    """Per site, ``norms``: a map from each metric to its median, ``centre``, and its robust ``spread``."""
-    values = tries.unpivot("site_id", metrics, "metric", "value").where(F.col("value").isNotNull())
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
-    sites = checkpoint(
-        values.groupBy("site_id", "metric").agg(
-            F.count("*").alias("runs"),
-            quartiles[1].alias("centre"),
-            ((quartiles[2] - quartiles[0]) / QUARTILE_SPAN).alias("own"),
-        )
-    )
-    fleet = sites.groupBy("metric").agg(F.percentile_approx(F.when(F.col("runs") > 2, F.col("own")), 0.5).alias("typical"))
-    blended = (F.col("runs") * F.col("own") + FLEET_RUNS * F.coalesce("typical", "own")) / (F.col("runs") + FLEET_RUNS)
+    """Per site, ``norms``: a map from each metric to its ``centre`` and ``spread``."""
+    sites, runs, own = checkpoint(_site_quartiles(tries, metrics)), F.col("runs"), F.col("own")
+    fleet = sites.groupBy("metric").agg(F.percentile_approx(F.when(runs > 2, own), 0.5).alias("typical"))
+    blended = (runs * own + FLEET_RUNS * F.coalesce("typical", own)) / (runs + FLEET_RUNS)
     norm = F.struct("centre", F.greatest(blended, F.lit(MIN_SPREAD)).alias("spread"))
     # Both the broadcast table and each site's list have one entry per metric.
     per_site = sites.join(F.broadcast(fleet), "metric").groupBy("site_id")
     return per_site.agg(F.map_from_entries(F.collect_list(F.struct("metric", norm))).alias("norms"))
 
 
+def _deviation(metric: Column, value: Column) -> Column:
+    norm = F.try_element_at("norms", metric)
+    signed = (value - norm.centre) / norm.spread
+    direction = F.when(signed > 0, "high").otherwise("low")
+    deviation = F.struct(F.abs(signed).alias("score"), metric.alias("top_metric"), direction.alias("direction"))
+    return F.when(signed != 0, deviation)
+
+
 def anomaly_scores(reports: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Score each successful try by the metric in which it is furthest from its site's normal.
 
@@ -65,22 +77,18 @@ def anomaly_scores(reports: DataFrame, threshold: float = 6.0) -> DataFrame:
     ``direction`` says whether ``top_metric`` was ``high`` or ``low``.
     """
     metrics = _metrics()
+    names = list(metrics)
     successes = reports.where(F.col("status") == SUCCESS)
     tries = checkpoint(distinct_reports(successes, *RUN, *(value.alias(name) for name, value in metrics.items())))
 
-    def deviation(metric: Column, value: Column) -> Column:
-        norm = F.try_element_at("norms", metric)
-        signed = (value - norm.centre) / norm.spread
-        return F.when(signed != 0, F.struct(F.abs(signed).alias("score"), metric.alias("metric"), (signed > 0).alias("high")))
-
-    worst = F.array_max(F.zip_with(F.lit(list(metrics)), F.array(*metrics), deviation))
-    scored = lookup(tries, _site_norms(tries, list(metrics)), ["site_id"], spread="report_id").withColumn("worst", worst)
+    compared = lookup(tries, _site_norms(tries, names), ["site_id"], spread="report_id")
+    scored = compared.withColumn("worst", F.array_max(F.zip_with(F.lit(names), F.array(*names), _deviation)))
     score = F.coalesce("worst.score", F.lit(0.0))
     return scored.select(
         "report_id",
         *RUN,
         score.alias("anomaly_score"),
         (score > threshold).alias("is_anomaly"),
-        F.col("worst.metric").alias("top_metric"),
-        F.when(F.col("worst.high"), "high").when(~F.col("worst.high"), "low").alias("direction"),
+        "worst.top_metric",
+        "worst.direction",
     )

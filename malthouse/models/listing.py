@@ -14,13 +14,12 @@ from malthouse.operators.joins import lookup
 from malthouse.storage.scratch import checkpoint
 
 HELD_OUT_ENDINGS = ("0", "1", "2")
-# An estimate from few places is pulled towards a broader one, which weighs as much as this many places.
-TYPE_PRIOR_PLACES = 2
-CLOSED_PRIOR_PLACES = 4
+# The kinds of clue in a name, the most telling first, with the training places that a rule must rest on.
+CLUE_SUPPORT = {"last_two_words": 50, "last_word": 2, "ending": 10, "word": 10, "none": 1}
 # The last characters of a name are a clue that outlasts a typo earlier in its last word.
 ENDING_LENGTH = 4
-# The clue that every name has, and that therefore stands for the commonest type.
-ANY_NAME = "any"
+# A closed share from few places is pulled towards a broader one, which weighs as much as this many places.
+CLOSED_PRIOR_PLACES = 4
 
 
 def is_held_out() -> Column:
@@ -28,36 +27,41 @@ def is_held_out() -> Column:
     return F.right("id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
 
 
-def _clues(name: Column) -> Column:
-    words = F.regexp_extract_all(name, F.lit(r"\P{IsWhite_Space}+"), 0)
-    about_the_end = F.array(
-        F.lit(ANY_NAME),
-        F.concat(F.lit("last:"), F.substring_index(name, " ", -1)),
-        F.concat(F.lit("ending:"), F.right(name, F.lit(ENDING_LENGTH))),
-    )
-    return F.array_union(about_the_end, F.transform(words, lambda word: F.concat(F.lit("word:"), word)))
+def _with_clues(names: DataFrame) -> DataFrame:
+    """One row per ``clue`` in each name, with its ``kind`` as a position in ``CLUE_SUPPORT``."""
+    clues = {
+        "last_two_words": F.array(F.substring_index("name", " ", -2)),
+        "last_word": F.array(F.substring_index("name", " ", -1)),
+        "ending": F.array(F.right("name", F.lit(ENDING_LENGTH))),
+        "word": F.array_distinct(F.regexp_extract_all("name", F.lit(r"\P{IsWhite_Space}+"), 0)),
+        "none": F.array(F.lit("")),
+    }
+    kinds = F.posexplode(F.array(*(clues[kind] for kind in CLUE_SUPPORT))).alias("kind", "clue")
+    return names.select("*", kinds).withColumn("clue", F.explode("clue"))
 
 
 def impute_types(places: DataFrame) -> DataFrame:
     """Predict the type of held-out and untyped places from their names, with a decision list.
 
-    Every clue in a name (each word, the last word, the ending) yields a rule: the type that it goes with
-    most often, and how reliably. A name gets the type of its most reliable rule (Yarowsky, 1994).
+    Every clue that enough training names share yields a rule: the type that it goes with most often. A
+    name follows the rule for its most telling kind of clue, and among its single words the most reliable.
     """
     known_type = F.nullif(clean("brewery_type"), F.lit(""))
     names = places.select("id", F.coalesce(clean("name"), F.lit("")).alias("name"), known_type.alias("known_type"))
-    clues = checkpoint(names).select("id", "known_type", F.explode(_clues(F.col("name"))).alias("clue"))
+    clues = _with_clues(checkpoint(names))
     trains = F.col("known_type").isNotNull() & ~is_held_out()
 
-    counts = clues.where(trains).groupBy("clue", "known_type").count()
-    reliability = F.max("count") / (F.sum("count") + TYPE_PRIOR_PLACES)
-    rules = counts.groupBy("clue").agg(
-        most_frequent("known_type", "count").alias("predicted_type"), reliability.alias("reliability")
+    counts = clues.where(trains).groupBy("kind", "clue", "known_type").count()
+    rules = counts.groupBy("kind", "clue").agg(
+        most_frequent("known_type", "count").alias("predicted_type"),
+        (F.max("count") / F.sum("count")).alias("reliability"),
+        F.sum("count").alias("support"),
     )
+    supported = rules.where(F.col("support") >= F.lit(list(CLUE_SUPPORT.values()))[F.col("kind")])
 
-    applicable = lookup(clues.where(~trains), rules, ["clue"], spread="id")
-    best = first_per_key(applicable, ["id"], [F.desc("reliability"), "predicted_type"])
-    return best.select("id", "known_type", "predicted_type")
+    applicable = lookup(clues.where(~trains), supported, ["kind", "clue"], spread="id")
+    preference = [F.isnull("predicted_type"), "kind", F.desc("reliability"), "predicted_type"]
+    return first_per_key(applicable, ["id"], preference).select("id", "known_type", "predicted_type")
 
 
 def closure_chances(places: DataFrame) -> DataFrame:

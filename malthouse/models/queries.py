@@ -10,25 +10,40 @@ from malthouse.sources.tables import read_table
 
 
 def type_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brewery types predicted from names, for places without one and for a held-out share of the others."""
+    """Brewery types predicted from names, for places without one and for a held-out share of the others.
+
+    Held-out places keep their ``known_type``, so the result shows its own accuracy.
+    """
     return impute_types(current_places(read_table(spark, data_dir, "bronze_records")))
 
 
 def closed_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of being closed, for places without that flag and for a held-out share of the others."""
+    """The chance of being closed, for places without that flag and for a held-out share of the others.
+
+    Held-out places keep their flag, so the result shows its own accuracy.
+    """
     return closure_chances(current_places(read_table(spark, data_dir, "bronze_records")))
 
 
 def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each successful try's duration beside what the size of its listing would lead one to expect."""
+    """Each successful try's duration beside what the size of its listing would lead one to expect.
+
+    The expectation is a least-squares fit over all sites, on the numbers of fetched records and gold rows.
+    """
     return expected_durations(read_table(spark, data_dir, "run_reports"))
 
 
 def state_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's brewery count in the next run, by the trend over all archived runs."""
+    """Each state's brewery count in the next run, by the trend over all archived runs.
+
+    One row per state. The trend is a straight line, and a forecast is never negative.
+    """
     return forecast_states(read_table(spark, data_dir, "gold_archive"))
 
 
 def run_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each successful try's volumes, timings and quality are for its site."""
+    """How unusual each successful try's volumes, timings and quality are for its site.
+
+    One row per report, with its score in robust standard deviations and the metric that is furthest out.
+    """
     return anomaly_scores(read_table(spark, data_dir, "run_reports"))

@@ -16,7 +16,8 @@ def tries_from_events(events: DataFrame) -> DataFrame:
     """One row per try. A try lasts from one start event of a run to its next."""
     event, order = F.col("event"), ("logged_at", "event_id")
     fetched = event == Event.FETCHED
-    record_count = F.when(fetched & is_object(F.col("details")), F.from_json("details", "record_count bigint")["record_count"])
+    details = F.from_json("details", "record_count bigint")
+    record_count = F.when(fetched & is_object(F.col("details")), details["record_count"])
     distinct = events.select(*RUN, *order, "event", record_count.alias("record_count")).distinct()
     numbered = running_total(distinct, RUN, order, (event == Event.STARTED).cast("int"))
 
@@ -32,7 +33,9 @@ def tries_from_events(events: DataFrame) -> DataFrame:
     )
     last = F.col("last_event")
     outcome = F.when(last == Event.FINISHED, SUCCESS).when(last == Event.FAILED, FAILED).otherwise("UNFINISHED")
-    return tries.select(*RUN, "try_no", "started_at", "event_count", "last_event", outcome.alias("outcome"), "record_count")
+    return tries.select(
+        *RUN, "try_no", "started_at", "event_count", "last_event", outcome.alias("outcome"), "record_count"
+    )
 
 
 def disagreements(reports: DataFrame, events: DataFrame) -> DataFrame:

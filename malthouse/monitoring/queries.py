@@ -11,7 +11,10 @@ from malthouse.storage.scratch import scratch_folder
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the reports, batch by batch, into a stored table of each run's newest report, and return it."""
+    """Merge the reports, batch by batch, into a stored table of each run's newest report, and return it.
+
+    One row per site and run. A failed rerun replaces a success, and a report that comes twice counts once.
+    """
     history = RunHistory(spark, scratch_folder(spark, "run-history"))
     for batch in split_by_arrival(read_table(spark, data_dir, "run_reports"), "finished_at", parts=2):
         history.merge(batch)
@@ -19,55 +22,88 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_successful_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run that each site's readers should use, and how stale it is."""
+    """The run that each site's readers should use, and how stale it is.
+
+    One row per site. A run stands as a success only if its newest report says so.
+    """
     return good_runs(read_table(spark, data_dir, "run_reports"))
 
 
 def run_id_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tries were fresh runs, and which were reruns filed under an older id or date."""
+    """Which tries were fresh runs, and which were reruns filed under an older id or date.
+
+    One row per report, with the id that its start time would have given.
+    """
     return id_origins(read_table(spark, data_dir, "run_reports"))
 
 
 def stage_timing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each site's runs spend their time: typical, slow and worst timings per stage."""
+    """Where each site's runs spend their time: typical, slow and worst timings per stage.
+
+    One row per site and stage, over the tries that finished that stage. Percentiles are actual timings.
+    """
     return trends.stage_timings(read_table(spark, data_dir, "run_reports"))
 
 
 def warning_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality warnings of all sites, day by day."""
+    """The quality warnings of all sites, day by day.
+
+    One row per UTC day and kind of warning. Only the newest report of each run counts.
+    """
     return trends.daily_warnings(read_table(spark, data_dir, "run_reports"))
 
 
 def volume_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs that passed every gate but fetched far fewer records than usual."""
+    """Runs that passed every gate but fetched far fewer records than usual.
+
+    One row per successful try below four fifths of the median of its site's seven successes before it.
+    """
     return trends.volume_drops(read_table(spark, data_dir, "run_reports"))
 
 
 def overdue_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each site has gone without a run, and whether that is too long for its usual rhythm."""
+    """How long each site has gone without a run, and whether that is too long for its usual rhythm.
+
+    One row per site. It is overdue after more than twice its usual gap; a single run gives no usual gap.
+    """
     return trends.silences(read_table(spark, data_dir, "run_reports"))
 
 
 def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed tries by how far they got and what went wrong, and how often a retry cured them."""
+    """Failed tries by how far they got and what went wrong, and how often a retry cured them.
+
+    Messages are grouped by their first line, with every number masked as ``#``.
+    """
     return failures.causes(read_table(spark, data_dir, "run_reports"))
 
 
 def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive failed tries as incidents, with the time that each site took to recover."""
+    """Consecutive failed tries as incidents, with the time that each site took to recover.
+
+    One row per incident. One that no success has ended yet has no recovery time.
+    """
     return failures.incidents(read_table(spark, data_dir, "run_reports"))
 
 
 def attempts_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every try of every run as the log events tell it, including killed tries that left no report."""
+    """Every try of every run as the log events tell it, including killed tries that left no report.
+
+    One row per start event. A try whose last event closes nothing is ``UNFINISHED``.
+    """
     return logs.tries_from_events(read_table(spark, data_dir, "log_events"))
 
 
 def report_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs whose reports and log events disagree, which reveals lost reports, lost events and killed tries."""
+    """Runs whose reports and log events disagree, which reveals lost reports, lost events and killed tries.
+
+    One row per such run, with its reports by status and its start and end events.
+    """
     return logs.disagreements(read_table(spark, data_dir, "run_reports"), read_table(spark, data_dir, "log_events"))
 
 
 def api_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retries, timeouts, throttling, errors and latency of the listing service, per run and feed."""
+    """Retries, timeouts, throttling, errors and latency of the listing service, per run and feed.
+
+    Every request counts, also those past the end of a feed. Latency is over the requests that got an answer.
+    """
     return feed_health(read_table(spark, data_dir, "api_responses"))

@@ -86,7 +86,8 @@ ahead AS (
     SELECT *, first_value(if(status = 'SUCCESS', report_id, NULL) IGNORE NULLS) OVER later AS recovery_id,
            first_value(if(status = 'SUCCESS', finished_at, NULL) IGNORE NULLS) OVER later AS recovered_at
     FROM reports
-    WINDOW later AS (PARTITION BY site_id ORDER BY finished_at, report_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+    WINDOW later AS (PARTITION BY site_id ORDER BY finished_at, report_id
+                     ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
 SELECT site_id, first(report_id ORDER BY finished_at, report_id) AS first_report_id, min(finished_at) AS opened_at,
        count(*) AS failures, count(DISTINCT run_id) AS runs, recovered_at,
        (epoch_us(recovered_at) - epoch_us(min(finished_at))) / 1e6 AS recovery_seconds

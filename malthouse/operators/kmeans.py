@@ -23,8 +23,12 @@ def nearest_centre(centres: list[Point]) -> Column:
     """The ``distance`` to, ``number`` (from 1), ``centre_lat`` and ``centre_lon`` of a row's nearest centre."""
 
     def option(centre: Column, index: Column) -> Column:
-        distance = F.hypot(F.col("lat") - centre[0], F.col("lon") - centre[1]).alias("distance")
-        return F.struct(distance, (index + 1).alias("number"), centre[0].alias("centre_lat"), centre[1].alias("centre_lon"))
+        return F.struct(
+            F.hypot(F.col("lat") - centre[0], F.col("lon") - centre[1]).alias("distance"),
+            (index + 1).alias("number"),
+            centre[0].alias("centre_lat"),
+            centre[1].alias("centre_lon"),
+        )
 
     listed = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
     return F.array_min(F.transform(listed, option))

@@ -91,7 +91,8 @@ def _without_shared_ends(entries: DataFrame) -> DataFrame:
         return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
     rest = F.col("rest")
-    shared = entries.groupBy("bucket").agg(shared_start(rest).alias("head"), shared_start(F.reverse(rest)).alias("tail"))
+    ends = shared_start(rest).alias("head"), shared_start(F.reverse(rest)).alias("tail")
+    shared = entries.groupBy("bucket").agg(*ends)
     head = F.least("head", _sought_length())
     tail = F.least("tail", _sought_length() - head)
     middle = F.substr(rest, head + 1, F.length(rest) - head - tail)

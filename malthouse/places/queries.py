@@ -15,51 +15,81 @@ def _places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coordinate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's coordinates as numbers, or the reason why they cannot be used."""
+    """Each place's coordinates as numbers, or the reason why they cannot be used.
+
+    One row per place. Coordinates that only fit the globe the other way about are exchanged.
+    """
     return coordinates.audited(_places(spark, data_dir)).select("id", "verdict", "lat", "lon")
 
 
 def nearest_brewery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each located place's nearest other brewery within 10 km, across city and country borders."""
+    """Each located place's nearest other brewery within 10 km, across city and country borders.
+
+    The search is exact and by great-circle distance. A place with no neighbour that near has nulls.
+    """
     return nearest_neighbours(coordinates.located(_places(spark, data_dir)), within_km=10.0)
 
 
 def brewery_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contiguous areas that are dense with breweries, whatever their city names say."""
+    """Contiguous areas that are dense with breweries, whatever their city names say.
+
+    One row per cell of a tenth of a degree with three or more places, and the district to which it belongs.
+    """
     return coordinates.districts(_places(spark, data_dir))
 
 
 def territory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All located places split into twelve compact territories, each with its centre."""
+    """All located places split into twelve compact territories, each with its centre.
+
+    One row per place. No other centre is nearer to it, and the same places always give the same split.
+    """
     return coordinates.territories(_places(spark, data_dir))
 
 
 def location_from_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposals for the missing country or state of a place, from the places around it."""
+    """Proposals for the missing country or state of a place, from the places around it.
+
+    One row per located place and missing field, with the commonest value in its cell of one degree and the votes.
+    """
     return coordinates.proposed_locations(_places(spark, data_dir))
 
 
 def similar_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest second listing of each place: a nearly equal name in the same city under another id."""
+    """The likeliest second listing of each place: a nearly equal name in the same city under another id.
+
+    One row per place whose name is at most two edits from another's.
+    """
     return duplicates.closest_names(_places(spark, data_dir))
 
 
 def duplicate_place_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that list the same business, found through shared phone numbers and web addresses."""
+    """The ids that list the same business, found through shared phone numbers and web addresses.
+
+    One row per place, with the lowest id and the size of its cluster.
+    """
     return duplicates.contact_clusters(_places(spark, data_dir))
 
 
 def gold_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Present counts per location and type, of listings and of the distinct businesses behind them."""
+    """Present counts per location and type, of listings and of the distinct businesses behind them.
+
+    A business with listings in several groups counts in that of its lowest id.
+    """
     return duplicates.business_counts(_places(spark, data_dir))
 
 
 def location_spelling_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One spelling for each country, state and city, for every location under which a record was listed."""
+    """One spelling for each country, state and city, for every location under which a record was listed.
+
+    One row per cleaned location, with its merged names and its places. Join gold to it on the three names.
+    """
     return merge_spellings(read_table(spark, data_dir, "bronze_records"))
 
 
 def gold_with_merged_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's gold counts, with misspelt and abbreviated locations counted under their proper names."""
+    """Every run's gold counts, with misspelt and abbreviated locations counted under their proper names.
+
+    Each run's total stays the same; only its groups become fewer.
+    """
     records = read_table(spark, data_dir, "bronze_records")
     return respelled(to_gold(to_silver(records)), merge_spellings(records))

@@ -24,7 +24,16 @@ from malthouse.schema import GOLD_GROUP, LOCATION
 from malthouse.storage.scratch import checkpoint
 
 # Common short forms in place names, words that only say what kind of area a name is, and stand-ins for no name.
-SHORT_FORMS = {"st": "saint", "mt": "mount", "ft": "fort", "pt": "port", "n": "north", "e": "east", "s": "south", "w": "west"}
+SHORT_FORMS = {
+    "ft": "fort",
+    "mt": "mount",
+    "pt": "port",
+    "st": "saint",
+    "n": "north",
+    "e": "east",
+    "s": "south",
+    "w": "west",
+}
 AREA_WORDS = ("province", "state", "region")
 PLACEHOLDERS = ("", "unknown", "n/a", "none", "null", "-", "?")
 
@@ -46,9 +55,9 @@ def merge_spellings(records: DataFrame) -> DataFrame:
     """
     footprints = _footprints(records)
     scope: list[str] = []
+    name = _comparable(F.col("spelling"))
     for level in LOCATION:
-        spelling = _tidy(F.col(level))
-        named = checkpoint(footprints.withColumn("spelling", spelling).withColumn("name", _comparable(F.col("spelling"))))
+        named = checkpoint(footprints.withColumn("spelling", _tidy(F.col(level))).withColumn("name", name))
         standard = _standard_spellings(named.where(F.col("name").isNotNull()), scope, DOMINANCE[level])
         merged = lookup(named, standard, [*scope, "name"], spread="city")
         footprints = merged.withColumnRenamed("standard", f"merged_{level}").drop("spelling", "name")
@@ -94,12 +103,11 @@ def _standard_spellings(footprints: DataFrame, scope: Sequence[str], dominance:
     """The ``standard`` spelling of each name in each scope."""
     key = [*scope, "name"]
     fullest_cell = F.when(F.col("cell").isNotNull(), F.struct("places", "cell"))
-    spellings = footprints.groupBy(*key, "spelling").agg(F.sum("places").alias("places"), F.max(fullest_cell).alias("home"))
+    places = F.sum("places").alias("places")
+    spellings = footprints.groupBy(*key, "spelling").agg(places, F.max(fullest_cell).alias("home"))
     names = checkpoint(
         spellings.groupBy(*key).agg(
-            most_frequent("spelling", "places").alias("spelling"),
-            F.sum("places").alias("places"),
-            F.max("home")["cell"].alias("home"),
+            most_frequent("spelling", "places").alias("spelling"), places, F.max("home")["cell"].alias("home")
         )
     )
 
@@ -137,7 +145,8 @@ def _confirmed(suspects: DataFrame, footprints: DataFrame, scope: Sequence[str],
     """The pairs in which ``other`` is common enough, and has places in or next to the home cell of ``one``."""
     home, ratio = F.col("one.home"), F.col("other.places") / F.col("one.places")
     around = F.array(*(_map_cell(home.row + north, home.column + east) for north in (-1, 0, 1) for east in (-1, 0, 1)))
-    probes = suspects.where(home.isNotNull() & (ratio >= dominance)).select("*", "other.*", F.explode(around).alias("cell"))
+    mapped = suspects.where(home.isNotNull() & (ratio >= dominance))
+    probes = mapped.select("*", "other.*", F.explode(around).alias("cell"))
     ground = [*scope, "name", "cell"]
     nearby = join_on(probes, footprints.select(*ground), ground, "semi").select("one", "other")
     return nearby.unionByName(suspects.where(home.isNull() & (ratio >= 2 * dominance)))

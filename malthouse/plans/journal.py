@@ -85,7 +85,8 @@ class Journal:
     def fail(self, run_id: str, stage: str | None, error: Exception) -> None:
         """Report a run as failed and take it out of the load."""
         kind, message = type(error).__name__, str(error)
-        details = self._close(run_id, error, status=FAILED, failed_stage=stage, error={"type": kind, "message": message})
+        description = {"type": kind, "message": message}
+        details = self._close(run_id, error, status=FAILED, failed_stage=stage, error=description)
         self._emit(Event.FAILED, run_id, error_type=kind, error_message=message, **details)
 
     def _close(self, run_id: str, cause: Exception | None, **fields: Any) -> dict[str, Any]:

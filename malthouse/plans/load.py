@@ -14,14 +14,7 @@ from malthouse.functions.clock import new_run_id
 from malthouse.layers.bronze import parse_lines
 from malthouse.layers.gates import GOLD_GATE, PAYLOAD_GATE, SILVER_GATE
 from malthouse.layers.gold import to_gold
-from malthouse.layers.metrics import (
-    GOLD_METRICS,
-    SILVER_METRICS,
-    count_sources,
-    measure_gold,
-    measure_silver,
-    reconcile,
-)
+from malthouse.layers.metrics import GOLD_METRICS, SILVER_METRICS, count_sources, measure_silver, reconcile
 from malthouse.layers.silver import to_silver
 from malthouse.operators.frames import literal_frame
 from malthouse.operators.runs import of_runs, run_ids_of

@@ -27,12 +27,20 @@ def _loaded_lake(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every recorded run from the service to gold, and return the published gold."""
+    """Load every recorded run from the service to gold, and return the published gold.
+
+    A run that cannot be fetched to its end or that fails a gate publishes nothing, and the others go on. One row
+    per published run, location and type.
+    """
     return _loaded_lake(spark, data_dir).published_gold()
 
 
 def medallion_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every recorded run, and return its report: its counts, or the stage at which it failed."""
+    """Load every recorded run, and return its report: its counts, or the stage at which it failed.
+
+    One row per run. ``failed_stage`` is ``fetch`` for an unanswered page, ``payload`` for an empty listing or a
+    missing id, and ``silver`` for a null id. Only a success has counts.
+    """
     reports = _loaded_lake(spark, data_dir).reports()
     return reports.select(
         "run_id",
@@ -48,7 +56,10 @@ def medallion_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_run_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every recorded run with retries, and return the success marker or failure log that it left."""
+    """Load every recorded run with retries, and return the success marker or failure log that it left.
+
+    One row per run, which is given up after two tries. A marker names the run's outputs, a log its error.
+    """
     responses, lake = read_table(spark, data_dir, "api_responses"), _new_lake(spark)
     runs = run_backlog(RecordedSource(responses), lake, run_ids_of(responses))
     rows = [vars(run) | {"content": files.read_text(spark, f"{lake.root}/{run.file_name}")} for run in runs]
@@ -56,12 +67,19 @@ def scheduled_run_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the layer build halfway through a run and start it again; return what readers saw."""
+    """Stop the layer build halfway through a run and start it again; return what readers saw.
+
+    The stop comes when the newest run has its silver but not its gold. One row per run, which says whether it was
+    published at the stop and at the end, with the sizes of its published layers.
+    """
     return restart_drill(read_table(spark, data_dir, "bronze_records"), _new_lake(spark))
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every recorded run that passes the payload gate, and return the landed records."""
+    """Land every recorded run that passes the payload gate, and return the landed records.
+
+    Each record comes back as its stored line, repeats included, with its id and its number of fields.
+    """
     responses, lake = read_table(spark, data_dir, "api_responses"), _new_lake(spark)
     land_runs(RecordedSource(responses), lake, run_ids_of(responses))
     return lake.bronze.read_lines().select(
@@ -74,14 +92,20 @@ def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver and gold from the raw lines of old runs, and return the published gold."""
+    """Rebuild silver and gold from the raw lines of old runs, and return the published gold.
+
+    A broken line reads as a record without an id, so its whole run fails the silver gate and stays unpublished.
+    """
     lake = _new_lake(spark)
     replay_lines(read_table(spark, data_dir, "bronze_lines"), lake)
     return lake.published_gold()
 
 
 def screened_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set faulty raw lines aside, rebuild the old runs from the rest, and return the published gold."""
+    """Set faulty raw lines aside, rebuild the old runs from the rest, and return the published gold.
+
+    This recovers the runs that ``bronze_replay`` refuses for a few bad lines.
+    """
     lake = _new_lake(spark)
     lake.quarantine.screen(read_table(spark, data_dir, "bronze_lines"), lake.bronze)
     replay_lines(lake.bronze.read_lines(), lake)

@@ -43,7 +43,9 @@ def run_backlog(
     return _run_with_retries(source, lake, {run_id: run_id for run_id in run_ids}, listener)
 
 
-def _run_with_retries(source: PageSource, lake: Lake, names: Mapping[str, str], listener: Listener) -> list[ScheduledRun]:
+def _run_with_retries(
+    source: PageSource, lake: Lake, names: Mapping[str, str], listener: Listener
+) -> list[ScheduledRun]:
     results: dict[str, ScheduledRun] = {}
     pending, tries = list(names), 0
     while pending and tries < MAX_TRIES:

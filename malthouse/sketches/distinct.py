@@ -45,8 +45,8 @@ class PlaceSketches:
 
 def run_overlaps(records: DataFrame) -> DataFrame:
     """For any two runs, the ids in either and the share of them that are in both, from one sketch per run."""
-    identified = records.where(F.col("id").isNotNull())
-    sketches = checkpoint(identified.groupBy("run_id").agg(F.theta_sketch_agg(F.xxhash64("id"), THETA_BITS).alias("sketch")))
+    runs = records.where(F.col("id").isNotNull()).groupBy("run_id")
+    sketches = checkpoint(runs.agg(F.theta_sketch_agg(F.xxhash64("id"), THETA_BITS).alias("sketch")))
     numbered = sketches.join(run_calendar(sketches), "run_id").select("run_no", "run_id", "sketch")
 
     earlier = numbered.toDF("run_no", "earlier_run_id", "earlier")
@@ -54,5 +54,5 @@ def run_overlaps(records: DataFrame) -> DataFrame:
     pairs = later.withColumn("run_no", F.explode(F.sequence(F.lit(1), F.col("run_no") - 1))).join(earlier, "run_no")
     in_either = F.theta_sketch_estimate(F.theta_union("earlier", "later", THETA_BITS))
     in_both = F.theta_sketch_estimate(F.theta_intersection("earlier", "later"))
-    similarity = F.least(in_both / in_either, F.lit(1.0))
-    return pairs.select("earlier_run_id", "later_run_id", similarity.alias("similarity"), in_either.alias("union_places"))
+    similarity = F.least(in_both / in_either, F.lit(1.0)).alias("similarity")
+    return pairs.select("earlier_run_id", "later_run_id", similarity, in_either.alias("union_places"))

@@ -9,22 +9,34 @@ from malthouse.storage.scratch import scratch_folder
 
 
 def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different places each country has ever listed, from stored summaries of each run."""
+    """About how many different places each country has ever listed, from stored summaries of each run.
+
+    One row per run and country. The estimates have a standard error of about 1%.
+    """
     sketches = PlaceSketches(spark, scratch_folder(spark, "place-sketches"))
     sketches.add(read_table(spark, data_dir, "bronze_records"))
     return sketches.estimates()
 
 
 def approx_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how much any two runs share, to spot listings that were cut off or replaced."""
+    """About how much any two runs share, to spot listings that were cut off or replaced.
+
+    One row per pair of runs, with the ids in either and the share of those that are in both.
+    """
     return run_overlaps(read_table(spark, data_dir, "bronze_records"))
 
 
 def approx_heavy_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The locations that dominate bronze and will skew writes."""
+    """The locations that dominate bronze and will skew writes.
+
+    Every location with 1% of all records is found, and none with less than 0.5%.
+    """
     return heavy_locations(read_table(spark, data_dir, "bronze_records"))
 
 
 def approx_log_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how late log events arrive, to choose how long live monitoring should wait for them."""
+    """About how late log events arrive, to choose how long live monitoring should wait for them.
+
+    One row per kind of event and percentile: 50, 90 and 99.
+    """
     return lag_quantiles(read_table(spark, data_dir, "log_events"))

@@ -9,12 +9,19 @@ from malthouse.sources.tables import read_table
 
 
 def paged_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every run that could be read to its end, numbered in the order of the listing."""
+    """The records of every run that could be read to its end, numbered in the order of the listing.
+
+    Each feed ends at its first empty page. A single unanswered page before that leaves out the whole run, as a
+    partial listing would look like closures. Repeated records are kept.
+    """
     records = Listing.index(read_table(spark, data_dir, "api_responses")).numbered_records()
     parsed = records.withColumn("record", parse_object(F.col("record"), "id string, name string"))
     return parsed.select("run_id", "record_no", "feed_id", "page", "item_no", "record.*")
 
 
 def page_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the retry rule makes of every requested page: its outcome, tries and waiting time."""
+    """What the retry rule makes of every requested page: its outcome, tries and waiting time.
+
+    A page has three tries, 2 and then 4 seconds apart. It is ``reached`` if all pages before it held records.
+    """
     return Listing.index(read_table(spark, data_dir, "api_responses")).retry_outcomes()

@@ -1,20 +1,27 @@
-"""What all streaming jobs have in common, and a way to run one over a stored table."""
+"""What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
 from math import ceil
 from typing import ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from malthouse.session import default_setting
-from malthouse.sources.deliveries import split_by_arrival
+from malthouse.session import default_settings
 from malthouse.sources.tables import TABLE_SCHEMAS
 from malthouse.storage import files
 from malthouse.storage.scratch import scratch_folder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that no watermark bounds must not live on the heap, and a batch should upload only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# By default Spark passes over a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
 
 
 class StreamJob(ABC):
@@ -43,31 +50,34 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start on a streaming frame. Without a trigger, the job takes what has arrived and then stops."""
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on any streaming frame. Without an interval such as ``"1 minute"``, stop once caught up."""
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.absorb)
-        writer = writer.trigger(**(trigger or {"availableNow": True}))
-        # State that no watermark bounds must not live on the heap.
-        with default_setting(stream.sparkSession, _STATE_STORE, _ROCKSDB):
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        with default_settings(stream.sparkSession, _STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.root}/progress")
 
-    def watch(self, inbox: str, files_per_batch: int = 1000, **trigger: str | bool) -> StreamingQuery:
+    def watch(
+        self, inbox: str, every: str | None = None, files_per_batch: int = 1000, pattern: str = "*"
+    ) -> StreamingQuery:
         """Start on the Parquet files that land in a folder."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.TABLE]).option("maxFilesPerTrigger", files_per_batch)
-        return self.start(reader.parquet(inbox), **trigger)
-
-
-def replay(rows: DataFrame, arrival: str, job: StreamJob) -> DataFrame:
-    """Stream a stored table through a job in three batches, by ``arrival``, and give the job's result.
-
-    The job stops after the first two and is started again when the third has landed.
-    """
-    spark = rows.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    *early, late = split_by_arrival(rows, arrival)
-    for delivery in (early, [late]):
-        for part in delivery:
-            part.write.mode("append").parquet(inbox)
-        landed = files.find(spark, inbox, "*.parquet")
-        job.watch(inbox, files_per_batch=ceil(len(landed) / len(delivery))).awaitTermination()
-    return job.read()
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.TABLE])
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, pathGlobFilter=pattern, maxFileAge=_ANY_AGE)
+        return self.start(reader.parquet(inbox), every)
+
+    def backfill(self, path: str, batches: int = 2) -> None:
+        """Stream a stored table: one file as a trial, and after a restart the others in about ``batches``.
+
+        The table is read where it lies. Only one with too few files for that is first copied into more.
+        """
+        reader = self.spark.read.schema(TABLE_SCHEMAS[self.TABLE])
+        table = reader.parquet(path)
+        if len(table.inputFiles()) <= batches:
+            path = scratch_folder(self.spark, "inbox")
+            table.write.option("maxRecordsPerFile", ceil(table.count() / (batches + 1))).parquet(path)
+            table = reader.parquet(path)
+
+        trial, *others = sorted(table.inputFiles())
+        self.watch(path, pattern=files.literal(unquote(trial.rpartition("/")[2]))).awaitTermination()
+        if others:
+            self.watch(path, files_per_batch=ceil(len(others) / batches)).awaitTermination()

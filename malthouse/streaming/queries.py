@@ -2,37 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from malthouse.sources.tables import read_table
+from malthouse.sources.tables import table_path
 from malthouse.storage.scratch import scratch_folder
 from malthouse.streaming.alerts import FailureWindows, StalledRuns
-from malthouse.streaming.job import StreamJob, replay
+from malthouse.streaming.job import StreamJob
 from malthouse.streaming.layers import LiveGold, LiveSilver, QualityMonitor
 
 
-def _streamed(spark: SparkSession, data_dir: str, job: type[StreamJob], arrival: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, job.TABLE), arrival, job(spark, scratch_folder(spark, "stream")))
+def _streamed(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
+    job = kind(spark, scratch_folder(spark, "stream"))
+    job.backfill(table_path(data_dir, job.TABLE))
+    return job.read()
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and deduplicate records into silver continuously, as they land."""
-    return _streamed(spark, data_dir, LiveSilver, "landed_at")
+    """Clean and deduplicate records into silver continuously, as they land.
+
+    Ends with one row per run and id, the same as in the batch build, in whatever order the records arrive.
+    """
+    return _streamed(spark, data_dir, LiveSilver)
 
 
 def stream_current_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep live counts per location and type as records land, moving a place when it changes."""
-    return _streamed(spark, data_dir, LiveGold, "landed_at")
+    """Keep live counts per location and type as records land, moving a place when it changes.
+
+    Every id counts once, as the latest run that lists it has it.
+    """
+    return _streamed(spark, data_dir, LiveGold)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch raw lines as they land, to know early that a run will fail its gate."""
-    return _streamed(spark, data_dir, QualityMonitor, "line_seq")
+    """Watch raw lines as they land, to know early that a run will fail its gate.
+
+    One row per run, with its running totals of lines, records and faults.
+    """
+    return _streamed(spark, data_dir, QualityMonitor)
 
 
 def stream_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the failure rate across all sites in sliding windows of time."""
-    return _streamed(spark, data_dir, FailureWindows, "received_at")
+    """Track the failure rate across all sites in sliding windows of time.
+
+    One row per window of six hours, starting every hour. A late event corrects its windows.
+    """
+    return _streamed(spark, data_dir, FailureWindows)
 
 
 def stream_stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert for every try that starts and does not end within ten minutes."""
-    return _streamed(spark, data_dir, StalledRuns, "received_at")
+    """Raise an alert for every try that starts and does not end within ten minutes.
+
+    One row per standing alert. An alert is withdrawn when a timely end is delivered late.
+    """
+    return _streamed(spark, data_dir, StalledRuns)

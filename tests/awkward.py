@@ -17,7 +17,13 @@ LATITUDES = [None, "", "N/A", "0", "-0.0", "90", "90.00000000000000000001", "100
 LONGITUDES = [None, " ", "0.000", "180", "-180.0", "181", "-0.30", "-0.3000000000000000000001", "+1", "20."]
 PHONES = [None, "", "n/a", "0000000000", "12345", *(f"(999) 555-01{n:02}" for n in range(40))]
 BROKEN_JSON = [None, "", "<html>", '[{"id": "cut', '{"id" "a"}', "12", "null", '"[]"', "[1]", '[{"id": "a"}, null]']
-TRAILED_JSON = ['[{"id": "a"}] x', '[{"id": "a"}][]', '{"id": "a"}{"id": "b"}', '{"id": "a"}, {"id": "b"}', "{'id': 'a'}"]
+TRAILED_JSON = [
+    '[{"id": "a"}] x',
+    '[{"id": "a"}][]',
+    '{"id": "a"}{"id": "b"}',
+    '{"id": "a"}, {"id": "b"}',
+    "{'id': 'a'}",
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -57,7 +63,9 @@ def _listing(random: Random, place_id: str | int | None) -> dict:
         "latitude": latitude,
         "longitude": longitude,
         "phone": pick([None, pick(PHONES)]),
-        "website_url": pick([None, " ", f"http://{random.randrange(60)}.example", f" HTTP://{random.randrange(60)}.EXAMPLE"]),
+        "website_url": pick(
+            [None, " ", f"http://{random.randrange(60)}.example", f" HTTP://{random.randrange(60)}.EXAMPLE"]
+        ),
         "is_closed": pick([None, True, False]),
     }
 
@@ -71,14 +79,18 @@ def _bronze_records(random: Random) -> list[dict]:
         for place_id in ids:
             listing = usual[place_id] if place_id in usual and random.random() < 0.6 else _listing(random, place_id)
             rows.append(listing | {"run_id": run_id, "landed_at": at(100 * run_no + random.choice([0, 50, 100, 250]))})
+    nowhere = [{"country": country, "state": state, "city": " "} for country in BLANKS for state in BLANKS]
+    for number, location in enumerate(nowhere):
+        rows.append(rows[-1] | location | {"id": f"n{number % 20}", "state_province": random.choice([None, "x"])})
     return [row | {"ingest_seq": seq} for row, seq in zip(rows, random.sample(range(-5000, 5000), len(rows)))]
 
 
 def _json_record(random: Random, odd_ids: list) -> dict:
     record = _listing(random, random.choice([f"p{random.randrange(30)}", random.randrange(5), "3", *odd_ids]))
-    extras = [{"ID": "x"}, {"hours": {"id": None}}, {"city": 12.5}, {"name": True}, {"is_closed": "true"}, {"state": []}]
-    record |= random.choice(extras)
-    return {name: value for name, value in record.items() if value != "absent" and (name == "id" or random.random() < 0.9)}
+    wrong_types = [{"city": 12.5}, {"name": True}, {"is_closed": "true"}, {"state": []}]
+    record |= random.choice([{"ID": "x"}, {"hours": {"id": None}}, *wrong_types])
+    given = {name: value for name, value in record.items() if value != "absent"}
+    return {name: value for name, value in given.items() if name == "id" or random.random() < 0.9}
 
 
 def _bronze_lines(random: Random) -> list[dict]:
@@ -87,7 +99,7 @@ def _bronze_lines(random: Random) -> list[dict]:
         return [*objects[4:], f" [{', '.join(objects[:4])}] ", "[]", "", "  "]
 
     broken = [*filter(None, BROKEN_JSON), *TRAILED_JSON, "\t"]
-    runs = [lines([]), lines(["\t", "　"]), lines(["absent", None, "", " "]), lines([]) + broken, ["", "[]"]]
+    runs = [lines([]), lines(["\t", "\u3000"]), lines(["absent", None, "", " "]), lines([]) + broken, ["", "[]"]]
     rows = [{"run_id": run_id, "line": line} for run_id, run in zip(RUNS, runs) for line in run]
     return [row | {"line_seq": seq} for row, seq in zip(rows, random.sample(range(5000), len(rows)))]
 
@@ -109,15 +121,17 @@ def _api_responses(random: Random) -> list[dict]:
         [[False, full(None), "[]"]],
         [[False, full(), "[]", full("absent")]],
     ]
-    failures = [(None, None), (None, "[]"), (429, "[]"), (400, full()), *((200, body) for body in BROKEN_JSON + TRAILED_JSON)]
+    failures = [(None, None), (None, "[]"), (429, "[]"), (400, full())]
+    failures += [(200, body) for body in BROKEN_JSON + TRAILED_JSON]
     rows = []
     for run_no, feeds in enumerate(runs, 1):
+        run_id = f"2026030{run_no}T000000Z"
         for feed_id, pages in enumerate(feeds):
             for page, body in enumerate(pages):
                 tries = random.choices(failures, k=3 if body is None else random.randrange(3))
                 tries += [(random.choice([200, 304]), body or full()), (200, full())]
                 for attempt, (status, text) in enumerate([] if body is False else tries, 1):
-                    request = {"feed_id": feed_id, "run_id": f"2026030{run_no}T000000Z", "page": page, "attempt": attempt}
+                    request = {"feed_id": feed_id, "run_id": run_id, "page": page, "attempt": attempt}
                     timing = {"requested_at": at(len(rows)), "elapsed_ms": random.randrange(30)}
                     rows.append(request | timing | {"http_status": status, "body": text})
     return rows
@@ -133,20 +147,23 @@ def _gold_archive(random: Random) -> list[dict]:
 
 def _dashboard_requests(random: Random) -> list[dict]:
     moments = [-90_000, -1.5, -1, 8999.999999, 9000, 25_200.5, 25_201, 86_400, 200_000, 9e6]
+    choices = [*COUNTRIES, "todos"]
     return [
-        {"request_id": number, "requested_at": at(random.choice(moments)), "country": random.choice([*COUNTRIES, "todos"])}
+        {"request_id": number, "requested_at": at(random.choice(moments)), "country": random.choice(choices)}
         for number in range(200)
     ]
 
 
 def _site_and_run(random: Random) -> dict:
-    site_id, run_id = random.choice([(1, RUNS[1]), (1, random.choice(RUNS)), (random.randrange(2, 30), random.choice(RUNS))])
+    hot_run, hot_site = (1, RUNS[1]), (1, random.choice(RUNS))
+    site_id, run_id = random.choice([hot_run, hot_site, (random.randrange(2, 30), random.choice(RUNS))])
     return {"site_id": site_id, "run_id": run_id}
 
 
 def _run_reports(random: Random) -> list[dict]:
     pick = random.choice
-    warnings = [None, "", "3 records lack x.", "12 records lack x.", "7 ", "7", " 7 y", "1234567890123456 z", "2 a\n3 b"]
+    warnings = [None, "", "3 records lack x.", "12 records lack x."]
+    warnings += ["7 ", "7", " 7 y", "1234567890123456 z", "2 a\n3 b"]
     messages = [None, "", "page 12 of 3\nat 4", "page 7 of 100", "\nlate", "٣ tries\r\n"]
 
     def report(number: int) -> dict:
@@ -170,7 +187,8 @@ def _run_reports(random: Random) -> list[dict]:
 
 
 def _log_events(random: Random) -> list[dict]:
-    names = [Event.STARTED, Event.STARTED, Event.FETCHED, Event.CHECKED, Event.FINISHED, Event.FAILED, "Pipeline_Started"]
+    names = [Event.STARTED, Event.STARTED, Event.FETCHED, Event.CHECKED, Event.FINISHED, Event.FAILED]
+    names += ["Pipeline_Started"]
     counts = ["7", "-2", '"7"', "7.0", "null", "[7]", "7} {"]
     details = [None, "{}", '{"record_count": 7', '[{"record_count": 7}]', *(f'{{"record_count": {n}}}' for n in counts)]
 

@@ -1,33 +1,35 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from malthouse.operators import joins, near_texts, ordered
 from malthouse.plans.lake import Lake
-from malthouse.session import build_session, default_setting
-from malthouse.storage import keyed_table
+from malthouse.session import build_session, default_settings
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import NO_SHORTCUTS, large_data_paths, write_tables
+
+# The tests run thousands of tiny jobs, so the JVM is tuned for quick starts rather than for throughput.
+JVM_OPTIONS = "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
 
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     settings = {
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.maxMetadataStringLength": "2000",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.ui.showConsoleProgress": "false",
         # No result may depend on the time zone, so the tests use one with an offset and daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.ui.showConsoleProgress": "false",
     }
-    # The tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
-    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx4g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-    session = build_session("malthouse-tests", "local[4]", settings)
+    os.environ.setdefault("_JAVA_OPTIONS", JVM_OPTIONS)
+    session = build_session("malthouse-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -59,26 +61,15 @@ def lake(spark, tmp_path):
 
 
 @pytest.fixture
-def settings(spark):
-    """Change settings that the session leaves at their defaults, for the length of a test."""
-    with ExitStack() as changes:
-        yield lambda values: [changes.enter_context(default_setting(spark, *item)) for item in values.items()]
-
-
-@pytest.fixture
-def without_broadcasts(settings):
-    """Keep Spark from treating small data as small: it neither broadcasts nor merges partitions by itself."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def no_shortcuts(spark):
+    with default_settings(spark, NO_SHORTCUTS):
+        yield
 
 
 @pytest.fixture
-def as_if_large(without_broadcasts, monkeypatch):
-    """Send small data down the paths that large data takes: salted joins, many slices, tiny blocks."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "LANES", 3)
-    monkeypatch.setattr(ordered, "BLOCK_ROWS", 5)
-    monkeypatch.setattr(near_texts, "CROWD", 6)
-    monkeypatch.setattr(keyed_table, "SMALL_FOLDER_BYTES", 0)
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

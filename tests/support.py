@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -15,11 +16,28 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from malthouse.history.sql import PLACE_STEPS
+from malthouse.operators import joins, near_texts, ordered
+from malthouse.session import default_settings
 from malthouse.sources.paging import RecordedSource
 from malthouse.sources.tables import TABLE_SCHEMAS
+from malthouse.storage import keyed_table
 
 RUN_1, RUN_2, RUN_3 = "20260301T030000Z", "20260308T023000Z", "20260315T030000Z"
 EPOCH = datetime(2026, 3, 8, tzinfo=UTC)
+# Keeps Spark from treating small data as small: it neither broadcasts nor merges partitions by itself.
+NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Send small data down the paths that large data takes: salted joins, many slices, tiny blocks."""
+    with default_settings(spark, NO_SHORTCUTS), pytest.MonkeyPatch.context() as limits:
+        limits.setattr(joins, "BROADCAST_BYTES", -1)
+        limits.setattr(joins, "LANES", 3)
+        limits.setattr(ordered, "BLOCK_ROWS", 5)
+        limits.setattr(near_texts, "CROWD", 6)
+        limits.setattr(keyed_table, "SMALL_FOLDER_BYTES", 0)
+        yield
 
 
 def at(seconds: float) -> datetime:
@@ -30,7 +48,8 @@ def at(seconds: float) -> datetime:
 def arrow_table(rows: Iterable, schema: str) -> pa.Table:
     """Rows given as tuples, or as dicts in which absent columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(rows: Iterable, schema: str) -> DataFrame:
@@ -116,9 +135,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=nulls_first)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names and rows; only floating-point numbers get a tolerance."""
-    assert actual.columns == list(expected.schema.names)
+    assert actual.schema.names == expected.schema.names
     assert rows_of(actual) == [tuple(map(_tolerant, row)) for row in rows_of(expected)]
 
 

@@ -54,7 +54,7 @@ def test_a_page_gets_three_tries_with_growing_waits(monkeypatch, answers, waits,
 @pytest.mark.parametrize(
     ("reaction", "expected"),
     [
-        (addinfourl(BytesIO("﻿[é]".encode()), {}, "", 200), (200, "[é]")),
+        (addinfourl(BytesIO("\ufeff[é]".encode()), {}, "", 200), (200, "[é]")),
         (HTTPError("", 503, "busy", {}, None), (503, None)),
         (URLError("no route"), (None, None)),
         (TimeoutError(), (None, None)),

@@ -1,5 +1,7 @@
 """Stored tables and streams end up the same whatever the batches, their order and the stops between them."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from malthouse.streaming import sql as streaming_sql
 from malthouse.streaming.alerts import FailureWindows, StalledRuns
 from malthouse.streaming.layers import LiveGold, LiveSilver, QualityMonitor
 from tests.awkward import RUNS
-from tests.support import RUN_1, RUN_2, assert_same_rows, at, frame, records, rows_of, run_sql
+from tests.support import RUN_1, RUN_2, assert_same_rows, at, data_files, frame, records, rows_of, run_sql
 
 
 def test_places_may_be_merged_backwards_and_twice(spark, tmp_path, awkward_data, as_if_large):
@@ -90,6 +92,17 @@ def test_a_stream_that_crashed_after_storing_a_batch_doubles_nothing(spark, tmp_
     assert_same_rows(job.read(), run_sql(statement, awkward_data))
 
 
+def test_a_backfill_reads_a_table_of_many_files_in_place_whatever_their_age(spark, tmp_path, awkward_data):
+    table, job = str(tmp_path / "table"), LiveSilver(spark, str(tmp_path / "job"))
+    read_table(spark, awkward_data, job.TABLE).repartition(5).write.parquet(table)
+    os.utime(data_files(table)[-1], (1, 1))
+    job.backfill(table)
+
+    assert_same_rows(job.read(), run_sql(streaming_sql.STREAM_BRONZE_TO_SILVER, awkward_data))
+    batches = sorted((tmp_path / "job/progress/sources/0").glob("[0-9]*"))
+    assert len(batches) == 3 and all(table in batch.read_text() for batch in batches)
+
+
 def test_live_gold_survives_a_stop_between_its_two_tables(spark, tmp_path, monkeypatch):
     job, move = LiveGold(spark, str(tmp_path)), records({"id": "a", "city": "y", "run_id": RUN_2})
     job.absorb(records({"id": "a", "city": "x"}), 0)

@@ -14,6 +14,7 @@ from malthouse.layers.silver import to_silver
 from malthouse.layers.sql import PAYLOAD_STEPS
 from malthouse.plans.queries import bronze_landing
 from malthouse.schema import GOLD_GROUP
+from malthouse.session import default_settings
 from malthouse.sources.tables import read_table
 from tests.support import RUN_1, RUN_2, data_files, frame, nulls_first, records, rows_of, run_sql
 
@@ -109,12 +110,12 @@ def test_screening_accounts_for_every_line(lake):
     assert [row.line for row in lake.bronze.read_lines().orderBy("line_seq").collect()] == [lines[0], *lines[4:]]
 
 
-def test_stored_lines_keep_their_order_across_files_and_splits(lake, settings, without_broadcasts):
+def test_stored_lines_keep_their_order_across_files_and_splits(spark, lake, no_shortcuts):
     lines = [(seq, RUN_1, json.dumps({"id": seq})) for seq in range(400)]
     lake.bronze.write_lines(frame(reversed(lines), "bronze_lines"))
-    settings({"spark.sql.files.maxPartitionBytes": "300"})
     assert len(data_files(lake.paths(RUN_1).bronze)) > 1
-    assert [row.line for row in lake.bronze.read_lines().orderBy("line_seq").collect()] == [row[2] for row in lines]
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert [row.line for row in lake.bronze.read_lines().orderBy("line_seq").collect()] == [row[2] for row in lines]
 
 
 def test_silver_has_one_file_per_state_and_reads_back_by_any_spelling(lake):
@@ -130,7 +131,7 @@ def test_silver_has_one_file_per_state_and_reads_back_by_any_spelling(lake):
         assert len(found.inputFiles()) == min(len(ids), 1)
 
 
-def test_gold_is_sorted_across_its_files(spark, lake, awkward_data, without_broadcasts):
+def test_gold_is_sorted_across_its_files(spark, lake, awkward_data, no_shortcuts):
     gold = read_table(spark, awkward_data, "gold_archive").where(F.col("run_id") == RUN_2)
     lake.gold.write(gold)
     parts = data_files(lake.paths(RUN_2).gold)

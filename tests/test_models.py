@@ -78,7 +78,9 @@ def test_held_out_flags_never_influence_a_prediction(spark, awkward_data, as_if_
     forged = places.withColumn("is_closed", F.col("is_closed") | is_held_out())
     chances = closure_chances(places).drop("is_closed")
     assert_same_rows(closure_chances(forged).drop("is_closed"), chances)
-    assert [place_id for place_id, chance in rows_of(chances) if 0 <= chance <= 1] == split(awkward_data, "is_closed")[2]
+
+    _, _, asked = split(awkward_data, "is_closed")
+    assert [place_id for place_id, chance in rows_of(chances) if 0 <= chance <= 1] == asked
 
 
 def test_without_training_places_nothing_is_predicted():

@@ -36,7 +36,9 @@ def test_running_totals_carry_over_from_slice_to_slice(either_size):
 
 def test_trailing_values_reach_across_blocks(as_if_large):
     expected = {
-        row[1]: [earlier[2] for earlier in rows[:position][-7:]] for rows in groups() for position, row in enumerate(rows)
+        row[1]: [earlier[2] for earlier in rows[:position][-7:]]
+        for rows in groups()
+        for position, row in enumerate(rows)
     }
     trailing = trailing_values(frame(ROWS, SCHEMA), ["key"], ["step"], "amount", 7, "before")
     assert rows_of(trailing.select("step", "before")) == sorted(expected.items())
@@ -51,7 +53,7 @@ def test_a_lookup_matches_null_with_null(either_size, how):
     assert ("BroadcastHashJoin" in plan_of(joined)) == (either_size == "small")
 
 
-def test_a_salted_join_spreads_one_key_over_all_tasks(spark, without_broadcasts):
+def test_a_salted_join_spreads_one_key_over_all_tasks(spark, no_shortcuts):
     rows = spark.range(4000).withColumn("key", (F.col("id") < 0).cast("int"))
     joined = salted_join(rows, frame([(0, "x")], "key int, label string"), ["key"], "left", spread="id")
     tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
@@ -95,8 +97,8 @@ def test_nearest_neighbours_in_crowds_at_the_pole_and_across_longitude_180(eithe
     spots = [*((lat, (lon + 180) % 360 - 180) for lat, lon in scattered), *[(48.001, 11.0)] * 100, (-60.0, 5.0)]
     points = {f"p{number}": spot for number, spot in enumerate(spots)}
 
-    found = nearest_neighbours(frame([(key, *spot) for key, spot in points.items()], "id string, lat double, lon double"), 10)
-    rows = found.collect()
+    located = frame([(key, *spot) for key, spot in points.items()], "id string, lat double, lon double")
+    rows = nearest_neighbours(located, within_km=10).collect()
     assert sorted(row.id for row in rows) == sorted(points)
     for row in rows:
         km, nearest = min((haversine_km(points[row.id], spot), key) for key, spot in points.items() if key != row.id)

@@ -1,14 +1,18 @@
 """Every query against the SQL that states its result, on sample, awkward and empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from malthouse.catalog import all_queries
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql
+from tests.support import assert_same_rows, large_data_paths, plan_of, rows_of, run_sql
 
 QUERIES = all_queries()
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 def statement_of(name: str) -> str | None:
@@ -17,24 +21,59 @@ def statement_of(name: str) -> str | None:
 
 
 STATEMENTS = {name: sql for name in QUERIES if (sql := statement_of(name))}
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+class Outcome(NamedTuple):
+    plan: str
+    rows: pa.Table
+
+
+def run_selected(request, spark, data_dir: str) -> dict[str, Future[Outcome]]:
+    """Run the queries of the selected tests that use a fixture, side by side, as one alone leaves cores idle."""
+
+    def run(name: str) -> Outcome:
+        result = QUERIES[name](spark, data_dir)
+        return Outcome(plan_of(result), result.toArrow())
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_data):
+    return run_selected(request, spark, sample_data)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_data):
+    with large_data_paths(spark):
+        return run_selected(request, spark, awkward_data)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_data):
+    return run_selected(request, spark, empty_data)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_has_a_cross_join_or_a_python_udf(on_sample, name):
+    assert not [operator for operator in UNSCALABLE if operator in on_sample[name].result().plan]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_sample_data(spark, sample_data, name):
-    result = QUERIES[name](spark, sample_data)
-    assert not [operator for operator in UNSCALABLE if operator in plan_of(result)]
-    assert_same_rows(result, run_sql(STATEMENTS[name], sample_data))
+def test_matches_sql_on_sample_data(on_sample, sample_data, name):
+    assert_same_rows(on_sample[name].result().rows, run_sql(STATEMENTS[name], sample_data))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_awkward_data(spark, awkward_data, as_if_large, name):
+def test_matches_sql_on_awkward_data(on_awkward, awkward_data, name):
     expected = run_sql(STATEMENTS[name], awkward_data)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_data), expected)
+    assert_same_rows(on_awkward[name].result().rows, expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_data, name):
+def test_empty_tables_give_an_empty_result(on_empty, name):
     only_the_choice_of_all = [("Todos", 0, 0, 0, "0", "0")]
-    assert rows_of(QUERIES[name](spark, empty_data)) == (only_the_choice_of_all if name == "country_kpis" else [])
+    assert rows_of(on_empty[name].result().rows) == (only_the_choice_of_all if name == "country_kpis" else [])

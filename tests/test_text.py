@@ -19,7 +19,7 @@ def test_cleaning_drops_only_outer_spaces():
 
 
 def test_the_two_notions_of_white_space():
-    texts = [None, "", "  ", "\t", "\xa0　", "​", " a "]
+    texts = [None, "", "  ", "\t", "\xa0\u3000", "\u200b", " a "]
     assert list(applied(is_blank, texts).values()) == [True, True, True, False, False, False, False]
     assert list(applied(is_void, texts).values()) == [True, True, True, True, True, False, False]
 
