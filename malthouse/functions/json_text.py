@@ -14,8 +14,9 @@ from malthouse.functions.expressions import using
 # Values nested deeper than this keep their content, but come back in Spark's spacing and number format.
 VERBATIM_DEPTH = 12
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _PADDING = " \t\r\n"
+# The patterns never give back what they have matched, so they take linear time and no stack on long texts.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"[-0-9][-+.0-9eE]*+"
 # Valid JSON never holds this character unescaped, so it can mark places in it.
@@ -23,6 +24,7 @@ _MARK = "\x01"
 
 
 def _container_pattern(depth: int) -> str:
+    """Matches a valid array or object up to its closing bracket. Java's patterns cannot call themselves."""
     inner = f"|{_container_pattern(depth - 1)}" if depth > 1 else ""
     return rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}{inner})*+[\]}}]'
 
@@ -32,17 +34,19 @@ _CONTAINER = _container_pattern(VERBATIM_DEPTH)
 
 def parse_array(text: Column, *fields: str) -> Column:
     """The objects of a text that is exactly one JSON array of objects, with some text fields; else null."""
-    # A seal is put behind the text. The parser finds it in second place only if the text is one whole value.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',[{"_seal":"'), seal, F.lit('"}]]'))
-
-    def unseal(arrays: Column) -> Column:
-        whole = (F.size(arrays) == 2) & (F.get(F.get(arrays, 1), 0)["_seal"] == seal)
-        elements = F.get(arrays, 0)
+    # The text goes between two seals that it cannot contain. Only one whole value leaves both in their places.
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('[{"_seal":"'), digest, F.lit('"}]'))
+    sealed = F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+
+    def unseal(parsed: Column) -> Column:
+        front, elements, back = (F.get(parsed["parts"], position) for position in range(3))
+        in_place = F.concat(front["_seal"], back["_seal"]) == F.array_repeat(digest, 2)
+        whole = parsed["fault"].isNull() & (F.size(parsed["parts"]) == 3) & in_place
         return F.when(whole & F.forall(elements, lambda element: element.isNotNull()), elements)
 
     members = ", ".join(f"{name}: string" for name in ("_seal", *fields))
-    return using(F.from_json(sealed, f"array<array<struct<{members}>>>", _STRICT), unseal)
+    return using(F.from_json(sealed, f"parts array<array<struct<{members}>>>, fault string", _STRICT), unseal)
 
 
 def object_count(text: Column) -> Column:
@@ -54,9 +58,16 @@ def _opens_object(text: Column) -> Column:
     return text.rlike(rf"^[{_PADDING}]*+\{{")
 
 
+def parse_line(line: Column, *fields: str) -> Column:
+    """Like ``parse_array``, for a line that may also hold exactly one object by itself."""
+    single = _opens_object(line)
+    objects = parse_array(F.when(single, F.concat(F.lit("["), line, F.lit("]"))).otherwise(line), *fields)
+    return using(objects, lambda found: F.when((F.size(found) == 1) | ~single, found))
+
+
 def is_object(text: Column) -> Column:
     """Whether a text is exactly one JSON object."""
-    return object_count(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+    return _opens_object(text) & parse_line(text).isNotNull()
 
 
 def split_objects(text: Column, count: Column) -> Column:
@@ -69,13 +80,19 @@ def split_objects(text: Column, count: Column) -> Column:
 
 def line_objects(line: Column) -> Column:
     """The objects, as written, of a line that holds one object or one array of objects; else null."""
-    single = F.when(is_object(line), F.array(F.btrim(line, F.lit(_PADDING))))
-    listed = using(object_count(line), lambda count: F.when(count.isNotNull(), split_objects(line, count)))
-    return F.when(_opens_object(line), single).otherwise(listed)
+
+    def cut(count: Column) -> Column:
+        alone = F.array(F.btrim(line, F.lit(_PADDING)))
+        return F.when(count.isNull(), None).when(_opens_object(line), alone).otherwise(split_objects(line, count))
+
+    return using(F.array_size(parse_line(line)), cut)
 
 
 def parse_object(text: Column, schema: StructType | str) -> Column:
-    """Parse a valid object into string and boolean fields. Non-strings become their text as written."""
+    """Parse a valid object into string and boolean fields. Non-strings become their text as written.
+
+    Its numbers, arrays and objects are first marked and put in quotes, so the parser has nothing to respell.
+    """
     up_to_value = rf'\G((?:^\{{)?+(?:[^-0-9\[{{"]++|{_STRING})*+)'
     marked = F.regexp_replace(text, f"{up_to_value}({_NUMBER}|{_CONTAINER})", f"$1{_MARK}$2{_MARK}")
 

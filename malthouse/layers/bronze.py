@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from malthouse.functions.clock import ingestion_date
-from malthouse.functions.json_text import ascii_line, line_objects, parse_object
+from malthouse.functions.json_text import ascii_line, line_objects, object_count, parse_object
 from malthouse.functions.text import is_blank
 from malthouse.schema import LISTING_SCHEMA
 from malthouse.sources.paging import PAGE, page_records
@@ -36,6 +36,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def count_line_records(lines: DataFrame) -> DataFrame:
+    """Each run's ``source_record_count``: what ``parse_lines`` gives for it. Only arrays need parsing for that."""
+    line = F.col("line")
+    listed = F.when(~line.startswith("{"), object_count(line))
+    records = F.when(is_blank(line), 0).otherwise(F.coalesce(listed, F.lit(1)))
+    return lines.groupBy("run_id").agg(F.sum(records).alias("source_record_count"))
+
+
 class BronzeStore:
     """The bronze layer below one folder."""
 

@@ -1,22 +1,24 @@
 """Setting aside the bronze lines that would fail a run, so that the rest of it can be loaded."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from malthouse.functions.expressions import using
-from malthouse.functions.json_text import line_objects
+from malthouse.functions.json_text import parse_line
 from malthouse.functions.text import is_blank, is_void
 from malthouse.layers.bronze import BronzeStore
+from malthouse.operators.joins import broadcast_if_small
 from malthouse.operators.runs import run_ids_of
 from malthouse.storage.run_folders import RunFolders
-from malthouse.storage.scratch import cached
 
 QUARANTINE_SCHEMA = "line_seq bigint, run_id string, reason string, line string"
 
 
 def line_ids(line: Column) -> Column:
     """The id of each record on a line, null where it has none; null as a whole if the line is malformed."""
-    return F.transform(line_objects(line), lambda text: F.from_json(text, "id string")["id"])
+    return parse_line(line, "id")["id"]
 
 
 def fault(line: Column) -> Column:
@@ -37,12 +39,14 @@ class Quarantine:
     def screen(self, lines: DataFrame, accepted: BronzeStore) -> None:
         """Drop blank lines, keep faulty ones here and store all others, unchanged, in ``accepted``."""
         run_ids = run_ids_of(lines)
-        filled = lines.where(~is_blank("line"))
-        with cached(filled.select("line_seq", "run_id", fault(F.col("line")).alias("reason"), "line")) as judged:
-            faulty = F.col("reason").isNotNull()
-            self.folders.write(judged.where(faulty).hint("rebalance", "run_id"), run_ids)
-            accepted.write_lines(judged.where(~faulty), run_ids)
-
-    def read(self) -> DataFrame:
-        """All lines that were set aside."""
-        return self.folders.read(QUARANTINE_SCHEMA).select("line_seq", "run_id", "reason", "line")
+        filled = lines.where(~is_blank("line")).select("line_seq", "run_id", "line")
+        faulty = filled.withColumn("reason", fault(F.col("line"))).where(F.col("reason").isNotNull())
+        self.folders.write(faulty.hint("rebalance", "run_id"), run_ids)
+
+        # Leaving out the lines just stored is cheaper than parsing all of them again or caching them.
+        set_aside = broadcast_if_small(self.read(run_ids).select("run_id", "line_seq"))
+        accepted.write_lines(filled.join(set_aside, ["run_id", "line_seq"], "anti"), run_ids)
+
+    def read(self, run_ids: Collection[str] | None = None) -> DataFrame:
+        """The lines of some or all runs that were set aside."""
+        return self.folders.read(QUARANTINE_SCHEMA, run_ids).select("line_seq", "run_id", "reason", "line")

@@ -5,6 +5,7 @@ seeds from a coarse density map, sums coordinates as decimals so that their orde
 moves a centre without points to the point that is served worst.
 """
 
+import json
 from math import dist
 
 import numpy as np
@@ -19,19 +20,19 @@ CELLS_PER_DEGREE = 2
 SEEDINGS, SEEDING_STEPS = 8, 100
 
 
-def nearest_centre(centres: list[Point]) -> Column:
-    """The ``distance`` to, ``number`` (from 1), ``centre_lat`` and ``centre_lon`` of a row's nearest centre."""
-
-    def option(centre: Column, index: Column) -> Column:
-        return F.struct(
-            F.hypot(F.col("lat") - centre[0], F.col("lon") - centre[1]).alias("distance"),
-            (index + 1).alias("number"),
-            centre[0].alias("centre_lat"),
-            centre[1].alias("centre_lon"),
-        )
-
-    listed = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
-    return F.array_min(F.transform(listed, option))
+def with_nearest_centre(points: DataFrame, centres: list[Point]) -> DataFrame:
+    """Add the ``distance`` to, ``number`` (from 1), ``centre_lat`` and ``centre_lon`` of the nearest centre."""
+    # As one literal, the centres stay out of the generated code, which all passes can therefore share.
+    listed = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    distances = F.transform(listed, lambda option: F.hypot(F.col("lat") - option[0], F.col("lon") - option[1]))
+    centre = F.element_at(listed, F.col("number"))
+    return (
+        points.withColumn("distances", distances)
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("number", F.array_position("distances", F.col("distance")).cast("int"))
+        .withColumns({"centre_lat": centre[0], "centre_lon": centre[1]})
+        .drop("distances")
+    )
 
 
 def fit_centres(points: DataFrame, count: int, tolerance: float) -> list[Point]:
@@ -41,30 +42,30 @@ def fit_centres(points: DataFrame, count: int, tolerance: float) -> list[Point]:
     """
     cell = [F.floor(F.col(name) * CELLS_PER_DEGREE) for name in ("lat", "lon")]
     density = points.groupBy(*cell).agg(*_means(), F.count("*").alias("weight")).select("lat", "lon", "weight")
-    centres = _seed(np.array(sorted(density.collect())), count)
+    previous, centres = [], _seed(np.array(sorted(density.collect())), count)
 
     # Each pass that changes anything lowers the sum of squared distances, so the loop ends.
-    while centres:
-        clusters = (
-            points.withColumn("centre", nearest_centre(centres))
-            .groupBy("centre.number")
-            .agg(*_means(), F.max(F.struct("centre.distance", "lat", "lon")).alias("farthest"))
-            .collect()
-        )
+    while centres != previous:
+        assigned = with_nearest_centre(points, centres)
         moved = set()
-        for cluster in clusters:
+        for cluster in assigned.groupBy("number").agg(*_means()).collect():
             centre, mean = centres[cluster.number - 1], (cluster.lat, cluster.lon)
             moved.add(mean if dist(centre, mean) > tolerance else centre)
-        outliers = sorted((cluster.farthest for cluster in clusters if cluster.farthest.distance > 0), reverse=True)
-        moved.update((point.lat, point.lon) for point in outliers[: count - len(moved)])
-        if sorted(moved) == centres:
-            break
-        centres = sorted(moved)
+        if len(moved) < count:
+            moved.update(_outposts(assigned)[: count - len(moved)])
+        previous, centres = centres, sorted(moved)
     return centres
 
 
 def _means() -> list[Column]:
-    return [F.avg(F.col(name).cast("decimal(15, 12)")).cast("double").alias(name) for name in ("lat", "lon")]
+    return [F.avg(F.col(name).cast("decimal(9, 6)")).cast("double").alias(name) for name in ("lat", "lon")]
+
+
+def _outposts(assigned: DataFrame) -> list[Point]:
+    """Of each cluster, the point that is farthest from its centre; the farthest of them first."""
+    clusters = assigned.where(F.col("distance") > 0).groupBy("number")
+    farthest = clusters.agg(F.max(F.struct("distance", "lat", "lon")).alias("point")).select("point.*")
+    return [(lat, lon) for _, lat, lon in sorted(farthest.collect(), reverse=True)]
 
 
 def _seed(density: np.ndarray, count: int) -> list[Point]:

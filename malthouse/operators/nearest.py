@@ -79,8 +79,12 @@ def _search(seekers: DataFrame, spots: DataFrame, within_km: float) -> DataFrame
         seekers = seekers.withColumn(axis, F.explode(F.sequence(first, last)))
 
     # Every seeker meets at least itself, and so keeps a row. Adaptive execution splits a crowded coarse cell.
-    met = seekers.select(cell, "id", "lat", "lon").join(listed, "cell")
-    met = met.withColumn("distance_km", distance_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")))
+    met = (
+        seekers.select(cell, "id", "lat", "lon", "reach")
+        .join(listed, "cell")
+        .withColumn("distance_km", distance_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")))
+        .where(F.col("distance_km") <= F.col("reach"))
+    )
     eligible = (F.col("other_id") != F.col("id")) & (F.col("distance_km") <= within_km)
     best = F.min(F.when(eligible, F.struct("distance_km", F.col("other_id").alias("nearest_id"))))
     return met.groupBy("id").agg(best.alias("best")).select("id", "best.*")

@@ -9,7 +9,7 @@ from malthouse.functions.text import is_blank
 from malthouse.layers.silver import cleaned
 from malthouse.operators.components import connected_components
 from malthouse.operators.joins import lookup
-from malthouse.operators.kmeans import fit_centres, nearest_centre
+from malthouse.operators.kmeans import fit_centres, with_nearest_centre
 from malthouse.storage.scratch import checkpoint
 
 # The steps from a cell to half of the eight cells that touch it. The other half reach it by the same steps.
@@ -76,8 +76,8 @@ def districts(places: DataFrame, min_places: int = 3) -> DataFrame:
 def territories(places: DataFrame, count: int = 12, tolerance_degrees: float = 0.02) -> DataFrame:
     """Split the located places into ``count`` territories, taking degrees as coordinates in a plane."""
     points = checkpoint(located(places).select("id", "lat", "lon"))
-    assigned = points.withColumn("centre", nearest_centre(fit_centres(points, count, tolerance_degrees)))
-    return assigned.select("id", F.col("centre.number").alias("territory"), "centre.centre_lat", "centre.centre_lon")
+    assigned = with_nearest_centre(points, fit_centres(points, count, tolerance_degrees))
+    return assigned.select("id", F.col("number").alias("territory"), "centre_lat", "centre_lon")
 
 
 def proposed_locations(places: DataFrame) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from malthouse.errors import FetchError, QualityError
 from malthouse.functions.clock import new_run_id
-from malthouse.layers.bronze import parse_lines
+from malthouse.layers.bronze import count_line_records, parse_lines
 from malthouse.layers.gates import GOLD_GATE, PAYLOAD_GATE, SILVER_GATE
 from malthouse.layers.gold import to_gold
 from malthouse.layers.metrics import GOLD_METRICS, SILVER_METRICS, count_sources, measure_silver, reconcile
 from malthouse.layers.silver import to_silver
 from malthouse.operators.frames import literal_frame
-from malthouse.operators.runs import of_runs, run_ids_of
+from malthouse.operators.runs import of_runs
 from malthouse.plans.journal import Journal, Listener, RunOutcome, log_as_json
 from malthouse.plans.lake import Lake, RunPaths
 from malthouse.schema import Event
@@ -84,7 +84,7 @@ def catch_up(records: DataFrame, lake: Lake, listener: Listener = log_as_json) -
 def replay_lines(lines: DataFrame, lake: Lake, listener: Listener = log_as_json) -> Outcomes:
     """Rebuild silver and gold from raw bronze lines, without fetching again."""
     records = parse_lines(lines).withColumn("ingest_seq", F.struct("line_seq", "item_no"))
-    return build_layers(records, lake, run_ids_of(lines), listener)
+    return _build(records, dict(count_line_records(lines).collect()), lake, listener)
 
 
 def _judge_payloads(listing: Listing, run_ids: Collection[str]) -> tuple[dict[str, int], dict[str, Exception]]:
@@ -106,7 +106,7 @@ def _judge_payloads(listing: Listing, run_ids: Collection[str]) -> tuple[dict[st
 
 
 def _record_counts(records: DataFrame) -> dict[str, int]:
-    return {run.run_id: run.source_record_count for run in count_sources(records).collect()}
+    return dict(count_sources(records).collect())
 
 
 def _build(records: DataFrame, record_counts: Mapping[str, int], lake: Lake, listener: Listener) -> Outcomes:

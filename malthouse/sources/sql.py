@@ -11,7 +11,7 @@ answers AS (
     SELECT * FROM tries
     QUALIFY row_number() OVER (PARTITION BY run_id, feed_id, page ORDER BY records IS NULL, attempt) = 1),
 walked AS (
-    SELECT *, page >= 1 AND page - 1 = count(*) FILTER (page >= 1 AND len(records) > 0) OVER (
+    SELECT *, page = 1 + count(*) FILTER (page >= 1 AND len(records) > 0) OVER (
         PARTITION BY run_id, feed_id ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
     FROM answers),
 complete_runs AS (

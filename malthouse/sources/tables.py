@@ -46,6 +46,7 @@ TABLE_SCHEMAS = {
         "received_at timestamp, details string"
     ),
 }
+_JSON_TABLES = ("api_responses", "bronze_lines")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -55,4 +56,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open one of the input tables."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    # JSON text compresses so well that a lone file can hold minutes of parsing in a single row group.
+    if name in _JSON_TABLES and len(table.inputFiles()) == 1:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table

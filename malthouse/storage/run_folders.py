@@ -59,7 +59,7 @@ class RunFolders:
             self._write_together(of_runs(rows, new))
         for run_id in sorted(wanted & stored):
             run = of_runs(rows, [run_id]).drop(*self._run_columns)
-            self._save(run, self.path(run_id), self.inner, overwrite="static")
+            self._overwrite(run, self.path(run_id), self.inner, mode="static")
 
     def read(
         self,
@@ -86,8 +86,12 @@ class RunFolders:
         return ("ingestion_date", "run_id") if self.dated else ("run_id",)
 
     def _write_together(self, rows: DataFrame) -> None:
-        # Unlike an append, this stages in a folder of its own, so leftovers of a killed job are never committed.
-        self._save(rows, self.root, (*self._run_columns, *self.inner), overwrite="dynamic")
-
-    def _save(self, rows: DataFrame, path: str, folders: tuple[str, ...], overwrite: str) -> None:
-        rows.write.save(path, self.file_format, "overwrite", folders, partitionOverwriteMode=overwrite)
+        folders = (*self._run_columns, *self.inner)
+        if files.exists(self.spark, self.root):
+            # Unlike an append, this stages in a folder of its own, so leftovers of a killed job are never committed.
+            self._overwrite(rows, self.root, folders, mode="dynamic")
+        else:
+            rows.write.save(self.root, self.file_format, partitionBy=folders)
+
+    def _overwrite(self, rows: DataFrame, path: str, folders: tuple[str, ...], mode: str) -> None:
+        rows.write.save(path, self.file_format, "overwrite", folders, partitionOverwriteMode=mode)

@@ -24,7 +24,7 @@ FROM parsed_lines GROUP BY run_id"""
 
 STREAM_FAILURE_WINDOWS = f"""
 WITH {EVENT_STEP}
-SELECT to_timestamp((epoch_us(logged_at) // 3600000000 - hours_back) * 3600) AS window_start,
+SELECT to_timestamp((floor(epoch_us(logged_at) / 3.6e9) - hours_back) * 3600) AS window_start,
        count(*) FILTER (event = 'pipeline_started') AS started,
        count(*) FILTER (event = 'pipeline_finished') AS finished,
        count(*) FILTER (event = 'pipeline_failed') AS failed, {ratio("failed", "finished + failed")} AS failure_rate

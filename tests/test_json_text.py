@@ -9,6 +9,7 @@ from malthouse.functions.json_text import (
     line_objects,
     member_types,
     object_shape,
+    parse_line,
     parse_object,
 )
 from tests.awkward import BROKEN_JSON, TRAILED_JSON
@@ -61,6 +62,12 @@ def test_lines_are_accepted_and_split_as_python_would():
     assert parsed == {line: objects_by_python(line) for line in lines}
 
 
+def test_a_fault_within_a_parsed_field_spoils_the_line():
+    cases = dict.fromkeys(['{"id": "a\\q}', '{"id": "a\t, "b": 1}', '{"id": [1 2]}', '[{"id": {"a" 1}]', '{"id": 01}'])
+    cases |= {'{"id": 1, "id": "b"}': ["b"], '[{"id": [null]}, {"ID": "a"}]': ["[null]", None], "[]": []}
+    assert applied(lambda line: parse_line(line, "id")["id"], cases) == cases
+
+
 def test_values_that_are_not_strings_keep_their_spelling():
     values = ["12.50", "-0", "1E+3", "0.10000000000000000000001", "true", '[1.0, "a\\"]" ]', '{ "b": {"c":\t2.0} }']
     cases = {f'{{"x": ": 1,", "a": {value}, "ok": true}}': (value, True) for value in values}

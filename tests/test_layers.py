@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from malthouse.errors import QualityError
+from malthouse.layers.bronze import count_line_records, parse_lines
 from malthouse.layers.gates import GOLD_GATE, PAYLOAD_GATE, SILVER_GATE
 from malthouse.layers.gold import to_gold
-from malthouse.layers.metrics import measure_gold, reconcile
+from malthouse.layers.metrics import count_sources, measure_gold, reconcile
 from malthouse.layers.silver import to_silver
 from malthouse.layers.sql import PAYLOAD_STEPS
 from malthouse.plans.queries import bronze_landing
@@ -102,6 +103,12 @@ def test_landed_records_equal_the_fetched_ones(spark, awkward_data, either_size)
         assert row.id == (None if record["id"] is None else str(record["id"]))
 
 
+def test_counting_the_records_of_lines_agrees_with_parsing_them(spark, awkward_data):
+    lines = read_table(spark, awkward_data, "bronze_lines")
+    *filled, (_, in_run_of_blank_lines) = rows_of(count_line_records(lines))
+    assert (filled, in_run_of_blank_lines) == (rows_of(count_sources(parse_lines(lines))), 0)
+
+
 def test_screening_accounts_for_every_line(lake):
     # The broken lines are made up for the test.
     lines = ['{"id": 2}', " ", '{"id": "a"', '[{"id": "a"}, {"id": "\\t"}]', ' [{"id": "é"}] ', '{"id": 1}']
