@@ -1,12 +1,12 @@
-"""Finding all texts that are one or two edits apart, without comparing each with each.
+"""Finding the closest text within two edits of each text, exactly, without comparing each with each.
 
 Cut into three, a text keeps at least one piece intact under two edits, and that piece moves by a known
 amount (Li et al., "Pass-Join", 2011). So texts are put into buckets by their pieces and compared only
-within a bucket.
+within a small bucket.
 
-Real names share pieces such as " brewing company", which crowds a bucket. What is left of two close
-texts without their shared piece is still close, so a crowded bucket is cut again by what is left,
-until its parts are small or only two characters remain to differ. No candidate is ever dropped.
+Real names share pieces such as " brewing company", which crowds a bucket. The texts of crowded buckets
+are grouped by edit patterns instead. All texts of such a group are close to each other, so each needs to
+meet only the two leaders of the group, one of which may be itself.
 """
 
 from collections.abc import Sequence
@@ -14,100 +14,84 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from malthouse.operators.frames import union_all
+from malthouse.operators.edit_patterns import shared_patterns
+from malthouse.operators.frames import top_per_key
 from malthouse.operators.joins import lookup
-from malthouse.storage.scratch import scratch_table
+from malthouse.storage.scratch import checkpoint
 
 MAX_EDITS = 2
 PIECES = MAX_EDITS + 1
-# A bucket with more entries than this is cut again instead of being compared.
+# The most entries that a bucket may have for its texts to be compared directly.
 CROWD = 256
 
 
-def near_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    """Pair the rows that agree in ``block`` and whose ``text`` differs by one or two ``edits``.
+def near_pairs(rows: DataFrame, block: Sequence[str], text: str, prefer: Sequence[Column | str]) -> DataFrame:
+    """Pair rows, as the structs ``one`` and ``other``, that agree in ``block`` and differ by one or two ``edits``.
 
-    A text must occur only once per block, and ``rows`` are read several times. The rows come back as the
-    structs ``one`` and ``other``, in both orders; a pair may come more than once.
+    The partners of a row always include its closest one, and of equally close ones the first by ``prefer``.
+    A pair may come more than once. A ``text`` must occur only once per block, and ``rows`` are read repeatedly.
     """
-    # An entry looks for texts that are shorter than it by ``surplus``. With none, it can be found, too.
-    entries = rows.select(
-        F.struct(*rows.columns).alias("row"),
-        F.col(text).alias("rest"),
-        F.explode(F.sequence(F.lit(0), F.least(F.lit(MAX_EDITS), F.length(text)))).alias("surplus"),
-    )
-    bucket = F.xxhash64(*(F.col("row")[name] for name in block), _sought_length())
-    entries = entries.withColumns({"bucket": bucket, "findable": F.col("surplus") == 0})
-
-    settled = []
-    while entries is not None:
-        small, entries = _set_crowds_aside(_cut(entries))
-        settled.append(small)
-    return _compare(union_all(settled), block, text)
+    entries = _by_pieces(rows, block, text)
+    crowds = checkpoint(entries.groupBy("bucket").count().where(F.col("count") > CROWD))
+    if crowds.isEmpty():
+        return _within_buckets(entries, block, text)
 
+    marked, in_crowd = lookup(entries, crowds, ["bucket"], spread="row"), F.col("count").isNotNull()
+    crowded_rows = checkpoint(marked.where(in_crowd).select("row.*").distinct())
+    few = _within_buckets(marked.where(~in_crowd), block, text)
+    return few.unionByName(_with_leaders(crowded_rows, block, text, prefer))
 
-def _sought_length() -> Column:
-    return F.length("rest") - F.col("surplus")
 
+def _by_pieces(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """Put each ``row`` into the ``bucket`` of each of its own pieces, in which it is ``findable``.
 
-def _cut(entries: DataFrame) -> DataFrame:
-    """Move each entry into one bucket per place where an intact piece can be, taking that piece out."""
-    rest, surplus, shift = F.col("rest"), F.col("surplus"), F.col("shift")
+    It also goes wherever a text that is shorter by a ``surplus`` of up to two could have an intact piece.
+    """
+    content, surplus, piece, shift = F.col("row")[text], F.col("surplus"), F.col("piece"), F.col("shift")
     shifts = [(0, 0), (1, -1), (1, 0), (1, 1), (2, surplus)]
-    places = F.array(*(F.struct(F.lit(piece).alias("piece"), F.lit(moved).alias("shift")) for piece, moved in shifts))
-    start, end = ((_sought_length() * (F.col("piece") + step) / PIECES).cast("int") + shift for step in (0, 1))
+    places = F.array(*(F.struct(F.lit(number).alias("piece"), F.lit(moved).alias("shift")) for number, moved in shifts))
+    sought_length = F.length(content) - surplus
+    start, end = ((sought_length * (piece + step) / PIECES).cast("int") + shift for step in (0, 1))
     # The middle piece is needed only when there is one edit on either side of it.
-    needed = (F.col("piece") != 1) | (surplus - shift <= 1)
+    needed = (piece != 1) | (surplus - shift <= 1)
+    bucket = [*(F.col("row")[name] for name in block), sought_length, piece, F.substr(content, start + 1, end - start)]
+    findable = (surplus == 0) & (shift == 0)
     return (
-        entries.select("*", F.inline(places))
-        .where(needed & (start >= 0) & (end <= F.length(rest)))
-        .select(
-            "row",
-            F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
-            "surplus",
-            F.xxhash64("bucket", "piece", F.substr(rest, start + 1, end - start)).alias("bucket"),
-            (F.col("findable") & (shift == 0)).alias("findable"),
-        )
+        rows.select(F.struct("*").alias("row"), _letters(text).alias("letters"))
+        .withColumn("surplus", F.explode(F.lit(list(range(MAX_EDITS + 1)))))
+        .select("*", F.inline(places))
+        .where(needed & (sought_length >= 0) & (start >= 0) & (end <= F.length(content)))
+        .select(F.xxhash64(*bucket).alias("bucket"), "row", "letters", findable.alias("findable"))
     )
 
 
-def _set_crowds_aside(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The entries that are ready to be compared, and those to be cut again, if any."""
-    divisible = entries.where(_sought_length() >= PIECES).groupBy("bucket")
-    sizes = divisible.agg(F.count("*").alias("size"), F.bool_or("findable").alias("promising"))
-    crowds = scratch_table(sizes.where(F.col("size") > CROWD).drop("size"))
-    if crowds.isEmpty():
-        return entries, None
-    marked = lookup(entries, crowds, ["bucket"], spread="rest")
-    crowded = marked.where("promising").drop("promising")
-    return marked.where(F.col("promising").isNull()).drop("promising"), scratch_table(_without_shared_ends(crowded))
-
-
-def _without_shared_ends(entries: DataFrame) -> DataFrame:
-    """Take off what all entries of a bucket begin and end with, which changes no edit distance."""
+def _letters(text: str) -> Column:
+    """The characters that occur in a text, folded onto 64 bits. An edit changes at most two of these bits."""
+    return F.expr(f"aggregate(split(`{text}`, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter) % 64))")
 
-    def shared_start(text: Column) -> Column:
-        same = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda low, high: low.eqNullSafe(high))
-        return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
-    rest = F.col("rest")
-    ends = shared_start(rest).alias("head"), shared_start(F.reverse(rest)).alias("tail")
-    shared = entries.groupBy("bucket").agg(*ends)
-    head = F.least("head", _sought_length())
-    tail = F.least("tail", _sought_length() - head)
-    middle = F.substr(rest, head + 1, F.length(rest) - head - tail)
-    return lookup(entries, shared, ["bucket"], spread="rest").withColumn("rest", middle).drop("head", "tail")
-
-
-def _compare(entries: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+def _within_buckets(entries: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     one, other = F.col("one"), F.col("other")
-    seeking = entries.select("bucket", F.col("row").alias("one"))
-    findable = entries.where("findable").select("bucket", F.col("row").alias("other"))
+    seeking = entries.select("bucket", F.col("row").alias("one"), "letters")
+    findable = entries.where("findable").select("bucket", F.col("row").alias("other"), F.col("letters").alias("others"))
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("others"))) <= 2 * MAX_EDITS
     # Texts of equal length find each other, so one direction is enough.
     once = (F.length(one[text]) > F.length(other[text])) | (one[text] > other[text])
-    candidates = seeking.join(findable, "bucket").where(once)
+    candidates = seeking.join(findable, "bucket").where(alike & once)
     for name in block:
         candidates = candidates.where(one[name].eqNullSafe(other[name]))
-    pairs = candidates.withColumn("edits", F.levenshtein(one[text], other[text], MAX_EDITS)).where(F.col("edits") > 0)
     both_orders = F.array(F.struct(one, other), F.struct(other.alias("one"), one.alias("other")))
-    return pairs.select(F.inline(both_orders), "edits")
+    return _close_enough(candidates, text).select(F.inline(both_orders), "edits")
+
+
+def _with_leaders(rows: DataFrame, block: Sequence[str], text: str, prefer: Sequence[Column | str]) -> DataFrame:
+    group, row = [*block, "pattern"], F.struct(*rows.columns)
+    members = checkpoint(shared_patterns(rows, block, text))
+    leaders = top_per_key(members, group, prefer, 2).groupBy(*group).agg(F.collect_list(row).alias("leaders"))
+    met = lookup(members, leaders, group, "inner", spread=text)
+    return _close_enough(met.select(row.alias("one"), F.explode("leaders").alias("other")), text)
+
+
+def _close_enough(pairs: DataFrame, text: str) -> DataFrame:
+    edits = F.levenshtein(F.col("one")[text], F.col("other")[text], MAX_EDITS)
+    return pairs.withColumn("edits", edits).where(F.col("edits") > 0)

@@ -26,7 +26,7 @@ def closest_names(places: DataFrame) -> DataFrame:
     names = checkpoint(lowest_two_ids(named, key))
     same = with_twin(named, names, key).select("id", F.col("twin_id").alias("match_id"), F.lit(0).alias("edits"))
 
-    near = near_pairs(names, LOCATION, "name").where(F.col("one.second_id").isNull())
+    near = near_pairs(names, LOCATION, "name", prefer=["id"]).where(F.col("one.second_id").isNull())
     offers = near.select("one.id", F.col("other.id").alias("match_id"), "edits")
     return same.unionByName(first_per_key(offers, ["id"], ["edits", "match_id"]))
 

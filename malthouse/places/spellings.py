@@ -124,7 +124,8 @@ def _typos(names: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Names, ``one``, that could be slips for an ``other``. Numbers in names are never taken for slips."""
     same_numbers = F.regexp_replace("one.name", "[^0-9]", "") == F.regexp_replace("other.name", "[^0-9]", "")
     long_enough = F.length("other.name") > CHARACTERS_PER_EDIT * F.col("edits")
-    return near_pairs(names, scope, "name").where(same_numbers & long_enough).drop("edits")
+    pairs = near_pairs(names, scope, "name", prefer=[F.desc("places"), "name"])
+    return pairs.where(same_numbers & long_enough).drop("edits")
 
 
 def _initialisms(names: DataFrame, scope: Sequence[str]) -> DataFrame:

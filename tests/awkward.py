@@ -79,6 +79,8 @@ def _bronze_records(random: Random) -> list[dict]:
         for place_id in ids:
             listing = usual[place_id] if place_id in usual and random.random() < 0.6 else _listing(random, place_id)
             rows.append(listing | {"run_id": run_id, "landed_at": at(100 * run_no + random.choice([0, 50, 100, 250]))})
+    for number, name in enumerate(NAMES):
+        rows.append(rows[-1] | {"id": f"m{number}", "name": name, "city": "Each Name Once"})
     nowhere = [{"country": country, "state": state, "city": " "} for country in BLANKS for state in BLANKS]
     for number, location in enumerate(nowhere):
         rows.append(rows[-1] | location | {"id": f"n{number % 20}", "state_province": random.choice([None, "x"])})

@@ -1,14 +1,16 @@
 """The general operators against brute force, on rows in which one key dominates."""
 
-from collections import Counter
-from itertools import accumulate, groupby, pairwise, product
+from collections import Counter, defaultdict
+from itertools import accumulate, groupby, pairwise, permutations, product
 from math import asin, cos, radians, sin, sqrt
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from malthouse.operators import near_texts
 from malthouse.operators.components import connected_components
+from malthouse.operators.edit_patterns import shared_patterns
 from malthouse.operators.joins import lookup, salted_join
 from malthouse.operators.near_texts import near_pairs
 from malthouse.operators.nearest import nearest_neighbours
@@ -17,6 +19,7 @@ from tests.support import edit_distance, frame, plan_of, rows_of
 
 ROWS = [(Random(step).choice(["hot", "hot", "hot", "a", "b", None]), step, step % 7 - 2) for step in range(200)]
 SCHEMA = "key string, step int, amount int"
+TEXTS = "town string, text string, rank int"
 
 
 def groups() -> list[list[tuple]]:
@@ -69,17 +72,54 @@ def test_components_join_long_chains_and_stars(either_size):
     assert rows_of(connected_components(frame(edges, "a int, b int"), "a", "b")) == expected
 
 
-def test_near_pairs_miss_nothing_in_crowded_buckets(either_size):
+def similar_texts() -> list[tuple]:
+    """Rows of a town, a text and a rank. Small alphabets make many texts close, in all sorts of ways."""
     random = Random(6)
     short = ["".join(letters) for length in range(4) for letters in product("ab\U0001f37a", repeat=length)]
-    stems = ["".join(random.choices("abé", k=random.randrange(2, 8))) for _ in range(90)]
-    texts = {*short, *stems[:40], *(f"the {stem} brewing co" for stem in stems), "x" * 300, "x" * 150 + "y" + "x" * 148}
-    rows = [*((None, text) for text in texts), ("elsewhere", "ab"), ("elsewhere", "abcd")]
-
-    distances = ((one, other, edit_distance(one[1], other[1])) for one in rows for other in rows if one[0] == other[0])
-    expected = {(*one, other[1], edits) for one, other, edits in distances if 0 < edits <= 2}
-    pairs = near_pairs(frame(rows, "town string, text string"), ["town"], "text")
-    assert set(rows_of(pairs.select("one.*", F.col("other.text").alias("other"), "edits"))) == expected
+    stems = ["".join(random.choices("abé", k=random.randrange(2, 9))) for _ in range(120)]
+    texts = {*short, *stems[:60], *(f"the {stem} brewing co" for stem in stems), "x" * 300, "x" * 150 + "y" + "x" * 148}
+    rows = [*((None, text) for text in sorted(texts)), ("elsewhere", "ab"), ("elsewhere", "abcd")]
+    return [(*row, rank) for row, rank in zip(rows, random.sample(range(1000), len(rows)))]
+
+
+def close_ranks(rows: list[tuple]) -> set[tuple[int, int, int]]:
+    """The rank, edits and other rank of all pairs in one town that are one or two edits apart."""
+    pairs = ((one, other) for one in rows for other in rows if one[0] == other[0])
+    return {(one[2], edits, other[2]) for one, other in pairs if 0 < (edits := edit_distance(one[1], other[1])) <= 2}
+
+
+@pytest.mark.parametrize("crowd", [0, 6, 1000])
+def test_near_pairs_are_true_and_include_the_closest_however_buckets_are_handled(monkeypatch, crowd):
+    def closest(pairs: set[tuple]) -> list[tuple]:
+        return [min(offers) for _, offers in groupby(sorted(pairs), key=lambda pair: pair[0])]
+
+    monkeypatch.setattr(near_texts, "CROWD", crowd)
+    rows = similar_texts()
+    pairs = near_pairs(frame(rows, TEXTS), ["town"], "text", prefer=["rank"])
+    found = set(rows_of(pairs.select("one.rank", "edits", F.col("other.rank").alias("other_rank"))))
+    expected = close_ranks(rows)
+    assert found <= expected and closest(found) == closest(expected)
+    assert crowd < 1000 or found == expected
+
+
+def test_two_texts_share_a_pattern_with_as_many_holes_as_they_are_edits_apart(as_if_large):
+    rows, groups = similar_texts(), defaultdict(set)
+    for row in shared_patterns(frame(rows, TEXTS), ["town"], "text").collect():
+        groups[row.town, *row.pattern].add(row.rank)
+
+    holes = defaultdict(set)
+    for (_, _, between, _), ranks in groups.items():
+        for pair in permutations(ranks, 2):
+            holes[pair].add(1 if between is None else 2)
+    assert {(one, min(counts), other) for (one, other), counts in holes.items()} == close_ranks(rows)
+
+
+def test_texts_that_are_all_close_to_each_other_are_not_all_paired():
+    letters = [chr(0x4E00 + number) for number in range(50)]
+    rows = [(None, f"{first}{second} brewery", 0) for first, second in product(letters, repeat=2)]
+    pairs = near_pairs(frame(rows, TEXTS), ["town"], "text", prefer=["text"])
+    partners = rows_of(pairs.groupBy("one").agg(F.count("*"), F.min("edits")).drop("one"))
+    assert len(partners) == len(rows) and all(count < 50 and edits == 1 for count, edits in partners)
 
 
 def haversine_km(one: tuple, other: tuple) -> float:
