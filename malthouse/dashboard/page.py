@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from malthouse.dashboard.panels import (
@@ -27,26 +27,30 @@ class Page:
 
     def items(self) -> DataFrame:
         """All panels as one table of ``panel``, ``item_no``, ``label`` and ``amount``."""
-        return union_all(self.panels.values())
+        return union_all(rows.select(F.lit(name).alias("panel"), "*") for name, rows in self.panels.items())
 
 
 def open_page(gold: DataFrame, selection: str | None = ALL_COUNTRIES) -> Page:
     """The panels ``kpi``, ``type``, ``state`` and ``detail`` for the latest run in ``gold``."""
     run_id = gold.agg(F.max("run_id")).first()[0]
     shown = select_country(gold.where(F.col("run_id") == run_id), selection)
-
-    figures = headlines(shown, []).where(F.lit(run_id is not None))
-    figures = figures.select(F.posexplode(F.array(*HEADLINES)).alias("position", "figure"))
-    figure_name = F.lit([name.removeprefix("total_") for name in HEADLINES])[F.col("position")]
     row_label = F.array_join(F.array(*GOLD_GROUP), "|", null_replacement="")
-    contents = {
-        "kpi": (figures, F.col("position") + 1, figure_name, F.coalesce("figure", F.lit(0))),
-        "type": (bar_chart(shown, "brewery_type"), "rank_no", "brewery_type", "brewery_count"),
-        "state": (bar_chart(shown, "state", TOP_STATES), "rank_no", "state", "brewery_count"),
-        "detail": (detail_table(shown), "row_no", row_label, "brewery_count"),
-    }
     panels = {
-        name: rows.select(F.lit(name), *columns).toDF("panel", "item_no", "label", "amount")
-        for name, (rows, *columns) in contents.items()
+        "kpi": _figures(shown).where(F.lit(run_id is not None)),
+        "type": _items(bar_chart(shown, "brewery_type"), "rank_no", F.col("brewery_type")),
+        "state": _items(bar_chart(shown, "state", TOP_STATES), "rank_no", F.col("state")),
+        "detail": _items(detail_table(shown), "row_no", row_label),
     }
     return Page(run_id, panels)
+
+
+def _figures(shown: DataFrame) -> DataFrame:
+    figures = [
+        F.struct(F.lit(number).cast("long"), F.lit(name.removeprefix("total_")), F.coalesce(name, F.lit(0)))
+        for number, name in enumerate(HEADLINES, 1)
+    ]
+    return headlines(shown, []).select(F.inline(F.array(*figures))).toDF("item_no", "label", "amount")
+
+
+def _items(rows: DataFrame, number: str, label: Column) -> DataFrame:
+    return rows.select(F.col(number).cast("long"), label, "brewery_count").toDF("item_no", "label", "amount")

@@ -26,6 +26,11 @@ def countries(gold: DataFrame) -> DataFrame:
     return gold.where(F.col("country") != "").select(strip("country").alias("country")).distinct()
 
 
+def numbered_countries(gold: DataFrame) -> DataFrame:
+    """The offered countries with their ``option_no``, in the order of their code points."""
+    return number_rows(countries(gold), [], ["country"], "option_no").select("country", F.col("option_no").cast("int"))
+
+
 def selections(gold: DataFrame) -> DataFrame:
     """All choices of the filter."""
     everything = literal_frame(gold.sparkSession, [{"country": ALL_COUNTRIES}], "country string")
@@ -64,6 +69,13 @@ def headlines(gold: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame
     )
 
 
+def headlines_by_selection(gold: DataFrame) -> DataFrame:
+    """The headline figures of one run under every choice, the two large ones also as text like ``12,345``."""
+    figures = headlines(under_selections(gold), ["selection"])
+    texts = {f"{name}_text": F.format_number(f"total_{name}", 0) for name in ("breweries", "locations")}
+    return selections(gold).join(figures, "selection", "left").fillna(0).withColumns(texts)
+
+
 def bar_chart(shown: DataFrame, label: str, limit: int | None = None) -> DataFrame:
     """Breweries per value of the column ``label``, the highest bar first, with its ``rank_no``."""
     bars = totals(labelled(shown), "selection", label)

@@ -1,13 +1,11 @@
 """The dashboard and the gold reports, run over the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from malthouse.dashboard import breakdowns, panels
 from malthouse.dashboard.page import open_page
 from malthouse.dashboard.replay import dead_ends, replay_requests, shown_after_each_run
 from malthouse.layers.silver import to_silver
-from malthouse.operators.ordered import number_rows
 from malthouse.operators.runs import latest_run
 from malthouse.sources.tables import read_table
 
@@ -34,8 +32,7 @@ def country_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These are the non-empty countries of the latest run, without outer white space.
     """
-    options = number_rows(panels.countries(_latest_gold(spark, data_dir)), [], ["country"], "option_no")
-    return options.select("country", F.col("option_no").cast("int"))
+    return panels.numbered_countries(_latest_gold(spark, data_dir))
 
 
 def country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +40,7 @@ def country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per choice in the latest run, with zeros if it matches nothing.
     """
-    gold = _latest_gold(spark, data_dir)
-    figures = panels.headlines(panels.under_selections(gold), ["selection"])
-    texts = {f"{name}_text": F.format_number(f"total_{name}", 0) for name in ("breweries", "locations")}
-    return panels.selections(gold).join(figures, "selection", "left").fillna(0).withColumns(texts)
+    return panels.headlines_by_selection(_latest_gold(spark, data_dir))
 
 
 def counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from malthouse.layers.gates import GOLD_GATE, PAYLOAD_GATE, SILVER_GATE
 from malthouse.layers.gold import GoldStore, to_gold
 from malthouse.layers.metrics import count_sources, measure_gold, measure_silver, reconcile
 from malthouse.layers.quarantine import Quarantine
-from malthouse.layers.silver import FOLDER_COLUMNS, SilverStore, to_silver
+from malthouse.layers.silver import FOLDER_COLUMNS, SilverStore, fullest_state, to_silver
 from malthouse.schema import LISTING_FIELDS
 from malthouse.sources.paging import Listing
 from malthouse.sources.tables import read_table
@@ -69,9 +69,7 @@ def silver_location_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per run and id. Among equally full states, the first by name is taken.
     """
     silver = to_silver(read_table(spark, data_dir, "bronze_records"))
-    sizes = silver.groupBy(*FOLDER_COLUMNS).count()
-    country, state = sizes.orderBy(F.desc("count"), *FOLDER_COLUMNS).select(*FOLDER_COLUMNS).first() or (None, None)
-    rows = _stored_silver(silver).read_location(country, state)
+    rows = _stored_silver(silver).read_location(*fullest_state(silver))
     return rows.select("run_id", "id", "name", "city", "brewery_type", *FOLDER_COLUMNS)
 
 

@@ -78,6 +78,12 @@ def current_places(records: DataFrame) -> DataFrame:
     return first_per_key(records.where(F.col("id").isNotNull()), ["id"], [F.desc("run_id"), "ingest_seq"])
 
 
+def fullest_state(silver: DataFrame) -> tuple[str | None, str | None]:
+    """The slugs of the country and state with most rows, the first of them on a tie; Nones without rows."""
+    states = silver.groupBy(*FOLDER_COLUMNS).count().orderBy(F.desc("count"), *FOLDER_COLUMNS)
+    return states.select(*FOLDER_COLUMNS).first() or (None, None)
+
+
 class SilverStore:
     """The silver layer below one folder."""
 

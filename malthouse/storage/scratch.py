@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,15 @@ SETTING = "spark.checkpoint.dir"
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The shared folder, to which Spark's own checkpoints are directed too. Only local mode has a default."""
     context = spark.sparkContext
-    root = spark.conf.get(SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get(SETTING, None) or in_use
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SETTING} to a folder that all executors can reach.")
         root = tempfile.mkdtemp(prefix="malthouse-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or urlsplit(root).path not in in_use:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
