@@ -37,7 +37,10 @@ class Quarantine:
         self.folders = RunFolders(spark, root)
 
     def screen(self, lines: DataFrame, accepted: BronzeStore) -> None:
-        """Drop blank lines, keep faulty ones here and store all others, unchanged, in ``accepted``."""
+        """Drop blank lines, keep faulty ones here and store all others, unchanged, in ``accepted``.
+
+        ``lines`` has the columns of the table ``bronze_lines``, with a number as ``line_seq``.
+        """
         run_ids = run_ids_of(lines)
         filled = lines.where(~is_blank("line")).select("line_seq", "run_id", "line")
         faulty = filled.withColumn("reason", fault(F.col("line"))).where(F.col("reason").isNotNull())
