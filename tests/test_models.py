@@ -83,6 +83,16 @@ def test_held_out_flags_never_influence_a_prediction(spark, awkward_data, as_if_
     assert [place_id for place_id, chance in rows_of(chances) if 0 <= chance <= 1] == asked
 
 
+def test_a_name_falls_back_on_weaker_clues_only_where_its_last_word_is_unknown():
+    training = [("Fox {} Brewery", "micro")] * 30 + [("{} Taproom", "taproom"), ("Cidery {}", "cidery")] * 12
+    asked = {"a": "Fox Taproom", "b": "Owl Tpproom", "c": "Old Cidery Ltd", "d": None}
+    places = records(
+        *({"id": f"{at}x", "name": name.format(at), "brewery_type": kind} for at, (name, kind) in enumerate(training)),
+        *({"id": place_id, "name": name} for place_id, name in asked.items()),
+    )
+    assert [row[2] for row in rows_of(impute_types(places))] == ["taproom", "taproom", "cidery", "micro"]
+
+
 def test_without_training_places_nothing_is_predicted():
     places = records({"id": "p0", "name": "Fox", "brewery_type": "micro", "is_closed": True}, {"id": "p9"})
     assert rows_of(impute_types(places)) == [("p0", "micro", None), ("p9", None, None)]

@@ -5,7 +5,7 @@ import re
 from malthouse.dashboard.page import open_page
 from malthouse.layers.gold import to_gold
 from malthouse.layers.silver import to_silver
-from malthouse.sources.tables import read_table
+from malthouse.sources.tables import read_table, table_path
 from tests.support import plan_of, records
 
 
@@ -30,3 +30,10 @@ def test_a_filter_on_a_slug_skips_silver_folders(lake):
     lake.silver.write(to_silver(records({"id": "a", "country": "Ys"}, {"id": "b", "country": "Avalon"})))
     plan = plan_of(lake.silver.read().where("country_partition = 'ys'"))
     assert re.search(r"PartitionFilters: \[[^\]]*country_partition#\d+ = ys", plan)
+
+
+def test_json_text_is_spread_over_the_cores_only_if_it_lies_in_a_lone_file(spark, tmp_path, awkward_data):
+    lines = read_table(spark, awkward_data, "bronze_lines")
+    assert "RoundRobinPartitioning" in plan_of(lines) or spark.sparkContext.defaultParallelism == 1
+    lines.repartition(2).write.parquet(table_path(str(tmp_path), "bronze_lines"))
+    assert "Exchange" not in plan_of(read_table(spark, str(tmp_path), "bronze_lines"))
