@@ -5,16 +5,23 @@ respells what it hands back as text (``12.50`` becomes ``12.5``). Here it decide
 patterns then cut the valid text, so that values stay as they were written.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from malthouse.functions.expressions import using
 
-# Values nested deeper than this keep their content, but come back in Spark's spacing and number format.
-VERBATIM_DEPTH = 12
+# Options that lift the limits of Spark's JSON parser, past which it takes a valid text for a broken one.
+ANY_SIZE = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT = {
+    **ANY_SIZE,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 _PADDING = " \t\r\n"
 # The patterns never give back what they have matched, so they take linear time and no stack on long texts.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -23,13 +30,30 @@ _NUMBER = r"[-0-9][-+.0-9eE]*+"
 _MARK = "\x01"
 
 
-def _container_pattern(depth: int) -> str:
-    """Matches a valid array or object up to its closing bracket. Java's patterns cannot call themselves."""
-    inner = f"|{_container_pattern(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}{inner})*+[\]}}]'
+def _sections(text: Column) -> Column:
+    """Cut a valid array or object before and after each array or object directly in it, however deep those go.
+
+    They end up in the odd positions. Nothing is parsed: the k-th opening bracket, if it is the n-th bracket of
+    all, leads to depth 2k - n, and the k-th closing bracket to depth n - 2k.
+    """
+    marked = F.regexp_replace(text, rf'\G((?:[^\[\]{{}}"]++|{_STRING})*+)([\[\]{{}}])', f"$1{_MARK}$2{_MARK}")
+
+    def borders(pieces: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.shiftright(F.size(pieces), 1))
+        opening = F.filter(numbers, lambda n: F.get(pieces, 2 * n - 1).isin("[", "{"))
+        closing = F.filter(numbers, lambda n: F.get(pieces, 2 * n - 1).isin("]", "}"))
+        starts = F.transform(F.filter(opening, lambda n, earlier: 2 * (earlier + 1) - n == 2), lambda n: 2 * n - 1)
+        ends = F.transform(F.filter(closing, lambda n, earlier: n - 2 * (earlier + 1) == 1), lambda n: 2 * n)
+        return F.sort_array(F.concat(starts, ends, F.array(F.size(pieces))))
+
+    def rejoin(pieces: Column, ends: Column) -> Column:
+        def section(end: Column, position: Column) -> Column:
+            start = F.coalesce(F.get(ends, position - 1), F.lit(0))
+            return F.array_join(F.transform(F.sequence(start, end - 1), lambda at: F.get(pieces, at)), "")
 
+        return F.transform(ends, section)
 
-_CONTAINER = _container_pattern(VERBATIM_DEPTH)
+    return using(F.split(marked, _MARK), lambda pieces: using(borders(pieces), lambda ends: rejoin(pieces, ends)))
 
 
 def parse_array(text: Column, *fields: str) -> Column:
@@ -70,38 +94,34 @@ def is_object(text: Column) -> Column:
     return _opens_object(text) & parse_line(text).isNotNull()
 
 
-def split_objects(text: Column, count: Column) -> Column:
-    """The elements, as written, of a text known to be an array of ``count`` objects."""
-    verbatim = F.regexp_extract_all(text, F.lit(rf"\G[\[,{_PADDING}]*+({_CONTAINER})"), 1)
-    return using(
-        verbatim, lambda found: F.when(F.size(found) == count, found).otherwise(F.from_json(text, "array<string>"))
-    )
+def split_objects(text: Column) -> Column:
+    """The elements, as written, of a text known to be an array of objects."""
+    return F.filter(_sections(text), lambda _, position: position % 2 == 1)
 
 
 def line_objects(line: Column) -> Column:
     """The objects, as written, of a line that holds one object or one array of objects; else null."""
+    alone = F.array(F.btrim(line, F.lit(_PADDING)))
+    return F.when(parse_line(line).isNull(), None).when(_opens_object(line), alone).otherwise(split_objects(line))
 
-    def cut(count: Column) -> Column:
-        alone = F.array(F.btrim(line, F.lit(_PADDING)))
-        return F.when(count.isNull(), None).when(_opens_object(line), alone).otherwise(split_objects(line, count))
 
-    return using(F.array_size(parse_line(line)), cut)
+def _rewritten(text: Column, flat: Callable[[Column], Column], nested: Callable[[Column], Column]) -> Column:
+    """A valid object with ``nested`` applied to its arrays and objects, and ``flat`` to the text between them."""
+    sections = F.transform(_sections(text), lambda part, at: F.when(at % 2 == 1, nested(part)).otherwise(flat(part)))
+    return F.when(text.rlike(r"^[^{]*+\{[^\[{]*+\z"), flat(text)).otherwise(F.array_join(sections, ""))
 
 
 def parse_object(text: Column, schema: StructType | str) -> Column:
     """Parse a valid object into string and boolean fields. Non-strings become their text as written.
 
-    Its numbers, arrays and objects are first marked and put in quotes, so the parser has nothing to respell.
+    Its numbers, arrays and objects are first put in quotes, so the parser has nothing to respell.
     """
-    up_to_value = rf'\G((?:^\{{)?+(?:[^-0-9\[{{"]++|{_STRING})*+)'
-    marked = F.regexp_replace(text, f"{up_to_value}({_NUMBER}|{_CONTAINER})", f"$1{_MARK}$2{_MARK}")
-
-    def quote_marked(piece: Column, position: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.regexp_replace(piece, r'["\\]', r"\\$0"), F.lit('"'))
-        return F.when(position % 2 == 1, quoted).otherwise(piece)
-
-    quoted = F.array_join(F.transform(F.split(marked, _MARK), quote_marked), "")
-    return F.from_json(quoted, schema, {"allowUnquotedControlChars": "true"})
+    quoted = _rewritten(
+        text,
+        flat=lambda part: F.regexp_replace(part, rf'\G((?:[^-0-9"]++|{_STRING})*+)({_NUMBER})', '$1"$2"'),
+        nested=lambda part: F.concat(F.lit('"'), F.regexp_replace(part, r'["\\]', r"\\$0"), F.lit('"')),
+    )
+    return F.from_json(quoted, schema, {**ANY_SIZE, "allowUnquotedControlChars": "true"})
 
 
 def ascii_line(text: Column) -> Column:
@@ -119,8 +139,14 @@ def ascii_line(text: Column) -> Column:
 
 def object_shape(text: Column) -> Column:
     """A valid object with each value cut down to its first character, or to nothing for a string."""
-    member = rf'({_STRING})\s*+:\s*+(?=([^"])?)(?:{_STRING}|{_CONTAINER}|[^\[{{,}}]++)'
-    return F.regexp_replace(text, member, '$1:"$2"')
+    member = rf'({_STRING})\s*+:\s*+(?=([^"])?)(?:{_STRING}|[^,}}]++)'
+    emptied = _rewritten(text, flat=lambda part: part, nested=lambda part: F.substring(part, 1, 1))
+    return F.regexp_replace(emptied, member, '$1:"$2"')
+
+
+def field_names(shape: Column) -> Column:
+    """The distinct names in a shape."""
+    return F.array_distinct(F.json_object_keys(shape))
 
 
 def member_types(shape: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from malthouse.functions.clock import ingestion_date
-from malthouse.functions.json_text import ascii_line, line_objects, object_count, parse_object
+from malthouse.functions.json_text import ANY_SIZE, ascii_line, line_objects, object_count, parse_object
 from malthouse.functions.text import is_blank
 from malthouse.schema import LISTING_SCHEMA
 from malthouse.sources.paging import PAGE, page_records
@@ -72,7 +72,8 @@ class BronzeStore:
         Their lines are known to be valid, so Spark's JSON reader can take them in one pass.
         """
         schema = StructType([*LISTING_SCHEMA, *_FOLDERS])
-        return self.folders.read(schema, run_ids, file_format="json").withColumn("ingest_seq", _file_order())
+        records = self.folders.read(schema, run_ids, file_format="json", **ANY_SIZE)
+        return records.withColumn("ingest_seq", _file_order())
 
     def _write(self, lines: DataFrame, order: Sequence[str], run_ids: Collection[str] | None) -> None:
         dated = lines.withColumn("ingestion_date", ingestion_date("run_id"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from malthouse.functions.json_text import parse_object
+from malthouse.functions.json_text import field_names, object_shape, parse_object
 from malthouse.operators.frames import literal_frame
 from malthouse.operators.runs import run_ids_of
 from malthouse.plans.drill import restart_drill
@@ -86,7 +86,7 @@ def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
         "ingestion_date",
         "run_id",
         parse_object(F.col("line"), "id string")["id"].alias("id"),
-        F.array_size(F.array_distinct(F.json_object_keys("line"))).alias("field_count"),
+        F.array_size(field_names(object_shape(F.col("line")))).alias("field_count"),
         F.col("line").alias("record"),
     )
 

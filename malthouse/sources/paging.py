@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from malthouse.functions.expressions import sum_where
-from malthouse.functions.json_text import parse_array, split_objects
+from malthouse.functions.json_text import ANY_SIZE, parse_array, split_objects
 from malthouse.functions.text import is_void, strip
 from malthouse.operators.joins import broadcast_if_small, lookup
 from malthouse.operators.ordered import running_total
@@ -62,7 +62,7 @@ class RecordedSource:
 def _records_without_id() -> Column:
     """Of the ``ids`` of a ``body``, those that are absent or void. A JSON null is left to the silver gate."""
     # Only a variant tells an absent id from a JSON null, which is worth a second parse for the few suspects.
-    variants = F.from_json("body", "array<struct<id: variant>>")["id"]
+    variants = F.from_json("body", "array<struct<id: variant>>", ANY_SIZE)["id"]
     missing = F.filter(variants, lambda value: value.isNull() | (strip(value.cast("string")) == ""))
     return F.when(F.exists("ids", is_void), F.array_size(missing)).otherwise(0)
 
@@ -173,5 +173,5 @@ def _is_read() -> Column:
 
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per element of each page's body: its ``item_no`` from 1 and its text, ``record``."""
-    elements = F.posexplode(split_objects(F.col("body"), F.col("record_count"))).alias("item_no", "record")
+    elements = F.posexplode(split_objects(F.col("body"))).alias("item_no", "record")
     return pages.select("*", elements).withColumn("item_no", F.col("item_no") + 1).drop("body")

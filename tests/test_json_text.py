@@ -3,15 +3,7 @@
 import json
 from random import Random
 
-from malthouse.functions.json_text import (
-    VERBATIM_DEPTH,
-    ascii_line,
-    line_objects,
-    member_types,
-    object_shape,
-    parse_line,
-    parse_object,
-)
+from malthouse.functions.json_text import ascii_line, line_objects, member_types, object_shape, parse_line, parse_object
 from tests.awkward import BROKEN_JSON, TRAILED_JSON
 from tests.support import applied
 
@@ -36,7 +28,7 @@ def written(random: Random, value) -> str:
 
 def object_texts() -> list[str]:
     random, deep = Random(3), {"a": 1}
-    for _ in range(VERBATIM_DEPTH + 2):
+    for _ in range(14):
         deep = {"a": [deep], "b": 2}
     return [written(random, value) for value in [deep, *(random_object(random) for _ in range(300))]]
 
