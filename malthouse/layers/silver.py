@@ -10,7 +10,7 @@ from malthouse.operators.frames import first_per_key
 from malthouse.schema import LOCATION
 from malthouse.session import default_settings
 from malthouse.storage import files
-from malthouse.storage.run_folders import RunFolders, partition_folder
+from malthouse.storage.run_folders import RunFolders, partition_folder, partition_folder_bytes
 
 # The listing fields that silver keeps beside the id, and the slugs that it adds.
 KEPT_FIELDS = (
@@ -29,8 +29,8 @@ SILVER_COLUMNS = ("run_id", "id", *KEPT_FIELDS, "city_partition", "state_partiti
 SILVER_SCHEMA = ", ".join(f"{name} {'boolean' if name == 'is_closed' else 'string'}" for name in SILVER_COLUMNS)
 FOLDER_COLUMNS = ("country_partition", "state_partition")
 
-# A slug of this many bytes still fits a file system's 255 when every byte of it is percent-encoded.
-_LONGEST_FOLDER_SLUG = 78
+# The most bytes that common file systems allow in a name.
+_LONGEST_FOLDER_NAME = 255
 # The start of a folder name that stands in for a slug. Slugs are in lower case, so none starts like this.
 _DIGEST_PREFIX = "SHA256-"
 # Opening a folder takes time however few bytes go into it, so small writing tasks are not merged into one.
@@ -92,7 +92,7 @@ class SilverStore:
 
     def write(self, silver: DataFrame, run_ids: Collection[str] | None = None) -> None:
         """Store whole runs. Rebalancing gives a small folder one file and splits a large one among tasks."""
-        rows = silver.withColumns({name: _folder_value(F.col(name)) for name in FOLDER_COLUMNS})
+        rows = silver.withColumns({name: _folder_value(name, F.col(name)) for name in FOLDER_COLUMNS})
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
             self.folders.write(rows.hint("rebalance", "run_id", *FOLDER_COLUMNS), run_ids)
 
@@ -105,8 +105,8 @@ class SilverStore:
         self, country: str | None, state: str | None, run_ids: Collection[str] | None = None
     ) -> DataFrame:
         """Load one state, named by its slug or any spelling of that, listing only its folders."""
-        asked = [_folder_value(slug(clean(F.lit(name).cast("string")))) for name in (country, state)]
-        values = self.folders.spark.sql("SELECT 1").select(*asked).first()
+        slugs = [slug(clean(F.lit(name).cast("string"))) for name in (country, state)]
+        values = self.folders.spark.sql("SELECT 1").select(*map(_folder_value, FOLDER_COLUMNS, slugs)).first()
         return self._load(run_ids, files.literal("/".join(map(partition_folder, FOLDER_COLUMNS, values))))
 
     def _load(self, run_ids: Collection[str] | None, below: str) -> DataFrame:
@@ -115,7 +115,7 @@ class SilverStore:
         return stored.where(~(country | state)).union(with_slugs(stored.where(country | state)))
 
 
-def _folder_value(name: Column) -> Column:
+def _folder_value(column: str, name: Column) -> Column:
     """A slug, or its digest if no file system would take it as a name."""
-    unfit = (F.octet_length(name) > _LONGEST_FOLDER_SLUG) | name.contains("\0")
+    unfit = (partition_folder_bytes(column, name) > _LONGEST_FOLDER_NAME) | name.contains("\0")
     return F.when(unfit, F.concat(F.lit(_DIGEST_PREFIX), F.sha2(name, 256))).otherwise(name)

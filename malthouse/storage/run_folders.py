@@ -5,7 +5,8 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from malthouse.functions.clock import DATE_LENGTH
@@ -22,6 +23,11 @@ def partition_folder(column: str, value: str) -> str:
     return f"{column}=" + _RESERVED.sub(lambda match: f"%{ord(match[0]):02X}", value)
 
 
+def partition_folder_bytes(column: str, value: Column) -> Column:
+    """The length of ``partition_folder`` in UTF-8."""
+    return len(column) + 1 + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_RESERVED.pattern))
+
+
 @dataclass(frozen=True)
 class RunFolders:
     """Files of one format under ``root/[ingestion_date=…/]run_id=…/``, split further by ``inner`` columns."""

@@ -11,7 +11,7 @@ from malthouse.layers.bronze import count_line_records, parse_lines
 from malthouse.layers.gates import GOLD_GATE, PAYLOAD_GATE, SILVER_GATE
 from malthouse.layers.gold import to_gold
 from malthouse.layers.metrics import count_sources, measure_gold, reconcile
-from malthouse.layers.silver import to_silver
+from malthouse.layers.silver import SilverStore, to_silver
 from malthouse.layers.sql import PAYLOAD_STEPS
 from malthouse.plans.queries import bronze_landing
 from malthouse.schema import GOLD_GROUP
@@ -138,6 +138,14 @@ def test_silver_has_one_file_per_state_and_reads_back_by_any_spelling(lake):
         assert len(found.inputFiles()) == min(len(ids), 1)
 
 
+def test_any_reader_gets_back_every_slug_that_fits_a_folder_name(spark, tmp_path):
+    fitting, unfit = ["a" * 100, "a" * 239, "я" * 119, "/" * 79], ["a" * 240, "я" * 120, "/" * 80]
+    silver = to_silver(records(*({"id": state, "country": "Ys", "state": state} for state in fitting + unfit)))
+    SilverStore(spark, str(tmp_path / "silver")).write(silver)
+    plain = spark.read.parquet(str(tmp_path / "silver")).where("state_partition = state")
+    assert sorted(row.state for row in plain.collect()) == sorted(fitting)
+
+
 def test_gold_is_sorted_across_its_files(spark, lake, awkward_data, no_shortcuts):
     gold = read_table(spark, awkward_data, "gold_archive").where(F.col("run_id") == RUN_2)
     lake.gold.write(gold)
