@@ -25,14 +25,14 @@ Transport = Callable[[str, float], tuple[int | None, str | None]]
 
 
 def http_get(url: str, timeout_seconds: float) -> tuple[int | None, str | None]:
-    """The default transport."""
+    """The default transport. A body that is not UTF-8 counts as no answer, so that the page is asked for again."""
     request = Request(url, headers={"Accept": "application/json", "User-Agent": "malthouse"})
     try:
         with urlopen(request, timeout=timeout_seconds) as response:
-            return response.status, response.read().decode("utf-8-sig", errors="replace")
+            return response.status, response.read().decode("utf-8-sig")
     except HTTPError as refusal:
         return refusal.code, None
-    except (OSError, HTTPException):
+    except (OSError, HTTPException, UnicodeDecodeError):
         return None, None
 
 

@@ -55,6 +55,7 @@ def test_a_page_gets_three_tries_with_growing_waits(monkeypatch, answers, waits,
     ("reaction", "expected"),
     [
         (addinfourl(BytesIO("\ufeff[é]".encode()), {}, "", 200), (200, "[é]")),
+        (addinfourl(BytesIO(b'[{"id": "\xff"}]'), {}, "", 200), (None, None)),
         (HTTPError("", 503, "busy", {}, None), (503, None)),
         (URLError("no route"), (None, None)),
         (TimeoutError(), (None, None)),
