@@ -1,6 +1,6 @@
 """Records that arrived more than once, or too late."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from malthouse.layers.silver import cleaned
@@ -43,16 +43,25 @@ def repeat_origins(fetched: DataFrame) -> DataFrame:
     )
 
 
-def late_records(records: DataFrame) -> DataFrame:
-    """Per run, what landed at or after its ``cutoff``, the moment at which a later run began to land."""
+def with_cutoffs(records: DataFrame) -> DataFrame:
+    """Add each run's ``cutoff``, the moment at which a later run began to land; null if none has."""
     later_runs = in_run_order(newest_first=True).rowsBetween(Window.unboundedPreceding, -1)
     starts = records.groupBy("run_id").agg(F.min("landed_at").alias("start"))
     cutoffs = starts.select("run_id", F.min("start").over(later_runs).alias("cutoff"))
+    return lookup(records, cutoffs, ["run_id"], spread="ingest_seq")
+
+
+def is_late() -> Column:
+    """Whether a record landed at or after its ``cutoff``."""
+    return F.coalesce(F.col("landed_at") >= F.col("cutoff"), F.lit(False))
 
-    arrivals = lookup(records, cutoffs, ["run_id"], spread="ingest_seq")
+
+def late_records(records: DataFrame) -> DataFrame:
+    """Per run, its ``cutoff`` and what landed late."""
+    arrivals = with_cutoffs(records)
     per_id = arrivals.groupBy("run_id", "cutoff", "id").agg(
         F.count("*").alias("rows"),
-        F.count_if(F.col("landed_at") >= F.col("cutoff")).alias("late"),
+        F.count_if(is_late()).alias("late"),
         F.max("landed_at").alias("landed_at"),
     )
     return per_id.groupBy("run_id", "cutoff").agg(

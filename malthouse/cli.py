@@ -1,20 +1,22 @@
-"""The command line: load a lake, rebuild it, show its dashboard, start a stream or run a query."""
+"""The command line: load a lake, rebuild or trim it, show its dashboard, start a stream or run a query."""
 
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, fields
+from dataclasses import fields
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from malthouse.catalog import all_queries
-from malthouse.dashboard.page import open_page
 from malthouse.dashboard.panels import ALL_COUNTRIES
+from malthouse.dashboard.session import DashboardSession
 from malthouse.errors import LoadError
 from malthouse.operators.frames import literal_frame
 from malthouse.plans.lake import Lake
 from malthouse.plans.load import replay_lines, run_load
+from malthouse.plans.retention import LIVE_RUNS, apply_retention
 from malthouse.plans.scheduled import run_scheduled
 from malthouse.session import build_session
 from malthouse.sources.http import HttpSource
@@ -46,12 +48,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> ArgumentParser:
     lake = ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="the folder that holds the layers and reports")
+    lake.add_argument("--site-id", type=int, default=1, help="this installation's id in the monitoring tables")
 
     fetch = ArgumentParser(add_help=False)
     source = fetch.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", action="append", help="the address of a feed; repeat it for several feeds")
     source.add_argument("--recorded", help="a Parquet table of recorded responses")
     fetch.add_argument("--run-id", help="by default the present UTC time")
+    fetch.add_argument("--parallel-requests", type=int, default=HttpSource.parallel_requests)
     for option in fields(FetchOptions):
         fetch.add_argument(f"--{option.name.replace('_', '-')}", type=option.type, default=option.default)
 
@@ -69,6 +73,7 @@ def _parser() -> ArgumentParser:
     command("load", _load, lake, fetch)
     command("scheduled", _scheduled, lake, fetch)
     command("replay", _replay, lake).add_argument("--run-id", action="append", help="by default all runs")
+    command("retain", _retain, lake).add_argument("--live-runs", type=int, default=LIVE_RUNS)
     command("dashboard", _dashboard, lake, display).add_argument("--country", default=ALL_COUNTRIES)
 
     stream = command("stream", _stream, display)
@@ -90,43 +95,57 @@ def _source(spark: SparkSession, args: Namespace) -> PageSource:
     if args.recorded:
         return RecordedSource(spark.read.parquet(args.recorded), options)
     feeds = [{"feed_id": number, "url": url} for number, url in enumerate(args.url, 1)]
-    return HttpSource(literal_frame(spark, feeds, "feed_id bigint, url string"), options)
+    listed = literal_frame(spark, feeds, "feed_id bigint, url string")
+    return HttpSource(listed, options, parallel_requests=args.parallel_requests)
+
+
+def _lake(args: Namespace) -> Lake:
+    return Lake(build_session(), args.lake, args.site_id)
 
 
 def _load(args: Namespace) -> int:
     """Load one run from the service to gold, and print where its outputs are."""
-    spark = build_session()
-    for name, value in asdict(run_load(_source(spark, args), Lake(spark, args.lake), args.run_id)).items():
-        print(f"{name}={value}")
+    lake = _lake(args)
+    print(run_load(_source(lake.spark, args), lake, args.run_id).lines())
     return 0
 
 
 def _scheduled(args: Namespace) -> int:
     """Load one run with a retry, and leave a success marker or a failure log."""
-    spark = build_session()
-    run = run_scheduled(_source(spark, args), Lake(spark, args.lake), args.run_id)
+    lake = _lake(args)
+    run = run_scheduled(_source(lake.spark, args), lake, args.run_id)
     print(run.file_name)
     return 0 if run.succeeded else 1
 
 
 def _replay(args: Namespace) -> int:
     """Rebuild silver and gold from the lake's bronze files."""
-    lake = Lake(build_session(), args.lake)
+    lake = _lake(args)
     outcomes = replay_lines(lake.bronze.read_lines(args.run_id), lake)
     for run_id, outcome in sorted(outcomes.items()):
         print(f"{run_id}: {outcome.error or 'published'}")
     return 1 if any(outcome.error for outcome in outcomes.values()) else 0
 
 
+def _retain(args: Namespace) -> int:
+    """Archive the gold of old runs, and print the folders that can now be removed."""
+    for folder in apply_retention(_lake(args), args.live_runs):
+        print(folder)
+    return 0
+
+
 def _dashboard(args: Namespace) -> int:
     """Print the dashboard for the newest published run."""
-    page = open_page(Lake(build_session(), args.lake).latest_gold(), args.country)
-    if page.run_id is None:
-        print("No run has been published yet.")
-        return 1
-    print(f"Run {page.run_id}")
-    for panel in page.panels.values():
-        panel.orderBy("item_no").show(args.rows, truncate=False)
+    with DashboardSession(_lake(args)) as session:
+        page = session.view(args.country)
+        if page is None:
+            print("No run has been published yet.")
+            return 1
+        print(f"Run {page.run_id} from {page.dataset_path}")
+        page.options.orderBy("option_no").show(args.rows, truncate=False)
+        page.figures.select("breweries_text", "types_text", "locations_text").show()
+        for name in ("type", "state", "detail"):
+            page.panels[name].orderBy("item_no").show(args.rows, truncate=False)
     return 0
 
 
@@ -134,7 +153,8 @@ def _stream(args: Namespace) -> int:
     """Keep a stored table up to date from the files that land in a folder."""
     job = STREAMS[args.name](build_session(), args.state)
     job.watch(args.inbox, args.every).awaitTermination()
-    job.read().show(args.rows, truncate=False)
+    result = job.read(datetime.now(UTC)) if isinstance(job, StalledRuns) else job.read()
+    result.show(args.rows, truncate=False)
     return 0
 
 

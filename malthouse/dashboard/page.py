@@ -1,6 +1,7 @@
 """One page of the dashboard as tables, ready for any front end."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +13,28 @@ from malthouse.dashboard.panels import (
     bar_chart,
     detail_table,
     headlines,
+    headlines_by_selection,
     select_country,
+    selections,
+    with_texts,
 )
 from malthouse.operators.frames import union_all
+from malthouse.operators.ordered import number_rows
 from malthouse.schema import GOLD_GROUP
 
 
 @dataclass(frozen=True)
 class Page:
-    """The run that is shown, None if there is no gold yet, and the rows of each panel."""
+    """What one view shows. ``run_id`` is None if there is no gold yet.
+
+    ``options`` has each ``selection`` of the filter with its ``option_no``. ``figures`` is one row with the
+    headline figures, plain and as text. ``panels`` has the rows of ``kpi``, ``type``, ``state`` and ``detail``.
+    """
 
     run_id: str | None
+    dataset_path: str | None
+    options: DataFrame
+    figures: DataFrame
     panels: dict[str, DataFrame]
 
     def items(self) -> DataFrame:
@@ -30,26 +42,54 @@ class Page:
         return union_all(rows.select(F.lit(name).alias("panel"), "*") for name, rows in self.panels.items())
 
 
+@dataclass(frozen=True)
+class RunView:
+    """The gold of one run, from which any number of pages are made."""
+
+    run_id: str | None
+    gold: DataFrame
+    dataset_path: str | None = None
+
+    @cached_property
+    def options(self) -> DataFrame:
+        """The choices of the filter, all countries first. They are worked out once, for all pages."""
+        order = [F.col("selection") != ALL_COUNTRIES, "selection"]
+        numbered = number_rows(selections(self.gold), [], order, "option_no")
+        return numbered.select("selection", F.col("option_no").cast("int")).where(F.lit(self.run_id is not None))
+
+    def overview(self) -> DataFrame:
+        """The figures, number of ``detail_rows`` and path that the page of each choice shows, in one pass."""
+        figures = headlines_by_selection(self.gold, F.count("brewery_count").alias("detail_rows"))
+        known = {"run_id": self.run_id, "dataset_path": self.dataset_path}
+        pages = self.options.join(figures, "selection")
+        return pages.withColumns({name: F.lit(value).cast("string") for name, value in known.items()})
+
+    def page(self, selection: str | None = ALL_COUNTRIES) -> Page:
+        """The page for one choice. No choice means all countries."""
+        shown = select_country(self.gold, selection)
+        figures = with_texts(headlines(shown, []).fillna(0))
+        row_label = F.array_join(F.array(*GOLD_GROUP), "|", null_replacement="")
+        panels = {
+            "kpi": _figure_items(figures).where(F.lit(self.run_id is not None)),
+            "type": _items(bar_chart(shown, "brewery_type"), "rank_no", F.col("brewery_type")),
+            "state": _items(bar_chart(shown, "state", TOP_STATES), "rank_no", F.col("state")),
+            "detail": _items(detail_table(shown), "row_no", row_label),
+        }
+        return Page(self.run_id, self.dataset_path, self.options, figures, panels)
+
+
 def open_page(gold: DataFrame, selection: str | None = ALL_COUNTRIES) -> Page:
-    """The panels ``kpi``, ``type``, ``state`` and ``detail`` for the latest run in ``gold``."""
+    """A single page for the latest run in ``gold``. ``DashboardSession`` serves many from a lake."""
     run_id = gold.agg(F.max("run_id")).first()[0]
-    shown = select_country(gold.where(F.col("run_id") == run_id), selection)
-    row_label = F.array_join(F.array(*GOLD_GROUP), "|", null_replacement="")
-    panels = {
-        "kpi": _figures(shown).where(F.lit(run_id is not None)),
-        "type": _items(bar_chart(shown, "brewery_type"), "rank_no", F.col("brewery_type")),
-        "state": _items(bar_chart(shown, "state", TOP_STATES), "rank_no", F.col("state")),
-        "detail": _items(detail_table(shown), "row_no", row_label),
-    }
-    return Page(run_id, panels)
-
-
-def _figures(shown: DataFrame) -> DataFrame:
-    figures = [
-        F.struct(F.lit(number).cast("long"), F.lit(name.removeprefix("total_")), F.coalesce(name, F.lit(0)))
+    return RunView(run_id, gold.where(F.col("run_id") == run_id)).page(selection)
+
+
+def _figure_items(figures: DataFrame) -> DataFrame:
+    items = [
+        F.struct(F.lit(number).cast("long"), F.lit(name.removeprefix("total_")), F.col(name).alias("amount"))
         for number, name in enumerate(HEADLINES, 1)
     ]
-    return headlines(shown, []).select(F.inline(F.array(*figures))).toDF("item_no", "label", "amount")
+    return figures.select(F.inline(F.array(*items))).toDF("item_no", "label", "amount")
 
 
 def _items(rows: DataFrame, number: str, label: Column) -> DataFrame:

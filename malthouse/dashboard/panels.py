@@ -69,11 +69,16 @@ def headlines(gold: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame
     )
 
 
-def headlines_by_selection(gold: DataFrame) -> DataFrame:
-    """The headline figures of one run under every choice, the two large ones also as text like ``12,345``."""
-    figures = headlines(under_selections(gold), ["selection"])
+def with_texts(figures: DataFrame) -> DataFrame:
+    """Add the headline figures as they are shown. The two large ones look like ``12,345``."""
     texts = {f"{name}_text": F.format_number(f"total_{name}", 0) for name in ("breweries", "locations")}
-    return selections(gold).join(figures, "selection", "left").fillna(0).withColumns(texts)
+    return figures.withColumns({**texts, "types_text": F.col("total_types").cast("string")})
+
+
+def headlines_by_selection(gold: DataFrame, *extra: Column) -> DataFrame:
+    """The headline figures of one run under every choice, plain and as text."""
+    figures = headlines(under_selections(gold, offered_only=False), ["selection"], *extra)
+    return with_texts(selections(gold).join(figures, "selection", "left").fillna(0))
 
 
 def bar_chart(shown: DataFrame, label: str, limit: int | None = None) -> DataFrame:

@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from malthouse.dashboard import breakdowns, panels
-from malthouse.dashboard.page import open_page
+from malthouse.dashboard.page import RunView, open_page
 from malthouse.dashboard.replay import dead_ends, replay_requests, shown_after_each_run
+from malthouse.dashboard.session import DashboardSession
 from malthouse.layers.silver import to_silver
+from malthouse.operators.frames import union_all
 from malthouse.operators.runs import latest_run
+from malthouse.plans.lake import Lake
+from malthouse.plans.load import catch_up
+from malthouse.schema import Event
 from malthouse.sources.tables import read_table
+from malthouse.storage.scratch import checkpoint, scratch_folder
 
 
 def _latest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_run(read_table(spark, data_dir, "gold_archive"))
+    """The latest run, taken out of the archive once, as most panels read it more than once."""
+    return checkpoint(latest_run(read_table(spark, data_dir, "gold_archive")))
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +47,7 @@ def country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per choice in the latest run, with zeros if it matches nothing.
     """
-    return panels.headlines_by_selection(_latest_gold(spark, data_dir))
+    return panels.headlines_by_selection(_latest_gold(spark, data_dir)).drop("types_text")
 
 
 def counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +98,25 @@ def dashboard_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown_after_each_run(to_silver(read_table(spark, data_dir, "bronze_records")))
 
 
+def lake_dashboard_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the dashboard open on a lake while its runs are published, and see every filter choice after each.
+
+    One row per published run and choice, with the formatted figures, the length of the detail table and the path
+    of the gold that was shown.
+    """
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    seen = [RunView(None, lake.latest_gold()).overview()]
+    with DashboardSession(lake) as session:
+
+        def look(event: dict) -> None:
+            if event["event"] == Event.FINISHED:
+                seen.append(checkpoint(session.shown().overview()))
+
+        catch_up(read_table(spark, data_dir, "bronze_records"), lake, look)
+    texts = ("breweries_text", "types_text", "locations_text")
+    return union_all(seen).select("run_id", "selection", "option_no", *texts, "detail_rows", "dataset_path")
+
+
 def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals of every run for drilling down from the whole listing to countries, states and cities.
 

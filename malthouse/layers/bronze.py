@@ -14,7 +14,8 @@ from malthouse.functions.clock import ingestion_date
 from malthouse.functions.json_text import ANY_SIZE, ascii_line, line_objects, object_count, parse_object
 from malthouse.functions.text import is_blank
 from malthouse.schema import LISTING_SCHEMA
-from malthouse.sources.paging import PAGE, page_records
+from malthouse.sources.paging import page_records
+from malthouse.sources.tables import TABLE_SCHEMAS
 from malthouse.storage.run_folders import RunFolders
 
 _FOLDERS = [StructField("ingestion_date", StringType()), StructField("run_id", StringType())]
@@ -51,10 +52,8 @@ class BronzeStore:
         self.folders = RunFolders(spark, root, "text", dated=True)
 
     def land(self, pages: DataFrame, run_ids: Collection[str]) -> None:
-        """Store the records of fetched pages, each as one line of ASCII."""
-        # Whole pages are shuffled, and only then cut into records.
-        records = page_records(pages.repartitionByRange(*PAGE))
-        lines = records.withColumn("line", ascii_line(F.col("record")))
+        """Store the records of ``Listing.bodies``, each as one line of ASCII and each partition as one file."""
+        lines = page_records(pages).withColumn("line", ascii_line(F.col("record")))
         self._write(lines, ["feed_id", "page", "item_no"], run_ids)
 
     def write_lines(self, lines: DataFrame, run_ids: Collection[str] | None = None) -> None:
@@ -81,7 +80,24 @@ class BronzeStore:
         self.folders.write(ordered.select("ingestion_date", "run_id", "line"), run_ids)
 
 
+class RecordStore:
+    """Bronze for records that arrive already parsed, and some of them late: ``bronze_records`` as Parquet by run."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.folders = RunFolders(spark, root)
+
+    def append(self, records: DataFrame) -> None:
+        """Add records to their runs, in new files."""
+        rows = records.to(StructType.fromDDL(TABLE_SCHEMAS["bronze_records"])).hint("rebalance", "run_id")
+        rows.write.parquet(self.folders.root, mode="append", partitionBy="run_id")
+
+    def read(self) -> DataFrame:
+        """All stored records."""
+        return self.folders.read(TABLE_SCHEMAS["bronze_records"])
+
+
 def _file_order() -> Column:
-    # The length comes first because part numbers outgrow their zero padding.
-    file = F.substring_index(F.input_file_name(), "/", -1)
+    # Every row carries this through a shuffle, so the name of a part file is cut down to its two numbers.
+    # The length comes first because they outgrow their zero padding.
+    file = F.regexp_replace(F.substring_index(F.input_file_name(), "/", -1), r"^part-(\d+)-.{37}c(\d+)\..*", "$1$2")
     return F.struct(F.octet_length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())

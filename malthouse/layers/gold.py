@@ -1,6 +1,6 @@
 """Gold: the number of breweries per location and type, as sorted Parquet by run."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +27,10 @@ def totals(gold: DataFrame, *keys: str) -> DataFrame:
 
 
 class GoldStore:
-    """The gold layer below one folder."""
+    """The gold layer below one folder, or a view of some of its ``builds``."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.folders = RunFolders(spark, root)
+    def __init__(self, spark: SparkSession, root: str, builds: Mapping[str, int] | None = None) -> None:
+        self.folders = RunFolders(spark, root, builds=builds)
 
     def write(self, gold: DataFrame, run_ids: Collection[str] | None = None, max_files: int | None = None) -> None:
         """Store whole runs, sorted by location and type across their files, nulls first.

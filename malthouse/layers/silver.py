@@ -1,6 +1,6 @@
 """Silver: one cleaned row per run and id, as Parquet by run, country and state."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,10 +85,10 @@ def fullest_state(silver: DataFrame) -> tuple[str | None, str | None]:
 
 
 class SilverStore:
-    """The silver layer below one folder."""
+    """The silver layer below one folder, or a view of some of its ``builds``."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.folders = RunFolders(spark, root, inner=FOLDER_COLUMNS)
+    def __init__(self, spark: SparkSession, root: str, builds: Mapping[str, int] | None = None) -> None:
+        self.folders = RunFolders(spark, root, inner=FOLDER_COLUMNS, builds=builds)
 
     def write(self, silver: DataFrame, run_ids: Collection[str] | None = None) -> None:
         """Store whole runs. Rebalancing gives a small folder one file and splits a large one among tasks."""

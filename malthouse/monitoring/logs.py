@@ -5,30 +5,42 @@ from pyspark.sql import functions as F
 
 from malthouse.functions.json_text import is_object
 from malthouse.monitoring.run_history import RUN, distinct_reports
-from malthouse.operators.ordered import running_total
+from malthouse.operators.ordered import number_rows, running_total
 from malthouse.schema import FAILED, SUCCESS, Event
 
 # The events that open and close a try.
 LIFECYCLE = (Event.STARTED, Event.FINISHED, Event.FAILED)
+_ORDER = ("logged_at", "event_id")
 
 
-def tries_from_events(events: DataFrame) -> DataFrame:
-    """One row per try. A try lasts from one start event of a run to its next."""
-    event, order = F.col("event"), ("logged_at", "event_id")
-    fetched = event == Event.FETCHED
+def _in_tries(events: DataFrame, *kept: str) -> DataFrame:
+    """The distinct events from each run's first start on, with their ``try_no`` and a fetch's ``record_count``."""
+    event = F.col("event")
     details = F.from_json("details", "record_count bigint")
-    record_count = F.when(fetched & is_object(F.col("details")), details["record_count"])
-    distinct = events.select(*RUN, *order, "event", record_count.alias("record_count")).distinct()
-    numbered = running_total(distinct, RUN, order, (event == Event.STARTED).cast("int"))
+    record_count = F.when((event == Event.FETCHED) & is_object(F.col("details")), details["record_count"])
+    distinct = events.select(*RUN, *_ORDER, "event", record_count.alias("record_count"), *kept).distinct()
+    numbered = running_total(distinct, RUN, _ORDER, (event == Event.STARTED).cast("int"))
+    started = numbered.withColumn("try_no", F.col("running_total").cast("int")).where(F.col("try_no") > 0)
+    return started.drop("running_total", "group_total")
+
+
+def numbered_events(events: DataFrame) -> DataFrame:
+    """The events of all tries, with ``try_no`` within the run and ``event_no`` within the try, from 1."""
+    numbered = number_rows(_in_tries(events, "details"), [*RUN, "try_no"], _ORDER, "event_no")
+    return numbered.withColumn("event_no", F.col("event_no").cast("int"))
 
+
+def tries_from_events(events: DataFrame) -> DataFrame:
+    """One row per try. A try lasts from one start event of a run to its next."""
+    fetched, order = F.col("event") == Event.FETCHED, F.struct(*_ORDER)
     tries = (
-        numbered.where(F.col("running_total") > 0)
-        .groupBy(*RUN, F.col("running_total").cast("int").alias("try_no"))
+        _in_tries(events)
+        .groupBy(*RUN, "try_no")
         .agg(
             F.min("logged_at").alias("started_at"),
             F.count("*").alias("event_count"),
-            F.max_by("event", F.struct(*order)).alias("last_event"),
-            F.min_by("record_count", F.when(fetched, F.struct(*order))).alias("record_count"),
+            F.max_by("event", order).alias("last_event"),
+            F.min_by("record_count", F.when(fetched, order)).alias("record_count"),
         )
     )
     last = F.col("last_event")

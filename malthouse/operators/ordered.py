@@ -4,10 +4,12 @@ A plain window sorts each group in one task. These operators cut the rows into s
 equal size, whatever groups they belong to, and pass only subtotals from one slice to another.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from malthouse.operators.joins import join_on
 from malthouse.storage.scratch import checkpoint
@@ -52,6 +54,22 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     )
 
 
+def range_of(rows: DataFrame, keys: Sequence[str], count: int) -> Column:
+    """Cut ``rows`` into ``count`` ranges of about equal size, and give the range, from 0, of any row's ``keys``.
+
+    Unlike ``repartitionByRange``, this can be planned on a narrow table and then applied to a wide one.
+    """
+    key = F.struct(*keys)
+    ranges = rows.select(key.alias("key")).repartitionByRange(count, "key").groupBy(F.spark_partition_id().alias("at"))
+    borders = [first.asDict() for _, first in sorted(ranges.agg(F.min("key")).collect())[1:]]
+    listed = F.from_json(F.lit(json.dumps(borders)), ArrayType(rows.select(*keys).schema))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(count.bit_length()))]), F.lit(0), advance)
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 1, without gaps."""
     return running_total(rows, keys, order, F.lit(1)).withColumnRenamed("running_total", name).drop("group_total")

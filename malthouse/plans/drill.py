@@ -1,4 +1,4 @@
-"""A recovery drill: stop the layer build at its worst moment, start it again, and see what readers saw."""
+"""Recovery drills: upset a lake the way production does, mend it, and see what readers saw."""
 
 from contextlib import suppress
 from typing import Any
@@ -6,10 +6,15 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from malthouse.audits.arrivals import is_late, with_cutoffs
+from malthouse.functions.expressions import sum_where
+from malthouse.layers.gates import SILVER_GATE
+from malthouse.layers.metrics import count_sources, measure_silver
+from malthouse.layers.silver import to_silver
 from malthouse.operators.runs import run_ids_of
 from malthouse.plans.lake import Lake
-from malthouse.plans.load import build_layers, catch_up
-from malthouse.schema import Event
+from malthouse.plans.load import build_layers, rebuild_grown
+from malthouse.schema import GOLD_GROUP, Event
 
 
 class JobKilled(BaseException):
@@ -23,22 +28,44 @@ def kill_after_silver(event: dict[str, Any]) -> None:
 
 
 def restart_drill(records: DataFrame, lake: Lake) -> DataFrame:
-    """Build all runs, with one stop while the newest lacks only its gold.
+    """Build all runs, with one stop while the newest that passes its gate lacks only its gold.
 
     Gives, per run, whether readers saw it at the stop and at the end, and the size of what they see.
     """
-    run_ids = run_ids_of(records)
-    build_layers(records, lake, run_ids[:-1])
+    verdicts = SILVER_GATE.verdicts(measure_silver(to_silver(records), count_sources(records)))
+    stopped = sorted(run_id for run_id, verdict in verdicts.items() if verdict.passed)[-1:]
+    build_layers(records, lake, verdicts.keys() - stopped)
     with suppress(JobKilled):
-        build_layers(records, lake, run_ids[-1:], kill_after_silver)
-    at_stop = lake.published_run_ids()
+        build_layers(records, lake, stopped, kill_after_silver)
+    at_stop = list(lake.published())
 
-    catch_up(records, lake)
-    at_end = lake.published_run_ids()
+    build_layers(records, lake, stopped)
+    at_end = lake.live_builds()
 
-    silver = lake.silver.read(at_end).groupBy("run_id").agg(F.count("*").alias("silver_rows"))
-    gold = lake.gold.read(at_end).groupBy("run_id")
+    silver = lake.silver(at_end).read().groupBy("run_id").agg(F.count("*").alias("silver_rows"))
+    gold = lake.gold(at_end).read().groupBy("run_id")
     gold = gold.agg(F.count("*").alias("gold_rows"), F.sum("brewery_count").alias("gold_total"))
-    seen = {"published_at_stop": F.col("run_id").isin(at_stop), "published": F.col("run_id").isin(at_end)}
+    seen = {"published_at_stop": F.col("run_id").isin(at_stop), "published": F.col("run_id").isin(list(at_end))}
     runs = records.select("run_id").distinct().withColumns(seen)
     return runs.join(silver, "run_id", "left").join(gold, "run_id", "left")
+
+
+def late_records_drill(records: DataFrame, lake: Lake) -> DataFrame:
+    """Build all runs without their late records, then land those and rebuild the published runs that grew.
+
+    Gives each gold group's published count before and after, and whether its run was ``rebuilt``.
+    """
+    timed = with_cutoffs(records)
+    lake.records.append(timed.where(~is_late()))
+    build_layers(lake.records.read(), lake, run_ids_of(records))
+    before = lake.published_gold().withColumn("is_after", F.lit(False))
+
+    lake.records.append(timed.where(is_late()))
+    rebuilt = list(rebuild_grown(lake.records.read(), lake))
+    after = lake.published_gold().withColumn("is_after", F.lit(True))
+
+    groups = before.union(after).groupBy("run_id", *GOLD_GROUP)
+    return groups.agg(
+        sum_where("brewery_count", ~F.col("is_after")).alias("count_before"),
+        sum_where("brewery_count", F.col("is_after")).alias("count_after"),
+    ).withColumn("rebuilt", F.col("run_id").isin(rebuilt))

@@ -3,18 +3,24 @@
 import json
 import logging
 import time
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
+from malthouse.monitoring.feed import new_id
 from malthouse.plans.lake import Lake, RunPaths
-from malthouse.schema import FAILED, RUNNING, SUCCESS, Event
+from malthouse.schema import FAILED, RUNNING, STAGE_TIMINGS, SUCCESS, Event
 
 # Receives every event of a load as a dict of ``timestamp``, ``event``, ``run_id`` and the event's details.
 Listener = Callable[[dict[str, Any]], None]
 
+# The event that ends each timed stage, with the name of its timing in a report.
+_STAGE_EVENTS = (Event.FETCHED, Event.BRONZE_WRITTEN, Event.CHECKED, Event.SILVER_WRITTEN, Event.GOLD_WRITTEN)
+_TIMING_OF = dict(zip(_STAGE_EVENTS, STAGE_TIMINGS))
+
 
 def log_as_json(event: dict[str, Any]) -> None:
     """The default listener: one line of JSON on the logger ``malthouse``."""
@@ -32,29 +38,46 @@ class RunOutcome:
 class Journal:
     """Follows runs through a load. Runs that are loaded together share their start and their timings.
 
-    Used as a context manager, it reports every run as failed that an exception catches on its way.
+    Used as a context manager, it reports every run as failed that an exception catches on its way. The lake's
+    monitoring tables get the starts at once, so that a killed try shows in them, and all else at the end.
     """
 
     def __init__(self, lake: Lake, run_ids: Collection[str], listener: Listener) -> None:
         self.outcomes: dict[str, RunOutcome] = {}
+        self.paths: dict[str, RunPaths] = {}
         self._lake = lake
         self._listener = listener
-        self._reports: dict[str, dict[str, Any]] = {run_id: {} for run_id in sorted(run_ids)}
-        self._started_at = datetime.now(UTC)
+        self._reports: dict[str, dict[str, Any]] = dict.fromkeys(sorted(run_ids))
+        self._on_success: dict[str, dict[str, Any]] = {}
+        self._last_logged = datetime.now(UTC)
         self._clock = time.monotonic()
-        self._timings: dict[str, float] = {}
+        self._seconds: Counter[str] = Counter()
         self._stage: str | None = None
 
     def __enter__(self) -> "Journal":
+        started_at = self._last_logged.isoformat()
         for run_id in self.active:
-            self._write_report(run_id, status=RUNNING)
+            build = self._lake.report(run_id).get("build", 0) + 1
+            paths = self.paths[run_id] = self._lake.paths(run_id, build)
+            self._reports[run_id] = {
+                "report_id": new_id(),
+                "run_id": run_id,
+                "build": build,
+                "status": RUNNING,
+                "started_at": started_at,
+                "stage_timings_seconds": {},
+                "artifacts": {"bronze_path": paths.bronze, "silver_path": paths.silver, "gold_path": paths.gold},
+            }
+            self._lake.write_report(self._reports[run_id])
             self._emit(Event.STARTED, run_id)
+        self._lake.feed.flush()
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, traceback: object) -> None:
         if isinstance(error, Exception):
             for run_id in self.active:
                 self.fail(run_id, self._stage, error)
+        self._lake.feed.flush()
 
     @property
     def active(self) -> list[str]:
@@ -62,23 +85,28 @@ class Journal:
         return [run_id for run_id in self._reports if run_id not in self.outcomes]
 
     @contextmanager
-    def stage(self, name: str, timing: str) -> Iterator[None]:
-        """Time a stage. The timing is reported only if the stage comes to its end."""
+    def stage(self, name: str, event: str) -> Iterator[None]:
+        """Blame the stage ``name`` for a failure in this block, and count its time as leading up to ``event``."""
         self._stage, clock = name, time.monotonic()
         yield
-        self._timings[timing] = _seconds_since(clock)
+        self._seconds[event] += time.monotonic() - clock
+
+    def keep_timing(self, event: str, run_id: str) -> float:
+        """Put the seconds that led up to an event into a run's report."""
+        seconds = self._reports[run_id]["stage_timings_seconds"][_TIMING_OF[event]] = round(self._seconds[event], 3)
+        return seconds
 
     def stage_done(self, event: str, run_id: str, **details: Any) -> None:
-        """Log that a run has come through the stage that was timed last."""
-        self._emit(event, run_id, duration_seconds=next(reversed(self._timings.values())), **details)
+        """Log and report that a run has come through a stage."""
+        self._emit(event, run_id, duration_seconds=self.keep_timing(event, run_id), **details)
 
     def keep_for_success(self, run_id: str, **fields: Any) -> None:
         """Remember fields that the run's report gets if the run is published."""
-        self._reports[run_id].update(fields)
+        self._on_success[run_id] = fields
 
     def publish(self, run_id: str) -> None:
         """Report a run as successful, which shows it to readers."""
-        fields = self._reports[run_id]
+        fields = self._on_success[run_id]
         details = self._close(run_id, None, status=SUCCESS, **fields)
         self._emit(Event.FINISHED, run_id, status=SUCCESS, warnings_count=len(fields["quality"]["warnings"]), **details)
 
@@ -90,24 +118,16 @@ class Journal:
         self._emit(Event.FAILED, run_id, error_type=kind, error_message=message, **details)
 
     def _close(self, run_id: str, cause: Exception | None, **fields: Any) -> dict[str, Any]:
-        seconds, paths = _seconds_since(self._clock), self._lake.paths(run_id)
-        self._write_report(run_id, finished_at=datetime.now(UTC).isoformat(), duration_seconds=seconds, **fields)
+        seconds, paths = round(time.monotonic() - self._clock, 3), self.paths[run_id]
+        report = self._reports[run_id] | {"finished_at": datetime.now(UTC).isoformat(), "duration_seconds": seconds}
+        self._lake.write_report(report | fields)
+        self._lake.feed.add_report(report | fields)
         self.outcomes[run_id] = RunOutcome(paths, cause)
         return {"duration_seconds": seconds, "monitoring_path": paths.monitoring}
 
-    def _write_report(self, run_id: str, **fields: Any) -> None:
-        paths = self._lake.paths(run_id)
-        common = {
-            "run_id": run_id,
-            "started_at": self._started_at.isoformat(),
-            "stage_timings_seconds": self._timings,
-            "artifacts": {"bronze_path": paths.bronze, "silver_path": paths.silver, "gold_path": paths.gold},
-        }
-        self._lake.write_report(common | fields)
-
     def _emit(self, event: str, run_id: str, **details: Any) -> None:
-        self._listener({"timestamp": datetime.now(UTC).isoformat(), "event": event, "run_id": run_id} | details)
-
-
-def _seconds_since(clock: float) -> float:
-    return round(time.monotonic() - clock, 3)
+        # Events are ordered by their times, so these rise even if the clock is coarse or is set back.
+        self._last_logged = max(datetime.now(UTC), self._last_logged + timedelta(microseconds=1))
+        details["report_id"] = self._reports[run_id]["report_id"]
+        self._lake.feed.add_event(self._last_logged, event, run_id, details)
+        self._listener({"timestamp": self._last_logged.isoformat(), "event": event, "run_id": run_id} | details)

@@ -1,26 +1,37 @@
 """A lake: the three layers and the run reports below one folder.
 
-A run's report is also its status. It says ``RUNNING`` before anything of the run is touched and
-``SUCCESS`` only after both silver and gold are complete, so readers that go by the reports never take
-up a half-written run. Loading a published run again hides it until that load has succeeded.
+Every try of a run builds its silver and gold in folders of its own, ``run_id=…/build=N``, which never change.
+The run's report is its status and names the build. It is replaced in one step: by ``RUNNING`` before anything
+is touched, and by ``SUCCESS`` once both layers are in place. So readers that go by the reports never take up a
+half-written run, and one that has opened a run can go on reading it while the run is loaded again.
 """
 
 import json
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
+from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from malthouse.layers.bronze import BronzeStore
+from malthouse.layers.bronze import BronzeStore, RecordStore
 from malthouse.layers.gold import GoldStore
 from malthouse.layers.quarantine import Quarantine
 from malthouse.layers.silver import SilverStore
+from malthouse.monitoring.feed import MonitoringFeed
 from malthouse.operators.frames import empty_frame
 from malthouse.schema import SUCCESS
-from malthouse.sources.tables import REPORT_SCHEMA
+from malthouse.sources.tables import REPORT_SCHEMA, table_path
 from malthouse.storage import files
 from malthouse.storage.run_folders import partition_folder
 
+# Where the success marker of a scheduled run goes within a lake, and its name if the scheduler gave no run id.
+MARKER_FILE = "gold/_markers/{}.done"
+UNNAMED_RUN = "latest"
+
+_REPORT_FILES = "run_id=*.json"
+
 
 @dataclass(frozen=True)
 class RunPaths:
@@ -32,56 +43,105 @@ class RunPaths:
     gold: str
     monitoring: str
 
+    def lines(self) -> str:
+        """One line of ``name=value`` for each."""
+        return "\n".join(f"{name}={value}" for name, value in asdict(self).items())
+
 
 class Lake:
-    """The stores of a lake, and readers that see only published runs."""
+    """The stores of a lake, and readers that see only published runs.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    ``tables`` is a data folder for the queries, with the reports and events of all tries under ``site_id``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, site_id: int = 1) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.tables = f"{self.root}/tables"
         self.bronze = BronzeStore(spark, f"{self.root}/bronze")
+        self.records = RecordStore(spark, table_path(self.tables, "bronze_records"))
         self.quarantine = Quarantine(spark, f"{self.root}/quarantine")
-        self.silver = SilverStore(spark, f"{self.root}/silver")
-        self.gold = GoldStore(spark, f"{self.root}/gold")
+        self.archive = GoldStore(spark, table_path(self.tables, "gold_archive"))
+        self.feed = MonitoringFeed(spark, self.tables, site_id)
+        self.own_folders = files.OwnFolders(spark, f"{self.root}/_staging")
         self._monitoring = f"{self.root}/monitoring"
 
-    def paths(self, run_id: str) -> RunPaths:
-        """Where a run is, or will be, stored."""
-        layers = [store.folders.path(run_id) for store in (self.bronze, self.silver, self.gold)]
-        return RunPaths(run_id, *layers, f"{self._monitoring}/{partition_folder('run_id', run_id)}.json")
-
-    def write_report(self, report: dict) -> None:
-        """Store a run's report in place of its earlier one."""
+    def silver(self, builds: Mapping[str, int]) -> SilverStore:
+        """The silver of one build of each of some runs."""
+        return SilverStore(self.spark, f"{self.root}/silver", builds)
+
+    def gold(self, builds: Mapping[str, int]) -> GoldStore:
+        """The gold of one build of each of some runs."""
+        return GoldStore(self.spark, f"{self.root}/gold", builds)
+
+    def paths(self, run_id: str, build: int | None = None) -> RunPaths:
+        """Where a build of a run is, or will be, stored. By default it is the one that the report names."""
+        builds = {run_id: build or self.report(run_id).get("build", 1)}
+        layers = [store.folders.path(run_id) for store in (self.bronze, self.silver(builds), self.gold(builds))]
+        return RunPaths(run_id, *layers, self._report_file(run_id))
+
+    def report(self, run_id: str) -> dict[str, Any]:
+        """The current report of a run; empty if it has never been tried."""
+        path = self._report_file(run_id)
+        return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else {}
+
+    def write_report(self, report: dict[str, Any]) -> None:
+        """Store a run's report in place of its earlier one. A run that this hides loses its success marker first."""
+        if report["status"] != SUCCESS:
+            self._withdraw_markers(report["run_id"], report["build"])
         document = json.dumps(report, indent=2, sort_keys=True)
-        files.write_text(self.spark, self.paths(report["run_id"]).monitoring, document)
+        files.replace_text(self.spark, self._report_file(report["run_id"]), document)
 
     def reports(self) -> DataFrame:
-        """The current report of every run."""
-        schema, pattern = f"{REPORT_SCHEMA}, failed_stage string", "run_id=*.json"
-        if not files.find(self.spark, self._monitoring, pattern):
+        """The current report of every run, with its ``build`` and whether it is ``archived``."""
+        schema = f"{REPORT_SCHEMA}, failed_stage string, build int, archived boolean"
+        if not files.find(self.spark, self._monitoring, _REPORT_FILES):
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.options(multiLine=True, pathGlobFilter=pattern)
-        documents = reader.json(files.literal(self._monitoring), schema)
-        # A report that is just being written reads as nulls.
-        return documents.where(F.col("status").isNotNull())
-
-    def published_run_ids(self) -> list[str]:
-        """The runs that readers may use, oldest first."""
-        return sorted(self.published_record_counts())
-
-    def published_record_counts(self) -> dict[str, int]:
-        """The number of bronze records from which each published run was built."""
-        published = self.reports().where(F.col("status") == SUCCESS)
-        return dict(published.select("run_id", "raw_record_count").collect())
+        reader = self.spark.read.options(multiLine=True, pathGlobFilter=_REPORT_FILES)
+        return reader.json(files.literal(self._monitoring), schema)
+
+    def published(self) -> dict[str, Row]:
+        """The runs that readers may use, oldest first, each with ``build``, ``raw_record_count`` and ``archived``."""
+        reports = self.reports().where(F.col("status") == SUCCESS)
+        rows = reports.select("run_id", "build", "raw_record_count", "archived").collect()
+        return {row.run_id: row for row in sorted(rows)}
+
+    def live_builds(self) -> dict[str, int]:
+        """The build of each published run that has not been archived, oldest first."""
+        return {run_id: run.build for run_id, run in self.published().items() if not run.archived}
+
+    def latest_build(self) -> dict[str, int]:
+        """The same for only the newest of them, if any. This starts no Spark job."""
+        for path in sorted(files.find(self.spark, self._monitoring, _REPORT_FILES), key=_run_id_of, reverse=True):
+            report = json.loads(files.read_text(self.spark, path))
+            if report["status"] == SUCCESS and not report.get("archived"):
+                return {report["run_id"]: report["build"]}
+        return {}
 
     def published_silver(self) -> DataFrame:
-        """The silver rows of all published runs."""
-        return self.silver.read(self.published_run_ids())
+        """The silver rows of all published runs but the archived ones."""
+        return self.silver(self.live_builds()).read()
 
     def published_gold(self) -> DataFrame:
-        """The gold rows of all published runs."""
-        return self.gold.read(self.published_run_ids())
+        """The gold rows of all published runs, each from either its own folder or the archive."""
+        published = self.published()
+        live = {run_id: run.build for run_id, run in published.items() if not run.archived}
+        return self.gold(live).read().union(self.archive.read(published.keys() - live.keys()))
 
     def latest_gold(self) -> DataFrame:
         """The gold rows of the newest published run."""
-        return self.gold.read(self.published_run_ids()[-1:])
+        return self.gold(self.latest_build()).read()
+
+    def _report_file(self, run_id: str) -> str:
+        return f"{self._monitoring}/{partition_folder('run_id', run_id)}.json"
+
+    def _withdraw_markers(self, run_id: str, build: int) -> None:
+        """Keep the markers that vouch for a run under names that no scheduler waits for."""
+        for name in (run_id, UNNAMED_RUN):
+            path = f"{self.root}/{MARKER_FILE.format(name)}"
+            if files.exists(self.spark, path) and files.read_text(self.spark, path).startswith(f"run_id={run_id}\n"):
+                files.move(self.spark, path, f"{path}.withdrawn/{partition_folder('run_id', run_id)}.{build}")
+
+
+def _run_id_of(report_file: str) -> str:
+    return unquote(report_file.rpartition("/run_id=")[2].removesuffix(".json"))

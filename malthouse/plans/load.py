@@ -13,16 +13,15 @@ from malthouse.errors import FetchError, QualityError
 from malthouse.functions.clock import new_run_id
 from malthouse.layers.bronze import count_line_records, parse_lines
 from malthouse.layers.gates import GOLD_GATE, PAYLOAD_GATE, SILVER_GATE
-from malthouse.layers.gold import to_gold
-from malthouse.layers.metrics import GOLD_METRICS, SILVER_METRICS, count_sources, measure_silver, reconcile
-from malthouse.layers.silver import to_silver
+from malthouse.layers.gold import GoldStore, to_gold
+from malthouse.layers.metrics import GOLD_METRICS, SILVER_METRICS, count_sources, measure_gold, measure_silver
+from malthouse.layers.silver import SilverStore, to_silver
 from malthouse.operators.frames import literal_frame
 from malthouse.operators.runs import of_runs
 from malthouse.plans.journal import Journal, Listener, RunOutcome, log_as_json
 from malthouse.plans.lake import Lake, RunPaths
 from malthouse.schema import Event
 from malthouse.sources.paging import Listing, PageSource
-from malthouse.storage.scratch import cached, checkpoint
 
 Outcomes = dict[str, RunOutcome]
 
@@ -39,19 +38,21 @@ def run_load(source: PageSource, lake: Lake, run_id: str | None = None, listener
 def load_runs(source: PageSource, lake: Lake, run_ids: Collection[str], listener: Listener = log_as_json) -> Outcomes:
     """Load several runs at once and tell how each of them ended."""
     with Journal(lake, run_ids, listener) as journal:
-        with journal.stage("fetch", "api_fetch_seconds"):
+        with journal.stage("fetch", Event.FETCHED):
             listing = Listing.index(source.responses(journal.active), source.options)
             accepted, refused = _judge_payloads(listing, journal.active)
         for run_id, error in refused.items():
-            journal.fail(run_id, "fetch" if isinstance(error, FetchError) else "payload", error)
+            if fetched := isinstance(error, QualityError):
+                journal.keep_timing(Event.FETCHED, run_id)
+            journal.fail(run_id, "payload" if fetched else "fetch", error)
         for run_id, record_count in accepted.items():
             journal.stage_done(Event.FETCHED, run_id, record_count=record_count)
 
         if journal.active:
-            with journal.stage("bronze", "bronze_write_seconds"):
-                lake.bronze.land(listing.bodies(journal.active), journal.active)
+            with journal.stage("bronze", Event.BRONZE_WRITTEN):
+                lake.bronze.land(listing.bodies(accepted), accepted)
             for run_id in journal.active:
-                journal.stage_done(Event.BRONZE_WRITTEN, run_id, bronze_path=lake.paths(run_id).bronze)
+                journal.stage_done(Event.BRONZE_WRITTEN, run_id, bronze_path=journal.paths[run_id].bronze)
 
             _refine(lake.bronze.read_landed(journal.active), accepted, lake, journal)
     return journal.outcomes
@@ -76,11 +77,16 @@ def build_layers(
 
 def catch_up(records: DataFrame, lake: Lake, listener: Listener = log_as_json) -> Outcomes:
     """Build the runs that are not published, as after a stop, and those that late records have reached since."""
-    published = lake.published_record_counts()
-    due = {run_id: count for run_id, count in _record_counts(records).items() if published.get(run_id) != count}
+    built_from = {run_id: run.raw_record_count for run_id, run in lake.published().items()}
+    due = {run_id: count for run_id, count in _record_counts(records).items() if built_from.get(run_id) != count}
     return _build(records, due, lake, listener)
 
 
+def rebuild_grown(records: DataFrame, lake: Lake, listener: Listener = log_as_json) -> Outcomes:
+    """Build again just the published runs that late records have reached. Failed runs are not tried again."""
+    return catch_up(of_runs(records, lake.published()), lake, listener)
+
+
 def replay_lines(lines: DataFrame, lake: Lake, listener: Listener = log_as_json) -> Outcomes:
     """Rebuild silver and gold from raw bronze lines, without fetching again."""
     records = parse_lines(lines).withColumn("ingest_seq", F.struct("line_seq", "item_no"))
@@ -117,27 +123,47 @@ def _build(records: DataFrame, record_counts: Mapping[str, int], lake: Lake, lis
 
 
 def _refine(records: DataFrame, record_counts: Mapping[str, int], lake: Lake, journal: Journal) -> None:
-    """Take the active runs from bronze to publication. Both gates are passed before anything is written."""
-    counts = [{"run_id": run_id, "source_record_count": count} for run_id, count in record_counts.items()]
-    sources = literal_frame(lake.spark, counts, "run_id string, source_record_count bigint")
-
-    with cached(to_silver(records)) as silver:
-        with journal.stage("silver", "transform_and_quality_seconds"):
-            silver_verdicts = SILVER_GATE.verdicts(measure_silver(silver, sources))
-            gold = checkpoint(to_gold(silver))
-            gold_verdicts = GOLD_GATE.verdicts(reconcile(gold, silver))
+    """Take the active runs from bronze to publication.
+
+    Each layer is written once, to a staging folder, and its gate judges those files. Only a run that has passed
+    both gates is moved into the lake.
+    """
+    with lake.own_folders.staging() as staging:
+        silver, gold = SilverStore(lake.spark, f"{staging}/silver"), GoldStore(lake.spark, f"{staging}/gold")
+        with journal.stage("silver", Event.SILVER_WRITTEN):
+            silver.write(to_silver(records))
+        with journal.stage("silver", Event.CHECKED):
+            staged, sources = silver.read(), _per_run(lake, "source_record_count", record_counts)
+            silver_verdicts = _passing(journal, "silver", SILVER_GATE.verdicts(measure_silver(staged, sources)))
+        if not silver_verdicts:
+            return
+
+        with journal.stage("gold", Event.GOLD_WRITTEN):
+            gold.write(to_gold(staged), journal.active)
+        with journal.stage("gold", Event.CHECKED):
+            sizes = {run_id: verdict.row_count for run_id, verdict in silver_verdicts.items()}
+            measured = _per_run(lake, "silver_rows", sizes).join(measure_gold(gold.read()), "run_id", "left")
+            gold_verdicts = _passing(journal, "gold", GOLD_GATE.verdicts(measured.fillna(0)))
+
         for run_id in journal.active:
-            _apply_verdicts(journal, run_id, silver_verdicts[run_id], gold_verdicts.get(run_id))
-        if journal.active:
-            _publish(silver, gold, lake, journal)
+            _note_quality(journal, run_id, silver_verdicts[run_id], gold_verdicts[run_id])
+            _publish(journal, lake, run_id, silver.folders.path(run_id), gold.folders.path(run_id))
 
 
-def _apply_verdicts(journal: Journal, run_id: str, silver: Row, gold: Row | None) -> None:
-    """Fail a run, or note its measurements. Only a run that fails the silver gate can lack a gold verdict."""
-    for layer, verdict in (("silver", silver), ("gold", gold)):
-        if not verdict.passed:
-            journal.fail(run_id, layer, QualityError(verdict.error_message))
-            return
+def _per_run(lake: Lake, name: str, counts: Mapping[str, int]) -> DataFrame:
+    rows = [{"run_id": run_id, name: count} for run_id, count in counts.items()]
+    return literal_frame(lake.spark, rows, f"run_id string, {name} bigint")
+
+
+def _passing(journal: Journal, layer: str, verdicts: Mapping[str, Row]) -> dict[str, Row]:
+    """Fail the runs that a gate refuses, and give the verdicts of the others."""
+    for run_id in journal.active:
+        if not verdicts[run_id].passed:
+            journal.fail(run_id, layer, QualityError(verdicts[run_id].error_message))
+    return {run_id: verdicts[run_id] for run_id in journal.active}
+
+
+def _note_quality(journal: Journal, run_id: str, silver: Row, gold: Row) -> None:
     quality = {
         "silver": {name: silver[name] for name in SILVER_METRICS},
         "gold": {name: gold[name] for name in GOLD_METRICS},
@@ -153,14 +179,13 @@ def _apply_verdicts(journal: Journal, run_id: str, silver: Row, gold: Row | None
     )
 
 
-def _publish(silver: DataFrame, gold: DataFrame, lake: Lake, journal: Journal) -> None:
-    with journal.stage("silver", "silver_write_seconds"):
-        lake.silver.write(silver, journal.active)
-    for run_id in journal.active:
-        journal.stage_done(Event.SILVER_WRITTEN, run_id, silver_path=lake.paths(run_id).silver)
+def _publish(journal: Journal, lake: Lake, run_id: str, staged_silver: str, staged_gold: str) -> None:
+    paths = journal.paths[run_id]
+    with journal.stage("silver", Event.SILVER_WRITTEN):
+        lake.own_folders.keep(staged_silver, paths.silver)
+    journal.stage_done(Event.SILVER_WRITTEN, run_id, silver_path=paths.silver)
 
-    with journal.stage("gold", "gold_write_seconds"):
-        lake.gold.write(gold, journal.active)
-    for run_id in journal.active:
-        journal.stage_done(Event.GOLD_WRITTEN, run_id, gold_path=lake.paths(run_id).gold)
-        journal.publish(run_id)
+    with journal.stage("gold", Event.GOLD_WRITTEN):
+        lake.own_folders.keep(staged_gold, paths.gold)
+    journal.stage_done(Event.GOLD_WRITTEN, run_id, gold_path=paths.gold)
+    journal.publish(run_id)

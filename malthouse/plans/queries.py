@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from malthouse.functions.json_text import field_names, object_shape, parse_object
 from malthouse.operators.frames import literal_frame
 from malthouse.operators.runs import run_ids_of
-from malthouse.plans.drill import restart_drill
+from malthouse.plans.drill import late_records_drill, restart_drill
 from malthouse.plans.lake import Lake
-from malthouse.plans.load import land_runs, load_runs, replay_lines
+from malthouse.plans.load import catch_up, land_runs, load_runs, replay_lines
+from malthouse.plans.retention import apply_retention, storage_tiers
 from malthouse.plans.scheduled import run_backlog
 from malthouse.sources.paging import RecordedSource
 from malthouse.sources.tables import read_table
@@ -69,8 +70,8 @@ def scheduled_run_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the layer build halfway through a run and start it again; return what readers saw.
 
-    The stop comes when the newest run has its silver but not its gold. One row per run, which says whether it was
-    published at the stop and at the end, with the sizes of its published layers.
+    The stop comes when the newest run that passes its gate has its silver but not its gold. One row per run, which
+    says whether it was published at the stop and at the end, with the sizes of its published layers.
     """
     return restart_drill(read_table(spark, data_dir, "bronze_records"), _new_lake(spark))
 
@@ -110,3 +111,34 @@ def screened_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.quarantine.screen(read_table(spark, data_dir, "bronze_lines"), lake.bronze)
     replay_lines(lake.bronze.read_lines(), lake)
     return lake.published_gold()
+
+
+def late_run_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every run without its late records, land those, and rebuild only the published runs that grew.
+
+    A record is late if a later run had begun to land. One row per run, location and type, with its published count
+    before and after, 0 where it had none.
+    """
+    return late_records_drill(read_table(spark, data_dir, "bronze_records"), _new_lake(spark))
+
+
+def load_monitoring_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every recorded run with a retry, and return the log that the lake keeps of all tries.
+
+    One row per event, numbered by try, with the status and id of that try's report.
+    """
+    responses, lake = read_table(spark, data_dir, "api_responses"), _new_lake(spark)
+    run_backlog(RecordedSource(responses), lake, run_ids_of(responses))
+    return lake.feed.timeline().select("run_id", "try_no", "event_no", "event", "record_count", "status", "report_id")
+
+
+def lake_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every run, archive all but the three newest published ones, and return what is stored in the end.
+
+    One row per run, which is ``live``, ``archived`` or ``failed``. An archived run has bronze and gold but no silver.
+    """
+    lake = _new_lake(spark)
+    lake.records.append(read_table(spark, data_dir, "bronze_records"))
+    catch_up(lake.records.read(), lake)
+    apply_retention(lake)
+    return storage_tiers(lake)

@@ -1,21 +1,19 @@
 """The entry point for a scheduler: load, try again on failure, and leave a file that says how it went."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from malthouse.functions.clock import new_run_id
 from malthouse.plans.journal import Listener, RunOutcome, log_as_json
-from malthouse.plans.lake import Lake
+from malthouse.plans.lake import MARKER_FILE, UNNAMED_RUN, Lake
 from malthouse.plans.load import Outcomes, load_runs
 from malthouse.sources.paging import PageSource
 from malthouse.storage import files
 
 MAX_TRIES = 2
 
-# Where markers and failure logs go within a lake, and their name if the scheduler gave no run id.
-MARKER_FILE = "gold/_markers/{}.done"
+# Where failure logs go within a lake.
 FAILURE_FILE = "monitoring/_failures/{}.log"
-UNNAMED_RUN = "latest"
 
 
 @dataclass(frozen=True)
@@ -31,7 +29,7 @@ class ScheduledRun:
 def run_scheduled(
     source: PageSource, lake: Lake, run_id: str | None = None, listener: Listener = log_as_json
 ) -> ScheduledRun:
-    """Load one run. A marker of an earlier load never keeps it from running."""
+    """Load one run. A marker of an earlier load never keeps it from running, and is withdrawn as it starts."""
     names = {run_id: run_id} if run_id else {new_run_id(): UNNAMED_RUN}
     return _run_with_retries(source, lake, names, listener)[0]
 
@@ -67,9 +65,8 @@ def _try_load(source: PageSource, lake: Lake, run_ids: list[str], listener: List
 
 def _leave_file(lake: Lake, name: str, outcome: RunOutcome) -> str:
     if outcome.error is None:
-        file_name = MARKER_FILE.format(name)
-        content = "\n".join(f"{field}={value}" for field, value in asdict(outcome.paths).items())
+        file_name, content = MARKER_FILE.format(name), outcome.paths.lines()
     else:
         file_name, content = FAILURE_FILE.format(name), str(outcome.error)
-    files.write_text(lake.spark, f"{lake.root}/{file_name}", content)
+    files.replace_text(lake.spark, f"{lake.root}/{file_name}", content)
     return file_name

@@ -5,24 +5,26 @@ answered by the first of its tries that succeeds. A source only supplies the res
 count is worked out here, for all runs and feeds at once.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from malthouse.functions.expressions import sum_where
 from malthouse.functions.json_text import ANY_SIZE, parse_array, split_objects
 from malthouse.functions.text import is_void, strip
 from malthouse.operators.joins import broadcast_if_small, lookup
-from malthouse.operators.ordered import running_total
+from malthouse.operators.ordered import range_of, running_total
 from malthouse.operators.runs import of_runs, run_ids_of
 from malthouse.storage.scratch import checkpoint
 
 FEED = ("run_id", "feed_id")
 PAGE = (*FEED, "page")
 FIRST_ERROR_STATUS = 400
+# The records that one task lands: about 128 MB of text.
+PARTITION_RECORDS = 300_000
 
 
 @dataclass(frozen=True)
@@ -139,9 +141,20 @@ class Listing:
         unanswered = F.when(~F.col("complete"), F.struct("feed_id", F.col("end_page").alias("page")))
         return self.pages.groupBy("run_id").agg(*counts, F.min(unanswered).alias("unanswered"))
 
-    def bodies(self, run_ids: Collection[str]) -> DataFrame:
-        """The pages that hold the records of some runs, each with its ``body``."""
-        return _with_bodies(of_runs(self._read_pages(), run_ids), of_runs(self.responses, run_ids))
+    def bodies(self, record_counts: Mapping[str, int]) -> DataFrame:
+        """The pages that hold the records of some runs, each with its ``body``, in partitions that follow page order.
+
+        The partitions are planned on the index, and its rows travel with the responses to pick out the answers.
+        So the bodies are read once and shuffled once, however large the index is.
+        """
+        spark, request = self.pages.sparkSession, [*PAGE, "attempt"]
+        count = max(spark.sparkContext.defaultParallelism, sum(record_counts.values()) // PARTITION_RECORDS)
+        pages = of_runs(self._read_pages(), record_counts)
+        responses = of_runs(self.responses, record_counts).select(*request, "body")
+        both = responses.unionByName(pages, allowMissingColumns=True).withColumn("part", range_of(pages, PAGE, count))
+        answered = F.max("record_count").over(Window.partitionBy("part", *request))
+        matched = both.repartitionById(count, "part").withColumn("record_count", answered)
+        return matched.dropna(subset=["body", "record_count"]).drop("part")
 
     def records(self) -> DataFrame:
         """The records of all runs that were read to their end, each with its page and ``item_no``."""

@@ -4,6 +4,8 @@ PySpark has no API for these, so this module, and no other, calls Hadoop's file
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -49,20 +51,82 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small UTF-8 file."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small UTF-8 file, so that readers see all of the old or all of the new content."""
+    system, location = _locate_unchecked(spark, path)
+    draft = _write_draft(spark, path, text.encode())
+    if not system.rename(draft, location):
+        # HDFS and object stores rename onto an existing file only through Hadoop's other interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
 
 
 def commit_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new UTF-8 file that readers see either whole or not at all."""
+    commit_bytes(spark, path, text.encode())
+
+
+def commit_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a new file that readers see either whole or not at all."""
+    move(spark, _write_draft(spark, path, content).toString(), path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not yet taken."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"{target} was created by another writer")
+
+
+class OwnFolders:
+    """The folders that one job has made, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession, staging_root: str) -> None:
+        self._spark = spark
+        self._staging_root = staging_root
+        self._made: set[str] = set()
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """A new folder for unfinished work, which goes at the end of the block with all that is left in it."""
+        folder = f"{self._staging_root}/{uuid4().hex}"
+        self._made.add(folder)
+        try:
+            yield folder
+        finally:
+            self.remove(folder)
+
+    def keep(self, staged: str, target: str) -> None:
+        """Move a folder out of a staging folder, to a path that is not yet taken."""
+        if not any(staged.startswith(f"{folder}/") for folder in self._made):
+            raise ValueError(f"{staged} was not staged by this job.")
+        move(self._spark, staged, target)
+        self._made.add(target)
+
+    def remove(self, folder: str) -> bool:
+        """Remove a folder if this job made it, and tell whether it did."""
+        if folder not in self._made:
+            return False
+        system, location = _locate(self._spark, folder)
+        system.delete(location, True)
+        self._made.remove(folder)
+        return True
+
+
+def _locate_unchecked(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Without the checksum files that Hadoop keeps on a local disk, which no rename can replace in the same step."""
     system, location = _locate(spark, path)
-    draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
-    write_text(spark, draft, text)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"{path} was created by another writer")
+    return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system, location
+
+
+def _write_draft(spark: SparkSession, beside: str, content: bytes) -> JavaObject:
+    system, draft = _locate_unchecked(spark, f"{beside.rpartition('/')[0]}/.draft-{uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+    return draft

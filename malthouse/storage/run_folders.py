@@ -1,7 +1,7 @@
 """Datasets with one folder per run, in which writing a run again replaces that run and no other."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -30,21 +30,28 @@ def partition_folder_bytes(column: str, value: Column) -> Column:
 
 @dataclass(frozen=True)
 class RunFolders:
-    """Files of one format under ``root/[ingestion_date=…/]run_id=…/``, split further by ``inner`` columns."""
+    """Files of one format under ``root/[ingestion_date=…/]run_id=…/``, split further by ``inner`` columns.
+
+    With ``builds``, it is a view for reading that knows only these runs, each by its subfolder ``build=…``.
+    """
 
     spark: SparkSession
     root: str
     file_format: str = "parquet"
     dated: bool = False
     inner: tuple[str, ...] = ()
+    builds: Mapping[str, int] | None = None
 
     def path(self, run_id: str) -> str:
         """The folder of a run."""
         date = [partition_folder("ingestion_date", run_id[:DATE_LENGTH])] if self.dated else []
-        return "/".join([self.root, *date, partition_folder("run_id", run_id)])
+        build = [] if self.builds is None else [f"build={self.builds[run_id]}"]
+        return "/".join([self.root, *date, partition_folder("run_id", run_id), *build])
 
     def run_ids(self) -> list[str]:
         """The runs that have a folder, oldest first. Other files and folders are ignored."""
+        if self.builds is not None:
+            return sorted(run_id for run_id in self.builds if files.exists(self.spark, self.path(run_id)))
         pattern = "/".join(f"{column}=*" for column in self._run_columns)
         folders = files.find(self.spark, self.root, pattern, only_folders=True)
         return sorted(unquote(folder.rpartition("/run_id=")[2]) for folder in folders)
@@ -55,6 +62,8 @@ class RunFolders:
         New runs are written together in one job. A stored run is overwritten as a whole folder, since
         overwriting its partitions would leave behind those for which it no longer has rows.
         """
+        if self.builds is not None:
+            raise ValueError("A build never changes.")
         stored = set(self.run_ids())
         if run_ids is None and not stored:
             self._write_together(rows)

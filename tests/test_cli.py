@@ -1,10 +1,13 @@
 """The command line, run within the tests' session."""
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from malthouse import cli
 from malthouse.catalog import all_queries
-from tests.support import RUN_1, RUN_2, recorded, records
+from malthouse.schema import Event
+from tests.support import RUN_1, RUN_2, frame, recorded, records
 
 
 @pytest.fixture
@@ -31,7 +34,21 @@ def test_a_lake_is_loaded_rebuilt_and_shown(run, tmp_path):
 
     assert run("replay", *lake) == (0, f"{RUN_1}: published\n")
     status, output = run("dashboard", *lake, "--country", "ys")
-    assert status == 0 and f"Run {RUN_1}" in output and "ys||rio|" in output
+    assert status == 0 and f"Run {RUN_1}" in output and "ys||rio|" in output and "|Todos " in output
+    assert run("retain", *lake)[1].split() == [f"{lake[1]}/{layer}/run_id={RUN_1}/build=1" for layer in ("silver", "gold")]
+
+
+def test_a_live_fetch_takes_its_number_of_tasks_from_the_command_line(spark):
+    args = cli._parser().parse_args(["load", "--lake", "x", "--url", "https://listing.example", "--parallel-requests", "3"])
+    assert cli._source(spark, args).parallel_requests == 3
+
+
+def test_a_try_that_may_still_end_in_time_is_not_shown_as_stalled(run, tmp_path):
+    now = datetime.now(UTC)
+    starts = [(1, 1, RUN_1, Event.STARTED, now - timedelta(hours=1), now), (2, 1, RUN_2, Event.STARTED, now, now)]
+    frame(starts, "log_events").write.parquet(str(tmp_path / "inbox"))
+    _, output = run("stream", "stalls", "--inbox", tmp_path / "inbox", "--state", tmp_path / "state")
+    assert RUN_1 in output and RUN_2 not in output
 
 
 def test_a_stream_catches_up_with_its_inbox(run, tmp_path):

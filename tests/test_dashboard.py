@@ -1,7 +1,13 @@
 """One page of the dashboard under a choice of its filter."""
 
+from collections import defaultdict
+
 from malthouse.dashboard.page import open_page
-from tests.support import RUN_1, RUN_2, frame, rows_of
+from malthouse.dashboard.queries import lake_dashboard_session
+from malthouse.dashboard.session import DashboardSession
+from malthouse.layers.sql import SILVER_STEPS
+from malthouse.plans.load import catch_up
+from tests.support import RUN_1, RUN_2, data_files, frame, plan_of, records, rows_of, run_sql
 
 GOLD = [
     (RUN_1, "ys", "old", "old", "old", 99),
@@ -36,3 +42,37 @@ def test_a_country_that_matches_nothing_shows_zeros():
 
 def test_a_new_lake_has_no_run_to_show(lake):
     assert open_page(lake.latest_gold()).run_id is None
+
+
+def test_a_session_reuses_loaded_gold_until_another_build_is_published(lake):
+    many = [{"id": str(number), "country": "Ys", "city": str(number)} for number in range(1200)]
+    with DashboardSession(lake) as session:
+        assert session.view() is None
+        catch_up(records(*many, {"id": "x", "country": "Avalon\t"}), lake)
+        page, first = session.view("ys"), session.shown()
+        assert (page.run_id, page.dataset_path) == (RUN_1, lake.paths(RUN_1).gold)
+        assert rows_of(page.options) == [("Todos", 1), ("avalon", 2), ("ys", 3)]
+        assert rows_of(page.figures.select("breweries_text", "types_text", "locations_text")) == [("1,200", "1", "1,200")]
+        assert session.shown() is first and "InMemoryTableScan" in plan_of(session.view().panels["state"])
+
+        catch_up(records(*many[:5]), lake)
+        assert session.view().figures.first().breweries_text == "5" and not first.gold.is_cached
+        last = session.shown()
+    assert not last.gold.is_cached
+
+
+def test_every_choice_is_seen_after_every_publication(spark, any_data):
+    runs, expected = defaultdict(list), []
+    sql = f"WITH {SILVER_STEPS} SELECT run_id, id, country, state, city, brewery_type FROM silver"
+    for run_id, *place in rows_of(run_sql(sql, any_data)):
+        runs[run_id].append(place)
+    for run_id, places in runs.items():
+        if all((place[0] or "").strip(" ") for place in places):
+            for number, choice in enumerate(["Todos", *sorted({place[1].strip() for place in places if place[1]})], 1):
+                shown = [tuple(place[1:]) for place in places if choice in ("Todos", place[1])]
+                types, locations = len({group[3] for group in shown}), len({group[:3] for group in shown})
+                expected.append((run_id, choice, number, f"{len(shown):,}", str(types), f"{locations:,}", len(set(shown))))
+
+    views = rows_of(lake_dashboard_session(spark, any_data))
+    assert [view[:-1] for view in views] == sorted(expected)
+    assert all(view[0] in view[-1] and data_files(view[-1]) for view in views)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from malthouse.errors import QualityError
 from malthouse.layers.bronze import count_line_records, parse_lines
 from malthouse.layers.gates import GOLD_GATE, PAYLOAD_GATE, SILVER_GATE
-from malthouse.layers.gold import to_gold
+from malthouse.layers.gold import GoldStore, to_gold
 from malthouse.layers.metrics import count_sources, measure_gold, reconcile
 from malthouse.layers.silver import SilverStore, to_silver
 from malthouse.layers.sql import PAYLOAD_STEPS
@@ -125,15 +125,16 @@ def test_stored_lines_keep_their_order_across_files_and_splits(spark, lake, no_s
         assert [row.line for row in lake.bronze.read_lines().orderBy("line_seq").collect()] == [row[2] for row in lines]
 
 
-def test_silver_has_one_file_per_state_and_reads_back_by_any_spelling(lake):
+def test_silver_has_one_file_per_state_and_reads_back_by_any_spelling(spark, tmp_path):
+    store = SilverStore(spark, str(tmp_path / "silver"))
     states = ["North End", " north  end", "07", "a/b", "long " * 70, "nul\0"]
     silver = to_silver(records(*({"id": str(at), "country": "Ys", "state": state} for at, state in enumerate(states))))
-    lake.silver.write(silver)
+    store.write(silver)
 
-    assert rows_of(lake.silver.read()) == rows_of(silver)
-    assert len(data_files(lake.paths(RUN_1).silver)) == 5
+    assert rows_of(store.read()) == rows_of(silver)
+    assert len(data_files(store.folders.path(RUN_1))) == 5
     for state, ids in {"NORTH END": ["0", "1"], "long_" * 69 + "long": ["4"], "7": [], "*": []}.items():
-        found = lake.silver.read_location("ys", state)
+        found = store.read_location("ys", state)
         assert sorted(row.id for row in found.collect()) == ids
         assert len(found.inputFiles()) == min(len(ids), 1)
 
@@ -146,13 +147,14 @@ def test_any_reader_gets_back_every_slug_that_fits_a_folder_name(spark, tmp_path
     assert sorted(row.state for row in plain.collect()) == sorted(fitting)
 
 
-def test_gold_is_sorted_across_its_files(spark, lake, awkward_data, no_shortcuts):
+def test_gold_is_sorted_across_its_files(spark, tmp_path, awkward_data, no_shortcuts):
+    store = GoldStore(spark, str(tmp_path / "gold"))
     gold = read_table(spark, awkward_data, "gold_archive").where(F.col("run_id") == RUN_2)
-    lake.gold.write(gold)
-    parts = data_files(lake.paths(RUN_2).gold)
+    store.write(gold)
+    parts = data_files(store.folders.path(RUN_2))
     stored = [tuple(row.values()) for part in parts for row in pq.ParquetFile(part).read(GOLD_GROUP).to_pylist()]
     assert len(parts) > 1 and len(stored) == gold.count()
     assert stored == sorted(stored, key=nulls_first)
 
-    lake.gold.write(gold, max_files=1)
-    assert len(data_files(lake.paths(RUN_2).gold)) == 1
+    store.write(gold, max_files=1)
+    assert len(data_files(store.folders.path(RUN_2))) == 1

@@ -8,12 +8,15 @@ import pytest
 
 from malthouse.errors import FetchError, QualityError
 from malthouse.layers.sql import PAYLOAD_STEPS
+from malthouse.monitoring.queries import attempts_from_logs, run_history
 from malthouse.plans.drill import JobKilled, kill_after_silver
-from malthouse.plans.load import build_layers, catch_up, run_load
-from malthouse.plans.queries import medallion_run_report, scheduled_run_markers
+from malthouse.plans.lake import Lake
+from malthouse.plans.load import build_layers, catch_up, rebuild_grown, run_load
+from malthouse.plans.queries import load_monitoring_feed, medallion_run_report, scheduled_run_markers
 from malthouse.plans.scheduled import run_scheduled
 from malthouse.schema import STAGE_TIMINGS, Event
 from malthouse.sources.paging import FetchOptions
+from malthouse.sources.tables import read_table, table_path
 from tests.support import RUN_1, RUN_2, RUN_3, data_files, recorded, records, rows_of, run_sql
 
 FOX = {"id": "fox", "name": "Fox", "brewery_type": "Micro", "country": "Ys", "state": "Öst", "city": "Rio", "x": [1]}
@@ -96,6 +99,47 @@ def test_catching_up_rebuilds_only_new_runs_and_those_with_late_records(lake):
     assert rows_of(lake.published_gold().groupBy("run_id").sum()) == [(RUN_1, 2), (RUN_2, 1), (RUN_3, 1)]
 
 
+def test_rebuilding_grown_runs_leaves_failed_runs_and_the_files_of_others_alone(lake):
+    on_time = [FOX, FOX | {"run_id": RUN_2}, {"id": None, "run_id": RUN_3}]
+    catch_up(records(*on_time), lake)
+    untouched = [report_of(lake, RUN_2), report_of(lake, RUN_3), data_files(lake.paths(RUN_2).silver)]
+    grown = records(*on_time, OWL, OWL | {"run_id": RUN_3})
+
+    assert list(rebuild_grown(grown, lake)) == [RUN_1]
+    assert rebuild_grown(grown, lake) == {}
+    assert [report_of(lake, RUN_2), report_of(lake, RUN_3), data_files(lake.paths(RUN_2).silver)] == untouched
+
+
+def test_a_reader_that_opened_a_run_keeps_all_of_it_through_a_rerun(lake):
+    run_load(recorded(RUN_1, [FOX], []), lake, RUN_1)
+    silver, gold = lake.published_silver(), lake.published_gold()
+    run_load(recorded(RUN_1, [OWL], []), lake, RUN_1)
+
+    assert (rows_of(silver.select("id")), rows_of(gold.select("city"))) == ([("fox",)], [("rio",)])
+    assert rows_of(lake.published_silver().select("id")) == [("owl",)]
+    assert rows_of(lake.published_gold()) == [(RUN_1, None, None, None, None, 1)]
+
+
+def test_a_load_keeps_nothing_on_the_executors_and_leaves_nothing_staged(spark, lake):
+    def cached_rdds() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    earlier, during = cached_rdds(), set()
+    catch_up(records(FOX, {"id": None, "run_id": RUN_2}), lake, lambda event: during.update(cached_rdds()))
+    assert during <= earlier and not list(Path(lake.root, "_staging").iterdir())
+
+
+def test_the_marker_of_a_run_agrees_with_its_report_after_every_rerun(lake):
+    marker = Path(lake.root, run_scheduled(recorded(RUN_1, [FOX], []), lake, RUN_1).file_name)
+    assert marker.exists()
+    with pytest.raises(QualityError):
+        run_load(recorded(RUN_1, []), lake, RUN_1)
+    assert not marker.exists() and not lake.published()
+
+    run_scheduled(recorded(RUN_1, [OWL], []), lake, RUN_1)
+    assert f"gold={report_of(lake, RUN_1)['artifacts']['gold_path']}" in marker.read_text().splitlines()
+
+
 @dataclass
 class ShakySource:
     """Fails a number of times and then serves one place. The outage is made up for the test."""
@@ -113,7 +157,7 @@ class ShakySource:
 def test_a_scheduled_run_is_tried_again_and_a_marker_never_holds_it_back(lake):
     first = run_scheduled(ShakySource(outages=1), lake)
     assert (first.succeeded, first.tries, first.file_name) == (True, 2, "gold/_markers/latest.done")
-    assert lake.gold.read_latest().first().run_id == first.run_id
+    assert lake.latest_gold().first().run_id == first.run_id
 
     second = run_scheduled(ShakySource(outages=2), lake)
     assert (second.succeeded, second.tries, second.file_name) == (False, 2, "monitoring/_failures/latest.log")
@@ -121,6 +165,20 @@ def test_a_scheduled_run_is_tried_again_and_a_marker_never_holds_it_back(lake):
     assert report_of(lake, second.run_id)["error"]["type"] == "ConnectionError"
 
 
+def test_the_monitoring_queries_find_every_try_in_the_tables_of_a_lake(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), site_id=7)
+    run_scheduled(ShakySource(outages=1), lake, RUN_1)
+    with pytest.raises(JobKilled):
+        run_load(ShakySource(outages=0), lake, RUN_1, kill_after_silver)
+
+    for name in ("run_reports", "log_events"):
+        assert spark.read.parquet(table_path(lake.tables, name)).dtypes == read_table(spark, lake.tables, name).dtypes
+    tries = attempts_from_logs(spark, lake.tables).select("site_id", "try_no", "outcome", "record_count")
+    assert rows_of(tries) == [(7, 1, "FAILED", None), (7, 2, "SUCCESS", 1), (7, 3, "UNFINISHED", 1)]
+    (run,) = run_history(spark, lake.tables).collect()
+    assert (run.site_id, run.run_id, run.status, run.reports) == (7, RUN_1, "SUCCESS", 2)
+
+
 @pytest.fixture(scope="module")
 def fates(awkward_data) -> dict[str, tuple]:
     """Per recorded run, the stage at which it must fail, its records and its distinct ids."""
@@ -160,3 +218,18 @@ def test_every_scheduled_run_leaves_a_marker_or_a_log(spark, awkward_data, fates
             marker = dict(line.split("=", 1) for line in run.content.splitlines())
             assert list(marker) == ["run_id", "bronze", "silver", "gold", "monitoring"]
             assert marker.pop("run_id") == run.run_id and all(Path(path).exists() for path in marker.values())
+
+
+def test_the_feed_logs_every_try_as_far_as_it_came(spark, awkward_data, fates):
+    steps = [Event.STARTED, Event.FETCHED, Event.BRONZE_WRITTEN, Event.CHECKED, Event.SILVER_WRITTEN, Event.GOLD_WRITTEN]
+    logs = {None: [*steps, Event.FINISHED], "silver": [*steps[:3], Event.FAILED]}
+    expected = [
+        (run_id, try_no, number, event, fetched if event == Event.FETCHED else None, "FAILED" if stage else "SUCCESS")
+        for run_id, (stage, fetched, _) in fates.items()
+        for try_no in ([1, 2] if stage else [1])
+        for number, event in enumerate(logs.get(stage, [Event.STARTED, Event.FAILED]), 1)
+    ]
+    rows = rows_of(load_monitoring_feed(spark, awkward_data))
+    assert [row[:-1] for row in rows] == expected
+    reports = {(*row[:2], row[-1]) for row in rows}
+    assert len(reports) == len({row[:2] for row in rows}) == len({row[-1] for row in rows} - {None})

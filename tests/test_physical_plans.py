@@ -2,11 +2,14 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from malthouse.dashboard.page import open_page
 from malthouse.layers.gold import to_gold
-from malthouse.layers.silver import to_silver
+from malthouse.layers.silver import SilverStore, to_silver
+from malthouse.sources.paging import Listing
 from malthouse.sources.tables import read_table, table_path
-from tests.support import plan_of, records
+from tests.support import RUN_1, plan_of, recorded, records
 
 
 def test_gold_reads_only_the_columns_that_it_needs(spark, sample_data):
@@ -26,9 +29,10 @@ def test_the_run_and_country_of_a_page_reach_the_scan(spark, sample_data):
     assert f"EqualTo(run_id,{page.run_id})" in pushed and "EqualTo(country,ys)" in pushed
 
 
-def test_a_filter_on_a_slug_skips_silver_folders(lake):
-    lake.silver.write(to_silver(records({"id": "a", "country": "Ys"}, {"id": "b", "country": "Avalon"})))
-    plan = plan_of(lake.silver.read().where("country_partition = 'ys'"))
+def test_a_filter_on_a_slug_skips_silver_folders(spark, tmp_path):
+    store = SilverStore(spark, str(tmp_path / "silver"))
+    store.write(to_silver(records({"id": "a", "country": "Ys"}, {"id": "b", "country": "Avalon"})))
+    plan = plan_of(store.read().where("country_partition = 'ys'"))
     assert re.search(r"PartitionFilters: \[[^\]]*country_partition#\d+ = ys", plan)
 
 
@@ -37,3 +41,14 @@ def test_json_text_is_spread_over_the_cores_only_if_it_lies_in_a_lone_file(spark
     assert "RoundRobinPartitioning" in plan_of(lines) or spark.sparkContext.defaultParallelism == 1
     lines.repartition(2).write.parquet(table_path(str(tmp_path), "bronze_lines"))
     assert "Exchange" not in plan_of(read_table(spark, str(tmp_path), "bronze_lines"))
+
+
+def test_bodies_are_shuffled_once_into_partitions_that_follow_page_order(as_if_large):
+    source = recorded(RUN_1, *([{"id": page}] for page in range(60)), [], [{"id": "past the end"}])
+    bodies = Listing.index(source.recording).bodies({RUN_1: 60})
+    plan = bodies._sc._jvm.PythonSQLUtils.explainString(bodies._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"Exchange\nInput .*body#", plan)) == 1
+
+    placed = bodies.select("page", F.spark_partition_id()).orderBy("page").collect()
+    pages, partitions = map(list, zip(*placed))
+    assert pages == list(range(1, 61)) and partitions == sorted(partitions)

@@ -1,5 +1,6 @@
 """Run folders, merged tables and the shared scratch folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -94,6 +95,31 @@ def test_a_commit_never_replaces_another(spark, tmp_path):
     assert files.read_text(spark, path) == "första"
 
 
+def test_a_file_that_is_being_replaced_is_always_read_whole(spark, tmp_path):
+    path, texts = str(tmp_path / "status"), ["short", "long " * 5000]
+    files.replace_text(spark, path, texts[0])
+    with ThreadPoolExecutor(1) as pool:
+        writing, seen = pool.submit(lambda: [files.replace_text(spark, path, text) for text in texts * 30]), set()
+        while not writing.done():
+            seen.add(files.read_text(spark, path))
+    assert writing.result() and seen <= set(texts)
+
+
+def test_a_job_can_remove_only_the_folders_that_it_made(spark, tmp_path):
+    own, foreign = files.OwnFolders(spark, str(tmp_path / "staging")), tmp_path / "foreign"
+    foreign.mkdir()
+    with own.staging() as staging:
+        for name in ("kept", "left over"):
+            Path(staging, name).mkdir(parents=True)
+        own.keep(f"{staging}/kept", str(tmp_path / "kept"))
+        with pytest.raises(FileExistsError):
+            own.keep(f"{staging}/left over", str(foreign))
+        with pytest.raises(ValueError):
+            own.keep(str(foreign), str(tmp_path / "taken"))
+    assert own.remove(str(tmp_path / "kept")) and not own.remove(str(foreign))
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["foreign", "staging"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert Path(scratch_folder(spark, "test")).parent == Path(shared)
