@@ -1,6 +1,6 @@
 """What happens to places from one run to the next.
 
-All functions take bronze records. They deduplicate before they follow an id through time, so the
+Bronze records are deduplicated before an id is followed through time, so the
 window of an id holds at most one row per run, however many copies of it were landed.
 """
 
@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from malthouse.functions.text import is_blank, or_unknown
-from malthouse.layers.silver import KEPT_FIELDS, sightings, with_slugs
+from malthouse.layers.silver import KEPT_FIELDS, sightings, to_silver, with_slugs
 from malthouse.operators.runs import with_calendar
+from malthouse.schema import LOCATION
 
 VERSIONED_FIELDS = ("name", "brewery_type", "city", "state", "country", "is_closed")
 FILLED_FIELDS = ("name", "brewery_type", "city", "state", "country")
@@ -29,9 +30,14 @@ def change_log(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     ``before`` and ``after`` are structs of those fields in ``previous_run_id`` and in ``run_id``; either
     is null if the id is not listed then.
     """
-    listed = sightings(records).select("run_id", "id", F.struct(*fields).alias("now"))
+    return changes_between(sightings(records), records, fields)
+
+
+def changes_between(places: DataFrame, runs: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """The ``change_log`` of rows that are already one per run and id, over the run ids that occur in ``runs``."""
+    listed = places.select("run_id", "id", F.struct(*fields).alias("now"))
     was_listed = F.lag("run_id").over(_timeline()) == F.col("previous_run_id")
-    steps = with_calendar(listed, records, spread="id").withColumns(
+    steps = with_calendar(listed, runs, spread="id").withColumns(
         {
             "earlier": F.when(was_listed, F.lag("now").over(_timeline())),
             "vanishes": ~F.lead("run_id").over(_timeline()).eqNullSafe(F.col("next_run_id")),
@@ -133,10 +139,29 @@ def fills_from_earlier_runs(records: DataFrame) -> DataFrame:
 
 
 def repaired(records: DataFrame) -> DataFrame:
-    """The silver rows with an id, with those fills applied. A blank that no earlier run can fill stays."""
+    """The silver rows, with blanks filled from the same place's earlier runs. Rows without an id stay as they are.
+
+    A name or type takes its last earlier value. A location is only ever replaced whole, by an earlier one that has
+    all of its parts and more: the fullest such, and of those the latest.
+    """
 
     def repair(name: str) -> Column:
         given = F.when(~is_blank(name), F.col(name))
         return F.coalesce(given, _last_known(given), F.col(name))
 
-    return with_slugs(sightings(records).withColumns({name: repair(name) for name in FILLED_FIELDS}))
+    def parts_known(location: Column) -> Column:
+        return sum((~is_blank(location[name])).cast("int") for name in LOCATION)
+
+    def offer(earlier: Column, position: Column) -> Column:
+        agreeing = sum(F.when(~is_blank(name) & (earlier[name] == F.col(name)), 1).otherwise(0) for name in LOCATION)
+        completes = (agreeing == parts_known(here)) & (parts_known(earlier) > agreeing)
+        return F.when(completes, F.struct(parts_known(earlier), position, earlier.alias("location")))
+
+    # Only moves are listed, which keeps the list short however many runs there are.
+    here = F.struct(*LOCATION)
+    moves = to_silver(records).withColumn("moved_to", F.when(~here.eqNullSafe(F.lag(here).over(_timeline())), here))
+    places = moves.withColumn("so_far", F.collect_list("moved_to").over(_timeline()))
+    places = places.withColumn("best", F.coalesce(F.array_max(F.transform("so_far", offer))["location"], here))
+    filled = {name: F.col("best")[name] if name in LOCATION else repair(name) for name in FILLED_FIELDS}
+    followed = {name: F.when(F.col("id").isNull(), F.col(name)).otherwise(value) for name, value in filled.items()}
+    return with_slugs(places.withColumns(followed)).drop("moved_to", "so_far", "best")

@@ -1,16 +1,17 @@
 """Stored tables of the present state, kept up to date batch by batch: the places and their counts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from malthouse.history.changes import change_log
+from malthouse.history.changes import changes_between
 from malthouse.layers.gold import totals
-from malthouse.layers.silver import cleaned
-from malthouse.operators.frames import empty_frame, union_all
+from malthouse.layers.silver import cleaned, sightings
+from malthouse.operators.frames import literal_frame
 from malthouse.operators.joins import join_on
 from malthouse.operators.runs import run_ids_of
 from malthouse.schema import GOLD_GROUP
-from malthouse.sources.tables import GOLD_SCHEMA
 from malthouse.storage.keyed_table import BatchLabel, KeyedTable
 from malthouse.storage.run_folders import RunFolders
 from malthouse.storage.scratch import scratch_folder
@@ -20,7 +21,9 @@ _PLACE_SCHEMA = (
     "id string, name string, brewery_type string, city string, state string, country string, "
     "website_url string, is_closed boolean, last_run_id string, ingest_seq bigint, first_run_id string"
 )
-_COUNT_SCHEMA = "country string, state string, city string, brewery_type string, brewery_count bigint"
+_GROUP_SCHEMA = "country string, state string, city string, brewery_type string"
+_COUNT_SCHEMA = f"{_GROUP_SCHEMA}, brewery_count bigint"
+_SNAPSHOT_SCHEMA = f"id string, {_GROUP_SCHEMA}, run_id string"
 
 
 class CurrentPlaces:
@@ -31,7 +34,7 @@ class CurrentPlaces:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, _PLACE_SCHEMA, _one_per_id)
+        self.table = KeyedTable(spark, path, _PLACE_SCHEMA, _one_per_id, sliced_by="id")
 
     def merge(self, records: DataFrame) -> None:
         """Insert the new ids of a batch of bronze records, and update those of which it has newer rows."""
@@ -98,30 +101,36 @@ class CurrentGold:
         """The groups that hold a place."""
         return self.table.read()
 
-    def apply(self, traffic: DataFrame, batch: BatchLabel) -> None:
+    def apply(self, traffic: DataFrame, batch: BatchLabel, note: str | None = None) -> None:
         """Add a batch's ``group_traffic``, unless that batch has been applied. Emptied groups are removed."""
-        self.table.merge(traffic.withColumn("brewery_count", F.col("entered") - F.col("departed")), batch)
+        self.table.merge(traffic.withColumn("brewery_count", F.col("entered") - F.col("departed")), batch, note)
 
     def refresh(self, records: DataFrame) -> DataFrame:
-        """Apply, oldest first, the runs of ``records`` that are new to the table.
+        """Apply, oldest first, the runs of ``records`` that are new to the table. Older ones are not read.
 
-        ``records`` must also hold the run that was applied last; older ones are not read. Gives the new
-        runs' traffic, with each group's stored count after the run.
+        Each run's places and their groups are stored as they were applied, and its commit names them. The next
+        run is compared with that snapshot, so records that land late for an applied run cannot skew the counts.
+        Gives the new runs' traffic, with each group's count after the run.
         """
-        spark, run_ids = records.sparkSession, run_ids_of(records)
-        applied = self.table.last_batch()
-        if applied is not None and applied not in run_ids:
-            raise ValueError(f"The records lack run {applied}, against which changes must be found.")
-        due = [run_id for run_id in run_ids if applied is None or run_id > applied]
-
-        recent = records.where(F.col("run_id") >= (applied or ""))
-        traffic = group_traffic(change_log(recent, GOLD_GROUP), "run_id")
+        spark, applied = records.sparkSession, self.table.last_batch()
+        recent = records if applied is None else records.where(F.col("run_id") > applied)
+        due, folder = run_ids_of(recent), f"places-{uuid4().hex}"
+        self._snapshots(folder).write(sightings(recent).select("run_id", "id", *GOLD_GROUP), due)
+
+        places, run_ids = self._snapshots(folder).read(_SNAPSHOT_SCHEMA), due
+        if applied is not None:
+            places = places.union(self._snapshots(self.table.last_note()).read(_SNAPSHOT_SCHEMA, [applied]))
+            run_ids = [applied, *due]
+        runs = literal_frame(spark, [{"run_id": run_id} for run_id in run_ids], "run_id string")
+        traffic = group_traffic(changes_between(places, runs, GOLD_GROUP), "run_id")
         by_run = RunFolders(spark, scratch_folder(spark, "traffic"))
         by_run.write(traffic, due)
 
-        counts = [empty_frame(spark, GOLD_SCHEMA)]
+        changes = join_on(by_run.read(traffic.schema).select(*traffic.columns), self.read(), GOLD_GROUP, "left")
         for run_id in due:
-            self.apply(by_run.read(traffic.schema, [run_id]), run_id)
-            counts.append(self.read().withColumn("run_id", F.lit(run_id)))
-        changes = by_run.read(traffic.schema).select(*traffic.columns)
-        return join_on(changes, union_all(counts), ["run_id", *GOLD_GROUP], "left").fillna(0, "brewery_count")
+            self.apply(by_run.read(traffic.schema, [run_id]), run_id, folder)
+        net_so_far = F.sum(F.col("entered") - F.col("departed")).over(Window.partitionBy(*GOLD_GROUP).orderBy("run_id"))
+        return changes.withColumn("brewery_count", F.coalesce("brewery_count", F.lit(0)) + net_so_far)
+
+    def _snapshots(self, folder: str) -> RunFolders:
+        return RunFolders(self.table.spark, f"{self.table.path}/{folder}")

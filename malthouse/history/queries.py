@@ -82,6 +82,6 @@ def last_known_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's gold counts, with a missing type or location taken from the place's earlier runs.
 
-    Records without an id cannot be followed from run to run and are left out.
+    A location is completed only from an earlier one that agrees with it, so none is invented. Totals equal gold's.
     """
     return to_gold(changes.repaired(read_table(spark, data_dir, "bronze_records")))

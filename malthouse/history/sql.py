@@ -2,7 +2,7 @@
 
 from malthouse.functions.sql import blank, or_unknown
 from malthouse.layers.sql import CLEANED_COLUMNS, SILVER_STEPS
-from malthouse.schema import GOLD_GROUP
+from malthouse.schema import LOCATION
 
 PLACE_STEPS = f"""
 places AS (
@@ -95,12 +95,22 @@ FROM cells gap LEFT JOIN (SELECT * FROM cells WHERE NOT {blank("text")}) known
     ON known.id = gap.id AND known.field_name = gap.field_name AND known.run_id < gap.run_id
 WHERE {blank("gap.text")} GROUP BY ALL"""
 
-_REPAIRED = ", ".join(
-    f"coalesce(max(filled_value) FILTER (field_name = '{name}'), max({name})) AS {name}" for name in GOLD_GROUP
-)
+
+def _parts_known(table: str) -> str:
+    return " + ".join(f"(NOT {blank(f'{table}.{name}')})::INT" for name in LOCATION)
+
+
+_AGREES = " AND ".join(f"({blank(f'own.{name}')} OR own.{name} = earlier.{name})" for name in LOCATION)
 
 REPAIRED_GOLD = f"""
-WITH {_SIGHTING_STEPS}
-SELECT *, count(*) AS brewery_count
-FROM (SELECT run_id, {_REPAIRED} FROM seen LEFT JOIN ({LAST_KNOWN_FILL}) USING (run_id, id) GROUP BY run_id, id)
+WITH {SILVER_STEPS},
+located AS (
+    SELECT own.run_id, own.id, own.brewery_type,
+           {", ".join(f"if(earlier.id IS NULL, own.{name}, earlier.{name}) AS {name}" for name in LOCATION)}
+    FROM silver own LEFT JOIN silver earlier ON earlier.id = own.id AND earlier.run_id < own.run_id
+        AND {_AGREES} AND {_parts_known("earlier")} > {_parts_known("own")}
+    QUALIFY row_number() OVER (
+        PARTITION BY own.run_id, own.id ORDER BY {_parts_known("earlier")} DESC, earlier.run_id DESC) = 1)
+SELECT run_id, country, state, city, coalesce(filled_value, brewery_type) AS brewery_type, count(*) AS brewery_count
+FROM located LEFT JOIN (SELECT * FROM ({LAST_KNOWN_FILL}) WHERE field_name = 'brewery_type') USING (run_id, id)
 GROUP BY ALL"""

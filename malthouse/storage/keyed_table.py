@@ -1,19 +1,23 @@
 """A Parquet table with one row per key, into which batches are merged."""
 
 import json
+import math
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from malthouse.operators.frames import empty_frame
 from malthouse.operators.joins import broadcast_if_small, join_on
 from malthouse.storage import files
 
 # A folder up to this size is not worth keeping apart: the next merge takes it in.
-SMALL_FOLDER_BYTES = 256 << 20
+SMALL_FOLDER_BYTES = 8 << 20
+# The size of the slices in which a folder is stored if rows are looked up in it. A key costs one slice to read.
+SLICE_BYTES = 8 << 20
 
 BatchLabel = int | str
 
@@ -22,8 +26,10 @@ BatchLabel = int | str
 class _Commit:
     number: int = 0
     batch: BatchLabel | None = None
-    # The folders in use, oldest first, with their sizes in bytes.
+    note: str | None = None
+    # The folders in use, oldest first, with their sizes in bytes, and the number of slices of those that have any.
     folders: dict[str, int] = field(default_factory=dict)
+    slices: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -37,26 +43,36 @@ class KeyedTable:
     over all files, so updating in place would rewrite a large table for every small batch. A folder is
     therefore left alone until the newer ones have grown to its size, and readers combine the few that
     there are. Replaced folders stay where they are, so a frame that was read earlier stays valid.
+
+    With ``sliced_by``, folders are split by a hash of that column into slices of a fixed size. Reading some keys
+    then opens only their slices, and costs no more as the table grows.
     """
 
     spark: SparkSession
     path: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
+    sliced_by: str | None = None
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as of the newest commit: all of them, or those whose key is among ``keys``."""
-        folders = self._newest_commit().folders
-        rows = self._load(folders)
-        if keys is not None and folders:
-            rows = join_on(rows, broadcast_if_small(keys.distinct()), keys.columns, "semi")
-        return self._combined(rows) if len(folders) > 1 else rows
+        """The rows as of the newest commit: all of them, or those that agree with a row of ``keys``."""
+        last = self._newest_commit()
+        if keys is None or not last.folders:
+            rows = self._load(last.folders)
+        else:
+            wanted = broadcast_if_small(keys.distinct())
+            rows = join_on(self._load(self._holding(wanted, last)), wanted, keys.columns, "semi")
+        return self._combined(rows) if len(last.folders) > 1 else rows
 
     def last_batch(self) -> BatchLabel | None:
         """The label of the newest labelled batch that has been merged."""
         return self._newest_commit().batch
 
-    def merge(self, changes: DataFrame, batch: BatchLabel | None = None) -> None:
+    def last_note(self) -> str | None:
+        """The note that was committed together with that batch."""
+        return self._newest_commit().note
+
+    def merge(self, changes: DataFrame, batch: BatchLabel | None = None, note: str | None = None) -> None:
         """Combine rows that have the table's columns with the stored ones.
 
         Changes that must not count twice are given a ``batch`` label, which rises from merge to merge.
@@ -64,30 +80,62 @@ class KeyedTable:
         """
         last = self._newest_commit()
         if batch is None:
-            self._rewrite(last, _outgrown(last.folders), changes, last.batch)
+            self._rewrite(last, _outgrown(last.folders), changes)
         elif last.batch is None or batch > last.batch:
-            self._rewrite(last, _outgrown(last.folders), changes, batch)
+            self._rewrite(replace(last, batch=batch, note=note), _outgrown(last.folders), changes)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which readers then scan without a shuffle."""
         last = self._newest_commit()
         if len(last.folders) > 1:
-            self._rewrite(last, list(last.folders), empty_frame(self.spark, self.schema), last.batch)
-
-    def _rewrite(self, last: _Commit, replaced: list[str], changes: DataFrame, batch: BatchLabel | None) -> None:
-        stored, folder = self._load(replaced), f"data-{last.number + 1}-{uuid4().hex}"
-        self._combined(stored.union(changes.select(stored.columns))).write.parquet(f"{self.path}/{folder}")
-
-        kept = {name: size for name, size in last.folders.items() if name not in replaced}
-        commit = _Commit(last.number + 1, batch, kept | {folder: files.size_of(self.spark, f"{self.path}/{folder}")})
-        files.commit_text(self.spark, self._commit_file(commit.number), json.dumps(asdict(commit)))
+            self._rewrite(last, list(last.folders), empty_frame(self.spark, self.schema))
+
+    def _rewrite(self, last: _Commit, replaced: list[str], changes: DataFrame) -> None:
+        stored, number = self._load(replaced), last.number + 1
+        slices = self._slices_for(sum(last.folders[name] for name in replaced))
+        folder, size = self._write(self._combined(stored.union(changes.select(stored.columns))), number, slices)
+        # The size of a batch shows only once it is written. After a very large one, the folder is cut anew.
+        if self._slices_for(size) > 4 * slices:
+            slices = self._slices_for(size)
+            folder, size = self._write(self._load([folder]), number, slices)
+
+        folders = {name: kept for name, kept in last.folders.items() if name not in replaced} | {folder: size}
+        sliced = {name: count for name, count in (last.slices | {folder: slices}).items() if name in folders and count > 1}
+        commit = replace(last, number=number, folders=folders, slices=sliced)
+        files.commit_text(self.spark, self._commit_file(number), json.dumps(asdict(commit)))
+
+    def _slices_for(self, size: int) -> int:
+        return math.ceil(size / SLICE_BYTES) if self.sliced_by and size else 1
+
+    def _write(self, rows: DataFrame, number: int, slices: int) -> tuple[str, int]:
+        folder = f"data-{number}-{uuid4().hex}"
+        if slices > 1:
+            sliced = rows.withColumn("slice", self._slice(slices)).hint("rebalance", "slice")
+            sliced.write.parquet(f"{self.path}/{folder}", partitionBy="slice")
+        else:
+            rows.write.parquet(f"{self.path}/{folder}")
+        return folder, files.size_of(self.spark, f"{self.path}/{folder}")
+
+    def _slice(self, slices: int) -> Column:
+        return F.pmod(F.xxhash64(self.sliced_by), F.lit(slices))
+
+    def _holding(self, keys: DataFrame, last: _Commit) -> list[str]:
+        """The folders and slices in which ``keys`` can be. At most one name per stored slice is collected."""
+        whole = [name for name in last.folders if name not in last.slices]
+        if not last.slices:
+            return whole
+        names = [F.concat(F.lit(f"{name}/slice="), self._slice(count)) for name, count in last.slices.items()]
+        touched = keys.select(F.explode(F.array(*names))).distinct().collect()
+        return whole + [name for (name,) in touched if files.exists(self.spark, f"{self.path}/{name}")]
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self.combine(rows).select(rows.columns)
 
     def _load(self, folders: Iterable[str]) -> DataFrame:
         paths = [files.literal(f"{self.path}/{name}") for name in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{number:012d}.json"

@@ -68,7 +68,8 @@ class StalledRuns(StreamJob):
 
     A stream-to-stream join would need a watermark and so drop late events. Instead the ends are stored by
     slots of time as long as the patience. All that matters to a start is the last end within its own slot
-    and the first end in the slot after, so starts and ends are never paired one by one.
+    and the first end in the slot after, so starts and ends are never paired one by one, and a batch reads
+    and judges only the slots that its own events fall into.
     """
 
     TABLE = "log_events"
@@ -79,8 +80,8 @@ class StalledRuns(StreamJob):
         slot = "site_id bigint, run_id string, slot bigint"
         ends = f"{slot}, last_within bigint, first_after bigint"
         alerts = f"event_id bigint, {slot}, started_at timestamp, ended boolean"
-        self._ends = KeyedTable(spark, f"{root}/ends", ends, _outermost_ends)
-        self._alerts = KeyedTable(spark, f"{root}/alerts", alerts, _with_withdrawals)
+        self._ends = KeyedTable(spark, f"{root}/ends", ends, _outermost_ends, sliced_by="slot")
+        self._alerts = KeyedTable(spark, f"{root}/alerts", alerts, _with_withdrawals, sliced_by="slot")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         micros = F.unix_micros("logged_at")
@@ -90,10 +91,11 @@ class StalledRuns(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         is_start = F.col("event") == Event.STARTED
-        self._ends.merge(self._by_slot(batch.where(~is_start)))
+        new_ends = self._by_slot(batch.where(~is_start))
+        self._ends.merge(new_ends)
 
         new = batch.where(is_start).withColumns({"started_at": F.col("logged_at"), "is_new": F.lit(True)})
-        standing = self._standing().withColumn("is_new", F.lit(False))
+        standing = self._standing(new_ends.select(*_SLOT)).withColumn("is_new", F.lit(False))
         starts = standing.unionByName(new, allowMissingColumns=True).select(*_ALERT, "slot", "is_new")
         ends = self._ends.read(starts.select(*_SLOT))
         judged = lookup(starts, ends, _SLOT, spread="event_id").withColumn("ended", self._has_ended())
@@ -107,8 +109,8 @@ class StalledRuns(StreamJob):
             return alerts
         return alerts.where(F.unix_micros("started_at") + self._patience < F.unix_micros(F.lit(now)))
 
-    def _standing(self) -> DataFrame:
-        return self._alerts.read().where(~F.col("ended"))
+    def _standing(self, slots: DataFrame | None = None) -> DataFrame:
+        return self._alerts.read(slots).where(~F.col("ended"))
 
     def _by_slot(self, ends: DataFrame) -> DataFrame:
         at = F.unix_micros("logged_at")

@@ -37,6 +37,7 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         limits.setattr(ordered, "BLOCK_ROWS", 5)
         limits.setattr(near_texts, "CROWD", 6)
         limits.setattr(keyed_table, "SMALL_FOLDER_BYTES", 0)
+        limits.setattr(keyed_table, "SLICE_BYTES", 4000)
         yield
 
 

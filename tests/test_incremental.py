@@ -1,28 +1,31 @@
 """Stored tables and streams end up the same whatever the batches, their order and the stops between them."""
 
 import os
+from itertools import pairwise
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from malthouse.history import sql as history_sql
-from malthouse.history.changes import VERSIONED_FIELDS, as_of, versions
+from malthouse.history.changes import VERSIONED_FIELDS, as_of, repaired, versions
 from malthouse.history.current import CurrentGold, CurrentPlaces
 from malthouse.layers.gold import to_gold
 from malthouse.layers.silver import sightings
 from malthouse.monitoring import sql as monitoring_sql
 from malthouse.monitoring.run_history import RunHistory
 from malthouse.operators.runs import of_runs
-from malthouse.schema import Event
+from malthouse.schema import LOCATION, Event
 from malthouse.sources.deliveries import split_by_arrival
 from malthouse.sources.tables import read_table
+from malthouse.storage import keyed_table
 from malthouse.storage.scratch import checkpoint
 from malthouse.streaming import sql as streaming_sql
 from malthouse.streaming.alerts import FailureWindows, StalledRuns
 from malthouse.streaming.layers import LiveGold, LiveSilver, QualityMonitor
 from tests.awkward import RUNS
-from tests.support import RUN_1, RUN_2, assert_same_rows, at, data_files, frame, records, rows_of, run_sql
+from tests.support import RUN_1, RUN_2, RUN_3, assert_same_rows, at, data_files, frame, records, rows_of, run_sql
 
 
 def test_places_may_be_merged_backwards_and_twice(spark, tmp_path, awkward_data, as_if_large):
@@ -54,8 +57,37 @@ def test_refreshed_gold_equals_a_recount_after_every_run(spark, tmp_path, awkwar
         assert_same_rows(gold.read(), to_gold(sightings(of_runs(bronze, [run_id]))).drop("run_id"))
 
     assert gold.refresh(of_runs(bronze, RUNS[:4])).isEmpty()
-    with pytest.raises(ValueError, match=RUNS[3]):
-        gold.refresh(of_runs(bronze, RUNS[4:]))
+    gold.refresh(of_runs(bronze, RUNS[4:]))
+    assert_same_rows(gold.read(), to_gold(sightings(of_runs(bronze, RUNS[4:]))).drop("run_id"))
+
+
+def test_refreshed_gold_equals_a_recount_although_records_land_late(spark, tmp_path, sample_data):
+    gold, bronze = CurrentGold(spark, str(tmp_path)), read_table(spark, sample_data, "bronze_records")
+    starts = rows_of(bronze.groupBy("run_id").agg(F.min("ingest_seq")))[-4:]
+    for (run_id, _), (_, end) in pairwise([*starts, (None, 2**62)]):
+        landed = bronze.where(F.col("ingest_seq") < end)
+        changes, recount = gold.refresh(landed), to_gold(sightings(of_runs(landed, [run_id])))
+        assert_same_rows(gold.read(), recount.drop("run_id"))
+        reported = of_runs(changes, [run_id]).where("brewery_count != 0").select(recount.columns)
+        assert set(rows_of(reported)) <= set(rows_of(recount))
+
+
+def test_a_repair_never_joins_the_parts_of_two_locations():
+    # Each place's locations in three runs, and what the last of them must become.
+    stories = {
+        "moved abroad": [("ys", "east", "rio"), ("ys", "east", "rio"), ("avalon", None, ""), ("avalon", None, "")],
+        "came back": [("ys", "east", "rio"), ("avalon", "west", "tor"), (None, "east", None), ("ys", "east", "rio")],
+        "fading": [("ys", "east", "rio"), ("ys", "east", None), (None, None, None), ("ys", "east", "rio")],
+        "halves": [("ys", None, None), (None, "west", None), (None, None, "rio"), (None, None, "rio")],
+        None: [("ys", "east", "rio"), ("ys", "east", "rio"), ("ys", None, None), ("ys", None, None)],
+    }
+    rows = [
+        {"id": key, "run_id": run_id} | dict(zip(LOCATION, location))
+        for key, story in stories.items()
+        for run_id, location in zip((RUN_1, RUN_2, RUN_3), story)
+    ]
+    last = rows_of(of_runs(repaired(records(*rows)), [RUN_3]).select("id", *LOCATION))
+    assert {key: tuple(location) for key, *location in last} == {key: story[3] for key, story in stories.items()}
 
 
 def test_versions_give_back_the_silver_of_any_run(spark, awkward_data):
@@ -114,6 +146,40 @@ def test_live_gold_survives_a_stop_between_its_two_tables(spark, tmp_path, monke
     assert rows_of(job.read()) == [(None, None, "y", None, 1)]
 
 
+def many_places(spark, count: int):
+    key = F.md5(F.col("id").cast("string"))
+    listed = spark.range(count).select(F.col("id").alias("ingest_seq"), key.alias("id"), F.lit(RUN_1).alias("run_id"))
+    return records().unionByName(listed, allowMissingColumns=True)
+
+
+def many_events(spark, count: int):
+    event = F.when(F.col("id") % 2 == 0, Event.STARTED).otherwise(Event.FINISHED)
+    columns = {"site_id": F.col("id"), "run_id": F.md5(F.col("id").cast("string")), "event": event}
+    return spark.range(count).withColumns(columns | {"event_id": F.col("id"), "logged_at": F.timestamp_seconds(F.col("id") * 9)})
+
+
+@pytest.mark.parametrize(("kind", "many"), [(LiveGold, many_places), (StalledRuns, many_events)])
+def test_a_small_batch_reads_about_as_much_from_a_store_ten_times_the_size(spark, tmp_path, monkeypatch, kind, many):
+    opened, load = [], keyed_table.KeyedTable._load
+
+    def load_and_measure(table, folders):
+        rows = load(table, folders)
+        opened.extend(os.path.getsize(urlsplit(name).path) for name in rows.inputFiles())
+        return rows
+
+    def bytes_read(stored: int) -> int:
+        job = kind(spark, str(tmp_path / str(stored)))
+        job.absorb(job.prepare(many(spark, stored)), 0)
+        opened.clear()
+        job.absorb(job.prepare(many(spark, 3)), 1)
+        return sum(opened)
+
+    monkeypatch.setattr(keyed_table.KeyedTable, "_load", load_and_measure)
+    for limit in ("SMALL_FOLDER_BYTES", "SLICE_BYTES"):
+        monkeypatch.setattr(keyed_table, limit, 60_000)
+    assert 0 < bytes_read(200_000) < 2 * bytes_read(20_000)
+
+
 def deliver(job, inbox, *events: tuple[int, str, float]) -> None:
     rows = [(event_id, 1, RUN_1, name, at(seconds), at(seconds)) for event_id, name, seconds in events]
     frame(rows, "log_events").write.mode("append").parquet(str(inbox))
