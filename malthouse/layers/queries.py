@@ -9,10 +9,10 @@ from malthouse.layers.gold import GoldStore, to_gold
 from malthouse.layers.metrics import count_sources, measure_gold, measure_silver, reconcile
 from malthouse.layers.quarantine import Quarantine
 from malthouse.layers.silver import FOLDER_COLUMNS, SilverStore, fullest_state, to_silver
-from malthouse.schema import LISTING_FIELDS
+from malthouse.schema import GOLD_GROUP, LISTING_FIELDS
 from malthouse.sources.paging import Listing
 from malthouse.sources.tables import read_table
-from malthouse.storage.scratch import cached, scratch_folder
+from malthouse.storage.scratch import cached, checkpoint, scratch_folder
 
 
 def payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,8 @@ def silver_location_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per run and id. Among equally full states, the first by name is taken.
     """
-    silver = to_silver(read_table(spark, data_dir, "bronze_records"))
-    rows = _stored_silver(silver).read_location(*fullest_state(silver))
+    store = _stored_silver(to_silver(read_table(spark, data_dir, "bronze_records")))
+    rows = store.read_location(*fullest_state(store.read()))
     return rows.select("run_id", "id", "name", "city", "brewery_type", *FOLDER_COLUMNS)
 
 
@@ -90,13 +90,18 @@ def silver_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return SILVER_GATE.rule_table(silver_metrics(spark, data_dir))
 
 
+def _counted_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of silver that gold counts, stored, so that building and checking gold deduplicate only once."""
+    return checkpoint(to_silver(read_table(spark, data_dir, "bronze_records")).select("run_id", *GOLD_GROUP))
+
+
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every run's breweries, check the totals against silver, and return the stored layer.
 
     One row per run, location and type. Closed places count, and so do places without an id.
     """
     store = GoldStore(spark, scratch_folder(spark, "gold"))
-    silver = to_silver(read_table(spark, data_dir, "bronze_records"))
+    silver = _counted_silver(spark, data_dir)
     with cached(to_gold(silver)) as gold:
         GOLD_GATE.enforce(reconcile(gold, silver))
         store.write(gold)
@@ -108,7 +113,7 @@ def gold_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per run. It fails if gold is empty or its counts do not add up to silver's rows.
     """
-    silver = to_silver(read_table(spark, data_dir, "bronze_records"))
+    silver = _counted_silver(spark, data_dir)
     return GOLD_GATE.judge(reconcile(to_gold(silver), silver)).select(
         "run_id",
         "silver_rows",

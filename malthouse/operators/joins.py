@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from malthouse.storage.scratch import checkpoint
+from malthouse.storage.scratch import checkpoint, stored_bytes
 
 # The largest table that is broadcast, measured as JSON text, which overstates its size in memory.
 BROADCAST_BYTES = 48 << 20
@@ -21,7 +21,9 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Measure a stored frame against ``BROADCAST_BYTES``."""
+    """Measure a stored frame against ``BROADCAST_BYTES``. One whose files are larger than that is not even read."""
+    if stored_bytes(stored) > BROADCAST_BYTES:
+        return False
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
     return (size or 0) <= BROADCAST_BYTES
 

@@ -3,11 +3,13 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from malthouse.storage import files
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -43,6 +45,15 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of the files behind the result of ``checkpoint`` or ``scratch_table``. No row is read for this."""
+    plan = stored._jdf.queryExecution().analyzed()
+    if plan.nodeName() == "LogicalRDD":
+        return files.size_of(stored.sparkSession, plan.rdd().getCheckpointFile().get())
+    folders = {unquote(path.rpartition("/")[0]) for path in stored.inputFiles()}
+    return sum(files.size_of(stored.sparkSession, folder) for folder in folders)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. What an executor loses is computed again."""
