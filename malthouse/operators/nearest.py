@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from malthouse.functions.geo import EARTH_RADIUS_KM, distance_km, position_km
+from malthouse.operators.joins import lookup
 from malthouse.operators.twins import lowest_two_ids, with_twin
 from malthouse.storage.scratch import checkpoint
 
@@ -78,10 +79,12 @@ def _search(seekers: DataFrame, spots: DataFrame, within_km: float) -> DataFrame
         first, last = (F.floor((F.col(axis) + side * F.col("reach")) / width) for side in (-1, 1))
         seekers = seekers.withColumn(axis, F.explode(F.sequence(first, last)))
 
-    # Every seeker meets at least itself, and so keeps a row. Adaptive execution splits a crowded coarse cell.
+    # Few seekers probe any one cell, but a coarse cell can hold a whole city. So the spots are the side that is
+    # spread out, and only those in probed cells go on. Every seeker meets at least itself, and so keeps a row.
+    probes = seekers.groupBy(cell).agg(F.collect_list(F.struct("id", "lat", "lon", "reach")).alias("seekers"))
     met = (
-        seekers.select(cell, "id", "lat", "lon", "reach")
-        .join(listed, "cell")
+        lookup(listed, probes, ["cell"], "inner", spread="other_id")
+        .select("other_id", "other_lat", "other_lon", F.inline("seekers"))
         .withColumn("distance_km", distance_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")))
         .where(F.col("distance_km") <= F.col("reach"))
     )
