@@ -1,61 +1,122 @@
 """Patterns that bring texts together if they are one or two edits apart, without comparing any two.
 
-A pattern is a text with one or two holes, each of which stands for one character or none. All texts that
-fit a pattern are thus at most as many edits apart as it has holes. Conversely, two such texts fit the pattern
-whose first hole is where their common start ends and whose last hole is where their common end begins.
+Two such texts differ only where their common start ends and where their common end begins. Each of these places
+is a fork: texts that agree up to there, read from the start or from the end, go on differently. One way on is
+the commonest. A text that takes another is mended there, by dropping its character, replacing it with the
+commonest or putting that in. With at most one mend from either side, both texts become the same variant.
 
-So a text needs holes only at its forks: the few places at which it parts from some other text when both
-are read from the start, or from the end.
+The lesser way at a fork has at most half the texts, so a text takes it at most log2(n) times, however long it is.
+See Cole, Gottlieb and Lewenstein, "Dictionary Matching and Indexing with Errors and Don't Cares" (2004).
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from malthouse.operators.joins import lookup
 from malthouse.storage.scratch import checkpoint
 
+# A mend is labelled by its place and kind, from 1. These stand for no mend and for any.
+_NONE, _ANY = 0, -1
+_KINDS = 5
+# The starts of a text are hashed in stretches of this length, so that few of them are hashed in full.
+_STRETCH = 64
+
 
 def shared_patterns(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    """Each row once per ``pattern`` that it shares with another row of its ``block``."""
-    patterns = _with_patterns(checkpoint(_with_forks(rows, block, text)), text)
-    # Nearly all patterns belong to one text alone, and these are weeded out by their hashes.
-    hashed = patterns.select(*rows.columns, "pattern", F.xxhash64(*block, "pattern").alias("_hash"))
-    shared = hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count")
-    return lookup(hashed, shared, ["_hash"], "inner", spread=text).drop("_hash")
-
-
-def _with_forks(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    """Add ``_heads`` and ``_tails``, the lengths of the starts and ends at which each text forks."""
-    readings = F.posexplode(F.array(text, F.reverse(text))).alias("_backwards", "_reading")
-    steps = rows.select("*", readings).withColumn("_depth", F.explode(F.sequence(F.lit(0), F.length(text))))
-    steps = steps.withColumn("_stem", F.xxhash64(*block, "_backwards", F.left("_reading", "_depth")))
-
-    following = F.xxhash64(F.substr("_reading", F.col("_depth") + 1, F.lit(1)))
-    forks = steps.groupBy("_stem").agg((F.min(following) < F.max(following)).alias("_forks")).where("_forks")
-    at_forks = lookup(steps, forks, ["_stem"], "inner", spread=text)
-    return at_forks.groupBy(*rows.columns).agg(
-        F.collect_list(F.when(F.col("_backwards") == 0, F.col("_depth"))).alias("_heads"),
-        F.collect_list(F.when(F.col("_backwards") == 1, F.col("_depth"))).alias("_tails"),
-    )
+    """For rows with a unique ``row_no``, each ``pattern`` that a row ``seeks`` or else is found under.
+
+    A pattern has a number of ``holes``. Two rows of a ``block`` are within that many edits of each other exactly
+    if one seeks such a pattern under which the other is found.
+    """
+    forked = rows.join(_lesser_ways(rows, block, text), "row_no", "left")
+    variants = checkpoint(_variants(forked, block, text))
+    shared = variants.groupBy("variant").agg((F.min("row_no") < F.max("row_no")).alias("shared")).where("shared")
+    return _with_patterns(lookup(variants, shared, ["variant"], "inner", spread="row_no"))
 
 
-def _with_patterns(forked: DataFrame, text: str) -> DataFrame:
-    """One row per ``pattern``: the text before, between and after the holes. One hole has null between."""
-    head, tail, core = F.col("_head"), F.col("_tail"), F.col("_core")
-    remaining = F.length(text) - head
-    # Where one text is the other with something put in, the common end stops at that and needs no fork.
-    tails = F.array_union("_tails", F.sequence(remaining - 2, remaining))
-    between_two = [
-        F.substr(core, F.lit(1 + first), F.length(core) - (first + last)) for first in (0, 1) for last in (0, 1)
+def _lesser_ways(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """Each row's forks from the start and from the end at which it does not go on with the ``usual`` character."""
+    readings = F.posexplode(F.array(text, F.reverse(text))).alias("backwards", "reading")
+    stretches = (
+        rows.select("row_no", F.xxhash64(F.lit(0), *block).alias("block"), readings)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("reading"), F.lit(_STRETCH))))
+        .withColumn("before", F.xxhash64("block", "backwards", F.left("reading", "start")))
+        .withColumn("stretch", F.substr("reading", F.col("start") + 1, F.lit(_STRETCH)))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.least(F.length("stretch"), F.lit(_STRETCH - 1)))))
+    )
+    steps = stretches.select(
+        "row_no",
+        "backwards",
+        (F.col("start") + F.col("step")).alias("depth"),
+        F.xxhash64("before", F.left("stretch", "step")).alias("stem"),
+        F.substr("stretch", F.col("step") + 1, F.lit(1)).alias("next"),
+    )
+    ways = steps.groupBy("stem", "next").count().groupBy("stem")
+    forks = ways.agg(F.max(F.struct("count", "next"))["next"].alias("usual"), F.count("*").alias("ways"))
+    at_forks = lookup(steps, forks.where(F.col("ways") > 1), ["stem"], "inner", spread="row_no")
+    sides = [
+        F.collect_list(F.when(F.col("backwards") == number, F.struct("depth", "usual"))).alias(name)
+        for number, name in enumerate(("head_forks", "tail_forks"))
     ]
-    null_if_one_will_do = F.when(F.length(core) > 1, core)
+    return at_forks.where(F.col("next") != F.col("usual")).groupBy("row_no").agg(*sides)
+
+
+def _mends(forks: str, text: str, doubles: bool) -> Column:
+    """All mends at some forks, and none: each with its ``label``, ``depth``, characters ``taken`` and text ``put``."""
+
+    def mend(label: Column, depth: Column, taken: int, put: Column, double: bool) -> Column:
+        fields = {"label": label, "depth": depth, "taken": F.lit(taken), "put": put, "double": F.lit(double)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def at_fork(fork: Column) -> Column:
+        kinds = [(1, F.lit(""), False), (1, fork.usual, False), (0, fork.usual, False)]
+        if doubles:
+            # Two extra characters within a repetition make the common start and end overlap. Both are then mended
+            # at once, and the second of them is always the character before the fork.
+            kinds += [(2, F.lit(""), True), (0, F.concat(fork.usual, F.substr(text, fork.depth, F.lit(1))), True)]
+        return F.array(*(mend(fork.depth * _KINDS + n, fork.depth, *kind) for n, kind in enumerate(kinds, 1)))
+
+    listed = F.flatten(F.transform(F.coalesce(forks, F.array()), at_fork))
+    return F.array_append(listed, mend(F.lit(_NONE), F.lit(0), 0, F.lit(""), False))
+
+
+def _variants(forked: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """The hash of each ``variant`` of each row, with the labels of its ``head`` and ``tail`` mends."""
+    head, tail = F.col("_head"), F.col("_tail")
+    first, kept = head.depth + head.taken, F.length(text) - head.depth - head.taken - tail.depth - tail.taken
+    between = F.substr(text, first + 1, kept)
+    mended = F.concat(F.left(text, head.depth), head.put, between, tail.put, F.right(text, tail.depth))
     return (
-        forked.withColumn("_head", F.explode("_heads"))
-        .withColumn("_tail", F.explode(tails))
-        .where(tail.between(0, remaining))
-        .withColumn("_core", F.substr(text, head + 1, remaining - tail))
-        .withColumn("_between", F.explode(F.array_distinct(F.array(*between_two, null_if_one_will_do))))
-        .withColumn("pattern", F.array(F.left(text, head), "_between", F.right(text, tail)))
+        forked.withColumn("_head", F.explode(_mends("head_forks", text, doubles=True)))
+        .withColumn("_tail", F.explode(_mends("tail_forks", text, doubles=False)))
+        .where((kept >= 0) & (~head.double | (tail.label == _NONE)))
+        .select(
+            "row_no",
+            F.unhex(F.md5(F.concat(F.to_json(F.struct(F.lit(0), *block)), mended))).alias("variant"),
+            head.label.alias("head"),
+            F.when(head.double, head.label).otherwise(tail.label).alias("tail"),
+        )
     )
+
+
+def _with_patterns(variants: DataFrame) -> DataFrame:
+    """On either side, two rows are one edit apart at most if they have the same mend there or one of them has none."""
+
+    def pattern(seeks: bool, holes: int, head: Column, tail: Column) -> Column:
+        labels = F.struct(F.col("variant"), F.lit(holes).alias("holes"), head.alias("head"), tail.alias("tail"))
+        return F.struct(F.lit(seeks).alias("seeks"), labels.alias("pattern"))
+
+    def labels(side: str, seeks: bool) -> list[Column]:
+        own = F.col(side)
+        if seeks:
+            return [F.when(own == _NONE, _ANY).otherwise(label) for label in (own, F.lit(_NONE))]
+        return [own, F.lit(_ANY)]
+
+    patterns = []
+    for seeks in (True, False):
+        for head in labels("head", seeks):
+            patterns += [pattern(seeks, 2, head, tail) for tail in labels("tail", seeks)]
+            patterns.append(F.when(F.col("tail") == _NONE, pattern(seeks, 1, head, F.lit(_NONE))))
+    return variants.select("row_no", F.inline(F.array_distinct(F.array_compact(F.array(*patterns)))))

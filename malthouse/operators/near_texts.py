@@ -5,8 +5,8 @@ amount (Li et al., "Pass-Join", 2011). So texts are put into buckets by their pi
 within a small bucket.
 
 Real names share pieces such as " brewing company", which crowds a bucket. The texts of crowded buckets
-are grouped by edit patterns instead. All texts of such a group are close to each other, so each needs to
-meet only the two leaders of the group, one of which may be itself.
+are grouped by edit patterns instead. A text is close to all that are found under a pattern which it seeks,
+so it needs to meet only their two leaders, one of which may be itself.
 """
 
 from collections.abc import Sequence
@@ -15,31 +15,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from malthouse.operators.edit_patterns import shared_patterns
-from malthouse.operators.frames import top_per_key
+from malthouse.operators.frames import first_per_key, top_per_key
 from malthouse.operators.joins import lookup
 from malthouse.storage.scratch import checkpoint
 
 MAX_EDITS = 2
 PIECES = MAX_EDITS + 1
-# The most entries that a bucket may have for its texts to be compared directly.
+# The most entries that a bucket may have for its texts to be compared directly. A comparison takes the
+# square of the texts' length, so a long text counts once for every USUAL_LENGTH characters.
 CROWD = 256
+USUAL_LENGTH = 50
 
 
-def near_pairs(rows: DataFrame, block: Sequence[str], text: str, prefer: Sequence[Column | str]) -> DataFrame:
+def near_pairs(
+    rows: DataFrame, block: Sequence[str], text: str, prefer: Sequence[Column | str], reach: Column | None = None
+) -> DataFrame:
     """Pair rows, as the structs ``one`` and ``other``, that agree in ``block`` and differ by one or two ``edits``.
 
-    The partners of a row always include its closest one, and of equally close ones the first by ``prefer``.
-    A pair may come more than once. A ``text`` must occur only once per block, and ``rows`` are read repeatedly.
+    A row is offered as ``other`` only for up to ``reach`` edits. Of the rows on offer within one edit, and of those
+    within two, the first by ``prefer`` is always among a row's partners. Others may be, and a pair may come more
+    than once. A ``text`` must occur only once per block, and ``rows`` are read repeatedly.
     """
+    pairs = _pairs(rows.withColumn("_reach", F.lit(MAX_EDITS) if reach is None else reach), block, text, prefer)
+    offered = pairs.where(F.col("edits") <= F.col("other._reach"))
+    return offered.withColumns({side: F.col(side).dropFields("_reach") for side in ("one", "other")})
+
+
+def _pairs(rows: DataFrame, block: Sequence[str], text: str, prefer: Sequence[Column | str]) -> DataFrame:
     entries = _by_pieces(rows, block, text)
-    crowds = checkpoint(entries.groupBy("bucket").count().where(F.col("count") > CROWD))
+    weight = F.sum(F.greatest(F.length(F.col("row")[text]) / USUAL_LENGTH, F.lit(1))).alias("weight")
+    crowds = checkpoint(entries.groupBy("bucket").agg(weight).where(F.col("weight") > CROWD))
     if crowds.isEmpty():
         return _within_buckets(entries, block, text)
 
-    marked, in_crowd = lookup(entries, crowds, ["bucket"], spread="row"), F.col("count").isNotNull()
-    crowded_rows = checkpoint(marked.where(in_crowd).select("row.*").distinct())
+    marked, in_crowd = lookup(entries, crowds, ["bucket"], spread="row"), F.col("weight").isNotNull()
+    crowded_rows = marked.where(in_crowd).select("row.*").distinct()
     few = _within_buckets(marked.where(~in_crowd), block, text)
-    return few.unionByName(_with_leaders(crowded_rows, block, text, prefer))
+    return few.unionByName(_with_leaders(crowded_rows, block, text, [*prefer, text]))
 
 
 def _by_pieces(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
@@ -80,18 +92,25 @@ def _within_buckets(entries: DataFrame, block: Sequence[str], text: str) -> Data
     candidates = seeking.join(findable, "bucket").where(alike & once)
     for name in block:
         candidates = candidates.where(one[name].eqNullSafe(other[name]))
+    close = candidates.withColumn("edits", F.levenshtein(one[text], other[text], MAX_EDITS)).where(F.col("edits") > 0)
     both_orders = F.array(F.struct(one, other), F.struct(other.alias("one"), one.alias("other")))
-    return _close_enough(candidates, text).select(F.inline(both_orders), "edits")
+    return close.select(F.inline(both_orders), "edits")
 
 
 def _with_leaders(rows: DataFrame, block: Sequence[str], text: str, prefer: Sequence[Column | str]) -> DataFrame:
-    group, row = [*block, "pattern"], F.struct(*rows.columns)
-    members = checkpoint(shared_patterns(rows, block, text))
-    leaders = top_per_key(members, group, prefer, 2).groupBy(*group).agg(F.collect_list(row).alias("leaders"))
-    met = lookup(members, leaders, group, "inner", spread=text)
-    return _close_enough(met.select(row.alias("one"), F.explode("leaders").alias("other")), text)
-
+    """Each row with its first partner within one edit and its first within two. No texts are compared."""
+    numbered = checkpoint(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    patterns = checkpoint(shared_patterns(numbered, block, text).distinct())
+
+    found = patterns.where(~F.col("seeks")).join(numbered, "row_no").where(F.col("pattern.holes") <= F.col("_reach"))
+    leaders = top_per_key(found, ["pattern"], prefer, 2).groupBy("pattern").agg(F.collect_list("row_no").alias("top"))
+    met = lookup(patterns.where("seeks"), leaders, ["pattern"], "inner", spread="row_no").select(
+        F.col("row_no").alias("seeker"), F.col("pattern.holes").alias("edits"), F.explode("top").alias("row_no")
+    )
+    others = met.where(F.col("seeker") != F.col("row_no")).distinct()
+    best = first_per_key(lookup(others, numbered, ["row_no"], "inner", spread="seeker"), ["seeker", "edits"], prefer)
 
-def _close_enough(pairs: DataFrame, text: str) -> DataFrame:
-    edits = F.levenshtein(F.col("one")[text], F.col("other")[text], MAX_EDITS)
-    return pairs.withColumn("edits", edits).where(F.col("edits") > 0)
+    # If the first within two edits is only one away, it is also the first within one.
+    row = F.struct(*rows.columns)
+    pairs = first_per_key(best, ["seeker", "row_no"], ["edits"]).select("seeker", row.alias("other"), "edits")
+    return pairs.join(numbered.select(F.col("row_no").alias("seeker"), row.alias("one")), "seeker").drop("seeker")

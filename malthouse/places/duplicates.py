@@ -58,8 +58,17 @@ def contact_clusters(places: DataFrame) -> DataFrame:
 
 
 def business_counts(places: DataFrame) -> DataFrame:
-    """Per location and type, its ``listings``, and its ``businesses``: each cluster counted at its lowest id."""
+    """Per location and type, its ``listings`` and the distinct ``businesses`` behind them.
+
+    A business can be in several groups. ``based_here`` counts it only in that of its lowest id, and so adds up.
+    """
     listings = checkpoint(cleaned(places).select("id", "phone", "website_url", *GOLD_GROUP))
-    groups = listings.join(contact_clusters(listings), "id").groupBy(*GOLD_GROUP)
-    is_first = F.col("id") == F.col("cluster_id")
-    return groups.agg(F.count("*").alias("listings"), F.count_if(is_first).alias("businesses"))
+    return (
+        listings.join(contact_clusters(listings), "id")
+        .groupBy(*GOLD_GROUP)
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_distinct("cluster_id").alias("businesses"),
+            F.count_if(F.col("id") == F.col("cluster_id")).alias("based_here"),
+        )
+    )

@@ -73,7 +73,7 @@ def duplicate_place_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present counts per location and type, of listings and of the distinct businesses behind them.
 
-    A business with listings in several groups counts in that of its lowest id.
+    A business counts in every group in which it has a listing, and is ``based_here`` in that of its lowest id.
     """
     return duplicates.business_counts(_places(spark, data_dir))
 

@@ -111,8 +111,10 @@ def _standard_spellings(footprints: DataFrame, scope: Sequence[str], dominance:
         )
     )
 
-    suspects = _typos(names, scope).unionByName(_initialisms(names, scope))
-    links = checkpoint(_confirmed(suspects, footprints, scope, dominance))
+    grounds = checkpoint(_grounds(names, footprints, scope))
+    suspects = _typos(names, grounds, scope).unionByName(_initialisms(names, grounds, scope))
+    needed = F.when(F.col("one.home").isNull(), 2 * dominance).otherwise(dominance) * F.col("one.places")
+    links = checkpoint(suspects.where(F.col("other.places") >= needed))
     # A name that is itself absorbed absorbs no other.
     firm = join_on(links.select("other.*", "one"), links.select("one.*").select(*key), key, "anti")
     offers = firm.select(*scope, "one.name", F.col("spelling").alias("absorber"), "places")
@@ -120,16 +122,31 @@ def _standard_spellings(footprints: DataFrame, scope: Sequence[str], dominance:
     return join_on(names, best, key, "left").select(*key, F.coalesce("absorber", "spelling").alias("standard"))
 
 
-def _typos(names: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Names, ``one``, that could be slips for an ``other``. Numbers in names are never taken for slips."""
-    same_numbers = F.regexp_replace("one.name", "[^0-9]", "") == F.regexp_replace("other.name", "[^0-9]", "")
-    long_enough = F.length("other.name") > CHARACTERS_PER_EDIT * F.col("edits")
-    pairs = near_pairs(names, scope, "name", prefer=[F.desc("places"), "name"])
-    return pairs.where(same_numbers & long_enough).drop("edits")
+def _grounds(names: DataFrame, footprints: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each name with every home ``cell`` of any name that it has places in or next to. Null is near all names."""
+    cell, key = F.col("cell"), [*scope, "name"]
+    around = F.array(*(_map_cell(cell.row + north, cell.column + east) for north in (-1, 0, 1) for east in (-1, 0, 1)))
+    reached = footprints.where(cell.isNotNull()).select(*key, F.explode(around).alias("cell"))
+    cells = reached.unionByName(names.select(*key), allowMissingColumns=True).distinct()
+    homes = names.select(*scope, F.col("home").alias("cell")).distinct()
+    return lookup(cells, homes, [*scope, "cell"], "semi", spread="name")
 
 
-def _initialisms(names: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Names, ``one``, that are the initials of an ``other`` which outweighs all its rivals for them together."""
+def _typos(names: DataFrame, grounds: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Names, ``one``, with the commonest nearby ``other`` that they could be slips for. Numbers are never slips.
+
+    All conditions are part of the search itself, so that a commoner name which fails one cannot hide the right one.
+    """
+    placed = join_on(grounds, names, [*scope, "name"]).withColumn("digits", F.regexp_replace("name", "[^0-9]", ""))
+    reach = F.floor((F.length("name") - 1) / CHARACTERS_PER_EDIT)
+    pairs = near_pairs(checkpoint(placed), [*scope, "cell", "digits"], "name", [F.desc("places"), "name"], reach)
+    at_home = pairs.where(F.col("one.cell").eqNullSafe(F.col("one.home")))
+    bare = at_home.select(*(F.col(side).dropFields("cell", "digits").alias(side) for side in ("one", "other")))
+    return first_per_key(bare, ["one"], [F.desc("other.places"), "other.name"])
+
+
+def _initialisms(names: DataFrame, grounds: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Names, ``one``, that are the initials of a nearby ``other`` which outweighs all its rivals for them together."""
     whole = F.struct(*names.columns)
     initials = F.regexp_replace("name", "([^ ])[^ ]* ?", "$1").alias("name")
     meanings = (
@@ -139,15 +156,6 @@ def _initialisms(names: DataFrame, scope: Sequence[str]) -> DataFrame:
         .agg(F.max_by("other", "places").alias("other"), F.sum("places").alias("contested"))
         .where(2 * F.col("other.places") > F.col("contested"))
     )
-    return join_on(names, meanings, [*scope, "name"]).select(whole.alias("one"), "other")
-
-
-def _confirmed(suspects: DataFrame, footprints: DataFrame, scope: Sequence[str], dominance: int) -> DataFrame:
-    """The pairs in which ``other`` is common enough, and has places in or next to the home cell of ``one``."""
-    home, ratio = F.col("one.home"), F.col("other.places") / F.col("one.places")
-    around = F.array(*(_map_cell(home.row + north, home.column + east) for north in (-1, 0, 1) for east in (-1, 0, 1)))
-    mapped = suspects.where(home.isNotNull() & (ratio >= dominance))
-    probes = mapped.select("*", "other.*", F.explode(around).alias("cell"))
-    ground = [*scope, "name", "cell"]
-    nearby = join_on(probes, footprints.select(*ground), ground, "semi").select("one", "other")
-    return nearby.unionByName(suspects.where(home.isNull() & (ratio >= 2 * dominance)))
+    pairs = join_on(names, meanings, [*scope, "name"]).select(whole.alias("one"), "other")
+    probes = pairs.select("*", "other.*", F.col("one.home").alias("cell"))
+    return join_on(probes, grounds, [*scope, "name", "cell"], "semi").select("one", "other")

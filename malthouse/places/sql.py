@@ -80,5 +80,6 @@ SELECT id, min(other) AS cluster_id, count(*) AS cluster_size FROM reach GROUP B
 
 GOLD_BY_BUSINESS = f"""
 WITH {PLACE_STEPS}
-SELECT country, state, city, brewery_type, count(*) AS listings, count(*) FILTER (id = cluster_id) AS businesses
+SELECT country, state, city, brewery_type, count(*) AS listings, count(DISTINCT cluster_id) AS businesses,
+       count(*) FILTER (id = cluster_id) AS based_here
 FROM places JOIN ({DUPLICATE_PLACE_CLUSTERS}) USING (id) GROUP BY ALL"""

@@ -1,7 +1,7 @@
 """The general operators against brute force, on rows in which one key dominates."""
 
 from collections import Counter, defaultdict
-from itertools import accumulate, groupby, pairwise, permutations, product
+from itertools import accumulate, groupby, pairwise, product
 from math import asin, cos, radians, sin, sqrt
 from random import Random
 
@@ -102,16 +102,48 @@ def test_near_pairs_are_true_and_include_the_closest_however_buckets_are_handled
     assert crowd < 1000 or found == expected
 
 
-def test_two_texts_share_a_pattern_with_as_many_holes_as_they_are_edits_apart(as_if_large):
-    rows, groups = similar_texts(), defaultdict(set)
-    for row in shared_patterns(frame(rows, TEXTS), ["town"], "text").collect():
-        groups[row.town, *row.pattern].add(row.rank)
+def numbered(rows: list[tuple]):
+    return frame(rows, TEXTS).withColumnRenamed("rank", "row_no")
+
+
+def repetitive_texts() -> list[tuple]:
+    """Towns with few texts or many, so that every kind of difference is met from the commoner and the rarer side."""
+    random = Random(8)
+    texts = ["".join(letters) for length in range(7) for letters in product("ab", repeat=length)]
+    rows = [(str(town), text) for town in range(150) for text in random.sample(texts, random.choice([3, 6, 12, 25]))]
+    return [(*row, rank) for rank, row in enumerate(rows)]
+
+
+@pytest.mark.parametrize("rows", [similar_texts(), repetitive_texts()], ids=["similar", "repetitive"])
+def test_two_texts_share_a_pattern_with_as_many_holes_as_they_are_edits_apart(as_if_large, rows):
+    members = defaultdict(lambda: (set(), set()))
+    for row in shared_patterns(numbered(rows), ["town"], "text").collect():
+        members[row.pattern][row.seeks].add(row.row_no)
 
     holes = defaultdict(set)
-    for (_, _, between, _), ranks in groups.items():
-        for pair in permutations(ranks, 2):
-            holes[pair].add(1 if between is None else 2)
-    assert {(one, min(counts), other) for (one, other), counts in holes.items()} == close_ranks(rows)
+    for pattern, (found, seeking) in members.items():
+        for pair in product(seeking, found):
+            holes[pair].add(pattern.holes)
+    assert {(one, min(counts), other) for (one, other), counts in holes.items() if one != other} == close_ranks(rows)
+
+
+def test_the_patterns_of_nearly_equal_texts_do_not_grow_with_their_length():
+    def slips(length: int) -> tuple[list[tuple], list[int]]:
+        random = Random(9)
+        base, places = "".join(random.choices("abcdefgh ", k=length)), random.choices(range(length), k=400)
+        return [(None, f"{base[:at]}{chr(0x4E00 + n)}{base[at + 1 :]}", n) for n, at in enumerate(places)], places
+
+    for length in (40, 2000):
+        assert shared_patterns(numbered(slips(length)[0]), ["town"], "text").count() < 400 * 150
+
+    rows, places = slips(2000)
+    closest = [
+        min((1 + (place != own), other) for other, place in enumerate(places) if other != rank)
+        for rank, own in enumerate(places)
+    ]
+    pairs = near_pairs(frame(rows, TEXTS), ["town"], "text", prefer=["rank"])
+    found = pairs.groupBy("one.rank").agg(F.min(F.struct("edits", "other.rank"))).collect()
+    assert sorted(found) == list(enumerate(closest))
 
 
 def test_texts_that_are_all_close_to_each_other_are_not_all_paired():

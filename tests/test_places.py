@@ -8,8 +8,10 @@ import pytest
 
 from malthouse.layers.silver import current_places
 from malthouse.layers.sql import GOLD_BUILD
+from malthouse.operators import near_texts
 from malthouse.places import queries
 from malthouse.places.coordinates import territories
+from malthouse.places.duplicates import business_counts
 from malthouse.places.spellings import merge_spellings
 from malthouse.places.sql import COORDINATE_AUDIT
 from malthouse.sources.tables import read_table
@@ -32,6 +34,13 @@ def test_name_matches_equal_a_comparison_of_each_with_each(spark, any_data):
     assert rows_of(queries.similar_name_matches(spark, any_data)) == sorted(expected)
 
 
+def test_a_business_counts_in_every_group_in_which_it_is_listed():
+    cities = {"a": "rio", "b": "rio", "c": "tor"}
+    places = records(*({"id": key, "city": city, "website_url": "fox.example"} for key, city in cities.items()))
+    counts = business_counts(places).select("city", "listings", "businesses", "based_here")
+    assert rows_of(counts) == [("rio", 2, 1, 1), ("tor", 1, 1, 0)]
+
+
 def assert_settled(rows: list[tuple], points: dict[str, tuple[float, float]]) -> None:
     assert [row[0] for row in rows] == sorted(points)
     members = defaultdict(list)
@@ -87,6 +96,23 @@ def test_slips_and_short_forms_are_merged_but_distant_namesakes_are_not():
     assert merged == {where: (meant, count) for where, (count, _, meant) in spellings.items()}
 
 
+@pytest.mark.parametrize(("bystanders", "crowd"), [(20, 256), (300, 256), (20, 0), (300, 10**6)])
+def test_a_slip_finds_its_neighbour_whatever_other_names_there_are(monkeypatch, bystanders, crowd):
+    monkeypatch.setattr(near_texts, "CROWD", crowd)
+    # Each city with its number of places and their latitude. The commonest are too far, too short or numbered.
+    cities = {"saint brenxa": (2, 10), "saint brenna": (60, 10), "saint brenda": (100, 20), "saint brenta": (90, 30)}
+    cities |= {"saint bren1a": (80, 10), "saint bren2a": (70, 10), "kingsxyrd": (1, 10), "kingsford": (30, 10)}
+    cities |= {"kinsxyrz": (50, 10), "zingxyrd": (40, 10)}
+    cities |= {f"saint br{chr(0x4E00 + number) * 4}": (1, 10) for number in range(bystanders)}
+    places = [
+        {"id": f"{number} in {city}", "state": "east", "city": city, "latitude": str(lat), "longitude": "5"}
+        for city, (count, lat) in cities.items()
+        for number in range(count)
+    ]
+    changed = merge_spellings(records(*places)).where("city != merged_city").select("city", "merged_city")
+    assert rows_of(changed) == [("kingsxyrd", "kingsford"), ("saint brenxa", "saint brenna")]
+
+
 def test_merging_spellings_loses_no_brewery(spark, awkward_data):
     def sizes(gold) -> tuple[int, dict]:
         rows, totals = rows_of(gold), defaultdict(int)
