@@ -40,5 +40,6 @@ class DashboardSession:
             self._shown.gold.unpersist()
         self._build, self._shown = {}, None
         for run_id, number in build.items():
-            self._shown = RunView(run_id, self._lake.gold(build).read().persist(), self._lake.paths(run_id, number).gold)
+            gold = self._lake.gold(build).read().persist()
+            self._shown = RunView(run_id, gold, self._lake.paths(run_id, number).gold)
         self._build = build

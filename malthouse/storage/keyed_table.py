@@ -100,7 +100,8 @@ class KeyedTable:
             folder, size = self._write(self._load([folder]), number, slices)
 
         folders = {name: kept for name, kept in last.folders.items() if name not in replaced} | {folder: size}
-        sliced = {name: count for name, count in (last.slices | {folder: slices}).items() if name in folders and count > 1}
+        counts = last.slices | {folder: slices}
+        sliced = {name: counts[name] for name in folders if counts.get(name, 1) > 1}
         commit = replace(last, number=number, folders=folders, slices=sliced)
         files.commit_text(self.spark, self._commit_file(number), json.dumps(asdict(commit)))
 

@@ -35,11 +35,12 @@ def test_a_lake_is_loaded_rebuilt_and_shown(run, tmp_path):
     assert run("replay", *lake) == (0, f"{RUN_1}: published\n")
     status, output = run("dashboard", *lake, "--country", "ys")
     assert status == 0 and f"Run {RUN_1}" in output and "ys||rio|" in output and "|Todos " in output
-    assert run("retain", *lake)[1].split() == [f"{lake[1]}/{layer}/run_id={RUN_1}/build=1" for layer in ("silver", "gold")]
+    replaced = [f"{lake[1]}/{layer}/run_id={RUN_1}/build=1" for layer in ("silver", "gold")]
+    assert run("retain", *lake)[1].split() == replaced
 
 
 def test_a_live_fetch_takes_its_number_of_tasks_from_the_command_line(spark):
-    args = cli._parser().parse_args(["load", "--lake", "x", "--url", "https://listing.example", "--parallel-requests", "3"])
+    args = cli._parser().parse_args("load --lake x --url https://listing.example --parallel-requests 3".split())
     assert cli._source(spark, args).parallel_requests == 3
 
 

@@ -52,7 +52,8 @@ def test_a_session_reuses_loaded_gold_until_another_build_is_published(lake):
         page, first = session.view("ys"), session.shown()
         assert (page.run_id, page.dataset_path) == (RUN_1, lake.paths(RUN_1).gold)
         assert rows_of(page.options) == [("Todos", 1), ("avalon", 2), ("ys", 3)]
-        assert rows_of(page.figures.select("breweries_text", "types_text", "locations_text")) == [("1,200", "1", "1,200")]
+        figures = page.figures.first()
+        assert (figures.breweries_text, figures.types_text, figures.locations_text) == ("1,200", "1", "1,200")
         assert session.shown() is first and "InMemoryTableScan" in plan_of(session.view().panels["state"])
 
         catch_up(records(*many[:5]), lake)
@@ -71,7 +72,8 @@ def test_every_choice_is_seen_after_every_publication(spark, any_data):
             for number, choice in enumerate(["Todos", *sorted({place[1].strip() for place in places if place[1]})], 1):
                 shown = [tuple(place[1:]) for place in places if choice in ("Todos", place[1])]
                 types, locations = len({group[3] for group in shown}), len({group[:3] for group in shown})
-                expected.append((run_id, choice, number, f"{len(shown):,}", str(types), f"{locations:,}", len(set(shown))))
+                texts = f"{len(shown):,}", str(types), f"{locations:,}"
+                expected.append((run_id, choice, number, *texts, len(set(shown))))
 
     views = rows_of(lake_dashboard_session(spark, any_data))
     assert [view[:-1] for view in views] == sorted(expected)

@@ -155,7 +155,8 @@ def many_places(spark, count: int):
 def many_events(spark, count: int):
     event = F.when(F.col("id") % 2 == 0, Event.STARTED).otherwise(Event.FINISHED)
     columns = {"site_id": F.col("id"), "run_id": F.md5(F.col("id").cast("string")), "event": event}
-    return spark.range(count).withColumns(columns | {"event_id": F.col("id"), "logged_at": F.timestamp_seconds(F.col("id") * 9)})
+    columns |= {"event_id": F.col("id"), "logged_at": F.timestamp_seconds(F.col("id") * 9)}
+    return spark.range(count).withColumns(columns)
 
 
 @pytest.mark.parametrize(("kind", "many"), [(LiveGold, many_places), (StalledRuns, many_events)])

@@ -221,8 +221,9 @@ def test_every_scheduled_run_leaves_a_marker_or_a_log(spark, awkward_data, fates
 
 
 def test_the_feed_logs_every_try_as_far_as_it_came(spark, awkward_data, fates):
-    steps = [Event.STARTED, Event.FETCHED, Event.BRONZE_WRITTEN, Event.CHECKED, Event.SILVER_WRITTEN, Event.GOLD_WRITTEN]
-    logs = {None: [*steps, Event.FINISHED], "silver": [*steps[:3], Event.FAILED]}
+    landed = [Event.STARTED, Event.FETCHED, Event.BRONZE_WRITTEN]
+    published = [*landed, Event.CHECKED, Event.SILVER_WRITTEN, Event.GOLD_WRITTEN, Event.FINISHED]
+    logs = {None: published, "silver": [*landed, Event.FAILED]}
     expected = [
         (run_id, try_no, number, event, fetched if event == Event.FETCHED else None, "FAILED" if stage else "SUCCESS")
         for run_id, (stage, fetched, _) in fates.items()
