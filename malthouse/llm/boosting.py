@@ -64,8 +64,9 @@ class _Grower:
 
     def __init__(self, features: np.ndarray, directions: np.ndarray, boosting: Boosting):
         self.features, self.directions, self.boosting = features, directions, boosting
-        bins = [np.searchsorted(np.sort(column), column) * boosting.bins // max(len(column), 1) for column in features.T]
-        self.cells = np.column_stack(bins) + np.arange(len(bins)) * boosting.bins
+        ranks = np.column_stack([np.searchsorted(np.sort(column), column) for column in features.T])
+        # Each value's bin, numbered on through all features.
+        self.cells = ranks * boosting.bins // max(len(ranks), 1) + np.arange(len(directions)) * boosting.bins
         self.nodes: list[tuple[int, float, int, float] | None] = []
 
     def add_tree(self, pulls: np.ndarray, curvatures: np.ndarray) -> np.ndarray:

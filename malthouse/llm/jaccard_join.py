@@ -176,8 +176,8 @@ def _compare(tiles: DataFrame, members: DataFrame, similarity: Similarity) -> Da
 
 
 def _core_links(placed: DataFrame) -> DataFrame:
-    links = F.col("cell_copies") - F.col("copies")
-    return placed.where("in_core").select("node", "first_id", links.alias("links"), F.col("cell_first_id").alias("root"))
+    links = (F.col("cell_copies") - F.col("copies")).alias("links")
+    return placed.where("in_core").select("node", "first_id", links, F.col("cell_first_id").alias("root"))
 
 
 def _per_row(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:

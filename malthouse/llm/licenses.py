@@ -66,8 +66,8 @@ def scan_licenses(
     included, are reported as one document. Other columns are ignored, and an empty table gives an empty result.
     """
     numbered = [{"notice_no": number, **notice._asdict()} for number, notice in enumerate(notices)]
-    listed = literal_frame(documents.sparkSession, numbered, "notice_no int, license string, family string, text string")
-    templates = _with_shingles(listed, settings)
+    schema = "notice_no int, license string, family string, text string"
+    templates = _with_shingles(literal_frame(documents.sparkSession, numbered, schema), settings)
     bands = _band_count([row[0] for row in templates.select(F.array_size("shingles")).collect()], settings)
 
     probes = _band_keys(templates, settings.probe, settings.probe, bands, settings.band_rows)

@@ -91,7 +91,8 @@ def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             rows = batch[part]
             split = pc.ascii_split_whitespace(pc.ascii_lower(rows["text"]))
             is_word = pc.not_equal(split.flatten(), END)
-            tokens = pa.concat_arrays([split.flatten().filter(is_word), pa.repeat(END, len(rows)).cast(split.type.value_type)])
+            ends = pa.repeat(END, len(rows)).cast(rows["text"].type)
+            tokens = pa.concat_arrays([split.flatten().filter(is_word), ends])
             owners = np.append(pc.list_parent_indices(split).filter(is_word), np.arange(len(rows)))
             encoded = tokens.dictionary_encode()
             yield rows, owners, encoded.indices.to_numpy(), encoded.dictionary
@@ -161,11 +162,12 @@ def _sum_over_tokens(texts: DataFrame, scored: DataFrame) -> DataFrame:
             rare = rare[np.argsort(owners[rare], kind="stable")]
             offsets = np.searchsorted(owners[rare], np.arange(len(rows) + 1))
             known = {"doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": np.bincount(owners)}
-            yield pa.record_batch({**known, **sums, "rare": pa.ListArray.from_arrays(offsets, keys.take(numbers[rare]))})
+            left_over = pa.ListArray.from_arrays(offsets, keys.take(numbers[rare]))
+            yield pa.record_batch({**known, **sums, "rare": left_over})
 
     sums = ", ".join(f"{name} double" for name in _SUMS)
-    partial = texts.mapInArrow(add_common, f"doc_id bigint, held_out boolean, n_tokens bigint, {sums}, rare array<string>")
-    partial = scratch_table(partial.withColumn("row_no", F.monotonically_increasing_id()))
+    schema = f"doc_id bigint, held_out boolean, n_tokens bigint, {sums}, rare array<string>"
+    partial = scratch_table(texts.mapInArrow(add_common, schema).withColumn("row_no", F.monotonically_increasing_id()))
     rest = (
         partial.select("row_no", F.explode("rare").alias("key"))
         .join(scored.where(~F.col("common")), "key")

@@ -22,7 +22,7 @@ def map_sorted_groups(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def fold_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(first, _ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
+        parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
         groups = groupby((row for part in parts for row in part.to_pylist()), lambda row: {k: row[k] for k in keys})
         for results in batched((key | fold(group) for key, group in groups), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(results), arrow_schema)

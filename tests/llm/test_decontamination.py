@@ -86,8 +86,8 @@ def test_a_span_is_given_in_code_points_of_the_text_as_written():
 
 
 def test_odd_rows():
-    half = len(ITEMS[30]) // 2
-    texts = [None, "", "?!", ITEMS[30][:half], ITEMS[30][half:], f"{prose(5, 400_000)} {ITEMS[30]}", "a" * 5000, "short"]
+    half, huge = len(ITEMS[30]) // 2, f"{prose(5, 400_000)} {ITEMS[30]}"
+    texts = [None, "", "?!", ITEMS[30][:half], ITEMS[30][half:], huge, "a" * 5000, "short"]
     rows = [*enumerate(texts), *[(8, ITEMS[30])] * 2, (8, "clean"), (None, ITEMS[10]), (None, "clean")]
     odd = with_clashing_columns(documents(rows))
     items = [*ITEMS.items(), *ITEMS.items(), (31, ITEMS[30]), (1, None), (2, ""), (3, "short"), (None, "a" * 150)]

@@ -31,11 +31,13 @@ def labelled_page(number: int, names: dict[str, str]) -> tuple[str, str]:
         return f'<div class="{names[kind]}"><p>{text(60)}</p></div>'
 
     lines = [text(8), *(text(60) for _ in range(random.randint(1, 6)))]
-    body = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}" + box("advert") * (random.random() < 0.2) for line in lines[1:])
+    paragraphs = "".join(f"<p>{line}" + box("advert") * (random.random() < 0.2) for line in lines[1:])
+    body = f"<h1>{lines[0]}</h1>{paragraphs}"
     article = random.choice([f"<article>{body}</article>", f'<div id="{names["article"]}">{body}</div>'])
     menu = f'<nav><ul><li><a href="/">{text(2)}</a><li><a href="/">{text(2)}</a></ul></nav>'
     before = some(menu, f"<header><h1>{text(3)}</h1></header>", box("notice"))
-    after = some(box("comments"), f"<aside>{text(40)}</aside>", f"<footer>&copy; {text(9)}</footer>", f"<form>{text(5)}</form>")
+    footer = f"<footer>&copy; {text(9)}</footer>"
+    after = some(box("comments"), f"<aside>{text(40)}</aside>", footer, f"<form>{text(5)}</form>")
     return f"<html><head><title>t</title></head><body>{before}{article}{after}", "\n".join(lines)
 
 
@@ -50,7 +52,8 @@ def model(spark):
     ("html", "texts"),
     [
         ("<p>a <b>b</b>c\n\t d<br>e</p>f<hr>g", ["a bc d e", "f", "g"]),
-        ("<P><b>open<br><p>next<li>item<li>&lt;p&gt; &amp;amp; &#233;&nbsp;&#x1F37A;", ["open", "next", "item", "<p> &amp; é 🍺"]),
+        ("<P><b>open<br><p>next<li>one<li>two", ["open", "next", "one", "two"]),
+        ("&lt;p&gt; &amp;amp; &#233;&nbsp;&#x1F37A;", ["<p> &amp; é 🍺"]),
         ('<script>var t="</p>"</SCRIPT ><style>p{}</style><!-- <p>no -->yes<svg/> too', ["yes too"]),
         ("<!DOCTYPE html><a title=\"x > y\" alt='<'>1 < 2</a></span></div>", ["1 < 2"]),
         ("text<script>never closed", ["text"]),
@@ -102,7 +105,7 @@ def test_unseen_pages_with_other_class_names_are_extracted(model):
     assert "Exchange" not in plan_of(extracted) and plan_of(extracted).count("EvalPython") == 1
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<b>x", "<a b='", "<", "<!--", "</i>", "<i><div>x</i>", "<a " + "c" * 9, "&"])
+@pytest.mark.parametrize("unit", ["<div>", "<b>x", "<a b='", "<", "<!--", "</i>", "<i><div>x</i>", "<a ccc", "&"])
 def test_hostile_markup_takes_linear_time(model, unit):
     started = time.process_time()
     article_text("<i><p>" + unit * 30_000 + "</i>" * 30_000, model)

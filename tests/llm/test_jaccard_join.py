@@ -63,7 +63,12 @@ def test_classes_and_links_are_exact_however_groups_are_cut(monkeypatch, block_t
 
 def test_a_crowd_of_close_copies_is_counted_and_not_compared(monkeypatch):
     compare, shipped = jaccard_join._compare, []
-    monkeypatch.setattr(jaccard_join, "_compare", lambda tiles, *rest: shipped.append(tiles.count()) or compare(tiles, *rest))
+
+    def count_and_compare(tiles, *rest):
+        shipped.append(tiles.count())
+        return compare(tiles, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_compare", count_and_compare)
     rows = [(number, f"{prose('template', 300)} page {number}") for number in range(3000)]
     assert rows_of(similarity_classes(documents(rows))) == [(number, 0, 2999) for number in range(3000)]
     assert shipped == [0]

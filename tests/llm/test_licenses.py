@@ -21,7 +21,10 @@ def shingles(text: str) -> set[tuple]:
 
 def test_every_notice_is_found_at_every_alignment_and_not_taken_for_its_relatives():
     planted = [(notice, lead) for notice in NOTICES for lead in (0, 21, 22, 23, 24)]
-    texts = [f"{prose(n, lead)} {notice.text.replace(' ', '\n# ')} {prose(-n, lead)}" for n, (notice, lead) in enumerate(planted)]
+    texts = [
+        " ".join([prose(number, lead), notice.text.replace(" ", "\n# "), prose(-number, lead)])
+        for number, (notice, lead) in enumerate(planted)
+    ]
     found = rows_of(scan_licenses(documents(enumerate(texts))))
     assert [row[:3] for row in found] == [(number, notice.license, 1.0) for number, (notice, _) in enumerate(planted)]
     assert all(abs(row[3] - lead) <= 6 for row, (_, lead) in zip(found, planted))

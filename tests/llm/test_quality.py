@@ -19,9 +19,9 @@ def labels(rows):
 
 
 def test_counts_follow_their_definitions():
-    random = Random(9)
+    random, pieces = Random(9), ["a ", "a ", "b ", "É\xa0", "#|", "\n", "\n", "\r", "\x0b"]
     for _ in range(300):
-        text = "".join(random.choices(["a ", "a ", "b ", "É\xa0", "#|", "\n", "\n", "\r", "\x0b"], k=random.randrange(90)))
+        text = "".join(random.choices(pieces, k=random.randrange(90)))
         parts, lines = split_words(text), text.split("\n")
         runs = [tuple(parts[first : first + 5]) for first in range(len(parts) - 4)]
         covered = {first + step for first, run in enumerate(runs) if runs.count(run) > 1 for step in range(5)}
@@ -72,7 +72,8 @@ def test_odd_rows_and_the_fixed_rules_without_any_usable_label():
     def with_repeats(length: int) -> str:
         return " ".join(["a b c d e", *map(str, range(length - 10)), "a b c d e"])
 
-    texts = [None, "", prose(2, 9), prose(3, 10), with_repeats(49), with_repeats(50), " ".join(map(str, range(300_000)))]
+    huge = " ".join(map(str, range(300_000)))
+    texts = [None, "", prose(2, 9), prose(3, 10), with_repeats(49), with_repeats(50), huge]
     odd = with_clashing_columns(documents([*enumerate(texts), *[(7, prose(7))] * 2, (None, prose(8))]))
     model = fit_quality_model(odd, with_clashing_columns(labels([(3, None), (None, 0), (99, 0)])))
     expected = [(None, True), *enumerate([False, False, False, True, False, True, True]), (7, True), (7, True)]

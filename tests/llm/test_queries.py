@@ -62,7 +62,8 @@ def test_shard_plan_levels_bytes(spark, sample_data):
 def test_benchmark_leaks_are_the_documents_that_hold_an_item(spark, sample_data, texts):
     items = {row["item_id"]: row["text"].lower() for row in table_rows(sample_data, "benchmark")}
     held = {key: sorted(item for item in items if items[item] in text.lower()) for key, text in texts.items()}
-    assert rows_of(queries.benchmark_leaks(spark, sample_data)) == sorted((key, bool(ids), ids) for key, ids in held.items())
+    expected = sorted((key, bool(ids), ids) for key, ids in held.items())
+    assert rows_of(queries.benchmark_leaks(spark, sample_data)) == expected
 
 
 def test_quality_verdicts_agree_with_the_labels_where_no_fixed_rule_applies(spark, sample_data):

@@ -76,7 +76,8 @@ def test_written_shards_hold_the_texts_in_the_given_order(tmp_path):
 
 def test_odd_rows():
     huge = "é " * 500_000
-    odd = with_clashing_columns(documents([(None, "a"), (1, None), (2, ""), (3, huge), (4, "b"), (4, "b"), (4, "b", "x")]))
+    rows = [(None, "a"), (1, None), (2, ""), (3, huge), (4, "b"), (4, "b"), (4, "b", "x")]
+    odd = with_clashing_columns(documents(rows))
     assigned = assign_shards(odd)
     by_shard(assigned)
     assert rows_of(assigned.select("doc_id", "size", "tokens", "text_crc32")) == [
