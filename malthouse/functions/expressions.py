@@ -24,3 +24,11 @@ def sum_where(amount: str, condition: Column) -> Column:
 def most_frequent(value: str, count: str) -> Column:
     """Aggregate counted values to the non-null one with the highest count, the lowest of them on a tie."""
     return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))
+
+
+def stored_order() -> Column:
+    """A value that orders the rows of a scan by their files' names, and within a file as they are stored."""
+    # Rows carry this through shuffles, so the name of a part file is cut down to its two numbers.
+    # The length comes first because they outgrow their zero padding.
+    file = F.regexp_replace(F.substring_index(F.input_file_name(), "/", -1), r"^part-(\d+)-.{37}c(\d+)\..*", "$1$2")
+    return F.struct(F.octet_length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())

@@ -6,11 +6,12 @@ is the order of the files and of the lines in them.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from malthouse.functions.clock import ingestion_date
+from malthouse.functions.expressions import stored_order
 from malthouse.functions.json_text import ANY_SIZE, ascii_line, line_objects, object_count, parse_object
 from malthouse.functions.text import is_blank
 from malthouse.schema import LISTING_SCHEMA
@@ -63,7 +64,7 @@ class BronzeStore:
     def read_lines(self, run_ids: Collection[str] | None = None) -> DataFrame:
         """Each stored ``line``, with a ``line_seq`` that orders the lines of a run."""
         schema = StructType([StructField("line", StringType()), *_FOLDERS])
-        return self.folders.read(schema, run_ids, lineSep="\n").withColumn("line_seq", _file_order())
+        return self.folders.read(schema, run_ids, lineSep="\n").withColumn("line_seq", stored_order())
 
     def read_landed(self, run_ids: Collection[str] | None = None) -> DataFrame:
         """The records that ``land`` stored, with an ``ingest_seq`` that orders those of a run.
@@ -72,7 +73,7 @@ class BronzeStore:
         """
         schema = StructType([*LISTING_SCHEMA, *_FOLDERS])
         records = self.folders.read(schema, run_ids, file_format="json", **ANY_SIZE)
-        return records.withColumn("ingest_seq", _file_order())
+        return records.withColumn("ingest_seq", stored_order())
 
     def _write(self, lines: DataFrame, order: Sequence[str], run_ids: Collection[str] | None) -> None:
         dated = lines.withColumn("ingestion_date", ingestion_date("run_id"))
@@ -94,10 +95,3 @@ class RecordStore:
     def read(self) -> DataFrame:
         """All stored records."""
         return self.folders.read(TABLE_SCHEMAS["bronze_records"])
-
-
-def _file_order() -> Column:
-    # Every row carries this through a shuffle, so the name of a part file is cut down to its two numbers.
-    # The length comes first because they outgrow their zero padding.
-    file = F.regexp_replace(F.substring_index(F.input_file_name(), "/", -1), r"^part-(\d+)-.{37}c(\d+)\..*", "$1$2")
-    return F.struct(F.octet_length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())
