@@ -8,8 +8,8 @@ results that its operator states. Columns other than those of ``documents`` are
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from malthouse.functions.expressions import stored_order
 from malthouse.llm.corpus import DOCUMENT_COLUMNS, read_corpus
 from malthouse.llm.decontamination import drop_contaminated, find_leaks
 from malthouse.llm.jaccard_join import drop_near_duplicates
@@ -46,8 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row a ``shard`` and a ``slot``. Slots follow the stored order, so each shard keeps the curriculum."""
     docs = docs.select(*DOCUMENT_COLUMNS)
-    stored_order = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
-    return sharded_rows(docs, assign_shards(docs, order=stored_order))
+    return sharded_rows(docs, assign_shards(docs, order=[stored_order()]))
 
 
 STAGES = [

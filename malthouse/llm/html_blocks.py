@@ -55,6 +55,11 @@ class Block:
     element: Element
     linked: float
 
+    @property
+    def prose(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * (1 - self.linked)
+
 
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Broken markup is read as a browser roughly would, in linear time."""

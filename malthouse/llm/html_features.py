@@ -1,7 +1,7 @@
 """What a model may know about a leaf block: its ancestors, its text and its place on the page."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from malthouse.llm.html_blocks import BLOCK_TAGS, Block, Element
@@ -24,37 +24,47 @@ FURNITURE_TAGS = frozenset({"aside", "button", "dialog", "footer", "form", "menu
 REGION_TAGS = frozenset({"article", "body", "div", "header", "html", "main", "section", "td", *FURNITURE_TAGS})
 
 _HINT_OF = {word: hint for hint, words in HINTS.items() for word in words.split()}
+_ARTICLE_MARKS = frozenset({"in:article", "in:main", "hint:article"})
 
 
 class Ancestry(NamedTuple):
-    """The features that an element hands down, its nearest region, and whether it lies in page furniture."""
+    """The features that an element hands down, and its nearest region."""
 
     features: frozenset[str]
     region: Element | None
-    furniture: bool
 
 
 def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     """The names of the features that each block of a page has."""
-    known: dict[Element | None, Ancestry] = {None: Ancestry(frozenset(), None, False)}
-    ancestries = [_ancestry(block.element, known) for block in blocks]
+    wrappers = _wrappers(blocks)
+    top = Ancestry(frozenset(), None)
+    ancestries = _handed_down(blocks, top, lambda above, element: _descend(above, element, element in wrappers))
+    content = [number for number, ancestry in enumerate(ancestries) if "furniture" not in ancestry.features]
 
     prose = Counter()
-    for block, ancestry in zip(blocks, ancestries):
-        prose[ancestry.region] += 0 if ancestry.furniture else len(block.text) * (1 - block.linked)
+    for number in content:
+        prose[ancestries[number].region] += blocks[number].prose
     most = max(prose.values(), default=0) or 1
-    headings = [n for n, block in enumerate(blocks) if block.element.box.tag == "h1" and not ancestries[n].furniture]
-    title = max(headings, key=lambda number: prose[ancestries[number].region], default=None)
+    has_article = any(ancestries[number].features & _ARTICLE_MARKS for number in content)
+
+    # The article's likeliest home is the region of the main heading, or without one the region with most prose.
+    headings = [number for number in content if blocks[number].element.box.tag == "h1"]
+    anchor = max(headings or content, key=lambda number: prose[ancestries[number].region], default=None)
+    home = None if anchor is None else ancestries[anchor].region
+    at_home = _handed_down(blocks, False, lambda above, element: above or element is home)
 
     described = []
-    for number, (block, ancestry) in enumerate(zip(blocks, ancestries)):
-        features = [*ancestry.features, *_own_features(block), f"region_prose:{int(4 * prose[ancestry.region] / most)}"]
-        if ancestry.furniture:
-            features.append("furniture")
-        if title is not None:
-            features.append("before_title" if number < title else "title" if number == title else "after_title")
-            features += ["beside_title"] * (ancestry.region is ancestries[title].region)
-        described.append(features)
+    for number, (block, (inherited, region)) in enumerate(zip(blocks, ancestries)):
+        facts = {
+            f"region_prose:{int(4 * prose[region] / most)}": True,
+            "outside_article": has_article and not inherited & _ARTICLE_MARKS,
+            "within_home": at_home[number],
+            "right_in_home": region is home,
+            "before_title": headings and number < anchor,
+            "title": headings and number == anchor,
+            "after_title": headings and number > anchor,
+        }
+        described.append([*inherited, *_own_features(block), *(name for name, holds in facts.items() if holds)])
     return described
 
 
@@ -71,24 +81,48 @@ def _own_features(block: Block) -> list[str]:
     ]
 
 
-def _ancestry(element: Element, known: dict[Element | None, Ancestry]) -> Ancestry:
-    """Work out an element's ancestry, and those of its ancestors once only, however deep the page is nested."""
-    path, above = [], element
-    while above not in known:
-        path.append(above)
-        above = above.parent
-    for step in reversed(path):
-        features, region, furniture = known[step.parent]
-        # The classes of the page as a whole describe its layout, as in "has-sidebar", and not any one part.
-        names = () if step.tag in ("html", "body") else step.names
-        hints = {_HINT_OF[name] for name in names if name in _HINT_OF}
-        in_article = not features.isdisjoint(("in:article", "in:main", "hint:article"))
-        if (step.tag == "header" or "header" in names) and not in_article and "article" not in hints:
-            hints.add("frame")
-        own = [f"hint:{hint}" for hint in hints] + [f"in:{step.tag}"] * (step.tag in BLOCK_TAGS)
-        known[step] = Ancestry(
-            features.union(own),
-            step if step.tag in REGION_TAGS else region,
-            furniture or step.tag in FURNITURE_TAGS or bool(hints - {"article"}),
-        )
-    return known[element]
+def _descend(above: Ancestry, element: Element, is_wrapper: bool) -> Ancestry:
+    hints = {_HINT_OF[name] for name in element.names if name in _HINT_OF}
+    if _is_header(element) and "article" not in hints and not above.features & _ARTICLE_MARKS:
+        hints.add("frame")
+    marks = [f"hint:{hint}" for hint in hints] + [f"in:{element.tag}"] * (element.tag in BLOCK_TAGS)
+    if element.tag in FURNITURE_TAGS or hints - {"article"}:
+        marks.append("furniture")
+    if is_wrapper or element.tag in ("html", "body"):
+        marks = _ARTICLE_MARKS.intersection(marks)
+    return Ancestry(above.features.union(marks), element if element.tag in REGION_TAGS else above.region)
+
+
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or not {"header", "masthead", "topbar"}.isdisjoint(element.names)
+
+
+def _wrappers(blocks: Sequence[Block]) -> set[Element]:
+    """The elements that hold a main heading and most of the page's prose.
+
+    Such a one is no furniture, even if it is a form or has a class like "has-sidebar" or "category-social".
+    """
+    parents_first: list[Element] = []
+    _handed_down(blocks, None, lambda _, element: parents_first.append(element))
+    prose, titles = Counter(), Counter()
+    for block in blocks:
+        prose[block.element] += block.prose
+        titles[block.element] += block.element.box.tag == "h1"
+    for element in reversed(parents_first):
+        prose[element.parent] += prose[element]
+        titles[element.parent] += titles[element]
+    heavy = (element for element in parents_first if titles[element] and 2 * prose[element] > prose[None])
+    return {element for element in heavy if not _is_header(element)}
+
+
+def _handed_down[T](blocks: Sequence[Block], top: T, descend: Callable[[T, Element], T]) -> list[T]:
+    """For each block, the value that its ancestors hand down. Each element is visited once, however deep it is."""
+    known: dict[Element | None, T] = {None: top}
+    for block in blocks:
+        path, above = [], block.element
+        while above not in known:
+            path.append(above)
+            above = above.parent
+        for element in reversed(path):
+            known[element] = descend(known[element.parent], element)
+    return [known[block.element] for block in blocks]

@@ -105,6 +105,13 @@ def test_unseen_pages_with_other_class_names_are_extracted(model):
     assert "Exchange" not in plan_of(extracted) and plan_of(extracted).count("EvalPython") == 1
 
 
+@pytest.mark.parametrize("wrapper", ["form", 'div class="has-sidebar"', 'div class="post category-social"'])
+def test_a_wrapper_around_the_article_is_not_taken_for_furniture(model, wrapper):
+    lines = ["A title.", prose(1) + ".", prose(2) + "."]
+    html = f"<{wrapper}><article><h1>{lines[0]}</h1><p>{lines[1]}<p>{lines[2]}</article><aside>{prose(3, 9)}</aside>"
+    assert article_text(html, model).split("\n") == lines
+
+
 @pytest.mark.parametrize("unit", ["<div>", "<b>x", "<a b='", "<", "<!--", "</i>", "<i><div>x</i>", "<a ccc", "&"])
 def test_hostile_markup_takes_linear_time(model, unit):
     started = time.process_time()
