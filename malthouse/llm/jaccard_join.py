@@ -5,28 +5,31 @@
    shares one with. Cells are cut into blocks of bounded size.
 3. Two blocks that have a band in common form a tile, which one task compares: first by signatures, which are
    small, and then exactly, fetching only the texts that pruning has left. It reports one row per node.
-4. A crowded cell has a core: the nodes so close to one centre that, by the triangle inequality, each is linked
-   to all others. A core is counted instead of compared, so a huge group of close copies costs linear time.
+4. In crowded buckets, the bounds of ``crowds`` come first. They mark a core, whose nodes are all linked and are
+   only counted, and a rim, whose nodes cannot be linked to each other. Neither meets itself in a tile.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from malthouse.llm.corpus import digest, utf8, without_rows
+from malthouse.llm.crowds import core_nodes, shared_shares
 from malthouse.llm.minhash import Pairs, Similarity
 from malthouse.operators.components import connected_components
-from malthouse.operators.frames import first_per_key, top_per_key
+from malthouse.operators.frames import first_per_key
 from malthouse.operators.joins import salted_join
 from malthouse.storage.scratch import scratch_table
 
 # A block holds about this many texts or this many shingles, whichever is reached first.
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 1 << 19
-# A cell with this many nodes gets a core. Its centre is the shingles on which most of VOTERS nodes agree.
+# A bucket with this many nodes is crowded.
 CROWD = 512
-VOTERS = 15
+
+# The zones into which the nodes under one leader fall. Each is a cell.
+_CORE, _BETWEEN, _RIM = _ZONES = range(3)
 
 
 def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -47,8 +50,12 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
         .withColumn("node", F.monotonically_increasing_id())
     )
     shared = scratch_table(_shared_bands(nodes, similarity))
-    members = scratch_table(_with_texts(nodes.join(_leaders(shared), "node"), documents))
-    placed = scratch_table(_in_blocks(members, _core_nodes(members, similarity)))
+    candidates = shared.groupBy("node").agg(F.bool_or("crowded").alias("crowded"))
+    members = scratch_table(_with_texts(nodes.join(candidates, "node"), documents))
+
+    shares = scratch_table(shared_shares(members.where("crowded"), similarity))
+    shared = shared.join(shares, "node", "left").where(~F.col("crowded") | (F.col("share") >= similarity.threshold))
+    placed = scratch_table(_in_blocks(_in_cells(shared, members, similarity)))
     found = scratch_table(_compare(_tiles(shared, placed), members, similarity).unionByName(_core_links(placed)))
     return _per_row(rows, nodes, found)
 
@@ -70,17 +77,14 @@ def _sketched(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` with the buckets that it shares with others, and their ``lowest`` nodes."""
+    """Each ``node`` with the buckets that it shares with others, their ``lowest`` nodes and if they are ``crowded``."""
     width = 2 * similarity.band_rows
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     entries = banded.select("node", bucket.alias("bucket"))
     spans = entries.groupBy("bucket").agg(F.min("node").alias("lowest"), F.count("*").alias("nodes"))
-    return salted_join(entries, spans.where(F.col("nodes") > 1).drop("nodes"), ["bucket"], "inner", spread="node")
-
-
-def _leaders(shared: DataFrame) -> DataFrame:
-    return shared.groupBy("node").agg(F.min("lowest").alias("leader"))
+    buckets = spans.where(F.col("nodes") > 1).select("bucket", "lowest", (F.col("nodes") >= CROWD).alias("crowded"))
+    return salted_join(entries, buckets, ["bucket"], "inner", spread="node")
 
 
 def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -89,34 +93,23 @@ def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     return first_per_key(nodes.join(texts, ["first_id", "digest"]), ["first_id", "digest"], ["node"])
 
 
-def _core_nodes(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes of crowded cells that are less than half the allowed Jaccard distance from the cell's centre."""
+def _in_cells(shared: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node that still shares a bucket, with its ``cell``."""
+    led = members.join(shared.groupBy("node", "share").agg(F.min("lowest").alias("leader")), "node")
+    # A linked pair has this part of its two nodes' shingles in common, so one of them must have at least this share.
+    least_share = 2 * similarity.threshold / (1 + similarity.threshold) - 1e-9
+    zone = F.when(F.col("in_core"), _CORE).when(F.col("share") < least_share, _RIM).otherwise(_BETWEEN)
+    zoned = led.join(core_nodes(led.where("crowded"), similarity), "node", "left")
+    cell = F.col("leader") * len(_ZONES) + zone
+    return scratch_table(zoned.select("node", "first_id", "copies", "n_shingles", cell.alias("cell")))
 
-    @F.arrow_udf("array<bigint>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([similarity.shingles(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64()))
 
-    crowds = members.groupBy("leader").count().where(F.col("count") >= CROWD)
-    voters = top_per_key(members.select("leader", "node"), ["leader"], [F.xxhash64("node")], VOTERS)
-    votes = members.join(voters.join(crowds, "leader").select("node"), "node")
-    centres = (
-        votes.select("leader", F.explode(shingles("text")).alias("shingle"))
-        .groupBy("leader", "shingle")
-        .count()
-        .where(F.col("count") * 2 > VOTERS)
-        .groupBy("leader")
-        .agg(F.collect_list("shingle").alias("centre"))
-    )
-    beside = salted_join(members, centres, ["leader"], "inner", spread="node").withColumn("own", shingles("text"))
-    common = F.size(F.array_intersect("own", "centre"))
-    distance = 1 - common / (F.size("own") + F.size("centre") - common)
-    return beside.select("node", (distance < (1 - similarity.threshold) / 2 - 1e-9).alias("in_core"))
+def _is_in(zone: int, cell: str) -> Column:
+    return F.col(cell) % len(_ZONES) == zone
 
 
-def _in_blocks(members: DataFrame, core: DataFrame) -> DataFrame:
-    """Each node's ``cell`` and ``block``, with figures of the cell. A core is a cell of its own."""
-    marked = members.drop("text", "signature", "digest").join(core, "node", "left").fillna({"in_core": False})
-    celled = scratch_table(marked.withColumn("cell", F.col("leader") * 2 + F.col("in_core").cast("int")))
+def _in_blocks(celled: DataFrame) -> DataFrame:
+    """Add each node's ``block``, and figures of its cell."""
     fill = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)
     cells = celled.groupBy("cell").agg(
         F.least(F.ceil(fill), F.count("*")).alias("blocks"),
@@ -129,11 +122,13 @@ def _in_blocks(members: DataFrame, core: DataFrame) -> DataFrame:
 
 def _tiles(shared: DataFrame, placed: DataFrame) -> DataFrame:
     """Each ``node`` with every ``tile`` in which it may find a partner, and its ``side`` there."""
-    entries = shared.join(placed, "node").select("bucket", "node", "cell", "block", "blocks", "in_core")
+    entries = shared.join(placed, "node").select("bucket", "node", "cell", "block", "blocks")
     present = entries.select("bucket", F.col("cell").alias("other_cell"), F.col("blocks").alias("other_blocks"))
+    within_core = _is_in(_CORE, "cell") & (F.col("cell") == F.col("other_cell"))
+    within_rim = _is_in(_RIM, "cell") & _is_in(_RIM, "other_cell")
     meetings = (
         salted_join(entries, present.distinct(), ["bucket"], "inner", spread="node")
-        .where(~F.col("in_core") | (F.col("cell") != F.col("other_cell")))
+        .where(~within_core & ~within_rim)
         .select("node", "cell", "block", "other_cell", "other_blocks")
         .distinct()
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
@@ -177,7 +172,7 @@ def _compare(tiles: DataFrame, members: DataFrame, similarity: Similarity) -> Da
 
 def _core_links(placed: DataFrame) -> DataFrame:
     links = (F.col("cell_copies") - F.col("copies")).alias("links")
-    return placed.where("in_core").select("node", "first_id", links, F.col("cell_first_id").alias("root"))
+    return placed.where(_is_in(_CORE, "cell")).select("node", "first_id", links, F.col("cell_first_id").alias("root"))
 
 
 def _per_row(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:

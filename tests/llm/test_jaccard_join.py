@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from malthouse.llm import jaccard_join
+from malthouse.llm import crowds, jaccard_join
 from malthouse.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from malthouse.llm.minhash import Similarity
 from tests.llm.support import documents, prose, split_words, with_clashing_columns, words
@@ -53,15 +53,17 @@ def mixed_corpus() -> list[tuple]:
     return list(zip(Random(3).sample(range(10_000), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("block_texts", "crowd"), [(1024, 512), (16, 20)])
+@pytest.mark.parametrize(("block_texts", "crowd"), [(1024, 512), (16, 20), (50, 2)])
 def test_classes_and_links_are_exact_however_groups_are_cut(monkeypatch, block_texts, crowd):
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", block_texts)
     monkeypatch.setattr(jaccard_join, "CROWD", crowd)
+    monkeypatch.setattr(crowds, "LANE_SHINGLES", 5000)
     rows = mixed_corpus()
     assert rows_of(similarity_classes(documents(rows))) == by_comparing_all(rows)
 
 
-def test_a_crowd_of_close_copies_is_counted_and_not_compared(monkeypatch):
+@pytest.mark.parametrize(("own_words", "linked"), [(4, True), (50, False), (150, False)])
+def test_a_crowd_around_one_template_is_settled_without_comparing_pairs(monkeypatch, own_words, linked):
     compare, shipped = jaccard_join._compare, []
 
     def count_and_compare(tiles, *rest):
@@ -69,9 +71,13 @@ def test_a_crowd_of_close_copies_is_counted_and_not_compared(monkeypatch):
         return compare(tiles, *rest)
 
     monkeypatch.setattr(jaccard_join, "_compare", count_and_compare)
-    rows = [(number, f"{prose('template', 300)} page {number}") for number in range(3000)]
-    assert rows_of(similarity_classes(documents(rows))) == [(number, 0, 2999) for number in range(3000)]
-    assert shipped == [0]
+    # In a corpus of real size, every bucket of the template is crowded.
+    monkeypatch.setattr(jaccard_join, "CROWD", 32)
+    template = prose("template", 300)
+    rows = [(number, f"{template} {number} {prose(number, own_words)}") for number in range(5000)]
+    expected = [(number, 0, 4999) if linked else (number, number, 0) for number in range(5000)]
+    assert rows_of(similarity_classes(documents(rows))) == expected
+    assert shipped[0] < 250
 
 
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
