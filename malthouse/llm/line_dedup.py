@@ -2,13 +2,13 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from malthouse.llm.corpus import WHITE_SPACE, digest, or_empty
 from malthouse.llm.line_index import LineIndex
-from malthouse.operators.frames import top_per_key, union_all
-from malthouse.operators.joins import join_on
+from malthouse.operators.frames import union_all
+from malthouse.operators.joins import join_on, salted_join
 from malthouse.storage.scratch import scratch_folder, scratch_table
 
 
@@ -58,17 +58,9 @@ def _batches(texts: DataFrame, count: int) -> list[Column]:
 
 
 def _held_by_at_least(sightings: DataFrame, holders: int) -> DataFrame:
-    """The sightings of hashes that at least ``holders`` documents have.
-
-    The rare hashes are looked for instead of the common ones. That takes only a few holders of each hash from
-    every task, and joins on hash and id, so a line that most documents share crowds no task.
-    """
-    rare = (
-        top_per_key(sightings.select("line_hash", "doc_id").distinct(), ["line_hash"], ["doc_id"], holders)
-        .withColumn("holders", F.count("*").over(Window.partitionBy("line_hash")))
-        .where(F.col("holders") < holders)
-    )
-    return join_on(sightings, rare, ["line_hash", "doc_id"], "left_anti")
+    """The sightings of hashes that at least ``holders`` documents have. Most documents may have the same one."""
+    counted = sightings.select("line_hash", "doc_id").distinct().groupBy("line_hash").count()
+    return salted_join(sightings, counted.where(F.col("count") >= holders), ["line_hash"], "left_semi", spread="doc_id")
 
 
 def _without_dropped(texts: DataFrame) -> DataFrame:
