@@ -54,8 +54,9 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     members = scratch_table(_with_texts(nodes.join(candidates, "node"), documents))
 
     shares = scratch_table(shared_shares(members.where("crowded"), similarity))
-    shared = shared.join(shares, "node", "left").where(~F.col("crowded") | (F.col("share") >= similarity.threshold))
-    placed = scratch_table(_in_blocks(_in_cells(shared, members, similarity)))
+    linkable = shared.where("crowded").join(shares.where(F.col("share") >= similarity.threshold), "node", "left_semi")
+    shared = shared.where("NOT crowded").unionByName(scratch_table(linkable))
+    placed = scratch_table(_in_blocks(_in_cells(shared, members, shares, similarity)))
     found = scratch_table(_compare(_tiles(shared, placed), members, similarity).unionByName(_core_links(placed)))
     return _per_row(rows, nodes, found)
 
@@ -93,13 +94,13 @@ def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     return first_per_key(nodes.join(texts, ["first_id", "digest"]), ["first_id", "digest"], ["node"])
 
 
-def _in_cells(shared: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _in_cells(shared: DataFrame, members: DataFrame, shares: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node that still shares a bucket, with its ``cell``."""
-    led = members.join(shared.groupBy("node", "share").agg(F.min("lowest").alias("leader")), "node")
+    led = members.join(shared.groupBy("node").agg(F.min("lowest").alias("leader")), "node")
     # A linked pair has this part of its two nodes' shingles in common, so one of them must have at least this share.
     least_share = 2 * similarity.threshold / (1 + similarity.threshold) - 1e-9
     zone = F.when(F.col("in_core"), _CORE).when(F.col("share") < least_share, _RIM).otherwise(_BETWEEN)
-    zoned = led.join(core_nodes(led.where("crowded"), similarity), "node", "left")
+    zoned = led.join(core_nodes(led.where("crowded"), similarity), "node", "left").join(shares, "node", "left")
     cell = F.col("leader") * len(_ZONES) + zone
     return scratch_table(zoned.select("node", "first_id", "copies", "n_shingles", cell.alias("cell")))
 
