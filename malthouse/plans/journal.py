@@ -11,6 +11,7 @@ from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from malthouse.monitoring.feed import new_id
+from malthouse.monitoring.logs import LIFECYCLE
 from malthouse.plans.lake import Lake, RunPaths
 from malthouse.schema import FAILED, RUNNING, STAGE_TIMINGS, SUCCESS, Event
 
@@ -39,7 +40,7 @@ class Journal:
     """Follows runs through a load. Runs that are loaded together share their start and their timings.
 
     Used as a context manager, it reports every run as failed that an exception catches on its way. The lake's
-    monitoring tables get the starts at once, so that a killed try shows in them, and all else at the end.
+    monitoring tables get a try's start at once, so that a killed try shows in them, and all else as it ends.
     """
 
     def __init__(self, lake: Lake, run_ids: Collection[str], listener: Listener) -> None:
@@ -70,7 +71,6 @@ class Journal:
             }
             self._lake.write_report(self._reports[run_id])
             self._emit(Event.STARTED, run_id)
-        self._lake.feed.flush()
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, traceback: object) -> None:
@@ -130,4 +130,6 @@ class Journal:
         self._last_logged = max(datetime.now(UTC), self._last_logged + timedelta(microseconds=1))
         details["report_id"] = self._reports[run_id]["report_id"]
         self._lake.feed.add_event(self._last_logged, event, run_id, details)
+        if event in LIFECYCLE:
+            self._lake.feed.flush()
         self._listener({"timestamp": self._last_logged.isoformat(), "event": event, "run_id": run_id} | details)
