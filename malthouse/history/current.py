@@ -113,6 +113,8 @@ class CurrentGold:
         Gives the new runs' traffic, with each group's count after the run.
         """
         spark, applied = records.sparkSession, self.table.last_batch()
+        if applied is not None and self.table.last_note() is None:
+            raise ValueError("This table was not built by refreshing, so there are no places to compare a run with.")
         recent = records if applied is None else records.where(F.col("run_id") > applied)
         due, folder = run_ids_of(recent), f"places-{uuid4().hex}"
         self._snapshots(folder).write(sightings(recent).select("run_id", "id", *GOLD_GROUP), due)
