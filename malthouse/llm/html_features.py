@@ -1,7 +1,7 @@
 """What a model may know about a leaf block: its ancestors, its text and its place on the page."""
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from malthouse.llm.html_blocks import BLOCK_TAGS, Block, Element
@@ -36,7 +36,8 @@ class Ancestry(NamedTuple):
 
 def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     """The names of the features that each block of a page has."""
-    wrappers = _wrappers(blocks)
+    totals = _gathered(blocks, [block.prose for block in blocks])
+    wrappers = _wrappers(blocks, totals)
     top = Ancestry(frozenset(), None)
     ancestries = _handed_down(blocks, top, lambda above, element: _descend(above, element, element in wrappers))
     content = [number for number, ancestry in enumerate(ancestries) if "furniture" not in ancestry.features]
@@ -47,27 +48,35 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     most = max(prose.values(), default=0) or 1
     has_article = any(ancestries[number].features & _ARTICLE_MARKS for number in content)
 
-    # The article's likeliest home is the region of the main heading, or without one the region with most prose.
-    headings = [number for number in content if blocks[number].element.box.tag == "h1"]
-    anchor = max(headings or content, key=lambda number: prose[ancestries[number].region], default=None)
-    home = None if anchor is None else ancestries[anchor].region
+    anchor, evidence = _anchor(blocks, {number: prose[ancestries[number].region] for number in content})
+    home = None if anchor is None else _home(ancestries[anchor].region, totals, blocks[anchor], evidence)
     at_home = _handed_down(blocks, False, lambda above, element: above or element is home)
 
     described = []
     for number, (block, (inherited, region)) in enumerate(zip(blocks, ancestries)):
-        facts = {
-            f"region_prose:{int(4 * prose[region] / most)}": True,
-            "outside_article": has_article and not inherited & _ARTICLE_MARKS,
-            "within_home": at_home[number],
-            "right_in_home": region is home,
-            "before_title": headings and number < anchor,
-            "title": headings and number == anchor,
-            "after_title": headings and number > anchor,
-        }
-        described.append([*inherited, *_own_features(block), *(name for name, holds in facts.items() if holds)])
+        features = [*inherited, *_own_features(block), f"region_prose:{int(4 * prose[region] / most)}"]
+        features += ["outside_article"] * (has_article and not inherited & _ARTICLE_MARKS)
+        if anchor is not None:
+            place = "right_in_home" if region is home else "within_home" if at_home[number] else "outside_home"
+            order = "before" if number < anchor else "at" if number == anchor else "after"
+            features += [place, f"{place}_of_{evidence}", f"{order}_{evidence}"]
+        described.append(features)
     return described
 
 
+def _anchor(blocks: Sequence[Block], region_prose: Mapping[int, float]) -> tuple[int | None, str]:
+    """The block that most likely begins the article, and why: it is a main heading, or in the fullest region."""
+    headings = [number for number in region_prose if blocks[number].element.box.tag == "h1"]
+    return max(headings or region_prose, key=region_prose.get, default=None), "title" if headings else "prose"
+
+
+def _home(region: Element, totals: Mapping[Element | None, float], anchor: Block, evidence: str) -> Element:
+    """The element that most likely holds the article. A title may stand in a box of its own within that."""
+    while evidence == "title" and region.parent and totals[region] <= anchor.prose:
+        region = region.parent
+    return region
+
+
 def _own_features(block: Block) -> list[str]:
     text, box = block.text, block.element.box
     return [
@@ -97,22 +106,26 @@ def _is_header(element: Element) -> bool:
     return element.tag == "header" or not {"header", "masthead", "topbar"}.isdisjoint(element.names)
 
 
-def _wrappers(blocks: Sequence[Block]) -> set[Element]:
+def _wrappers(blocks: Sequence[Block], totals: Mapping[Element | None, float]) -> set[Element]:
     """The elements that hold a main heading and most of the page's prose.
 
     Such a one is no furniture, even if it is a form or has a class like "has-sidebar" or "category-social".
     """
+    titles = _gathered(blocks, [block.element.box.tag == "h1" for block in blocks])
+    heavy = (element for element, prose in totals.items() if element and titles[element] and 2 * prose > totals[None])
+    return {element for element in heavy if not _is_header(element)}
+
+
+def _gathered(blocks: Sequence[Block], amounts: Sequence[float]) -> Counter[Element | None]:
+    """For each element, the sum of the amounts of all blocks within it. None stands for the whole page."""
     parents_first: list[Element] = []
     _handed_down(blocks, None, lambda _, element: parents_first.append(element))
-    prose, titles = Counter(), Counter()
-    for block in blocks:
-        prose[block.element] += block.prose
-        titles[block.element] += block.element.box.tag == "h1"
+    sums = Counter()
+    for block, amount in zip(blocks, amounts):
+        sums[block.element] += amount
     for element in reversed(parents_first):
-        prose[element.parent] += prose[element]
-        titles[element.parent] += titles[element]
-    heavy = (element for element in parents_first if titles[element] and 2 * prose[element] > prose[None])
-    return {element for element in heavy if not _is_header(element)}
+        sums[element.parent] += sums[element]
+    return sums
 
 
 def _handed_down[T](blocks: Sequence[Block], top: T, descend: Callable[[T, Element], T]) -> list[T]:
