@@ -95,18 +95,24 @@ def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _in_cells(shared: DataFrame, members: DataFrame, shares: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node that still shares a bucket, with its ``cell``."""
-    led = members.join(shared.groupBy("node").agg(F.min("lowest").alias("leader")), "node")
+    """Each node that still shares a bucket, with its ``leader`` and ``cell``."""
+    leaders = shared.groupBy("node").agg(F.min("lowest").alias("leader"), F.bool_or("crowded").alias("in_crowd"))
+    led = members.join(leaders, "node")
+    zoned = led.join(core_nodes(led.where("crowded AND in_crowd"), similarity), "node", "left")
+
     # A linked pair has this part of its two nodes' shingles in common, so one of them must have at least this share.
     least_share = 2 * similarity.threshold / (1 + similarity.threshold) - 1e-9
     zone = F.when(F.col("in_core"), _CORE).when(F.col("share") < least_share, _RIM).otherwise(_BETWEEN)
-    zoned = led.join(core_nodes(led.where("crowded"), similarity), "node", "left").join(shares, "node", "left")
-    cell = F.col("leader") * len(_ZONES) + zone
-    return scratch_table(zoned.select("node", "first_id", "copies", "n_shingles", cell.alias("cell")))
+    celled = zoned.join(shares, "node", "left").withColumn("cell", _cell(F.col("leader"), zone))
+    return scratch_table(celled.select("node", "first_id", "copies", "n_shingles", "leader", "cell"))
+
+
+def _cell(leader: Column, zone: Column) -> Column:
+    return leader * len(_ZONES) + zone
 
 
-def _is_in(zone: int, cell: str) -> Column:
-    return F.col(cell) % len(_ZONES) == zone
+def _is_in(zone: int) -> Column:
+    return F.col("cell") % len(_ZONES) == zone
 
 
 def _in_blocks(celled: DataFrame) -> DataFrame:
@@ -123,18 +129,23 @@ def _in_blocks(celled: DataFrame) -> DataFrame:
 
 def _tiles(shared: DataFrame, placed: DataFrame) -> DataFrame:
     """Each ``node`` with every ``tile`` in which it may find a partner, and its ``side`` there."""
-    entries = shared.join(placed, "node").select("bucket", "node", "cell", "block", "blocks")
-    present = entries.select("bucket", F.col("cell").alias("other_cell"), F.col("blocks").alias("other_blocks"))
-    within_core = _is_in(_CORE, "cell") & (F.col("cell") == F.col("other_cell"))
-    within_rim = _is_in(_RIM, "cell") & _is_in(_RIM, "other_cell")
+    entries = shared.join(placed, "node")
+    counts = [F.max(F.when(_is_in(zone), F.col("blocks")).otherwise(0)).alias(f"blocks_{zone}") for zone in _ZONES]
+    present = entries.groupBy("bucket", F.col("leader").alias("other_leader")).agg(*counts)
+
+    def blocks_to_meet(zone: int) -> Column:
+        cell = _cell(F.col("other_leader"), F.lit(zone))
+        settled = {_CORE: F.col("cell") == cell, _BETWEEN: F.lit(False), _RIM: _is_in(_RIM)}[zone]
+        count = F.when(settled, 0).otherwise(F.col(f"blocks_{zone}")).cast("int")
+        return F.transform(F.array_repeat(cell, count), lambda other_cell, block: F.array(other_cell, block))
+
     meetings = (
-        salted_join(entries, present.distinct(), ["bucket"], "inner", spread="node")
-        .where(~within_core & ~within_rim)
-        .select("node", "cell", "block", "other_cell", "other_blocks")
-        .distinct()
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        salted_join(entries, present, ["bucket"], "inner", spread="node")
+        .groupBy("node", "cell", "block", "other_leader")
+        .agg(*(F.max(f"blocks_{zone}").alias(f"blocks_{zone}") for zone in _ZONES))
+        .withColumn("other", F.explode(F.concat(*map(blocks_to_meet, _ZONES))))
     )
-    own, other = F.array("cell", "block"), F.array("other_cell", "other_block")
+    own, other = F.array("cell", "block"), F.col("other")
     tile = F.concat(F.least(own, other), F.greatest(own, other))
     side = F.when(own < other, -1).when(own > other, 1).otherwise(0)
     return meetings.select(tile.alias("tile"), "node", side.alias("side"))
@@ -173,7 +184,7 @@ def _compare(tiles: DataFrame, members: DataFrame, similarity: Similarity) -> Da
 
 def _core_links(placed: DataFrame) -> DataFrame:
     links = (F.col("cell_copies") - F.col("copies")).alias("links")
-    return placed.where(_is_in(_CORE, "cell")).select("node", "first_id", links, F.col("cell_first_id").alias("root"))
+    return placed.where(_is_in(_CORE)).select("node", "first_id", links, F.col("cell_first_id").alias("root"))
 
 
 def _per_row(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
