@@ -1,8 +1,10 @@
 """Deal documents into shards that are level in bytes, tokens and rows at once, by vector bin packing.
 
 Equal texts form a group, whose load is a vector of those three, each as a share of what one shard should
-hold. Groups are placed largest first, each where its dot product with the room left is highest. The few heavy
-groups are placed together. The light ones are then packed in parallel lanes, each into its part of the room.
+hold. Groups are placed largest first, each where its dot product with the room left is highest.
+
+They go tier by tier, from the few heavy groups to the many light ones. A tier is packed in parallel lanes, each
+into an equal part of the room, and the next tier evens out what it has left uneven.
 """
 
 import math
@@ -14,19 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from malthouse.llm.corpus import digest, or_empty, word_count
-from malthouse.operators.frames import first_per_key
+from malthouse.operators.frames import empty_frame, first_per_key, union_all
 from malthouse.operators.joins import salted_join
 from malthouse.operators.ordered import number_rows
 from malthouse.storage.scratch import scratch_table
 
-# A group is heavy if it fills this much of a shard in some dimension. At most 3 / HEAVY per shard can be.
-HEAVY = 1 / 32
-# The rows per shard that one task packs: enough for it to come out level by itself.
-LANE_ROWS_PER_SHARD = 512
+# The groups of one tier differ in load by at most this factor.
+TIER_RATIO = 64
+# The groups per shard that one task packs: enough for it to come out level by itself.
+LANE_GROUPS_PER_SHARD = 512
 # The dimensions of a load, and what each counts for where they conflict. Readers wait for bytes above all.
-EMPHASIS = {"size": 8.0, "tokens": 1.0, "rows": 1.0}
+EMPHASIS = {"size": 64.0, "tokens": 8.0, "rows": 1.0}
 
-_PLACED = "item binary, shard int"
+_PLACED = "item binary, size bigint, tokens bigint, rows bigint, shard int"
 
 
 def assign_shards(documents: DataFrame, shards: int = 16, order: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
@@ -53,12 +55,11 @@ def assign_shards(documents: DataFrame, shards: int = 16, order: Sequence[Column
             F.lit(1).alias("rows"),
         )
     )
-    totals = rows.agg(*(F.sum(name).alias(name) for name in EMPHASIS)).first()
-    loads = [(F.sum(name) * shards / (totals[name] or 1)).alias(name) for name in EMPHASIS]
-    lanes = math.ceil((totals.rows or 1) / (LANE_ROWS_PER_SHARD * shards))
+    loads = [F.sum(name).alias(name) for name in EMPHASIS]
+    capacity = np.array([(total or 1) / shards for total in rows.agg(*loads).first()])
 
-    rows = _split_oversized(rows, loads)
-    placed = _place(scratch_table(rows.groupBy("item").agg(*loads)), shards, lanes)
+    rows = _split_oversized(rows, rows.groupBy("item").agg(*loads), capacity)
+    placed = _place(scratch_table(rows.groupBy("item").agg(*loads)), shards, capacity).select("item", "shard")
     dealt = scratch_table(salted_join(rows, placed, ["item"], "inner", spread="row_key").drop("item", "rows"))
     numbered = number_rows(dealt, ["shard"], ["rank", "row_key"], "slot")
     return numbered.withColumn("slot", F.col("slot") - 1).drop("rank")
@@ -91,34 +92,40 @@ def _row_key(documents: DataFrame) -> Column:
     return digest(F.to_json(F.struct(documents["*"]).withField("text", digest(F.col("text")))))
 
 
-def _split_oversized(rows: DataFrame, loads: Sequence[Column]) -> DataFrame:
-    """Break groups that would overfill a shard into smaller items. There are at most three per shard."""
-    fill = F.greatest(*EMPHASIS)
-    oversized = rows.groupBy("item").agg(*loads).where(fill > 1).select("item", F.ceil(fill / HEAVY).alias("pieces"))
+def _fill(capacity: np.ndarray) -> Column:
+    """The share of a shard that a load takes in its fullest dimension."""
+    return F.greatest(*(F.col(name) / amount for name, amount in zip(EMPHASIS, capacity.tolist())))
+
+
+def _split_oversized(rows: DataFrame, groups: DataFrame, capacity: np.ndarray) -> DataFrame:
+    """Break groups that would overfill a shard into smaller items. There are at most three such per shard."""
+    fill = _fill(capacity)
+    oversized = groups.where(fill > 1).select("item", F.ceil(fill * TIER_RATIO).alias("pieces"))
     piece = F.pmod(F.xxhash64("row_key", "rank"), "pieces").cast("string").cast("binary")
     marked = rows.join(F.broadcast(scratch_table(oversized)), "item", "left")
     return marked.withColumn("item", F.coalesce(F.concat("item", piece), "item")).drop("pieces")
 
 
-def _place(items: DataFrame, shards: int, lanes: int) -> DataFrame:
-    """The ``shard`` of each ``item``."""
-    is_heavy = F.greatest(*EMPHASIS) > HEAVY
-    heavy = items.where(is_heavy).toArrow().sort_by("item")
-    room = np.ones((shards, len(EMPHASIS)))
-    heavy_placed = pa.table({"item": heavy["item"], "shard": pack(_loads(heavy), room)})
-    left = np.maximum(room, 1e-12)
-    shares = left / left.sum(axis=0)
-
-    def pack_lane(key: tuple, light: pa.Table) -> pa.Table:
-        light = light.sort_by("item")
-        loads = _loads(light)
-        # Lanes see the shards in turn, so that what each leaves uneven does not pile up on the same ones.
-        turn = np.roll(np.arange(shards, dtype=np.int32), key[0].as_py())
-        return pa.table({"item": light["item"], "shard": turn[pack(loads, shares[turn] * loads.sum(axis=0))]})
-
-    in_lanes = items.where(~is_heavy).withColumn("lane", F.pmod(F.xxhash64("item"), F.lit(lanes))).groupBy("lane")
-    return in_lanes.applyInArrow(pack_lane, _PLACED).union(items.sparkSession.createDataFrame(heavy_placed))
-
-
-def _loads(items: pa.Table) -> np.ndarray:
-    return np.column_stack([items[name].to_numpy() for name in EMPHASIS])
+def _place(items: DataFrame, shards: int, capacity: np.ndarray) -> DataFrame:
+    """The ``shard`` of each ``item``. Between tiers, only the shards' totals are gathered."""
+    tier = F.floor(F.log(float(TIER_RATIO), 1 / _fill(capacity)))
+    room, placed = np.ones((shards, len(EMPHASIS))), [empty_frame(items.sparkSession, _PLACED)]
+    for number, count in sorted(items.groupBy(tier).count().collect()):
+        lanes = math.ceil(count / (LANE_GROUPS_PER_SHARD * shards))
+        placed.append(scratch_table(_pack_in_lanes(items.where(tier == number), lanes, room / lanes, capacity)))
+        for shard, *load in placed[-1].groupBy("shard").sum(*EMPHASIS).collect():
+            room[shard] -= load / capacity
+    return union_all(placed)
+
+
+def _pack_in_lanes(items: DataFrame, lanes: int, lane_room: np.ndarray, capacity: np.ndarray) -> DataFrame:
+    def pack_lane(key: tuple, lane: pa.Table) -> pa.Table:
+        lane = lane.drop_columns("lane").sort_by("item")
+        loads = np.column_stack([lane[name].to_numpy() for name in EMPHASIS]) / capacity
+        # A lane cannot be level to less than its smallest item. Blurring the room by that much keeps all lanes
+        # from erring toward the same shards.
+        blur = np.random.default_rng(key[0].as_py()).random((len(lane_room), 1)) * loads.min(axis=0)
+        return lane.append_column("shard", [pack(loads, lane_room + blur * (1 - 1 / lanes))])
+
+    laned = items.withColumn("lane", F.pmod(F.xxhash64("item"), F.lit(lanes)))
+    return laned.groupBy("lane").applyInArrow(pack_lane, _PLACED)

@@ -42,9 +42,9 @@ def test_a_load_goes_where_the_room_left_is_most_like_it():
     assert np.diag(room) == pytest.approx([0.4] * 3)
 
 
-@pytest.mark.parametrize("lane_rows", [64, 512])
-def test_bytes_tokens_and_rows_are_level_and_copies_stay_together(monkeypatch, lane_rows):
-    monkeypatch.setattr(sharding, "LANE_ROWS_PER_SHARD", lane_rows)
+@pytest.mark.parametrize("lane_groups", [64, 512])
+def test_bytes_tokens_and_rows_are_level_and_copies_stay_together(monkeypatch, lane_groups):
+    monkeypatch.setattr(sharding, "LANE_GROUPS_PER_SHARD", lane_groups)
     texts = uneven_texts()
     assigned = assign_shards(documents(enumerate(texts)), shards=8)
     shards = by_shard(assigned)
@@ -60,6 +60,13 @@ def test_a_group_that_would_overfill_a_shard_is_split(copy):
     assert (spread(shards) < 1.06).all()
 
 
+def test_groups_that_outweigh_a_lane_are_evened_out_by_lighter_ones(monkeypatch):
+    monkeypatch.setattr(sharding, "LANE_GROUPS_PER_SHARD", 16)
+    # All texts are equally long, so that only the lanes can cause unevenness, and no conflict of bytes with rows.
+    texts = [f"text {number:05}" for number in [*range(30_000), *list(range(27)) * 110]]
+    assert (spread(by_shard(assign_shards(documents(enumerate(texts)), shards=8))) < 1.01).all()
+
+
 def test_written_shards_hold_the_texts_in_the_given_order(tmp_path):
     texts = uneven_texts()[:300]
     corpus = documents(enumerate(texts))
