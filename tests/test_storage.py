@@ -105,6 +105,20 @@ def test_a_file_that_is_being_replaced_is_always_read_whole(spark, tmp_path):
     assert writing.result() and seen <= set(texts)
 
 
+def test_a_file_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path, monkeypatch):
+    path, locate = str(tmp_path / "status"), files._locate_unchecked
+
+    def locate_on_a_strict_system(spark, path):
+        system, location = locate(spark, path)
+        passed_on = {name: getattr(system, name) for name in ("create", "getUri", "getConf")}
+        return SimpleNamespace(rename=lambda source, target: False, **passed_on), location
+
+    files.replace_text(spark, path, "old")
+    monkeypatch.setattr(files, "_locate_unchecked", locate_on_a_strict_system)
+    files.replace_text(spark, path, "new")
+    assert files.read_text(spark, path) == "new"
+
+
 def test_a_job_can_remove_only_the_folders_that_it_made(spark, tmp_path):
     own, foreign = files.OwnFolders(spark, str(tmp_path / "staging")), tmp_path / "foreign"
     foreign.mkdir()
