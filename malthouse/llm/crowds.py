@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from malthouse.llm.corpus import slices_of
 from malthouse.llm.minhash import Similarity
-from malthouse.operators.frames import top_per_key
 from malthouse.operators.joins import salted_join
 
 # A crowd's centre is the shingles on which most of this many of its nodes agree.
@@ -67,8 +66,9 @@ def core_nodes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([similarity.shingles(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64()))
 
+    voters = crowd.groupBy("leader", F.pmod(F.xxhash64("node"), F.lit(VOTERS))).agg(F.min("node").alias("node"))
     centres = (
-        top_per_key(crowd, ["leader"], [F.xxhash64("node")], VOTERS)
+        crowd.join(voters, "node", "left_semi")
         .select("leader", F.explode_outer(shingles("text")).alias("shingle"))
         .groupBy("leader", "shingle")
         .count()
