@@ -30,7 +30,8 @@ KEY_BYTES = 32
 # When piece probabilities are fitted, the vocabulary's own scores count as this many observed pieces.
 PRIOR_PIECES = 1000.0
 
-_TEXT_BYTES, _LATTICE_BYTES = 1 << 23, 1 << 17
+# How much a task works on at once. Its arrays take some 20 times the bytes of the text.
+_TEXT_BYTES, _LATTICE_BYTES = 1 << 22, 1 << 17
 _SUMS = ("n_known", "base_score", "score")
 
 
