@@ -2,8 +2,9 @@
 
 import re
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from malthouse.functions.clock import DATE_LENGTH
 from malthouse.operators.frames import empty_frame
-from malthouse.operators.runs import of_runs, run_ids_of
+from malthouse.operators.runs import of_runs
 from malthouse.storage import files
 
 # The characters that Spark percent-encodes in the name of a partition folder.
@@ -59,22 +60,26 @@ class RunFolders:
     def write(self, rows: DataFrame, run_ids: Collection[str] | None = None) -> None:
         """Store the runs ``run_ids`` of ``rows``, by default all, keeping the rows' partitions and order.
 
-        New runs are written together in one job. A stored run is overwritten as a whole folder, since
-        overwriting its partitions would leave behind those for which it no longer has rows.
+        All runs are written in one job. Beside stored ones, they are staged first and then moved into place, so
+        a failed job leaves those as they were. Nothing stored is deleted: a replaced run is kept below
+        ``_replaced``, a name that Spark's readers pass over.
         """
         if self.builds is not None:
             raise ValueError("A build never changes.")
-        stored = set(self.run_ids())
-        if run_ids is None and not stored:
-            self._write_together(rows)
+        if run_ids is not None:
+            if not run_ids:
+                return
+            rows = of_runs(rows, run_ids)
+        if not files.exists(self.spark, self.root):
+            rows.write.save(self.root, self.file_format, partitionBy=(*self._run_columns, *self.inner))
             return
-        wanted = set(run_ids_of(rows) if run_ids is None else run_ids)
-        new = wanted - stored
-        if new:
-            self._write_together(of_runs(rows, new))
-        for run_id in sorted(wanted & stored):
-            run = of_runs(rows, [run_id]).drop(*self._run_columns)
-            self._overwrite(run, self.path(run_id), self.inner, mode="static")
+        with files.OwnFolders(self.spark, f"{self.root}/_staging").staging() as staging:
+            staged = replace(self, root=staging)
+            staged.write(rows)
+            replaced = replace(self, root=f"{self.root}/_replaced/{uuid4().hex}")
+            for run_id in sorted({*staged.run_ids(), *(run_ids or ())}):
+                self._hand_over(run_id, replaced)
+                staged._hand_over(run_id, self)
 
     def read(
         self,
@@ -100,13 +105,6 @@ class RunFolders:
     def _run_columns(self) -> tuple[str, ...]:
         return ("ingestion_date", "run_id") if self.dated else ("run_id",)
 
-    def _write_together(self, rows: DataFrame) -> None:
-        folders = (*self._run_columns, *self.inner)
-        if files.exists(self.spark, self.root):
-            # Unlike an append, this stages in a folder of its own, so leftovers of a killed job are never committed.
-            self._overwrite(rows, self.root, folders, mode="dynamic")
-        else:
-            rows.write.save(self.root, self.file_format, partitionBy=folders)
-
-    def _overwrite(self, rows: DataFrame, path: str, folders: tuple[str, ...], mode: str) -> None:
-        rows.write.save(path, self.file_format, "overwrite", folders, partitionOverwriteMode=mode)
+    def _hand_over(self, run_id: str, target: "RunFolders") -> None:
+        if files.exists(self.spark, self.path(run_id)):
+            files.move(self.spark, self.path(run_id), target.path(run_id))

@@ -5,13 +5,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from malthouse.storage import files, keyed_table
 from malthouse.storage.keyed_table import KeyedTable
 from malthouse.storage.run_folders import RunFolders
 from malthouse.storage.scratch import checkpoint, scratch_folder
-from tests.support import frame, rows_of
+from tests.support import data_files, frame, rows_of
 
 PARTS = "value int, run_id string, part string"
 SUMS = "key string, amount bigint"
@@ -24,6 +25,26 @@ def test_writing_a_run_again_replaces_all_of_it_and_nothing_else(spark, tmp_path
     assert rows_of(folders.read(PARTS)) == [(3, "b", "x"), (5, "a", "z"), (6, "d", "07")]
 
 
+def test_a_replaced_run_is_kept_where_no_reader_sees_it(spark, tmp_path):
+    root = str(tmp_path / "store")
+    RunFolders(spark, root, inner=("part",)).write(frame([(1, "a", "x"), (2, "b", "x")], PARTS))
+    earlier = {path.read_bytes() for path in data_files(root)}
+    RunFolders(spark, root, inner=("part",)).write(frame([(3, "a", "y")], PARTS))
+
+    assert earlier < {path.read_bytes() for path in data_files(root)}
+    assert rows_of(spark.read.parquet(root)) == [(2, "b", "x"), (3, "a", "y")]
+
+
+def test_a_failed_rewrite_leaves_the_stored_run_as_it_was(spark, tmp_path):
+    folders, rows = RunFolders(spark, str(tmp_path), inner=("part",)), frame([(1, "a", "x")], PARTS)
+    folders.write(rows)
+    # The failure is made up for the test.
+    failing = rows.repartition(2).withColumn("value", F.raise_error(F.lit("lost")).cast("int"))
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        folders.write(failing, ["a"])
+    assert rows_of(folders.read(PARTS)) == [(1, "a", "x")]
+
+
 def test_any_text_serves_as_a_run_id(spark, tmp_path):
     run_ids = sorted(["../up", "a*", "ab", "{x,y}", "100% é", "q=1/run_id=2"])
     folders = RunFolders(spark, str(tmp_path / "store"))
