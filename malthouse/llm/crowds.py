@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from malthouse.llm.corpus import slices_of
@@ -19,6 +19,8 @@ from malthouse.operators.joins import salted_join
 
 # A crowd's centre is the shingles on which most of this many of its nodes agree.
 VOTERS = 15
+# A leader is common in a bucket if it has this part of the nodes that the strongest one has there.
+COMMON_LEADER = 0.25
 # The shingles that a task handles at once.
 LANE_SHINGLES = 1 << 19
 
@@ -26,7 +28,7 @@ _SEVERAL = -1
 
 
 def shared_shares(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` with the ``share`` of its shingles that some other node of the crowd has too.
+    """Each ``node`` with the ``share`` of its ``n_shingles`` that some other node of the crowd has too.
 
     No similarity within the crowd can exceed that share. Shingles travel in arrays, one per lane of hashes and
     batch of texts, and a batch sends each only once.
@@ -53,7 +55,35 @@ def shared_shares(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     dealt = crowd.select("node", "n_shingles", "text").mapInArrow(deal, schema)
     own = dealt.groupBy("lane").applyInArrow(count_own, "node bigint, own bigint")
     counted = crowd.join(own.groupBy("node").agg(F.sum("own").alias("own")), "node", "left")
-    return counted.select("node", ((F.col("n_shingles") - F.zeroifnull("own")) / F.col("n_shingles")).alias("share"))
+    share = (F.col("n_shingles") - F.zeroifnull("own")) / F.col("n_shingles")
+    return counted.select("node", "n_shingles", share.alias("share"))
+
+
+def linkable(entries: DataFrame, shares: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``entries`` whose node could be linked to another of that bucket.
+
+    At best, the other has all of the node's shared shingles, and only as many more as the bucket's ``shortest`` needs.
+    """
+    other = F.greatest("share", F.col("shortest") / F.col("n_shingles"))
+    best = F.col("share") / (1 - F.col("share") + other)
+    return entries.join(shares, "node").where(best >= similarity.threshold - 1e-9).select(entries.columns)
+
+
+def crowd_leaders(entries: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each ``node`` of the ``entries`` with the ``crowd_leader`` of its largest bucket.
+
+    Copies of one text do not all share a bucket with the same lowest node, and would form several cores that have
+    to be compared. So each bucket takes the lowest of the ``leaders`` that are common in it, and these mostly agree.
+    """
+    followed = entries.join(leaders, "node").groupBy("bucket", "leader").count()
+    elected = (
+        followed.withColumn("most", F.max("count").over(Window.partitionBy("bucket")))
+        .where(F.col("count") >= COMMON_LEADER * F.col("most"))
+        .groupBy("bucket")
+        .agg(F.min("leader").alias("crowd_leader"))
+    )
+    largest = entries.groupBy("node").agg(F.max_by("bucket", F.struct("nodes", "bucket")).alias("bucket"))
+    return salted_join(largest, elected, ["bucket"], "inner", spread="node").drop("bucket")
 
 
 def core_nodes(crowd: DataFrame, similarity: Similarity) -> DataFrame:

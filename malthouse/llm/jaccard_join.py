@@ -2,7 +2,7 @@
 
 1. Equal texts become one node, which knows its number of copies.
 2. Nodes that share a MinHash band with another are gathered into cells, each under the lowest node that it
-   shares one with. Cells are cut into blocks of bounded size.
+   shares one with, or under the leader of its crowd. Cells are cut into blocks of bounded size.
 3. Two blocks that have a band in common form a tile, which one task compares: first by signatures, which are
    small, and then exactly, fetching only the texts that pruning has left. It reports one row per node.
 4. In crowded buckets, the bounds of ``crowds`` come first. They mark a core, whose nodes are all linked and are
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from malthouse.llm.corpus import digest, utf8, without_rows
-from malthouse.llm.crowds import core_nodes, shared_shares
+from malthouse.llm.crowds import core_nodes, crowd_leaders, linkable, shared_shares
 from malthouse.llm.minhash import Pairs, Similarity
 from malthouse.operators.components import connected_components
 from malthouse.operators.frames import first_per_key
@@ -54,8 +54,8 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     members = scratch_table(_with_texts(nodes.join(candidates, "node"), documents))
 
     shares = scratch_table(shared_shares(members.where("crowded"), similarity))
-    linkable = shared.where("crowded").join(shares.where(F.col("share") >= similarity.threshold), "node", "left_semi")
-    shared = shared.where("NOT crowded").unionByName(scratch_table(linkable))
+    in_crowds = scratch_table(linkable(shared.where("crowded"), shares, similarity))
+    shared = shared.where("NOT crowded").unionByName(in_crowds)
     placed = scratch_table(_in_blocks(_in_cells(shared, members, shares, similarity)))
     found = scratch_table(_compare(_tiles(shared, placed), members, similarity).unionByName(_core_links(placed)))
     return _per_row(rows, nodes, found)
@@ -78,14 +78,16 @@ def _sketched(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` with the buckets that it shares with others, their ``lowest`` nodes and if they are ``crowded``."""
+    """Each ``node`` with every ``bucket`` that it shares with others, and figures of that bucket."""
     width = 2 * similarity.band_rows
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
-    entries = banded.select("node", bucket.alias("bucket"))
-    spans = entries.groupBy("bucket").agg(F.min("node").alias("lowest"), F.count("*").alias("nodes"))
-    buckets = spans.where(F.col("nodes") > 1).select("bucket", "lowest", (F.col("nodes") >= CROWD).alias("crowded"))
-    return salted_join(entries, buckets, ["bucket"], "inner", spread="node")
+    entries = banded.select("node", "n_shingles", bucket.alias("bucket"))
+    spans = entries.groupBy("bucket").agg(
+        F.min("node").alias("lowest"), F.count("*").alias("nodes"), F.min("n_shingles").alias("shortest")
+    )
+    buckets = spans.where(F.col("nodes") > 1).withColumn("crowded", F.col("nodes") >= CROWD)
+    return salted_join(entries.drop("n_shingles"), buckets, ["bucket"], "inner", spread="node")
 
 
 def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -96,14 +98,15 @@ def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _in_cells(shared: DataFrame, members: DataFrame, shares: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node that still shares a bucket, with its ``leader`` and ``cell``."""
-    leaders = shared.groupBy("node").agg(F.min("lowest").alias("leader"), F.bool_or("crowded").alias("in_crowd"))
-    led = members.join(leaders, "node")
-    zoned = led.join(core_nodes(led.where("crowded AND in_crowd"), similarity), "node", "left")
+    leaders = shared.groupBy("node").agg(F.min("lowest").alias("leader"))
+    leaders = scratch_table(leaders.join(crowd_leaders(shared.where("crowded"), leaders), "node", "left"))
+    led = members.join(leaders, "node").withColumn("leader", F.coalesce("crowd_leader", "leader"))
+    zoned = led.join(core_nodes(led.where("crowded AND crowd_leader IS NOT NULL"), similarity), "node", "left")
 
     # A linked pair has this part of its two nodes' shingles in common, so one of them must have at least this share.
     least_share = 2 * similarity.threshold / (1 + similarity.threshold) - 1e-9
     zone = F.when(F.col("in_core"), _CORE).when(F.col("share") < least_share, _RIM).otherwise(_BETWEEN)
-    celled = zoned.join(shares, "node", "left").withColumn("cell", _cell(F.col("leader"), zone))
+    celled = zoned.join(shares.drop("n_shingles"), "node", "left").withColumn("cell", _cell(F.col("leader"), zone))
     return scratch_table(celled.select("node", "first_id", "copies", "n_shingles", "leader", "cell"))
 
 

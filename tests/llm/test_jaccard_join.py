@@ -1,6 +1,7 @@
 """The similarity join against a comparison of each text with each."""
 
 from itertools import combinations
+from math import comb
 from random import Random
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from malthouse.llm import crowds, jaccard_join
 from malthouse.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from malthouse.llm.minhash import Similarity
+from malthouse.storage.scratch import scratch_table
 from tests.llm.support import documents, prose, split_words, with_clashing_columns, words
 from tests.support import rows_of
 
@@ -80,6 +82,40 @@ def test_a_crowd_around_one_template_is_settled_without_comparing_pairs(monkeypa
     assert shipped[0] < 250
 
 
+@pytest.fixture
+def pairs_in_tiles(monkeypatch):
+    """For each join, the number of pairs that its tiles hold."""
+    compare, counts = jaccard_join._compare, []
+
+    def count_and_compare(tiles, *rest):
+        tiles = scratch_table(tiles)
+        sides = tiles.groupBy("tile").pivot("side", [-1, 0, 1]).count().fillna(0).collect()
+        counts.append(sum(left * right + comb(within, 2) for _, left, within, right in sides))
+        return compare(tiles, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_compare", count_and_compare)
+    monkeypatch.setattr(jaccard_join, "CROWD", 2)
+    return counts
+
+
+def edited_copies(changes: list[int]) -> list[tuple]:
+    """Numbered copies of one text of 204 words, each with so many words of its own that spoil 5 shingles apiece."""
+    random, rows = Random(5), []
+    for number, count in enumerate(changes):
+        text = words("original", 204)
+        for place in random.sample(range(4, 200, 5), count):
+            text[place] = f"own{number}"
+        rows.append((number, " ".join(text)))
+    return rows
+
+
+def test_distant_copies_neither_meet_the_core_nor_split_it(pairs_in_tiles):
+    rows = edited_copies([7] * 1000 + [2] * 1000)
+    expected = [(number, number, 0) if number < 1000 else (number, 1000, 999) for number in range(2000)]
+    assert rows_of(similarity_classes(documents(rows))) == expected
+    assert pairs_in_tiles[0] < 5 * len(rows)
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     shares = (np.arange(100_000) + 0.5) / 100_000
     for agreed in (5, 20, 26, 32):
