@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from malthouse.llm.corpus import slices_of
 from malthouse.llm.minhash import Similarity
-from malthouse.operators.joins import salted_join
+from malthouse.operators.joins import salted_join, shuffled
 
 # A crowd's centre is the shingles on which most of this many of its nodes agree.
 VOTERS = 15
@@ -54,7 +54,7 @@ def shared_shares(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "lane bigint, shingles array<bigint>, holders array<bigint>"
     dealt = crowd.select("node", "n_shingles", "text").mapInArrow(deal, schema)
     own = dealt.groupBy("lane").applyInArrow(count_own, "node bigint, own bigint")
-    counted = crowd.join(own.groupBy("node").agg(F.sum("own").alias("own")), "node", "left")
+    counted = crowd.join(shuffled(own.groupBy("node").agg(F.sum("own").alias("own"))), "node", "left")
     share = (F.col("n_shingles") - F.zeroifnull("own")) / F.col("n_shingles")
     return counted.select("node", "n_shingles", share.alias("share"))
 
@@ -66,7 +66,7 @@ def linkable(entries: DataFrame, shares: DataFrame, similarity: Similarity) -> D
     """
     other = F.greatest("share", F.col("shortest") / F.col("n_shingles"))
     best = F.col("share") / (1 - F.col("share") + other)
-    return entries.join(shares, "node").where(best >= similarity.threshold - 1e-9).select(entries.columns)
+    return entries.join(shuffled(shares), "node").where(best >= similarity.threshold - 1e-9).select(entries.columns)
 
 
 def crowd_leaders(entries: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def crowd_leaders(entries: DataFrame, leaders: DataFrame) -> DataFrame:
     Copies of one text do not all share a bucket with the same lowest node, and would form several cores that have
     to be compared. So each bucket takes the lowest of the ``leaders`` that are common in it, and these mostly agree.
     """
-    followed = entries.join(leaders, "node").groupBy("bucket", "leader").count()
+    followed = entries.join(shuffled(leaders), "node").groupBy("bucket", "leader").count()
     elected = (
         followed.withColumn("most", F.max("count").over(Window.partitionBy("bucket")))
         .where(F.col("count") >= COMMON_LEADER * F.col("most"))
@@ -98,7 +98,7 @@ def core_nodes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
 
     voters = crowd.groupBy("leader", F.pmod(F.xxhash64("node"), F.lit(VOTERS))).agg(F.min("node").alias("node"))
     centres = (
-        crowd.join(voters, "node", "left_semi")
+        crowd.join(shuffled(voters), "node", "left_semi")
         .select("leader", F.explode_outer(shingles("text")).alias("shingle"))
         .groupBy("leader", "shingle")
         .count()

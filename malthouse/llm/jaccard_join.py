@@ -7,6 +7,8 @@
    small, and then exactly, fetching only the texts that pruning has left. It reports one row per node.
 4. In crowded buckets, the bounds of ``crowds`` come first. They mark a core, whose nodes are all linked and are
    only counted, and a rim, whose nodes cannot be linked to each other. Neither meets itself in a tile.
+
+All these tables grow with the corpus, and copies make their files deceptively small, so joins are ``shuffled``.
 """
 
 import numpy as np
@@ -19,7 +21,7 @@ from malthouse.llm.crowds import core_nodes, crowd_leaders, linkable, shared_sha
 from malthouse.llm.minhash import Pairs, Similarity
 from malthouse.operators.components import connected_components
 from malthouse.operators.frames import first_per_key
-from malthouse.operators.joins import salted_join
+from malthouse.operators.joins import salted_join, shuffled
 from malthouse.storage.scratch import scratch_table
 
 # A block holds about this many texts or this many shingles, whichever is reached first.
@@ -51,7 +53,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     )
     shared = scratch_table(_shared_bands(nodes, similarity))
     candidates = shared.groupBy("node").agg(F.bool_or("crowded").alias("crowded"))
-    members = scratch_table(_with_texts(nodes.join(candidates, "node"), documents))
+    members = scratch_table(_with_texts(nodes.join(shuffled(candidates), "node"), documents))
 
     shares = scratch_table(shared_shares(members.where("crowded"), similarity))
     in_crowds = scratch_table(linkable(shared.where("crowded"), shares, similarity))
@@ -93,20 +95,21 @@ def _shared_bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").alias("first_id"), utf8("text").alias("text"))
     texts = texts.withColumn("digest", digest(F.col("text")))
-    return first_per_key(nodes.join(texts, ["first_id", "digest"]), ["first_id", "digest"], ["node"])
+    return first_per_key(nodes.join(shuffled(texts), ["first_id", "digest"]), ["first_id", "digest"], ["node"])
 
 
 def _in_cells(shared: DataFrame, members: DataFrame, shares: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node that still shares a bucket, with its ``leader`` and ``cell``."""
     leaders = shared.groupBy("node").agg(F.min("lowest").alias("leader"))
-    leaders = scratch_table(leaders.join(crowd_leaders(shared.where("crowded"), leaders), "node", "left"))
-    led = members.join(leaders, "node").withColumn("leader", F.coalesce("crowd_leader", "leader"))
-    zoned = led.join(core_nodes(led.where("crowded AND crowd_leader IS NOT NULL"), similarity), "node", "left")
+    leaders = scratch_table(leaders.join(shuffled(crowd_leaders(shared.where("crowded"), leaders)), "node", "left"))
+    led = members.join(shuffled(leaders), "node").withColumn("leader", F.coalesce("crowd_leader", "leader"))
+    cores = core_nodes(led.where("crowded AND crowd_leader IS NOT NULL"), similarity)
+    zoned = led.join(shuffled(cores), "node", "left").join(shuffled(shares.drop("n_shingles")), "node", "left")
 
     # A linked pair has this part of its two nodes' shingles in common, so one of them must have at least this share.
     least_share = 2 * similarity.threshold / (1 + similarity.threshold) - 1e-9
     zone = F.when(F.col("in_core"), _CORE).when(F.col("share") < least_share, _RIM).otherwise(_BETWEEN)
-    celled = zoned.join(shares.drop("n_shingles"), "node", "left").withColumn("cell", _cell(F.col("leader"), zone))
+    celled = zoned.withColumn("cell", _cell(F.col("leader"), zone))
     return scratch_table(celled.select("node", "first_id", "copies", "n_shingles", "leader", "cell"))
 
 
@@ -132,7 +135,7 @@ def _in_blocks(celled: DataFrame) -> DataFrame:
 
 def _tiles(shared: DataFrame, placed: DataFrame) -> DataFrame:
     """Each ``node`` with every ``tile`` in which it may find a partner, and its ``side`` there."""
-    entries = shared.join(placed, "node")
+    entries = shared.join(shuffled(placed), "node")
     counts = [F.max(F.when(_is_in(zone), F.col("blocks")).otherwise(0)).alias(f"blocks_{zone}") for zone in _ZONES]
     present = entries.groupBy("bucket", F.col("leader").alias("other_leader")).agg(*counts)
 
@@ -179,9 +182,9 @@ def _compare(tiles: DataFrame, members: DataFrame, similarity: Similarity) -> Da
         found = pa.table({"node": tile["node"], "first_id": tile["first_id"], "links": links, "root": roots})
         return found.filter(links > 0)
 
-    signed = tiles.join(members.select("node", "signature"), "node")
+    signed = tiles.join(shuffled(members.select("node", "signature")), "node")
     left = signed.groupBy("tile").applyInArrow(prune, "tile array<bigint>, node bigint, side int")
-    whole = left.join(members.select("node", "first_id", "copies", "signature", "text"), "node")
+    whole = left.join(shuffled(members.select("node", "first_id", "copies", "signature", "text")), "node")
     return whole.groupBy("tile").applyInArrow(verify, "node bigint, first_id bigint, links bigint, root bigint")
 
 
@@ -194,8 +197,8 @@ def _per_row(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
     roots = connected_components(found, "first_id", "root").withColumnRenamed("node", "first_id")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = (
-        nodes.join(links, "node", "left")
-        .join(roots, "first_id", "left")
+        nodes.join(shuffled(links), "node", "left")
+        .join(shuffled(roots), "first_id", "left")
         .select(
             "digest",
             F.coalesce("root", "first_id").alias("class_id"),

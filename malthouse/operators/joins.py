@@ -34,14 +34,23 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Mark one side of a join so that neither side is broadcast. For joins in which both grow with the input.
+
+    Spark estimates sizes from compressed files and counts an exploded row once, so a side that it takes for a few
+    megabytes can need gigabytes of memory.
+    """
+    return side.hint("merge")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread: str) -> DataFrame:
     """Join on the keys and a lane taken from ``spread``, a column that varies among the rows of a key.
 
-    A table row is copied only to the lanes in which its key occurs, so rare keys cost one copy.
+    A table row is copied only to the lanes in which its key occurs, so rare keys cost one copy. Nothing is broadcast.
     """
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64(spread), F.lit(LANES)))
-    copies = join_on(laned.select(*keys, "_lane").distinct(), table, keys)
-    return join_on(laned, copies, [*keys, "_lane"], how).drop("_lane")
+    copies = join_on(laned.select(*keys, "_lane").distinct(), shuffled(table), keys)
+    return join_on(laned, shuffled(copies), [*keys, "_lane"], how).drop("_lane")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, spread: str) -> DataFrame:

@@ -12,7 +12,7 @@ from malthouse.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from malthouse.llm.minhash import Similarity
 from malthouse.storage.scratch import scratch_table
 from tests.llm.support import documents, prose, split_words, with_clashing_columns, words
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def by_comparing_all(rows: list[tuple]) -> list[tuple]:
@@ -116,6 +116,21 @@ def test_distant_copies_neither_meet_the_core_nor_split_it(pairs_in_tiles):
     assert pairs_in_tiles[0] < 5 * len(rows)
 
 
+def test_no_table_is_broadcast_on_an_estimate_of_its_size(monkeypatch):
+    plans = []
+
+    def note_and_store(rows):
+        plans.append(plan_of(rows))
+        return scratch_table(rows)
+
+    monkeypatch.setattr(jaccard_join, "scratch_table", note_and_store)
+    monkeypatch.setattr(jaccard_join, "CROWD", 20)
+    rows = list(enumerate([*variants("crowd", 150, 40, 4), *variants("family", 150, 5, 3)]))
+    classes = note_and_store(similarity_classes(documents(rows)))
+    assert rows_of(classes) == by_comparing_all(rows)
+    assert not [plan for plan in plans if "BroadcastExchange" in plan]
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     shares = (np.arange(100_000) + 0.5) / 100_000
     for agreed in (5, 20, 26, 32):

@@ -56,6 +56,15 @@ def test_a_lookup_matches_null_with_null(either_size, how):
     assert ("BroadcastHashJoin" in plan_of(joined)) == (either_size == "small")
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_does_not_take_exploded_rows_for_a_small_table(spark, how):
+    rows = spark.range(10).withColumn("key", F.explode(F.sequence(F.lit(1), F.lit(100))))
+    table = rows.groupBy("key").count()
+    joined = salted_join(rows, table, ["key"], how, spread="id")
+    assert sorted((row.id, row.key) for row in joined.collect()) == list(product(range(10), range(1, 101)))
+    assert "BroadcastExchange" not in plan_of(joined)
+
+
 def test_a_salted_join_spreads_one_key_over_all_tasks(spark, no_shortcuts):
     rows = spark.range(4000).withColumn("key", (F.col("id") < 0).cast("int"))
     joined = salted_join(rows, frame([(0, "x")], "key int, label string"), ["key"], "left", spread="id")
