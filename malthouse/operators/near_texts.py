@@ -1,8 +1,10 @@
 """Finding the closest text within two edits of each text, exactly, without comparing each with each.
 
+Texts are compared only within a small bucket. A small block is one bucket, so its rows are shuffled once.
+
 Cut into three, a text keeps at least one piece intact under two edits, and that piece moves by a known
-amount (Li et al., "Pass-Join", 2011). So texts are put into buckets by their pieces and compared only
-within a small bucket.
+amount (Li et al., "Pass-Join", 2011). So the texts of a large block are put into buckets by their pieces,
+which takes up to twelve copies of each row.
 
 Real names share pieces such as " brewing company", which crowds a bucket. The texts of crowded buckets
 are grouped by edit patterns instead. A text is close to all that are found under a pattern which it seeks,
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from malthouse.operators.edit_patterns import shared_patterns
 from malthouse.operators.frames import first_per_key, top_per_key
-from malthouse.operators.joins import lookup
+from malthouse.operators.joins import lookup, shuffled
 from malthouse.storage.scratch import checkpoint
 
 MAX_EDITS = 2
@@ -42,16 +44,41 @@ def near_pairs(
 
 
 def _pairs(rows: DataFrame, block: Sequence[str], text: str, prefer: Sequence[Column | str]) -> DataFrame:
-    entries = _by_pieces(rows, block, text)
+    """Compare the texts of small blocks directly, and cut only those of large blocks into pieces."""
+    few, crowded_rows = _split_off_crowds(_by_block(rows, block, text), text)
+    pairs = _within_buckets(few, block, text)
+    if crowded_rows is None:
+        return pairs
+    return pairs.unionByName(_pairs_by_pieces(checkpoint(crowded_rows), block, text, prefer))
+
+
+def _pairs_by_pieces(rows: DataFrame, block: Sequence[str], text: str, prefer: Sequence[Column | str]) -> DataFrame:
+    few, crowded_rows = _split_off_crowds(_by_pieces(rows, block, text), text)
+    pairs = _within_buckets(few, block, text)
+    if crowded_rows is None:
+        return pairs
+    return pairs.unionByName(_with_leaders(crowded_rows.distinct(), block, text, [*prefer, text]))
+
+
+def _split_off_crowds(entries: DataFrame, text: str) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of small buckets, and the row of each entry in a crowded one; None if no bucket is crowded."""
     weight = F.sum(F.greatest(F.length(F.col("row")[text]) / USUAL_LENGTH, F.lit(1))).alias("weight")
     crowds = checkpoint(entries.groupBy("bucket").agg(weight).where(F.col("weight") > CROWD))
     if crowds.isEmpty():
-        return _within_buckets(entries, block, text)
+        return entries, None
 
     marked, in_crowd = lookup(entries, crowds, ["bucket"], spread="row"), F.col("weight").isNotNull()
-    crowded_rows = marked.where(in_crowd).select("row.*").distinct()
-    few = _within_buckets(marked.where(~in_crowd), block, text)
-    return few.unionByName(_with_leaders(crowded_rows, block, text, [*prefer, text]))
+    return marked.where(~in_crowd), marked.where(in_crowd).select("row.*")
+
+
+def _by_block(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """Put each ``row`` into the one ``bucket`` of its block, in which it is ``findable``."""
+    return rows.select(
+        F.xxhash64(F.lit(0), *block).alias("bucket"),
+        F.struct("*").alias("row"),
+        _letters(text).alias("letters"),
+        F.lit(True).alias("findable"),
+    )
 
 
 def _by_pieces(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
@@ -83,16 +110,20 @@ def _letters(text: str) -> Column:
 
 
 def _within_buckets(entries: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("bucket", F.col("row").alias(name), F.col("letters").alias(f"{name}_letters"))
+
     one, other = F.col("one"), F.col("other")
-    seeking = entries.select("bucket", F.col("row").alias("one"), "letters")
-    findable = entries.where("findable").select("bucket", F.col("row").alias("other"), F.col("letters").alias("others"))
-    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("others"))) <= 2 * MAX_EDITS
+    alike = F.bit_count(F.col("one_letters").bitwiseXOR(F.col("other_letters"))) <= 2 * MAX_EDITS
     # Texts of equal length find each other, so one direction is enough.
     once = (F.length(one[text]) > F.length(other[text])) | (one[text] > other[text])
-    candidates = seeking.join(findable, "bucket").where(alike & once)
+    # Where every entry is findable, both sides are the same and share one shuffle.
+    candidates = side(entries, "one").join(shuffled(side(entries.where("findable"), "other")), "bucket")
     for name in block:
         candidates = candidates.where(one[name].eqNullSafe(other[name]))
-    close = candidates.withColumn("edits", F.levenshtein(one[text], other[text], MAX_EDITS)).where(F.col("edits") > 0)
+    # As filters of their own, Spark would apply the cheap tests only after it has counted the edits.
+    edits = F.when(alike & once, F.levenshtein(one[text], other[text], MAX_EDITS))
+    close = candidates.withColumn("edits", edits).where(F.col("edits") > 0)
     both_orders = F.array(F.struct(one, other), F.struct(other.alias("one"), one.alias("other")))
     return close.select(F.inline(both_orders), "edits")
 

@@ -1,10 +1,12 @@
 """Building small inputs and comparing results."""
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -149,3 +151,23 @@ def _tolerant(value):
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def counted_work(spark: SparkSession) -> Iterator[Counter[str]]:
+    """Spark's own counts of the work that a block sets off, filled in when the block ends."""
+    context, tag, work = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        # In a long session, Spark forgets a skipped stage at once.
+        if context.statusTracker().getStageInfo(stage_id):
+            stage = core.statusStore().lastStageAttempt(stage_id)
+            work.update(rows_shuffled=stage.shuffleWriteRecords())

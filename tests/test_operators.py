@@ -15,7 +15,7 @@ from malthouse.operators.joins import lookup, salted_join
 from malthouse.operators.near_texts import near_pairs
 from malthouse.operators.nearest import nearest_neighbours
 from malthouse.operators.ordered import running_total, trailing_values
-from tests.support import edit_distance, frame, plan_of, rows_of
+from tests.support import counted_work, edit_distance, frame, plan_of, rows_of
 
 ROWS = [(Random(step).choice(["hot", "hot", "hot", "a", "b", None]), step, step % 7 - 2) for step in range(200)]
 SCHEMA = "key string, step int, amount int"
@@ -111,6 +111,18 @@ def test_near_pairs_are_true_and_include_the_closest_however_buckets_are_handled
     assert crowd < 1000 or found == expected
 
 
+@pytest.mark.parametrize("in_capital", [0, 300])
+def test_texts_of_small_blocks_are_not_shuffled_once_per_piece(spark, no_shortcuts, in_capital):
+    random = Random(10)
+    towns = [*map(str, range(200))] * 10 + ["capital"] * in_capital
+    rows = [(town, "".join(random.choices("abcdefgh", k=12)), rank) for rank, town in enumerate(towns)]
+    rows += [(town, text[1:], -1 - rank) for town, text, rank in rows[::23]]
+    with counted_work(spark) as work:
+        pairs = near_pairs(frame(rows, TEXTS), ["town"], "text", prefer=["rank"]).collect()
+    assert {(pair.one.rank, pair.edits, pair.other.rank) for pair in pairs} == close_ranks(rows)
+    assert len(rows) <= work["rows_shuffled"] < 3 * len(rows) + 27 * in_capital
+
+
 def numbered(rows: list[tuple]):
     return frame(rows, TEXTS).withColumnRenamed("rank", "row_no")
 

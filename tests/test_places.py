@@ -11,7 +11,7 @@ from malthouse.layers.sql import GOLD_BUILD
 from malthouse.operators import near_texts
 from malthouse.places import queries
 from malthouse.places.coordinates import territories
-from malthouse.places.duplicates import business_counts
+from malthouse.places.duplicates import business_counts, closest_names
 from malthouse.places.spellings import merge_spellings
 from malthouse.places.sql import COORDINATE_AUDIT
 from malthouse.sources.tables import read_table
@@ -34,6 +34,24 @@ def test_name_matches_equal_a_comparison_of_each_with_each(spark, any_data):
     assert rows_of(queries.similar_name_matches(spark, any_data)) == sorted(expected)
 
 
+def test_name_matches_tell_locations_apart_by_their_nulls_and_skip_unusable_records(either_size):
+    listed = [
+        ("a", None, "ys", "rio", "Fox"),
+        ("a", None, "ys", "rio", "Foxy"),
+        ("b", None, "ys", "rio", "Foxes"),
+        ("c", "ys", None, "rio", "Foxy"),
+        ("d", None, None, "rio", "x"),
+        ("e", None, None, "rio", " X "),
+        ("f", None, None, "rio", "\U0001f37a"),
+        ("g", None, None, "rio", None),
+        ("h", None, None, "rio", " "),
+        ("i", None, None, None, "x"),
+        (None, "ys", None, "rio", "Fox"),
+    ]
+    places = current_places(records(*(dict(zip(("id", "country", "state", "city", "name"), row)) for row in listed)))
+    assert rows_of(closest_names(places)) == [("a", "b", 2), ("b", "a", 2), ("d", "e", 0), ("e", "d", 0), ("f", "d", 1)]
+
+
 def test_a_business_counts_in_every_group_in_which_it_is_listed():
     cities = {"a": "rio", "b": "rio", "c": "tor"}
     places = records(*({"id": key, "city": city, "website_url": "fox.example"} for key, city in cities.items()))
