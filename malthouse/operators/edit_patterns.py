@@ -11,7 +11,7 @@ See Cole, Gottlieb and Lewenstein, "Dictionary Matching and Indexing with Errors
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from malthouse.operators.joins import lookup
@@ -22,18 +22,35 @@ _NONE, _ANY = 0, -1
 _KINDS = 5
 # The starts of a text are hashed in stretches of this length, so that few of them are hashed in full.
 _STRETCH = 64
+# The most rows of one variant that are brought together in one task.
+MOST_HOLDERS = 256
 
 
 def shared_patterns(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """For rows with a unique ``row_no``, each ``pattern`` that a row ``seeks`` or else is found under.
 
     A pattern has a number of ``holes``. Two rows of a ``block`` are within that many edits of each other exactly
-    if one seeks such a pattern under which the other is found.
+    if one seeks such a pattern under which the other is found. Patterns that bring no rows together may be left out.
     """
     forked = rows.join(_lesser_ways(rows, block, text), "row_no", "left")
-    variants = checkpoint(_variants(forked, block, text))
-    shared = variants.groupBy("variant").agg((F.min("row_no") < F.max("row_no")).alias("shared")).where("shared")
-    return _with_patterns(lookup(variants, shared, ["variant"], "inner", spread="row_no"))
+    # A short tag is enough to rule a variant out. One that passes by chance is told apart in its patterns.
+    variants = checkpoint(_variants(forked, block, text)).withColumn("tag", F.xxhash64("variant"))
+    several_rows = (F.min("row_no") < F.max("row_no")).alias("shared")
+    shared = variants.groupBy("tag").agg(F.count("*").alias("holders"), several_rows).where("shared").drop("shared")
+    return _met_patterns(lookup(variants, shared, ["tag"], "inner", spread="row_no"))
+
+
+def _met_patterns(variants: DataFrame) -> DataFrame:
+    """The patterns that bring two rows together, picked where their variant lies, so that the rest are never shuffled.
+
+    A variant with many ``holders`` is spread over all tasks instead, and keeps all its patterns.
+    """
+    lane = F.when(F.col("holders") > MOST_HOLDERS, F.col("row_no"))
+    patterns = _with_patterns(variants.withColumn("lane", lane).repartition("tag", "lane"))
+    peers = Window.partitionBy("tag", "lane", "pattern")
+    two_rows, both_roles = (F.min(name).over(peers) < F.max(name).over(peers) for name in ("row_no", "seeks"))
+    met = patterns.withColumn("met", two_rows & both_roles).where(F.col("met") | F.col("lane").isNotNull())
+    return met.select("row_no", "seeks", "pattern")
 
 
 def _lesser_ways(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
@@ -119,4 +136,4 @@ def _with_patterns(variants: DataFrame) -> DataFrame:
         for head in labels("head", seeks):
             patterns += [pattern(seeks, 2, head, tail) for tail in labels("tail", seeks)]
             patterns.append(F.when(F.col("tail") == _NONE, pattern(seeks, 1, head, F.lit(_NONE))))
-    return variants.select("row_no", F.inline(F.array_distinct(F.array_compact(F.array(*patterns)))))
+    return variants.select("*", F.inline(F.array_distinct(F.array_compact(F.array(*patterns)))))

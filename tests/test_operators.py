@@ -148,6 +148,20 @@ def test_two_texts_share_a_pattern_with_as_many_holes_as_they_are_edits_apart(as
     assert {(one, min(counts), other) for (one, other), counts in holes.items() if one != other} == close_ranks(rows)
 
 
+def test_no_pattern_is_passed_on_unless_one_text_seeks_it_and_another_is_found_under_it():
+    members = defaultdict(lambda: (set(), set()))
+    for row in shared_patterns(numbered(repetitive_texts()), ["town"], "text").collect():
+        members[row.pattern][row.seeks].add(row.row_no)
+    assert members and all(found and seeking and len(found | seeking) > 1 for found, seeking in members.values())
+
+
+def test_a_variant_that_all_texts_share_is_spread_over_the_tasks(no_shortcuts):
+    rows = [(None, f"{chr(0x4E00 + rank)} brewery", rank) for rank in range(2000)]
+    patterns = shared_patterns(numbered(rows), ["town"], "text")
+    per_task = patterns.withColumn("task", F.spark_partition_id()).groupBy("pattern.variant", "task")
+    assert 0 < max(row[-1] for row in per_task.agg(F.count_distinct("row_no")).collect()) < 700
+
+
 def test_the_patterns_of_nearly_equal_texts_do_not_grow_with_their_length():
     def slips(length: int) -> tuple[list[tuple], list[int]]:
         random = Random(9)
