field_profile: hold fewer values in each task

Symptom: Profiling 0.28 GB of records with Spark's default split size and a 3 GB heap for six tasks spilled 914 MB.
Evidence: A task held the values of all 16 fields, each with its field's name, at over ten times their stored size, and the merging tasks grew with the input and then sorted all their values.
Fix: Count in tasks of about 8 MB of input, whose number follows the size of the files, key values by field number, and total them without a sort.
Effect: at 1 GB of input CPU 692 -> 421 s, shuffle 1.26 -> 1.52 GB, spill 0.55 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 48 -> 6 s, peak JVM execution memory of a task 805 -> 101 MB; at 6 GB of input CPU 2393 -> 1577 s, shuffle 6.57 -> 9.15 GB, spill 4.90 -> 0.00 GB, read 3.76 -> 3.76 GB, longest task 54 -> 7 s, peak JVM execution memory of a task 1141 -> 185 MB; with hot keys, at 1 GB of input CPU 742 -> 471 s, shuffle 1.21 -> 1.52 GB, spill 0.63 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 55 -> 9 s, peak JVM execution memory of a task 805 -> 101 MB.

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from malthouse.functions.expressions import most_frequent, sum_where
 from malthouse.functions.json_text import line_objects, member_types, object_shape
+from malthouse.operators.frames import scanned_bytes
 from malthouse.schema import LISTING_FIELDS, TEXT_FIELDS
+from malthouse.session import default_settings
+from malthouse.storage.scratch import checkpoint
+
+# The stored bytes whose values one task counts. In memory, the values of all fields take over ten times as much.
+TASK_BYTES = 8 << 20
+# The runs whose totals a task keeps side by side. With more, it sorts its values by run and field instead.
+_UNSORTED_RUNS = 1000
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
@@ -29,16 +37,35 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 
 def profile_fields(records: DataFrame) -> DataFrame:
-    """Per run and text field: nulls, blanks, distinct values, the greatest length and the commonest value."""
-    cells = records.unpivot("run_id", TEXT_FIELDS, "field_name", "value")
-    counted = cells.groupBy("run_id", "field_name", "value").count()
+    """Per run and text field: nulls, blanks, distinct values, the greatest length and the commonest value.
+
+    The profile is computed at once, in tasks that grow in number with the records and not in size.
+    """
+    spark = records.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), scanned_bytes(records) // TASK_BYTES + 1)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_UNSORTED_RUNS * len(TEXT_FIELDS)),
+    }
+    with default_settings(spark, settings):
+        return checkpoint(_profile(records))
+
+
+def _profile(records: DataFrame) -> DataFrame:
+    cells = records.select("run_id", F.posexplode(F.array(*TEXT_FIELDS)).alias("field_no", "value"))
+    counted = cells.groupBy("run_id", "field_no", "value").count()
     value = F.col("value")
-    return counted.groupBy("run_id", "field_name").agg(
+    totals = counted.groupBy("run_id", "field_no").agg(
         F.sum("count").alias("row_count"),
         sum_where("count", value.isNull()).alias("null_count"),
         sum_where("count", F.trim(value) == "").alias("blank_count"),
         F.count(value).alias("distinct_count"),
-        F.max(F.length(value)).alias("max_length"),
+        # Unless one aggregate is a collection, Spark sorts all distinct values in order to keep a text per group.
+        F.array_max(F.collect_set(F.length(value))).alias("max_length"),
         most_frequent("value", "count").alias("top_value"),
         F.max(F.when(value.isNotNull(), F.col("count")).otherwise(0)).alias("top_count"),
     )
+    field_name = F.lit(list(TEXT_FIELDS))[F.col("field_no")]
+    return totals.withColumn("field_no", field_name).withColumnRenamed("field_no", "field_name")

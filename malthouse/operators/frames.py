@@ -21,6 +21,14 @@ def literal_frame(spark: SparkSession, rows: Sequence[dict], schema: str) -> Dat
     return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that a frame is read from, as Spark has listed them; 0 if there are none."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    nodes = map(leaves.apply, range(leaves.size()))
+    sources = [node.relation() for node in nodes if node.nodeName() == "LogicalRelation"]
+    return sum(source.sizeInBytes() for source in sources if source.getClass().getSimpleName() == "HadoopFsRelation")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same column names."""
     return reduce(lambda first, second: first.unionByName(second), frames)
