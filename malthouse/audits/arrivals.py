@@ -43,12 +43,16 @@ def repeat_origins(fetched: DataFrame) -> DataFrame:
     )
 
 
-def with_cutoffs(records: DataFrame) -> DataFrame:
-    """Add each run's ``cutoff``, the moment at which a later run began to land; null if none has."""
+def run_cutoffs(records: DataFrame) -> DataFrame:
+    """One row per run with its ``cutoff``, the moment at which a later run began to land; null if none has."""
     later_runs = in_run_order(newest_first=True).rowsBetween(Window.unboundedPreceding, -1)
     starts = records.groupBy("run_id").agg(F.min("landed_at").alias("start"))
-    cutoffs = starts.select("run_id", F.min("start").over(later_runs).alias("cutoff"))
-    return lookup(records, cutoffs, ["run_id"], spread="ingest_seq")
+    return starts.select("run_id", F.min("start").over(later_runs).alias("cutoff"))
+
+
+def with_cutoffs(records: DataFrame, cutoffs: DataFrame | None = None) -> DataFrame:
+    """Add each run's ``cutoff``. A caller that has stored the ``run_cutoffs`` saves a scan by passing them."""
+    return lookup(records, run_cutoffs(records) if cutoffs is None else cutoffs, ["run_id"], spread="ingest_seq")
 
 
 def is_late() -> Column:

@@ -15,6 +15,7 @@ from malthouse.functions.expressions import stored_order
 from malthouse.functions.json_text import ANY_SIZE, ascii_line, line_objects, object_count, parse_object
 from malthouse.functions.text import is_blank
 from malthouse.schema import LISTING_SCHEMA
+from malthouse.session import default_settings
 from malthouse.sources.paging import page_records
 from malthouse.sources.tables import TABLE_SCHEMAS
 from malthouse.storage.run_folders import RunFolders
@@ -93,5 +94,6 @@ class RecordStore:
         rows.write.parquet(self.folders.root, mode="append", partitionBy="run_id")
 
     def read(self) -> DataFrame:
-        """All stored records."""
-        return self.folders.read(TABLE_SCHEMAS["bronze_records"])
+        """All stored records, through Spark's V2 reader, which can count them from the footers of their files."""
+        with default_settings(self.folders.spark, {"spark.sql.sources.useV1SourceList": ""}):
+            return self.folders.read(TABLE_SCHEMAS["bronze_records"])

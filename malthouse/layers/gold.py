@@ -11,8 +11,13 @@ from malthouse.sources.tables import GOLD_SCHEMA
 from malthouse.storage.run_folders import RunFolders
 
 
-def to_gold(silver: DataFrame) -> DataFrame:
-    """Count silver rows per run, location and type. Null, empty and ``unknown`` are different groups."""
+def to_gold(silver: DataFrame, *, tallied: bool = False) -> DataFrame:
+    """Count silver rows per run, location and type. Null, empty and ``unknown`` are different groups.
+
+    With ``tallied``, ``silver`` is the result of ``tally_silver``, which needs no further shuffle.
+    """
+    if tallied:
+        return silver.select("run_id", *GOLD_GROUP, F.col("row_count").alias("brewery_count"))
     return silver.groupBy("run_id", *GOLD_GROUP).agg(F.count("*").alias("brewery_count"))
 
 

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from malthouse.audits.arrivals import is_late, with_cutoffs
+from malthouse.audits.arrivals import is_late, run_cutoffs, with_cutoffs
 from malthouse.functions.expressions import sum_where
 from malthouse.layers.gates import SILVER_GATE
 from malthouse.layers.metrics import count_sources, measure_silver
@@ -15,6 +15,7 @@ from malthouse.operators.runs import run_ids_of
 from malthouse.plans.lake import Lake
 from malthouse.plans.load import build_layers, rebuild_grown
 from malthouse.schema import GOLD_GROUP, Event
+from malthouse.storage.scratch import checkpoint
 
 
 class JobKilled(BaseException):
@@ -55,9 +56,10 @@ def late_records_drill(records: DataFrame, lake: Lake) -> DataFrame:
 
     Gives each gold group's published count before and after, and whether its run was ``rebuilt``.
     """
-    timed = with_cutoffs(records)
+    cutoffs = checkpoint(run_cutoffs(records))
+    timed = with_cutoffs(records, cutoffs)
     lake.records.append(timed.where(~is_late()))
-    build_layers(lake.records.read(), lake, run_ids_of(records))
+    build_layers(lake.records.read(), lake, run_ids_of(cutoffs))
     before = lake.published_gold().withColumn("is_after", F.lit(False))
 
     lake.records.append(timed.where(is_late()))

@@ -170,4 +170,5 @@ def counted_work(spark: SparkSession) -> Iterator[Counter[str]]:
         # In a long session, Spark forgets a skipped stage at once.
         if context.statusTracker().getStageInfo(stage_id):
             stage = core.statusStore().lastStageAttempt(stage_id)
-            work.update(rows_shuffled=stage.shuffleWriteRecords(), tasks=stage.numCompleteTasks())
+            work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+            work.update(tasks=stage.numCompleteTasks())

@@ -7,17 +7,22 @@ from pathlib import Path
 import pytest
 
 from malthouse.errors import FetchError, QualityError
+from malthouse.layers.gold import to_gold
+from malthouse.layers.metrics import SILVER_METRICS, count_sources, measure_silver
+from malthouse.layers.silver import to_silver
 from malthouse.layers.sql import PAYLOAD_STEPS
 from malthouse.monitoring.queries import attempts_from_logs, run_history
-from malthouse.plans.drill import JobKilled, kill_after_silver
+from malthouse.plans import load
+from malthouse.plans.drill import JobKilled, kill_after_silver, late_records_drill
 from malthouse.plans.lake import Lake
 from malthouse.plans.load import build_layers, catch_up, rebuild_grown, run_load
 from malthouse.plans.queries import load_monitoring_feed, medallion_run_report, scheduled_run_markers
 from malthouse.plans.scheduled import run_scheduled
 from malthouse.schema import STAGE_TIMINGS, Event
+from malthouse.session import default_settings
 from malthouse.sources.paging import FetchOptions
 from malthouse.sources.tables import read_table, table_path
-from tests.support import RUN_1, RUN_2, RUN_3, data_files, recorded, records, rows_of, run_sql
+from tests.support import RUN_1, RUN_2, RUN_3, counted_work, data_files, recorded, records, rows_of, run_sql
 
 FOX = {"id": "fox", "name": "Fox", "brewery_type": "Micro", "country": "Ys", "state": "Öst", "city": "Rio", "x": [1]}
 OWL = {"id": "owl", "name": None}
@@ -110,6 +115,43 @@ def test_rebuilding_grown_runs_leaves_failed_runs_and_the_files_of_others_alone(
     assert [report_of(lake, RUN_2), report_of(lake, RUN_3), data_files(lake.paths(RUN_2).silver)] == untouched
 
 
+def test_catching_up_on_late_records_reads_bronze_and_silver_once_per_build(spark, lake, tmp_path):
+    on_time = [FOX | {"id": str(number), "run_id": run_id} for run_id in (RUN_1, RUN_2) for number in range(500)]
+    records(*on_time, FOX).write.parquet(table_path(str(tmp_path), "bronze_records"))
+    with counted_work(spark) as work:
+        counts = late_records_drill(read_table(spark, str(tmp_path), "bronze_records"), lake).collect()
+    assert sorted((row.run_id, *row[-3:]) for row in counts) == [(RUN_1, 500, 501, True), (RUN_2, 500, 500, False)]
+
+    # The input is read for the cutoffs and for each of the two landings. Gold and the reports are a few rows.
+    needed = 3 * 1001 + 2 * (1000 + 501)
+    assert needed <= work["rows_read"] < needed + 100
+
+
+def test_runs_with_only_late_records_or_a_late_null_id_end_up_failed(lake):
+    late = [FOX, {"id": None, "run_id": RUN_2}]
+    counts = late_records_drill(records(FOX | {"run_id": RUN_2}, *[OWL | {"run_id": RUN_3}] * 2, *late), lake)
+    assert rows_of(counts) == [(RUN_2, "ys", "öst", "rio", "micro", 1, 0, True), (RUN_3, *[None] * 4, 1, 1, False)]
+    assert "is empty" in report_of(lake, RUN_1)["error"]["message"]
+    assert "blank ids" in report_of(lake, RUN_2)["error"]["message"]
+
+
+def test_a_report_has_the_counts_of_the_rows_themselves_however_bronze_is_split(spark, lake):
+    listed = [FOX, FOX, OWL, FOX | {"id": "a", "name": " "}, {"id": "b", "state_province": "x"}, OWL | {"id": "c"}]
+    for batch in (listed[:4], listed[4:]):
+        lake.records.append(records(*batch))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        catch_up(lake.records.read(), lake)
+    expected = measure_silver(to_silver(records(*listed)), count_sources(records(*listed))).first()
+    assert report_of(lake, RUN_1)["raw_record_count"] == len(listed)
+    assert report_of(lake, RUN_1)["quality"]["silver"] == {name: expected[name] for name in SILVER_METRICS}
+
+
+def test_gold_that_lost_a_group_is_not_published(lake, monkeypatch):
+    monkeypatch.setattr(load, "to_gold", lambda silver, **options: to_gold(silver, **options).dropna())
+    assert "does not match" in str(catch_up(records(FOX, OWL), lake)[RUN_1].error)
+    assert not lake.published()
+
+
 def test_a_reader_that_opened_a_run_keeps_all_of_it_through_a_rerun(lake):
     run_load(recorded(RUN_1, [FOX], []), lake, RUN_1)
     silver, gold = lake.published_silver(), lake.published_gold()
