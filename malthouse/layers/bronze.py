@@ -6,7 +6,7 @@ is the order of the files and of the lines in them.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,6 +18,7 @@ from malthouse.schema import LISTING_SCHEMA
 from malthouse.session import default_settings
 from malthouse.sources.paging import page_records
 from malthouse.sources.tables import TABLE_SCHEMAS
+from malthouse.storage import files
 from malthouse.storage.run_folders import RunFolders
 
 _FOLDERS = [StructField("ingestion_date", StringType()), StructField("run_id", StringType())]
@@ -88,12 +89,31 @@ class RecordStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.folders = RunFolders(spark, root)
 
-    def append(self, records: DataFrame) -> None:
-        """Add records to their runs, in new files."""
-        rows = records.to(StructType.fromDDL(TABLE_SCHEMAS["bronze_records"])).hint("rebalance", "run_id")
-        rows.write.parquet(self.folders.root, mode="append", partitionBy="run_id")
+    def append(self, records: DataFrame, divert: tuple[Column, "RecordStore"] | None = None) -> None:
+        """Add records to their runs, in new files.
+
+        ``divert`` is a condition and another store on the same file system. The records that meet the condition are
+        added to that store instead, in the same pass.
+        """
+        schema = StructType.fromDDL(TABLE_SCHEMAS["bronze_records"])
+        if divert is None:
+            rows = records.to(schema).hint("rebalance", "run_id")
+            rows.write.parquet(self.folders.root, mode="append", partitionBy="run_id")
+            return
+
+        condition, other = divert
+        rows = records.withColumn("diverted", condition.eqNullSafe(True)).to(schema.add("diverted", "boolean"))
+        with files.OwnFolders(self.folders.spark, f"{self.folders.root}/_staging").staging() as staging:
+            rows.hint("rebalance", "run_id").write.parquet(staging, partitionBy=("diverted", "run_id"))
+            self._take_files(f"{staging}/diverted=false")
+            other._take_files(f"{staging}/diverted=true")
 
     def read(self) -> DataFrame:
         """All stored records, through Spark's V2 reader, which can count them from the footers of their files."""
         with default_settings(self.folders.spark, {"spark.sql.sources.useV1SourceList": ""}):
             return self.folders.read(TABLE_SCHEMAS["bronze_records"])
+
+    def _take_files(self, staged: str) -> None:
+        for path in files.find(self.folders.spark, staged, "run_id=*/part-*"):
+            run_folder, name = path.split("/")[-2:]
+            files.move(self.folders.spark, path, f"{self.folders.root}/{run_folder}/{name}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from malthouse.audits.arrivals import is_late, run_cutoffs, with_cutoffs
 from malthouse.functions.expressions import sum_where
+from malthouse.layers.bronze import RecordStore
 from malthouse.layers.gates import SILVER_GATE
 from malthouse.layers.metrics import count_sources, measure_silver
 from malthouse.layers.silver import to_silver
@@ -58,11 +59,13 @@ def late_records_drill(records: DataFrame, lake: Lake) -> DataFrame:
     """
     cutoffs = checkpoint(run_cutoffs(records))
     timed = with_cutoffs(records, cutoffs)
-    lake.records.append(timed.where(~is_late()))
-    build_layers(lake.records.read(), lake, run_ids_of(cutoffs))
-    before = lake.published_gold().withColumn("is_after", F.lit(False))
+    with lake.own_folders.staging() as staging:
+        late = RecordStore(lake.spark, staging)
+        lake.records.append(timed, divert=(is_late(), late))
+        build_layers(lake.records.read(), lake, run_ids_of(cutoffs))
+        before = lake.published_gold().withColumn("is_after", F.lit(False))
+        lake.records.append(late.read())
 
-    lake.records.append(timed.where(is_late()))
     rebuilt = list(rebuild_grown(lake.records.read(), lake))
     after = lake.published_gold().withColumn("is_after", F.lit(True))
 

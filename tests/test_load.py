@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from malthouse.errors import FetchError, QualityError
+from malthouse.layers.bronze import RecordStore
 from malthouse.layers.gold import to_gold
 from malthouse.layers.metrics import SILVER_METRICS, count_sources, measure_silver
 from malthouse.layers.silver import to_silver
@@ -122,11 +123,26 @@ def test_catching_up_on_late_records_reads_bronze_and_silver_once_per_build(spar
         counts = late_records_drill(read_table(spark, str(tmp_path), "bronze_records"), lake).collect()
     assert sorted((row.run_id, *row[-3:]) for row in counts) == [(RUN_1, 500, 501, True), (RUN_2, 500, 500, False)]
 
-    # The input is read for the cutoffs and for each of the two landings. Gold and the reports are a few rows.
-    needed = 3 * 1001 + 2 * (1000 + 501)
+    # The input is read for the cutoffs and once for both landings. Gold and the reports are a few rows.
+    needed = 2 * 1001 + 2 * (1000 + 501)
     assert needed <= work["rows_read"] < needed + 100
 
 
+def test_diverting_records_equals_appending_each_part_by_itself(spark, tmp_path):
+    # The odd run ids are made up for the test.
+    odd = [FOX | {"run_id": run_id} for run_id in (None, "", "07", "a/b: 100%*")]
+    listed = records(FOX, FOX, OWL, {"id": None}, *odd, *(row | {"id": "owl"} for row in odd))
+    is_owl = listed.id == "owl"
+    kept, diverted, foxes, owls = (RecordStore(spark, str(tmp_path / name)) for name in "abcd")
+    for batch in (listed.limit(0), listed, listed):
+        kept.append(batch, divert=(is_owl, diverted))
+        foxes.append(batch.where(~is_owl | is_owl.isNull()))
+        owls.append(batch.where(is_owl))
+        assert (rows_of(kept.read()), rows_of(diverted.read())) == (rows_of(foxes.read()), rows_of(owls.read()))
+    assert (kept.read().count(), diverted.read().count()) == (14, 10)
+    assert not list(Path(kept.folders.root, "_staging").iterdir())
+
+
 def test_runs_with_only_late_records_or_a_late_null_id_end_up_failed(lake):
     late = [FOX, {"id": None, "run_id": RUN_2}]
     counts = late_records_drill(records(FOX | {"run_id": RUN_2}, *[OWL | {"run_id": RUN_3}] * 2, *late), lake)
